@@ -12,7 +12,7 @@ from waybill.models.staging import ORDER_ID
 from waybill.operators.skew import join_one_to_many
 from waybill.sources.specs import EVENTS, INVOICES, LOOKUPS, ORDERS, TRACKING
 from waybill.sources.tables import read_table
-from waybill.storage import Store, materialize
+from waybill.storage import Store, exists, materialize
 
 # The published models of each layer, each after those that it reads.
 LAYERS = {
@@ -20,6 +20,7 @@ LAYERS = {
     "intermediate": ("shipment_milestones", "orders_with_shipments", "shipment_costs"),
     "marts": (marts.FACT, "dim_carrier", "dim_warehouse", "dim_date"),
 }
+STORED = tuple((layer, name) for layer in ("intermediate", "marts") for name in LAYERS[layer])
 
 
 class Models:
@@ -28,23 +29,39 @@ class Models:
     Once a model has been stored with `keep`, those built afterwards read the stored table.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame]):
-        """`table` gives a raw table or a lookup by its name."""
+    def __init__(self, table: Callable[[str], DataFrame], **given: DataFrame):
+        """`table` gives a raw table or lookup by name; `given` models are used and not built."""
         self.table = cache(table)
+        vars(self).update(given)
 
     @classmethod
     def of_store(cls, store: Store) -> Models:
         """Models over the raw tables and lookups that were loaded into a store."""
         return cls(lambda name: store.read("lookups" if name in LOOKUPS else "raw", name))
 
+    @classmethod
+    def as_built(cls, store: Store) -> Models:
+        """`of_store`, reading the tables of the last build and not computing them again."""
+        models = cls.of_store(store)
+        for layer, name in STORED:
+            if store.has(layer, name):
+                setattr(models, name, store.read(layer, name))
+        if store.has("intermediate", "orders_with_shipments"):
+            models.deliveries = models.journeys
+        return models
+
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Models:
         """Models over a folder that is either a store or holds one `<name>.parquet` per table."""
         store = Store(spark, data_dir)
-        if store.has("raw", ORDERS.name):
-            return cls.of_store(store)
+        if exists(spark, store.path("raw", ORDERS.name)):
+            return cls.as_built(store)
         return cls(partial(read_table, spark, data_dir))
 
+    def afresh(self) -> Models:
+        """Models over the same raw tables and lookups, with nothing stored or given."""
+        return Models(self.table)
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -92,10 +109,15 @@ class Models:
     def invoice_totals(self) -> DataFrame:
         return intermediate.total_invoices(self.stg_carrier_invoices)
 
+    @cached_property
+    def hot_references(self) -> list[str]:
+        return intermediate.hot_references(self.stg_shipments)
+
     @cached_property
     def shipment_costs(self) -> DataFrame:
-        hot = intermediate.hot_invoice_keys(self.stg_shipments)
-        return intermediate.attach_invoices(self.orders_with_shipments, self.invoice_totals, hot)
+        return intermediate.attach_invoices(
+            self.orders_with_shipments, self.invoice_totals, self.hot_references
+        )
 
     @cached_property
     def fct_logistics_performance(self) -> DataFrame:
@@ -134,7 +156,19 @@ class Models:
         return marts.describe_warehouse_work(rows)
 
     @cached_property
-    def deliveries(self) -> DataFrame:
-        """One row per fact row, with the fact's order and shipment columns."""
+    def trips(self) -> DataFrame:
+        """`deliveries` with every staged tracking column, such as the service level."""
         rows = join_one_to_many(self.orders, self.stg_shipments, ORDER_ID)
         return marts.describe_deliveries(rows, self.table("carrier_mapping"))
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """One row per fact row, with the fact's order and shipment columns."""
+        return self.trips.drop("service_level_raw", "tracking_number")
+
+    @cached_property
+    def journeys(self) -> DataFrame:
+        """One row per fact row, with all of the fact's columns but those from invoices."""
+        return marts.describe_journeys(
+            self.orders_with_shipments, self.table("carrier_mapping"), self.table("warehouse_mapping")
+        )

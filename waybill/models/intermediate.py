@@ -104,15 +104,27 @@ def invoice_status(invoiced: Column, delivered: Column, shipped: Column) -> Colu
     )
 
 
-def _invoice_key() -> Column:
+def _reference_key() -> Column:
     # The whole backlog has a null reference and would meet in one task. A stand-in made from the
-    # order id spreads it, and matches no invoice because real references are digits only.
+    # order id spreads it, and matches nothing because real references are digits only.
     return F.coalesce(F.col(SHIPMENT_REF), F.concat(F.lit("order "), F.col(ORDER_ID)))
 
 
-def hot_invoice_keys(shipment_rows: DataFrame) -> list[str]:
-    """The keys that `attach_invoices` has to spread, from staged shipments or joined rows."""
-    return hot_keys(shipment_rows, _invoice_key())
+def hot_references(shipment_rows: DataFrame) -> list[str]:
+    """The keys that `join_by_reference` has to spread. Staged shipments are the cheapest source."""
+    return hot_keys(shipment_rows, _reference_key())
+
+
+def join_by_reference(
+    order_shipments: DataFrame, per_reference: DataFrame, hot: Sequence[str] | None = None
+) -> DataFrame:
+    """Add the columns of a table that has one row per shipment reference."""
+    return join_many_to_one(
+        order_shipments.withColumn("_reference", _reference_key()),
+        per_reference.withColumnRenamed(SHIPMENT_REF, "_reference"),
+        "_reference",
+        hot=hot,
+    ).drop("_reference")
 
 
 def attach_invoices(
@@ -122,13 +134,8 @@ def attach_invoices(
 
     Rows that share a reference each carry its full totals, so these must not be summed over rows.
     """
-    joined = join_many_to_one(
-        order_shipments.withColumn("_invoice_key", _invoice_key()),
-        invoice_totals.withColumnRenamed(SHIPMENT_REF, "_invoice_key"),
-        "_invoice_key",
-        hot=hot,
-    )
     status = invoice_status(
         F.isnotnull("invoice_count"), F.isnotnull("actual_delivery_date"), F.isnotnull("ship_date")
     )
-    return joined.drop("_invoice_key").withColumn("invoice_match_status", status)
+    joined = join_by_reference(order_shipments, invoice_totals, hot)
+    return joined.withColumn("invoice_match_status", status)

@@ -93,13 +93,20 @@ def describe_deliveries(rows: DataFrame, carrier_mapping: DataFrame) -> DataFram
     )
 
 
+def describe_journeys(
+    rows: DataFrame, carrier_mapping: DataFrame, warehouse_mapping: DataFrame
+) -> DataFrame:
+    """Add the fact's order, warehouse and delivery columns."""
+    rows = describe_warehouse_work(describe_orders(rows, warehouse_mapping))
+    return describe_deliveries(rows, carrier_mapping)
+
+
 def shipment_fact(
     shipment_costs: DataFrame, carrier_mapping: DataFrame, warehouse_mapping: DataFrame
 ) -> DataFrame:
     """The fact: one row per row of `shipment_costs`, with standard ids, durations and flags."""
-    rows = describe_warehouse_work(describe_orders(shipment_costs, warehouse_mapping))
     return (
-        describe_deliveries(rows, carrier_mapping)
+        describe_journeys(shipment_costs, carrier_mapping, warehouse_mapping)
         .withColumn("invoice_match_flag", F.col("invoice_match_status") == MATCHED)
         .select(*FACT_COLUMNS)
     )
@@ -118,13 +125,16 @@ def warehouse_dimension(warehouse_mapping: DataFrame) -> DataFrame:
     )
 
 
+def last_known_day(order_day: str) -> Column:
+    """The day of a row's furthest milestone, which need not be its greatest date."""
+    return F.coalesce("actual_delivery_date", "planned_delivery_date", "ship_date", order_day)
+
+
 def calendar_bounds(order_shipments: DataFrame) -> DataFrame:
     """One row: the first order day, and the latest day that any shipment is known to reach."""
-    row_end = F.coalesce(
-        "actual_delivery_date", "planned_delivery_date", "ship_date", "order_created_date"
-    )
     return order_shipments.agg(
-        F.min("order_created_date").alias("first_day"), F.max(row_end).alias("last_day")
+        F.min("order_created_date").alias("first_day"),
+        F.max(last_known_day("order_created_date")).alias("last_day"),
     )
 
 

@@ -57,7 +57,7 @@ def fct_logistics_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the shipment fact and overwrite it in the marts layer."""
-    return Models.open(spark, data_dir).keep(FACT, Store.at(spark, output_dir))
+    return Models.open(spark, data_dir).afresh().keep(FACT, Store.at(spark, output_dir))
 
 
 def dim_carrier(spark: SparkSession, data_dir: str) -> DataFrame:

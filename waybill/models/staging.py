@@ -83,8 +83,8 @@ FIELDS = {
 }
 
 
-def _typed(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    return raw.select(*[field.value().alias(field.name) for field in fields])
+def _typed(raw: DataFrame, fields: Sequence[Field], carry: Sequence[str] = ()) -> DataFrame:
+    return raw.select(*[field.value().alias(field.name) for field in fields], *carry)
 
 
 def type_order_exports(raw: DataFrame) -> DataFrame:
@@ -107,13 +107,18 @@ def stage_warehouse_events(raw: DataFrame) -> DataFrame:
     return _typed(raw, FIELDS[EVENTS])
 
 
-def stage_shipments(raw: DataFrame, read_date: Reader = sheet_date) -> DataFrame:
-    """One typed row per tracking row. Pass `any_style_date` to accept the rarer date styles too."""
+def stage_shipments(
+    raw: DataFrame, read_date: Reader = sheet_date, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One typed row per tracking row, followed by the `carry` columns as they are.
+
+    Pass `any_style_date` as `read_date` to accept the rarer date styles too.
+    """
     fields = [
         field._replace(read=read_date) if field.read is sheet_date else field
         for field in FIELDS[TRACKING]
     ]
-    return _typed(raw, fields)
+    return _typed(raw, fields, carry)
 
 
 def stage_carrier_invoices(raw: DataFrame) -> DataFrame:

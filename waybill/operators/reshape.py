@@ -28,9 +28,9 @@ def greatest_per_type(type_column: str, value_column: str, names: Mapping[str, s
     return [F.max(F.when(kind == event, value)).alias(name) for event, name in names.items()]
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name and, if asked, absent ones null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
 
 
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:

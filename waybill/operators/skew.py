@@ -41,10 +41,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= _setting(frame, "spark.waybill.broadcast.maxBytes")
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark `frame` for broadcast if its size allows; beyond that, joins shuffle it as usual."""
-    small = estimated_bytes(frame) <= _setting(frame, "spark.waybill.broadcast.maxBytes")
-    return F.broadcast(frame) if small else frame
+    return F.broadcast(frame) if is_small(frame) else frame
 
 
 def hot_keys(rows: DataFrame, key: Column | str) -> list:
@@ -83,7 +86,7 @@ def _replicate(one: DataFrame, key: str, hot: Sequence) -> DataFrame:
 def join_many_to_one(
     many: DataFrame, one: DataFrame, key: str, how: str = "left", hot: Sequence | None = None
 ) -> DataFrame:
-    """Left, inner or semi join to a table that has at most one row per key.
+    """Left, inner, semi or anti join to a table that has at most one row per key.
 
     Pass `hot` if the hot keys can be found more cheaply than from `many` itself.
     """
@@ -108,3 +111,11 @@ def join_one_to_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
 def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Add the columns of a lookup that has one row per key; unknown keys get nulls."""
     return rows.join(broadcast_if_small(lookup), key, "left")
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The rows whose text key is ('semi') or is not ('anti') among `keys`; null matches null."""
+    never_null = F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))
+    wanted = broadcast_if_small(keys.select(never_null.alias("_key")))
+    hot = [] if is_small(wanted) else None
+    return join_many_to_one(rows.withColumn("_key", never_null), wanted, "_key", how, hot).drop("_key")

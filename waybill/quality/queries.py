@@ -95,7 +95,9 @@ def order_export_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the full quality suite, store its findings and report one line per check."""
-    return run_suite(Models.open(spark, data_dir), Store.at(spark, output_dir)).report
+    models = Models.open(spark, data_dir)
+    models.pin("shipment_costs")
+    return run_suite(models, Store.at(spark, output_dir)).report
 
 
 def invoice_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

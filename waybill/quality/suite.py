@@ -33,10 +33,8 @@ CHECKS: dict[str, Callable[[Models], DataFrame]] = {
 def run_suite(models: Models, store: Store) -> Outcome:
     """Replace each check's findings and the summary in the store's quality layer.
 
-    The sources are joined once. The fact needs no further shuffle from there, so each check
-    derives just the fact columns that it reads.
+    Most checks read `shipment_costs` or the fact, so the former should be stored or pinned.
     """
-    models.pin("shipment_costs")
     findings = side_by_side(
         store.spark, lambda name: store.write("quality", name, CHECKS[name](models)), CHECKS
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import delimited
 from waybill.operators.reshape import stack
+from waybill.operators.skew import broadcast_if_small
 from waybill.sources.specs import SOURCES, Source
 from waybill.sources.xlsx import outline_workbooks
 
@@ -29,8 +30,8 @@ def files_of(files: DataFrame, source: Source) -> DataFrame:
     return files.where(F.col("file_name") == source.file_name)
 
 
-def is_source_file() -> Column:
-    return F.col("file_name").isin([source.file_name for source in SOURCES])
+def is_source_file(sources: Sequence[Source] = SOURCES) -> Column:
+    return F.col("file_name").isin([source.file_name for source in sources])
 
 
 def outline_csv_files(files: DataFrame) -> DataFrame:
@@ -78,31 +79,40 @@ def _judge_source(files: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame) -> DataFrame:
-    """One verdict per file of a known name: `source`, `outcome`, `missing_names` and `header`."""
-    return stack(_judge_source(files, source) for source in SOURCES)
+def judge_files(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """One verdict per file of these sources: `source`, `outcome`, `missing_names` and `header`."""
+    return stack(_judge_source(files, source) for source in sources)
 
 
-def validate_drops(files: DataFrame) -> DataFrame:
-    """One row per drop and source. A drop is accepted only if all of its sources are 'ok'."""
+def validate_drops(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """One row per drop and source. A drop is accepted only if all of the sources are 'ok'."""
     # Should a drop hold two files of one name, the least verdict is that of a failing one.
     verdict = F.struct((F.col("outcome") == OK).alias("passed"), "outcome", "missing_names")
-    verdicts = judge_files(files).select("drop_id", "source", verdict.alias("verdict"))
-    strays = files.where(~is_source_file()).select("drop_id")
-    per_drop = (
-        verdicts.unionByName(strays, allowMissingColumns=True)
-        .groupBy("drop_id")
-        .agg(*[F.min(F.when(F.col("source") == s.name, F.col("verdict"))).alias(s.name) for s in SOURCES])
-    )
+    verdicts = [
+        F.min(F.when(F.col("source") == source.name, verdict)).alias(source.name)
+        for source in sources
+    ]
     lines = [
         F.struct(
             F.lit(source.name).alias("source"),
             F.coalesce(f"{source.name}.outcome", F.lit(MISSING_FILE)).alias("outcome"),
             F.coalesce(f"{source.name}.missing_names", texts([])).alias("missing_names"),
         )
-        for source in SOURCES
+        for source in sources
     ]
     accepted = F.forall("lines", lambda line: line["outcome"] == OK)
-    return per_drop.withColumn("lines", F.array(*lines)).select(
-        "drop_id", F.inline("lines"), accepted.alias("drop_accepted")
+    other_files = files.where(~is_source_file(sources)).select("drop_id")
+    return (
+        judge_files(files, sources)
+        .unionByName(other_files, allowMissingColumns=True)
+        .groupBy("drop_id")
+        .agg(*verdicts)
+        .withColumn("lines", F.array(*lines))
+        .select("drop_id", F.inline("lines"), accepted.alias("drop_accepted"))
     )
+
+
+def accepted_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The files of the drops that stored `validate_drops` verdicts accept."""
+    drops = verdicts.where("drop_accepted").select("drop_id").distinct()
+    return files.where(is_source_file()).join(broadcast_if_small(drops), "drop_id", "semi")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +57,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def _overwrite(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.mode("overwrite").parquet(path)
+def overwrite(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Create or replace the Parquet table at `path` and return it as stored."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -67,7 +70,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives lost executors, can be read column by column and has a known
     size, which later joins use to choose their strategy.
     """
-    return _overwrite(frame, f"{scratch_folder(frame.sparkSession)}/rows")
+    return overwrite(frame, f"{scratch_folder(frame.sparkSession)}/rows")
 
 
 @dataclass(frozen=True)
@@ -92,6 +95,8 @@ class Store:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def write(self, layer: str, name: str, frame: DataFrame) -> DataFrame:
+    def write(
+        self, layer: str, name: str, frame: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Create or replace the table and return it as stored."""
-        return _overwrite(frame, self.path(layer, name))
+        return overwrite(frame, self.path(layer, name), partition_by)
