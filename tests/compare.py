@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import namedtuple
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from waybill.crosscheck import duckdb_sql
 from waybill.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {
@@ -61,6 +63,12 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def sql_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows of a named statement, with their columns as attributes."""
+    columns, rows = run_sql(duckdb_sql(name), data_dir)
+    return list(map(namedtuple("Row", [column for column, _ in columns])._make, rows))
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert actual.dtypes == columns

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF
 from waybill.operators.reshape import greatest_per_type
-from waybill.operators.skew import hot_keys, join_many_to_one, join_one_to_many
+from waybill.operators.skew import HotKeys, hot_keys, join_many_to_one, join_one_to_many
 
 # The warehouse steps in their normal order, each with its milestone column.
 STEPS = {
@@ -110,13 +108,13 @@ def _reference_key() -> Column:
     return F.coalesce(F.col(SHIPMENT_REF), F.concat(F.lit("order "), F.col(ORDER_ID)))
 
 
-def hot_references(shipment_rows: DataFrame) -> list[str]:
+def hot_references(shipment_rows: DataFrame) -> HotKeys:
     """The keys that `join_by_reference` has to spread. Staged shipments are the cheapest source."""
     return hot_keys(shipment_rows, _reference_key())
 
 
 def join_by_reference(
-    order_shipments: DataFrame, per_reference: DataFrame, hot: Sequence[str] | None = None
+    order_shipments: DataFrame, per_reference: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the columns of a table that has one row per shipment reference."""
     return join_many_to_one(
@@ -128,7 +126,7 @@ def join_by_reference(
 
 
 def attach_invoices(
-    order_shipments: DataFrame, invoice_totals: DataFrame, hot: Sequence[str] | None = None
+    order_shipments: DataFrame, invoice_totals: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add invoice totals and the match status to every row, without multiplying rows.
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from math import isqrt
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.reshape import stack
@@ -59,14 +59,18 @@ def _summarise(histogram: DataFrame, keys: Sequence[str], ends: int) -> DataFram
     low = value.bitwiseAND((1 << _HALF_BITS) - 1).cast("decimal(10,0)")
     terms = (rows, rows * value, rows * high * high, rows * high * low, rows * low * low)
     moments = histogram.groupBy(*keys).agg(F.array(*map(F.sum, terms)).alias("moments"))
-    # Spark applies each rank limit before the shuffle as well.
-    extremes = stack(
-        histogram.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
-        .where(F.col("rank") <= ends)
-        for order in (value.asc(), value.desc())
+
+    def end(order: Column, name: str) -> DataFrame:
+        # Spark applies the rank limit before the shuffle as well.
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+        kept = histogram.withColumn("rank", rank).where(F.col("rank") <= ends)
+        return kept.groupBy(*keys).agg(F.collect_list(F.array("value", "count")).alias(name))
+
+    return (
+        moments.join(end(value.asc(), "lowest"), list(keys))
+        .join(end(value.desc(), "highest"), list(keys))
+        .withColumn("extremes", F.concat("lowest", "highest"))
     )
-    listed = extremes.groupBy(*keys).agg(F.collect_list(F.array("value", "count")).alias("extremes"))
-    return moments.join(listed, list(keys))
 
 
 def clipping_limits(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.skew import hot_keys, join_many_to_one
+from waybill.operators.skew import HotKeys, hot_keys, join_many_to_one
 from waybill.storage import materialize
 
 
@@ -22,12 +22,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(_edge("node", "other"), _edge("other", "node"))))
 
 
-def _with_least_neighbour(edges: DataFrame, neighbours: DataFrame, hot: list) -> DataFrame:
+def _with_least_neighbour(edges: DataFrame, neighbours: DataFrame, hot: HotKeys) -> DataFrame:
     least = neighbours.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"))
     return join_many_to_one(edges, least, "node", "inner", hot)
 
 
-def _large_star(edges: DataFrame, hot: list) -> DataFrame:
+def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Each node hands its greater neighbours over to the least node it knows."""
     upward = edges.toDF("other", "node")
     return _with_least_neighbour(upward, _both_ways(edges), hot).select(
@@ -35,7 +35,7 @@ def _large_star(edges: DataFrame, hot: list) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, hot: list) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Each node ties itself and its lesser neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return _with_least_neighbour(edges, edges, hot).select(

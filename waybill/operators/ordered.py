@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.reshape import keep_first
-from waybill.operators.skew import hot_keys, shuffle_partitions
+from waybill.operators.skew import HotKeys, hot_keys, shuffle_partitions
 from waybill.storage import materialize
 
 
@@ -18,7 +18,7 @@ def in_sequence(
     key: str,
     order: Sequence[Column],
     carried: Sequence[str],
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The distinct rows of each key in order, with their `position` from 1 and the `next` row.
 

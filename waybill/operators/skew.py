@@ -8,7 +8,8 @@ plan, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,12 @@ SETTINGS = {
 _SAMPLE_BYTES = 2 << 20
 _SAMPLE_BYTES_PER_PARTITION = 16 << 10
 _MAX_HOT_KEYS = 1_000
+_PIECES_PER_PARTITION = 8
 _SALT = "_salt"
 
+# Each hot key with its share of the rows, the largest first.
+HotKeys = Mapping[object, float]
+
 
 def _setting(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(SETTINGS[name])))
@@ -50,7 +55,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def hot_keys(rows: DataFrame, key: Column | str) -> list:
+def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
     """The non-null keys that alone would fill half a shuffle partition, judged from a sample.
 
     `rows` should be a scan without joins, so that its size is known and only the key is read. Of
@@ -58,33 +63,38 @@ def hot_keys(rows: DataFrame, key: Column | str) -> list:
     """
     size = estimated_bytes(rows)
     if size <= _setting(rows, "spark.waybill.hotKeys.minBytes"):
-        return []
+        return {}
     partitions = shuffle_partitions(rows)
     fraction = min(1.0, max(_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION) / size)
-    # The rollup adds the size of the sample as the count of the null key.
     sample = rows.sample(fraction, seed=0).select(key).toDF("key").dropna()
+    # The rollup adds the size of the sample as the count of the null key.
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    threshold = max(
-        counts.pop(None, 0) / (2 * partitions),
-        _setting(rows, "spark.waybill.hotKeys.minRows") * fraction,
-    )
-    return [value for value, count in counts.items() if count >= threshold]
+    sampled = counts.pop(None, 0)
+    min_rows = _setting(rows, "spark.waybill.hotKeys.minRows")
+    threshold = max(sampled / (2 * partitions), min_rows * fraction)
+    return {value: count / sampled for value, count in counts.items() if count >= threshold}
+
+
+def _salts(rows: DataFrame, key: str, hot: HotKeys) -> Column:
+    """Into how many pieces a row's key is cut. Over all keys, that is a few per partition."""
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
+    counts = F.lit([math.ceil(share * pieces) for share in hot.values()])
+    by_key = F.map_from_arrays(F.lit(list(hot)), counts)
+    return F.when(F.col(key).isin(*hot), by_key[F.col(key)]).otherwise(1)
 
 
-def _spread(many: DataFrame, key: str, hot: Sequence) -> DataFrame:
+def _spread(many: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     # A salt taken from the input partition also spreads identical rows, and unlike a random one
     # it comes out the same when a lost task is run again.
-    salt = F.spark_partition_id() % shuffle_partitions(many)
-    return many.withColumn(_SALT, F.when(F.col(key).isin(*hot), salt).otherwise(0))
+    return many.withColumn(_SALT, F.spark_partition_id() % _salts(many, key, hot))
 
 
-def _replicate(one: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    last_salt = F.when(F.col(key).isin(*hot), shuffle_partitions(one) - 1).otherwise(0)
-    return one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+def _replicate(one: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    return one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _salts(one, key, hot) - 1)))
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, key: str, how: str = "left", hot: Sequence | None = None
+    many: DataFrame, one: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Left, inner, semi or anti join to a table that has at most one row per key.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
-from waybill.operators.reshape import labelled, stack
+from waybill.operators.reshape import constant_rows, labelled, stack
 from waybill.session import side_by_side
 from waybill.sources.scans import scan
 from waybill.sources.specs import SOURCES, Source
@@ -46,7 +46,7 @@ def ingest(files: DataFrame, store: Store, strict: bool = False) -> DataFrame:
 
 def _load_report(files: DataFrame, landed: DataFrame, raw: dict[Source, DataFrame]) -> DataFrame:
     one = F.lit(1)
-    parts = []
+    parts = [constant_rows(files.sparkSession, [{"raw_table": source.name} for source in raw])]
     for source, table in raw.items():
         nulls = sum(F.isnull(column).cast("int") for column in source.columns)
         counted = (

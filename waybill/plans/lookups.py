@@ -30,10 +30,12 @@ def store_lookups(lookups: Mapping[str, DataFrame], store: Store) -> dict[str, D
 
 def load_lookups(csv_dir: str, store: Store) -> DataFrame:
     """Load `<csv_dir>/<lookup>.csv` for both lookups as text, and list the entries as stored."""
-    files = {
-        name: read_text_csv(store.spark, f"{csv_dir}/{name}.csv", columns)
-        for name, columns in LOOKUPS.items()
-    }
+
+    def read(name: str) -> DataFrame:
+        # Reading to the end first means that a faulty file leaves the stored lookup as it was.
+        return materialize(read_text_csv(store.spark, f"{csv_dir}/{name}.csv", LOOKUPS[name]))
+
+    files = side_by_side(store.spark, read, LOOKUPS)
     return stack(
         labelled(rows.toDF("raw_value", "standard_id", "standard_name", "detail"), lookup=name)
         for name, rows in store_lookups(files, store).items()

@@ -11,7 +11,7 @@ from waybill.models.staging import ORDER_ID, SHIPMENT_REF
 from waybill.operators.clipping import clipped_rows, clipping_limits
 from waybill.operators.components import connected_components
 from waybill.operators.ordered import running_balances
-from waybill.operators.skew import join_many_to_one
+from waybill.operators.skew import HotKeys, join_many_to_one
 from waybill.storage import materialize
 
 AGED_AFTER_DAYS = 60
@@ -54,7 +54,7 @@ def _month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def accruals(rows: DataFrame, invoices: DataFrame, hot: list[str] | None = None) -> DataFrame:
+def accruals(rows: DataFrame, invoices: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per month end and carrier, the freight that was shipped but not yet posted by finance.
 
     `rows` are fact rows with their shipment reference. Each enters the balance in its month of

@@ -12,10 +12,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only tune speed and noise. No result depends on a session setting.
+# The jobs give the same results in a session without these.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark 4.1 can misjudge the partitioning of a union whose branches share a shuffle. The jobs
+    # avoid that shape; this protects queries that users put on top of their results.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
