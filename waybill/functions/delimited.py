@@ -8,6 +8,8 @@ need no stack.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,7 +60,8 @@ def has_second_line(text: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of one record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1)
+    field_and_comma = F.lit(f"((?:{_QUOTED})?+[^,]*+),")
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), field_and_comma, 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
@@ -74,6 +77,11 @@ def normalized_name(header: Column) -> Column:
     return F.translate(F.upper(stripped), " ()", "_")
 
 
+@cache
+def _missing_values() -> tuple[Column, ...]:
+    return tuple(map(F.lit, ("", *NULL_TOKENS)))
+
+
 def null_if_missing(value: Column) -> Column:
     """Null for empty text and for the missing-value tokens; any other text exactly as it is."""
-    return F.when(~value.isin("", *NULL_TOKENS), value)
+    return F.when(~value.isin(*_missing_values()), value)

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.models import intermediate, marts, staging
-from waybill.models.staging import ORDER_ID
-from waybill.operators.skew import join_one_to_many
+from waybill.models.marts import FACT
+from waybill.models.staging import ORDER_ID, SHIPMENT_REF
+from waybill.operators.skew import HotKeys, hot_keys, join_one_to_many
 from waybill.sources.specs import EVENTS, INVOICES, LOOKUPS, ORDERS, TRACKING
 from waybill.sources.tables import read_table
-from waybill.storage import Store, exists, materialize
+from waybill.storage import Store, exists
 
 # The published models of each layer, each after those that it reads.
 LAYERS = {
-    "staging": ("stg_sales_orders", "stg_warehouse_events", "stg_shipments", "stg_carrier_invoices"),
+    "staging": (
+        "stg_sales_orders",
+        "stg_warehouse_events",
+        "stg_shipments",
+        "stg_carrier_invoices",
+    ),
     "intermediate": ("shipment_milestones", "orders_with_shipments", "shipment_costs"),
-    "marts": (marts.FACT, "dim_carrier", "dim_warehouse", "dim_date"),
+    "marts": (FACT, "dim_carrier", "dim_warehouse", "dim_date"),
 }
 STORED = tuple((layer, name) for layer in ("intermediate", "marts") for name in LAYERS[layer])
 
@@ -26,13 +32,16 @@ STORED = tuple((layer, name) for layer in ("intermediate", "marts") for name in
 class Models:
     """Each attribute is the plan of one model, built on first use from the models it reads.
 
-    Once a model has been stored with `keep`, those built afterwards read the stored table.
+    A model can also be given, as a table that already exists. Those built afterwards read that
+    table. Where nothing is given, a plan takes the shortest way from the raw tables.
     """
 
     def __init__(self, table: Callable[[str], DataFrame], **given: DataFrame):
-        """`table` gives a raw table or lookup by name; `given` models are used and not built."""
+        """`table` gives a raw table or lookup by name."""
         self.table = cache(table)
-        vars(self).update(given)
+        self._given: set[str] = set()
+        for name, rows in given.items():
+            self.use(name, rows)
 
     @classmethod
     def of_store(cls, store: Store) -> Models:
@@ -41,14 +50,9 @@ class Models:
 
     @classmethod
     def as_built(cls, store: Store) -> Models:
-        """`of_store`, reading the tables of the last build and not computing them again."""
-        models = cls.of_store(store)
-        for layer, name in STORED:
-            if store.has(layer, name):
-                setattr(models, name, store.read(layer, name))
-        if store.has("intermediate", "orders_with_shipments"):
-            models.deliveries = models.journeys
-        return models
+        """`of_store`, given the tables of the last build."""
+        built = {name: store.read(layer, name) for layer, name in STORED if store.has(layer, name)}
+        return cls(cls.of_store(store).table, **built)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Models:
@@ -59,21 +63,32 @@ class Models:
         return cls(partial(read_table, spark, data_dir))
 
     def afresh(self) -> Models:
-        """Models over the same raw tables and lookups, with nothing stored or given."""
+        """Models over the same raw tables and lookups, with nothing given."""
         return Models(self.table)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def use(self, name: str, rows: DataFrame) -> DataFrame:
+        """Take `rows` as the model from now on."""
+        self._given.add(name)
+        setattr(self, name, rows)
+        return rows
+
     def keep(self, name: str, store: Store) -> DataFrame:
         """Write a model to its layer of the store, and use the stored table from now on."""
         layer = next(layer for layer, names in LAYERS.items() if name in names)
-        setattr(self, name, store.write(layer, name, self[name]))
-        return self[name]
+        return self.use(name, store.write(layer, name, self[name]))
+
+    @property
+    def carrier_mapping(self) -> DataFrame:
+        return self.table("carrier_mapping")
+
+    @property
+    def warehouse_mapping(self) -> DataFrame:
+        return self.table("warehouse_mapping")
 
-    def pin(self, name: str, columns: Sequence[str] = ("*",)) -> None:
-        """Compute a model, or some of its columns, once into scratch space for several readers."""
-        setattr(self, name, materialize(self[name].select(*columns)))
+    # Staging
 
     @cached_property
     def order_exports(self) -> DataFrame:
@@ -95,51 +110,85 @@ class Models:
     def stg_carrier_invoices(self) -> DataFrame:
         return staging.stage_carrier_invoices(self.table(INVOICES.name))
 
+    # Intermediate
+
+    @cached_property
+    def hot_orders(self) -> HotKeys:
+        return hot_keys(self.stg_shipments, ORDER_ID)
+
+    @cached_property
+    def hot_references(self) -> HotKeys:
+        return hot_keys(self.stg_shipments, SHIPMENT_REF)
+
     @cached_property
     def shipment_milestones(self) -> DataFrame:
         return intermediate.pivot_milestones(self.stg_warehouse_events)
 
     @cached_property
-    def orders_with_shipments(self) -> DataFrame:
-        return intermediate.join_orders_with_shipments(
-            self.stg_sales_orders, self.shipment_milestones, self.stg_shipments
-        )
+    def step_times(self) -> DataFrame:
+        """The milestones without the warehouse code, which no mart uses and costs a shuffle."""
+        if "shipment_milestones" in self._given:
+            return self.shipment_milestones.drop("warehouse_code")
+        return intermediate.pivot_steps(self.stg_warehouse_events)
 
     @cached_property
     def invoice_totals(self) -> DataFrame:
         return intermediate.total_invoices(self.stg_carrier_invoices)
 
+    def _beside_orders(self, milestones: DataFrame, shipments: DataFrame) -> DataFrame:
+        return intermediate.join_orders_with_shipments(
+            self.stg_sales_orders, milestones, shipments, self.hot_orders
+        )
+
+    def _costs(self, milestones: DataFrame) -> DataFrame:
+        if "orders_with_shipments" in self._given:
+            rows = intermediate.attach_invoices(self.orders_with_shipments, self.invoice_totals)
+        else:
+            # Invoices meet the narrow shipment rows first, so the wide rows need no shuffle.
+            billed = intermediate.attach_invoices(
+                self.stg_shipments, self.invoice_totals, self.hot_references
+            )
+            rows = self._beside_orders(milestones, billed)
+        return intermediate.with_match_status(rows)
+
+    @cached_property
+    def orders_with_shipments(self) -> DataFrame:
+        return self._beside_orders(self.shipment_milestones, self.stg_shipments)
+
     @cached_property
-    def hot_references(self) -> list[str]:
-        return intermediate.hot_references(self.stg_shipments)
+    def _order_shipments(self) -> DataFrame:
+        """`orders_with_shipments` for readers that can do without the warehouse code."""
+        if "orders_with_shipments" in self._given:
+            return self.orders_with_shipments
+        return self._beside_orders(self.step_times, self.stg_shipments)
 
     @cached_property
     def shipment_costs(self) -> DataFrame:
-        return intermediate.attach_invoices(
-            self.orders_with_shipments, self.invoice_totals, self.hot_references
-        )
+        return self._costs(self.shipment_milestones)
+
+    # Marts
 
     @cached_property
     def fct_logistics_performance(self) -> DataFrame:
-        return marts.shipment_fact(
-            self.shipment_costs, self.table("carrier_mapping"), self.table("warehouse_mapping")
-        )
+        is_given = "shipment_costs" in self._given
+        costs = self.shipment_costs if is_given else self._costs(self.step_times)
+        return marts.shipment_fact(costs, self.carrier_mapping, self.warehouse_mapping)
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.fct_logistics_performance
 
     @cached_property
     def dim_carrier(self) -> DataFrame:
-        return marts.carrier_dimension(self.table("carrier_mapping"))
+        return marts.carrier_dimension(self.carrier_mapping)
 
     @cached_property
     def dim_warehouse(self) -> DataFrame:
-        return marts.warehouse_dimension(self.table("warehouse_mapping"))
+        return marts.warehouse_dimension(self.warehouse_mapping)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return marts.date_dimension(self.orders_with_shipments)
-
-    @property
-    def fact(self) -> DataFrame:
-        return self.fct_logistics_performance
+        return marts.date_dimension(self._order_shipments)
 
     # Slices of the fact. They share its column definitions, join only the sources they need and
     # keep the staged columns that the fact leaves out, such as customer and destination.
@@ -147,28 +196,35 @@ class Models:
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order, with the fact's order columns."""
-        return marts.describe_orders(self.stg_sales_orders, self.table("warehouse_mapping"))
+        return marts.describe_orders(self.stg_sales_orders, self.warehouse_mapping)
 
     @cached_property
     def warehouse_work(self) -> DataFrame:
         """One row per order, with the fact's order and warehouse columns."""
-        rows = self.orders.join(self.shipment_milestones, ORDER_ID, "left")
-        return marts.describe_warehouse_work(rows)
+        return marts.describe_warehouse_work(self.orders.join(self.step_times, ORDER_ID, "left"))
 
     @cached_property
     def trips(self) -> DataFrame:
         """`deliveries` with every staged tracking column, such as the service level."""
-        rows = join_one_to_many(self.orders, self.stg_shipments, ORDER_ID)
-        return marts.describe_deliveries(rows, self.table("carrier_mapping"))
+        rows = join_one_to_many(self.orders, self.stg_shipments, ORDER_ID, self.hot_orders)
+        return marts.describe_deliveries(rows, self.carrier_mapping)
 
     @cached_property
     def deliveries(self) -> DataFrame:
         """One row per fact row, with the fact's order and shipment columns."""
-        return self.trips.drop("service_level_raw", "tracking_number")
+        if "orders_with_shipments" in self._given:
+            return self.journeys
+        return self.trips.drop(*intermediate.UNPUBLISHED_COLUMNS)
 
     @cached_property
     def journeys(self) -> DataFrame:
         """One row per fact row, with all of the fact's columns but those from invoices."""
-        return marts.describe_journeys(
-            self.orders_with_shipments, self.table("carrier_mapping"), self.table("warehouse_mapping")
-        )
+        rows = self._order_shipments
+        return marts.describe_journeys(rows, self.carrier_mapping, self.warehouse_mapping)
+
+    def fact_columns(self, *columns: str) -> DataFrame:
+        """Some columns of the fact: as given, or else from the narrowest slice that has them."""
+        for name in () if FACT in self._given else ("deliveries", "journeys"):
+            if set(columns) <= set(self[name].columns):
+                return self[name].select(*columns)
+        return self.fact.select(*columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF
 from waybill.operators.reshape import greatest_per_type
-from waybill.operators.skew import HotKeys, hot_keys, join_many_to_one, join_one_to_many
+from waybill.operators.skew import HotKeys, join_many_to_one, join_one_to_many
 
 # The warehouse steps in their normal order, each with its milestone column.
 STEPS = {
@@ -34,27 +34,28 @@ ORDER_COLUMNS = (
     "order_status",
 )
 MILESTONE_COLUMNS = ("warehouse_code", *STEPS.values(), "quantity_picked")
-SHIPMENT_COLUMNS = (
-    SHIPMENT_REF,
-    "carrier_raw",
-    "ship_date",
-    "planned_delivery_date",
-    "actual_delivery_date",
-    "freight_cost_jpy",
-    "shipment_status",
-    "destination_city",
-)
+# Staged tracking columns that go no further than staging.
+UNPUBLISHED_COLUMNS = ("service_level_raw", "tracking_number")
 
 
-def pivot_milestones(events: DataFrame) -> DataFrame:
+def _step_aggregates() -> list[Column]:
+    picked = {"PICK_CONFIRM": "quantity_picked"}
+    return [
+        *greatest_per_type("process_type", "confirmed_at", STEPS),
+        *greatest_per_type("process_type", "quantity_confirmed", picked),
+    ]
+
+
+def pivot_steps(events: DataFrame) -> DataFrame:
     """One row per order with the latest time of each step and the greatest picked quantity."""
+    return events.groupBy(ORDER_ID).agg(*_step_aggregates())
+
+
+def pivot_milestones(events: DataFrame) -> DataFrame:
+    """`pivot_steps` with the greatest warehouse code among the order's scans."""
     # The greatest of a text column needs a sorting aggregate. With the warehouse code in the key,
     # the whole log is reduced by hashing first and only about one row per order is sorted.
-    per_warehouse = events.groupBy(ORDER_ID, "warehouse_code").agg(
-        *greatest_per_type("process_type", "confirmed_at", STEPS),
-        *greatest_per_type("process_type", "quantity_confirmed", {"PICK_CONFIRM": "quantity_picked"}),
-    )
-    return combine_milestones(per_warehouse)
+    return combine_milestones(events.groupBy(ORDER_ID, "warehouse_code").agg(*_step_aggregates()))
 
 
 def combine_milestones(partial: DataFrame) -> DataFrame:
@@ -63,15 +64,14 @@ def combine_milestones(partial: DataFrame) -> DataFrame:
 
 
 def join_orders_with_shipments(
-    orders: DataFrame, milestones: DataFrame, shipments: DataFrame
+    orders: DataFrame, milestones: DataFrame, shipments: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """One row per order and shipment row, or per order that has not been shipped.
 
     Scans and shipments of unknown orders fall away; the relationship check lists them.
     """
-    picked = orders.join(milestones, ORDER_ID, "left")
-    joined = join_one_to_many(picked, shipments, ORDER_ID)
-    return joined.select(*ORDER_COLUMNS, *MILESTONE_COLUMNS, *SHIPMENT_COLUMNS)
+    picked = orders.select(*ORDER_COLUMNS).join(milestones, ORDER_ID, "left")
+    return join_one_to_many(picked, shipments.drop(*UNPUBLISHED_COLUMNS), ORDER_ID, hot)
 
 
 def total_invoices(invoices: DataFrame) -> DataFrame:
@@ -102,38 +102,18 @@ def invoice_status(invoiced: Column, delivered: Column, shipped: Column) -> Colu
     )
 
 
-def _reference_key() -> Column:
-    # The whole backlog has a null reference and would meet in one task. A stand-in made from the
-    # order id spreads it, and matches nothing because real references are digits only.
-    return F.coalesce(F.col(SHIPMENT_REF), F.concat(F.lit("order "), F.col(ORDER_ID)))
-
-
-def hot_references(shipment_rows: DataFrame) -> HotKeys:
-    """The keys that `join_by_reference` has to spread. Staged shipments are the cheapest source."""
-    return hot_keys(shipment_rows, _reference_key())
-
-
-def join_by_reference(
-    order_shipments: DataFrame, per_reference: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
-    """Add the columns of a table that has one row per shipment reference."""
-    return join_many_to_one(
-        order_shipments.withColumn("_reference", _reference_key()),
-        per_reference.withColumnRenamed(SHIPMENT_REF, "_reference"),
-        "_reference",
-        hot=hot,
-    ).drop("_reference")
-
-
 def attach_invoices(
-    order_shipments: DataFrame, invoice_totals: DataFrame, hot: HotKeys | None = None
+    rows: DataFrame, invoice_totals: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add invoice totals and the match status to every row, without multiplying rows.
+    """Add the invoice totals of each row's shipment reference, without multiplying rows.
 
     Rows that share a reference each carry its full totals, so these must not be summed over rows.
     """
-    status = invoice_status(
-        F.isnotnull("invoice_count"), F.isnotnull("actual_delivery_date"), F.isnotnull("ship_date")
-    )
-    joined = join_by_reference(order_shipments, invoice_totals, hot)
-    return joined.withColumn("invoice_match_status", status)
+    joined = join_many_to_one(rows, invoice_totals, SHIPMENT_REF, hot=hot)
+    return joined.select(*rows.columns, *invoice_totals.drop(SHIPMENT_REF).columns)
+
+
+def with_match_status(rows: DataFrame) -> DataFrame:
+    """Add `invoice_match_status` to order and shipment rows that have their invoice totals."""
+    evidence = ("invoice_count", "actual_delivery_date", "ship_date")
+    return rows.withColumn("invoice_match_status", invoice_status(*map(F.isnotnull, evidence)))

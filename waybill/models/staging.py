@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -83,8 +84,14 @@ FIELDS = {
 }
 
 
+@cache
+def _staged_column(field: Field) -> Column:
+    # Putting a reader together takes hundreds of calls into the JVM, and most queries need them all.
+    return field.value().alias(field.name)
+
+
 def _typed(raw: DataFrame, fields: Sequence[Field], carry: Sequence[str] = ()) -> DataFrame:
-    return raw.select(*[field.value().alias(field.name) for field in fields], *carry)
+    return raw.select(*map(_staged_column, fields), *carry)
 
 
 def type_order_exports(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.reshape import keep_first
-from waybill.operators.skew import HotKeys, hot_keys, shuffle_partitions
+from waybill.operators.skew import HotKeys, hot_keys, is_hot, shuffle_partitions
 from waybill.storage import materialize
 
 
@@ -28,11 +28,11 @@ def in_sequence(
     """
     rows = rows.where(F.isnotnull(key))
     hot = hot_keys(rows, key) if hot is None else hot
-    is_hot = F.col(key).isin(*hot)
-    ordinary = _numbered(rows.where(~is_hot).repartition(key).distinct(), [key], order, carried)
-    if not hot:
+    crowded = is_hot(key, hot)
+    ordinary = _numbered(rows.where(~crowded).repartition(key).distinct(), [key], order, carried)
+    if not hot.keys() - {None}:
         return ordinary
-    return ordinary.unionByName(_numbered_by_range(rows.where(is_hot), key, order, carried))
+    return ordinary.unionByName(_numbered_by_range(rows.where(crowded), key, order, carried))
 
 
 def _numbered(

@@ -1,4 +1,4 @@
-"""Changing the grain of a table: one row per key, and stacking or labelling small results."""
+"""Reshaping tables: one row per key, pivoted event logs, and stacked or labelled results."""
 
 from __future__ import annotations
 
@@ -18,7 +18,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def greatest_per_type(type_column: str, value_column: str, names: Mapping[str, str]) -> list[Column]:
+def greatest_per_type(
+    type_column: str, value_column: str, names: Mapping[str, str]
+) -> list[Column]:
     """Aggregates that pivot an event log in one pass: the greatest value of each event type.
 
     `names` maps each event type to its output column. Taking the greatest makes the result
@@ -28,20 +30,32 @@ def greatest_per_type(type_column: str, value_column: str, names: Mapping[str, s
     return [F.max(F.when(kind == event, value)).alias(name) for event, name in names.items()]
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """`rows` with a costly column that is evaluated once per row, however it is used later.
+
+    Spark copies the expression of an ordinary column into every filter on it, but not a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of the frames, with columns matched by name and, if asked, absent ones null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
 
 
+def _constants(values: Mapping[str, object]) -> list[Column]:
+    return [F.lit(value).alias(name) for name, value in values.items()]
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A handful of rows written into the plan itself, which needs no Python worker to read."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
+    structs = [F.struct(*_constants(row)) for row in rows]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
 
 
 def labelled(frame: DataFrame, **labels: object) -> DataFrame:
     """`frame` with constant columns in front."""
-    return frame.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
+    return frame.select(*_constants(labels), "*")
 
 
 def row_count(frame: DataFrame, name: str = "row_count") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 SETTINGS = {
     # A table up to this size on disk is broadcast.
     "spark.waybill.broadcast.maxBytes": 16 << 20,
-    # An input up to this size on disk is not searched for hot keys: one task could hold all of it.
+    # An input up to this size on disk is not searched for hot keys: one task could hold it all.
     "spark.waybill.hotKeys.minBytes": 8 << 20,
     # A key with fewer rows than this is never hot.
     "spark.waybill.hotKeys.minRows": 50_000,
@@ -55,8 +55,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
-    """The non-null keys that alone would fill half a shuffle partition, judged from a sample.
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The keys, null included, that alone would fill half a shuffle partition, from a sample.
 
     `rows` should be a scan without joins, so that its size is known and only the key is read. Of
     very many such keys the largest are returned; each of the others holds under 0.1% of the rows.
@@ -66,27 +66,41 @@ def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
         return {}
     partitions = shuffle_partitions(rows)
     fraction = min(1.0, max(_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION) / size)
-    sample = rows.sample(fraction, seed=0).select(key).toDF("key").dropna()
-    # The rollup adds the size of the sample as the count of the null key.
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    sampled = counts.pop(None, 0)
-    min_rows = _setting(rows, "spark.waybill.hotKeys.minRows")
+    counts = (
+        rows.sample(fraction, seed=0)
+        .rollup(key)
+        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(_MAX_HOT_KEYS + 1)
+    )
+    if not counts:
+        return {}
+    sampled, min_rows = counts[0].rows, _setting(rows, "spark.waybill.hotKeys.minRows")
     threshold = max(sampled / (2 * partitions), min_rows * fraction)
-    return {value: count / sampled for value, count in counts.items() if count >= threshold}
+    return {value: count / sampled for value, count, _ in counts[1:] if count >= threshold}
+
+
+def is_hot(key: str, hot: HotKeys) -> Column:
+    """Whether a row has one of the hot keys other than null."""
+    return F.isnotnull(key) & F.col(key).isin([value for value in hot if value is not None])
 
 
 def _salts(rows: DataFrame, key: str, hot: HotKeys) -> Column:
     """Into how many pieces a row's key is cut. Over all keys, that is a few per partition."""
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
-    counts = F.lit([math.ceil(share * pieces) for share in hot.values()])
-    by_key = F.map_from_arrays(F.lit(list(hot)), counts)
-    return F.when(F.col(key).isin(*hot), by_key[F.col(key)]).otherwise(1)
+    counts = {value: math.ceil(hot[value] * pieces) for value in hot if value is not None}
+    if not counts:
+        return F.lit(1)
+    by_key = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+    return F.when(is_hot(key, hot), by_key[F.col(key)]).otherwise(1)
 
 
 def _spread(many: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     # A salt taken from the input partition also spreads identical rows, and unlike a random one
-    # it comes out the same when a lost task is run again.
-    return many.withColumn(_SALT, F.spark_partition_id() % _salts(many, key, hot))
+    # it comes out the same when a lost task is run again. Nulls match nothing and may go anywhere.
+    origin = F.spark_partition_id()
+    salt = F.when(F.isnull(key), origin).otherwise(origin % _salts(many, key, hot))
+    return many.withColumn(_SALT, salt)
 
 
 def _replicate(one: DataFrame, key: str, hot: HotKeys) -> DataFrame:
@@ -106,15 +120,21 @@ def join_many_to_one(
     return _spread(many, key, hot).join(_replicate(one, key, hot), [key, _SALT], how).drop(_SALT)
 
 
-def join_one_to_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
-    """Left join from a table that has at most one row per key to one that has any number."""
-    hot = hot_keys(many, key)
-    if not hot:
+def join_one_to_many(
+    one: DataFrame, many: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Left join from a table that has at most one row per key to one that has any number.
+
+    Pass `hot` if the hot keys can be found more cheaply than from `many`, which must have them all.
+    """
+    hot = hot_keys(many, key) if hot is None else hot
+    # Spark drops the null keys of this side before the shuffle.
+    if not hot.keys() - {None}:
         return one.join(many, key, "left")
     partners = _spread(many, key, hot).withColumn("_matched", F.lit(True))
     joined = _replicate(one, key, hot).join(partners, [key, _SALT], "left")
     # Every hot key has partners, so a copy that met none must not pass for an unmatched row.
-    spare_copy = F.col(key).isin(*hot).eqNullSafe(True) & F.isnull("_matched")
+    spare_copy = is_hot(key, hot) & F.isnull("_matched")
     return joined.where(~spare_copy).drop(_SALT, "_matched")
 
 
@@ -127,5 +147,6 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "semi"
     """The rows whose text key is ('semi') or is not ('anti') among `keys`; null matches null."""
     never_null = F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))
     wanted = broadcast_if_small(keys.select(never_null.alias("_key")))
-    hot = [] if is_small(wanted) else None
-    return join_many_to_one(rows.withColumn("_key", never_null), wanted, "_key", how, hot).drop("_key")
+    hot = {} if is_small(wanted) else None
+    keyed = rows.withColumn("_key", never_null)
+    return join_many_to_one(keyed, wanted, "_key", how, hot).drop("_key")

@@ -13,7 +13,7 @@ from waybill.quality.reconciliation import invoice_fates, row_count_trace
 from waybill.quality.schema_tests import run_tests, tested_columns
 from waybill.quality.suite import run_suite
 from waybill.sources.specs import EVENTS, INVOICES, ORDERS, TRACKING
-from waybill.storage import Store
+from waybill.storage import Store, materialize
 
 # The raw columns that models join or group on.
 ID_COLUMNS = {
@@ -27,7 +27,7 @@ ID_COLUMNS = {
 def run_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared tests on the fact and its dimensions and report which pass."""
     models = Models.open(spark, data_dir)
-    models.pin(FACT, tested_columns(FACT))
+    models.use(FACT, materialize(models.fact_columns(*tested_columns(FACT))))
     return run_tests(models).report
 
 
@@ -38,7 +38,9 @@ def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that break the grain of the fact or of a dimension."""
-    return mart_checks.repeated_keys(Models.open(spark, data_dir))
+    models = Models.open(spark, data_dir)
+    models.use(FACT, models.fact_columns("shipment_id", "sales_order_id"))
+    return mart_checks.repeated_keys(models)
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys without a parent, in the star schema and among scans, shipments and invoices."""
     models = Models.open(spark, data_dir)
-    models.pin(FACT, ["carrier_id", "warehouse_id"])
+    models.use(FACT, materialize(models.fact_columns("carrier_id", "warehouse_id")))
     return mart_checks.orphan_keys(models)
 
 
@@ -65,7 +67,7 @@ def dq_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_date_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose dates or warehouse steps run backwards."""
-    return mart_checks.reversed_steps(Models.open(spark, data_dir).fact)
+    return mart_checks.reversed_steps(Models.open(spark, data_dir).journeys)
 
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +81,10 @@ def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carrier names and plant codes that the lookups miss, with the freight they leave unassigned."""
+    """Carrier names and plant codes that the lookups miss, and the freight left unassigned."""
     models = Models.open(spark, data_dir)
     return source_checks.unmapped_values(
-        models.orders_with_shipments,
-        models.table("carrier_mapping"),
-        models.table("warehouse_mapping"),
+        models.deliveries, models.carrier_mapping, models.warehouse_mapping
     )
 
 
@@ -96,7 +96,7 @@ def order_export_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the full quality suite, store its findings and report one line per check."""
     models = Models.open(spark, data_dir)
-    models.pin("shipment_costs")
+    models.use("shipment_costs", materialize(models.shipment_costs))
     return run_suite(models, Store.at(spark, output_dir)).report
 
 
@@ -114,7 +114,7 @@ def recover_tracking_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a lookup entry for every carrier spelling that the lookup lacks."""
     models = Models.open(spark, data_dir)
-    return repairs.suggested_carriers(models.stg_shipments, models.table("carrier_mapping"))
+    return repairs.suggested_carriers(models.stg_shipments, models.carrier_mapping)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -25,7 +25,7 @@ CHECKS: dict[str, Callable[[Models], DataFrame]] = {
     "duplicate_invoices": lambda models: source_checks.double_billings(models.stg_carrier_invoices),
     "parse_failures": lambda models: source_checks.lost_values(models.table).where("failed > 0"),
     "unmapped_codes": lambda models: source_checks.unmapped_values(
-        models.shipment_costs, models.table("carrier_mapping"), models.table("warehouse_mapping")
+        models.shipment_costs, models.carrier_mapping, models.warehouse_mapping
     ),
 }
 
@@ -33,7 +33,7 @@ CHECKS: dict[str, Callable[[Models], DataFrame]] = {
 def run_suite(models: Models, store: Store) -> Outcome:
     """Replace each check's findings and the summary in the store's quality layer.
 
-    Most checks read `shipment_costs` or the fact, so the former should be stored or pinned.
+    Most checks read `shipment_costs` or the fact, so the former should be a stored table.
     """
     findings = side_by_side(
         store.spark, lambda name: store.write("quality", name, CHECKS[name](models)), CHECKS

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
-from waybill.models.intermediate import join_by_reference
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF
 from waybill.operators.clipping import clipped_rows, clipping_limits
 from waybill.operators.components import connected_components
@@ -61,8 +60,9 @@ def accruals(rows: DataFrame, invoices: DataFrame, hot: HotKeys | None = None) -
     dispatch, ages once, and leaves in the month of its first posting.
     """
     first_postings = invoices.groupBy(SHIPMENT_REF).agg(F.min("posting_date").alias("settled_on"))
+    shipped = rows.where(F.isnotnull("ship_date"))
     spans = materialize(
-        join_by_reference(rows.where(F.isnotnull("ship_date")), first_postings, hot)
+        join_many_to_one(shipped, first_postings, SHIPMENT_REF, hot=hot)
         .groupBy(
             "carrier_id",
             _month_number("ship_date").alias("shipped"),

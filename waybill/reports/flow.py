@@ -9,6 +9,7 @@ from waybill.functions.measures import seconds_between
 from waybill.models.marts import last_known_day
 from waybill.models.staging import ORDER_ID
 from waybill.operators.ordered import in_sequence, running_balances
+from waybill.operators.skew import hot_keys
 from waybill.reports.kpis import order_month
 from waybill.storage import materialize
 
@@ -88,7 +89,9 @@ def transitions(events: DataFrame) -> DataFrame:
     scans = events.dropna(subset=["process_type", "confirmed_at"])
     sequence = ("confirmed_at", "warehouse_task_id", "process_type", "warehouse_code")
     order = [F.asc_nulls_last(name) for name in sequence]
-    pairs = in_sequence(scans, ORDER_ID, order, ["process_type", "confirmed_at"])
+    # Sampling the unfiltered log reads the order ids alone and parses no times.
+    hot = hot_keys(events, ORDER_ID)
+    pairs = in_sequence(scans, ORDER_ID, order, ["process_type", "confirmed_at"], hot)
     gap = seconds_between("confirmed_at", "next.confirmed_at")
     return (
         pairs.where(F.isnotnull("next"))

@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Exports are small files that take long to parse. By default Spark would read up to 4 MB in
+    # one task however many cores are idle, and yet give only 32 tiny files to each task.
+    "spark.sql.files.openCostInBytes": "256k",
     # Spark 4.1 can misjudge the partitioning of a union whose branches share a shuffle. The jobs
     # avoid that shape; this protects queries that users put on top of their results.
     "spark.sql.unionOutputPartitioning": "false",

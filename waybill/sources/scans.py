@@ -5,65 +5,74 @@ A scan has no shuffle: each file is checked, split and aligned in the task that
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import delimited
 from waybill.sources.specs import Source
-from waybill.sources.validation import OK, files_of, outcome, outline_csv_files, texts
+from waybill.sources.validation import OK, files_of, outcome, outline_csv_files
 from waybill.sources.xlsx import sheet_pages
 
 RECORD_KEY = ("file_id", "drop_id", "record_no")
 
 
+@cache
+def _positions(source: Source) -> Column:
+    """Where each column of the source stands among a file's `names`, from 0; -1 if it is absent."""
+    places = [F.array_position("names", column.upper()) - 1 for column in source.columns]
+    return F.array(*places).cast("array<int>")
+
+
+@cache
+def _aligned_values(source: Source) -> tuple[Column, ...]:
+    """The `cells` of a record as the source's columns; null for absent columns and cells."""
+    cells = [F.get("cells", F.col("positions")[at]) for at in range(len(source.columns))]
+    values = cells if source.sheets else map(delimited.unquoted, cells)
+    return tuple(value.alias(name) for value, name in zip(values, source.columns))
+
+
+@cache
+def _loaded_value(column: str) -> Column:
+    return delimited.null_if_missing(F.col(column)).alias(column)
+
+
 def _sound_files_with_positions(outlines: DataFrame, source: Source) -> DataFrame:
-    """Keep what passes the checks, and note where each column of the source stands in its file."""
-    wanted = texts([column.upper() for column in source.columns])
     return (
         outlines.where(outcome(source) == OK)
         .withColumn("names", F.transform("header", delimited.normalized_name))
-        .withColumn("positions", F.transform(wanted, lambda name: F.array_position("names", name)))
+        .withColumn("positions", _positions(source))
     )
 
 
-def _cell(index: int) -> Column:
-    # Position 0 stands for an absent column and, like a position past the record's end, gives null.
-    return F.get("cells", F.col("positions")[index].cast("int") - 1)
-
-
-def _csv_values(files: DataFrame, source: Source) -> DataFrame:
+def _csv_records(files: DataFrame, source: Source) -> DataFrame:
     header_records = 2 if source.has_description_row else 1
     records = _sound_files_with_positions(outline_csv_files(files), source).select(
         "file_id", "drop_id", "positions", F.posexplode(delimited.records(F.col("text")))
     )
-    split = records.where(F.col("pos") >= header_records).withColumns(
+    return records.where(F.col("pos") >= header_records).withColumns(
         {
             "record_no": (F.col("pos") - header_records + 1).cast("bigint"),
             "cells": delimited.fields(F.col("col")),
         }
     )
-    values = [delimited.unquoted(_cell(at)).alias(name) for at, name in enumerate(source.columns)]
-    return split.select(*RECORD_KEY, *values)
 
 
-def _sheet_values(files: DataFrame, source: Source) -> DataFrame:
+def _sheet_records(files: DataFrame, source: Source) -> DataFrame:
     pages = sheet_pages(files, source.sheets[0]).withColumn("readable", F.lit(True))
     rows = _sound_files_with_positions(pages, source).select(
         "file_id", "drop_id", "positions", "rows_before", F.posexplode("rows").alias("pos", "cells")
     )
-    values = [_cell(at).alias(name) for at, name in enumerate(source.columns)]
-    return rows.withColumn("record_no", F.col("rows_before") + F.col("pos") + 1).select(
-        *RECORD_KEY, *values
-    )
+    return rows.withColumn("record_no", F.col("rows_before") + F.col("pos") + 1)
 
 
 def written_values(files: DataFrame, source: Source) -> DataFrame:
     """The records of the source's sound files, every value as it was written."""
-    read = _sheet_values if source.sheets else _csv_values
-    return read(files_of(files, source), source)
+    read = _sheet_records if source.sheets else _csv_records
+    return read(files_of(files, source), source).select(*RECORD_KEY, *_aligned_values(source))
 
 
 def scan(files: DataFrame, source: Source) -> DataFrame:
     """The records of the source's sound files, with null for empty and missing values."""
-    values = [delimited.null_if_missing(F.col(name)).alias(name) for name in source.columns]
-    return written_values(files, source).select(*RECORD_KEY, *values)
+    return written_values(files, source).select(*RECORD_KEY, *map(_loaded_value, source.columns))

@@ -7,12 +7,13 @@ Each file is judged where it is read; only the verdicts are shuffled, never the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import delimited
-from waybill.operators.reshape import stack
+from waybill.operators.reshape import computed_once, stack
 from waybill.operators.skew import broadcast_if_small
 from waybill.sources.specs import SOURCES, Source
 from waybill.sources.xlsx import outline_workbooks
@@ -37,12 +38,12 @@ def is_source_file(sources: Sequence[Source] = SOURCES) -> Column:
 def outline_csv_files(files: DataFrame) -> DataFrame:
     """Per CSV file: its text, and what the checks need to know about it."""
     text = F.col("content").cast("string")
-    return files.select(
+    return computed_once(files, "first_record", delimited.first_record(text)).select(
         "file_id",
         "drop_id",
         text.alias("text"),
         ((F.octet_length("content") > 0) & F.is_valid_utf8(text)).alias("readable"),
-        F.transform(delimited.fields(delimited.first_record(text)), delimited.unquoted).alias("header"),
+        F.transform(delimited.fields(F.col("first_record")), delimited.unquoted).alias("header"),
         delimited.has_second_line(text).alias("described"),
     )
 
@@ -51,30 +52,37 @@ def _lacking(required: Sequence[str], present: str) -> Column:
     return F.array_except(texts(sorted(required)), present)
 
 
+@cache
 def outcome(source: Source) -> Column:
     """The first fault in the outline of a file of this source, or 'ok'."""
     result = F.when(~F.col("readable"), "unreadable")
     if source.sheets:
         result = result.when(F.size(_lacking(source.sheets, "sheets")) > 0, "missing_sheets")
-    result = result.when(F.size(_lacking(source.required_headers, "header")) > 0, "missing_columns")
+    lacks_columns = F.size(_lacking(source.required_headers, "header")) > 0
+    result = result.when(lacks_columns, "missing_columns")
     if source.has_description_row:
         result = result.when(~F.col("described"), "missing_description")
     return result.otherwise(OK)
 
 
-def _judge_source(files: DataFrame, source: Source) -> DataFrame:
-    own = files_of(files, source)
-    outlines = outline_workbooks(own, source.sheets[0]) if source.sheets else outline_csv_files(own)
+@cache
+def _missing_names(source: Source) -> Column:
     fault = F.col("outcome")
     missing = F.when(fault == "missing_columns", _lacking(source.required_headers, "header"))
     if source.sheets:
         missing = missing.when(fault == "missing_sheets", _lacking(source.sheets, "sheets"))
+    return missing.otherwise(texts([]))
+
+
+def _judge_source(files: DataFrame, source: Source) -> DataFrame:
+    own = files_of(files, source)
+    outlines = outline_workbooks(own, source.sheets[0]) if source.sheets else outline_csv_files(own)
     return outlines.withColumn("outcome", outcome(source)).select(
         "file_id",
         "drop_id",
         F.lit(source.name).alias("source"),
         "outcome",
-        missing.otherwise(texts([])).alias("missing_names"),
+        _missing_names(source).alias("missing_names"),
         "header",
     )
 

@@ -57,5 +57,5 @@ def stream_invoice_matching(spark: SparkSession, data_dir: str, output_dir: str
 def stream_late_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise one alert as soon as a tracking row shows a delivery after the requested day."""
     models, tracking = Models.open(spark, data_dir), stream_table(spark, data_dir, TRACKING.name)
-    orders, carriers = models.stg_sales_orders, models.table("carrier_mapping")
+    orders, carriers = models.stg_sales_orders, models.carrier_mapping
     return LateDeliveries(tracking, orders, carriers, Store.at(spark, output_dir)).catch_up()
