@@ -70,7 +70,9 @@ class _Maker(random.Random):
 
     def order_id(self) -> str | None:
         usual = f"010{self.randrange(3)}0000{self.randrange(40):02}"
-        return HOT_ORDER if self.random() < 0.33 else self.mostly(usual, "", usual[1:], "7", "é", "😀")
+        if self.random() < 0.33:
+            return HOT_ORDER
+        return self.mostly(usual, "", usual[1:], "7", "é", "😀")
 
     def reference(self) -> str | None:
         number = 7 if self.random() < 0.33 else self.randrange(3) * 100_000 + self.randrange(40)
@@ -85,7 +87,9 @@ class _Maker(random.Random):
 
     def sheet_day(self, day: date) -> str | None:
         serial = (day - date(1899, 12, 30)).days
-        usual = self.choice([f"{day:%m/%d/%Y}", f"{day.year}/{day.month}/{day.day}", f"{serial}.25"])
+        usual = self.choice(
+            [f"{day:%m/%d/%Y}", f"{day.year}/{day.month}/{day.day}", f"{serial}.25"]
+        )
         kanji = f"{day.year}年{day.month}月{day.day}日"
         rarer = (str(day), f"{day} 00:00:00", f"{day:%d-%b-%Y}", f"{day:%Y%m%d}", kanji)
         return self.mostly(usual, f" {usual} ", *rarer, "2/30/2024", "0", "3-Foo-2024")
@@ -115,7 +119,9 @@ class _Maker(random.Random):
             self.order_id(),
             self.mostly(self.choice(["K1", "K2"]), "", "ｚ", "😀"),
             self.mostly(self.choice([*STEPS, "PICK_CONFIRM"]), "RELABEL", "load", "LOAD "),
-            self.mostly(usual, *clock_changes, *clock_changes, "1.1.2025 24:00:00", "1.1.2025 9:30"),
+            self.mostly(
+                usual, *clock_changes, *clock_changes, "1.1.2025 24:00:00", "1.1.2025 9:30"
+            ),
             self.number(self.randrange(2, 6)),
         )
 
@@ -128,7 +134,9 @@ class _Maker(random.Random):
             self.sheet_day(day),
             self.sheet_day(day + timedelta(2)),
             self.mostly(self.sheet_day(day + timedelta(self.randrange(-1, 6)))),
-            self.mostly(f"¥{cost:,}", f"-{cost}", f"{cost}0", f"{cost}000", "0", f"￥{cost}", "¥ 0.5"),
+            self.mostly(
+                f"¥{cost:,}", f"-{cost}", f"{cost}0", f"{cost}000", "0", f"￥{cost}", "¥ 0.5"
+            ),
             self.mostly(self.choice(["Delivered", "In Transit"]), "delivered", "Delayed ", ""),
             self.mostly(self.choice(["Ao", "Be", "Ce"]), "ao"),
             self.mostly("Express", "EXP"),
@@ -155,15 +163,19 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def export(self, source, make) -> bytes:
-        description = [[f"What {name} means" for name in source.columns]] * source.has_description_row
-        rows = [[name.upper() for name in source.columns], *description, *self.rows(make, 16)]
+        header = [name.upper() for name in source.columns]
+        description = [f"What {name} means" for name in source.columns]
+        rows = [header, description][: source.opening_records] + self.rows(make, 16)
         order = self.sample(range(len(source.columns)), len(source.columns))
         shuffled = [[*(row[at] for at in order), "extra"] for row in rows]
         coins = [self.random() < 0.5 for _ in range(2)]
         return csv_bytes(shuffled, self.choice(["\n", "\r\n"]), *coins)
 
     def drop(self) -> dict[str, bytes]:
-        sheets = {"Notes": [["Note"]], "Shipments": [TRACKING_HEADER, *self.rows(self.shipment, 24)]}
+        sheets = {
+            "Notes": [["Note"]],
+            "Shipments": [TRACKING_HEADER, *self.rows(self.shipment, 24)],
+        }
         return {
             ORDERS.file_name: self.export(ORDERS, self.order),
             EVENTS.file_name: self.export(EVENTS, self.event),

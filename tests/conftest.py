@@ -1,6 +1,7 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -13,16 +14,16 @@ from waybill.storage import Store
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with daylight saving shows up any code that does not keep to wall-clock time.
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows up any code that does not keep to wall-clock time.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -30,7 +30,9 @@ def workbook_from_xml(sheets: Mapping[str, str], shared: str = "") -> bytes:
         part = f"worksheets/sheet{len(sheets) + 1 - number}.xml"
         listed += f'<sheet name="{name}" sheetId="{number}" r:id="r{number}"/>'
         links += f'<Relationship Id="r{number}" Type="{_LINKS}/worksheet" Target="{part}"/>'
-        parts[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        parts[f"xl/{part}"] = (
+            f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        )
     links += f'<Relationship Id="s" Type="{_LINKS}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["xl/workbook.xml"] = (

@@ -1,4 +1,4 @@
-"""Reading delivered files one at a time with the standard library, to compare the Spark jobs with."""
+"""Reading delivered files one at a time with the standard library, as a yardstick for Spark."""
 
 from __future__ import annotations
 
@@ -19,15 +19,18 @@ def standard_name(header: str) -> str:
 
 
 def _inner_text(element: minidom.Element, tag: str) -> str:
-    return "".join(text.data for node in element.getElementsByTagName(tag) for text in node.childNodes)
+    return "".join(
+        text.data for node in element.getElementsByTagName(tag) for text in node.childNodes
+    )
 
 
 def _sheets(content: bytes) -> dict[str, list[list[str]]]:
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def elements(part: str, tag: str) -> list[minidom.Element]:
-        present = f"xl/{part}" in archive.namelist()
-        return minidom.parse(archive.open(f"xl/{part}")).getElementsByTagName(tag) if present else []
+        if f"xl/{part}" not in archive.namelist():
+            return []
+        return minidom.parse(archive.open(f"xl/{part}")).getElementsByTagName(tag)
 
     shared = [_inner_text(item, "t") for item in elements("sharedStrings.xml", "si")]
     links = elements("_rels/workbook.xml.rels", "Relationship")
@@ -37,8 +40,9 @@ def _sheets(content: bytes) -> dict[str, list[list[str]]]:
         grid = {}
         for cell in elements(parts[sheet.getAttribute("r:id")], "c"):
             name, value = cell.getAttribute("r"), _inner_text(cell, "v") or _inner_text(cell, "t")
-            is_shared = cell.getAttribute("t") == "s"
-            grid[int(name[1:]), ord(name[0]) - ord("A")] = shared[int(value)] if is_shared else value
+            if cell.getAttribute("t") == "s":
+                value = shared[int(value)]
+            grid[int(name[1:]), ord(name[0]) - ord("A")] = value
         last = max((row for (row, _), value in grid.items() if value), default=1)
         rows = [[grid.get((row, at), "") for at in range(26)] for row in range(1, last + 1)]
         sheets[sheet.getAttribute("name")] = rows
@@ -68,10 +72,10 @@ class PlainFile:
             return "unreadable"
         if self.source.sheets:
             sheets = _sheets(self.content)
+            self.header, *rows = sheets.get("Shipments", [[]])
             self.missing = sorted(set(self.source.sheets) - set(sheets))
             if self.missing:
                 return "missing_sheets"
-            self.header, *rows = sheets["Shipments"]
         else:
             text = self.content.decode("utf-8-sig")
             self.header, *rows = list(filter(None, csv.reader(io.StringIO(text, "")))) or [[]]

@@ -30,6 +30,7 @@ AS_IF_LARGE = {
     "spark.waybill.broadcast.maxBytes": "-1",
     "spark.waybill.hotKeys.minBytes": "0",
     "spark.waybill.hotKeys.minRows": "2",
+    "spark.waybill.files.maxParseBytes": "1500",
 }
 
 
@@ -55,7 +56,7 @@ def _arrow_table(rows: Sequence[Sequence | Mapping], ddl: str) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Sequence[Sequence | Mapping], schema: str) -> DataFrame:
-    """Rows as tuples or dicts, with nulls for what they leave out; `schema` is DDL or a table name."""
+    """Rows as tuples or dicts, null where they leave out; `schema` is DDL or a table name."""
     ddl = SCHEMAS.get(schema, schema)
     return spark.createDataFrame(_arrow_table(rows, ddl), ddl)
 

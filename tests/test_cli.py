@@ -77,6 +77,19 @@ def test_watching_a_folder_loads_its_complete_deliveries_once(folder, awkward_di
     assert_same_rows(loaded, raw_tables(awkward_dir)[ORDERS.name])
 
 
+def test_file_queries_take_an_inbox_and_streams_take_a_store(spark, folder, awkward_dir, store):
+    queries, inbox = named_queries(), f"{folder}/inbox"
+    from_table = queries["validate_source_files"](spark, awkward_dir)
+    # Drop 13 has only a file without bytes, which a folder listing does not show.
+    from_inbox = queries["validate_source_files"](spark, inbox)
+    assert_same_rows(from_inbox, from_table.where("drop_id != 13"))
+
+    assert main(["watch", inbox, store.root]) == 0
+    streamed = queries["stream_milestones"](spark, store.root)
+    assert not streamed.isEmpty()
+    assert_same_rows(streamed, queries["shipment_milestones"](spark, store.root))
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -40,7 +40,9 @@ def test_late_orders_get_higher_probabilities(spark, medium_dir, fact, store):
     for row in fact:
         if row.sales_order_id is not None and row.order_date and row.order_date >= CUTOFF:
             delays.setdefault((row.sales_order_id, row.order_date), set()).add(row.delay_days)
-    labels = [(*key, max(days - {None}) > 0 if days - {None} else None) for key, days in delays.items()]
+    labels = [
+        (*key, max(days - {None}) > 0 if days - {None} else None) for key, days in delays.items()
+    ]
     assert_same_rows(scored.drop("late_probability"), labels)
 
     known = table(scored.dropna())
@@ -59,7 +61,9 @@ def test_late_orders_get_higher_probabilities(spark, medium_dir, fact, store):
         (queries.freight_cost_estimate, "freight_cost", "freight_cost_jpy", 1, 0.75),
     ],
 )
-def test_estimates_beat_the_training_mean(spark, medium_dir, fact, store, query, name, column, least, bound):
+def test_estimates_beat_the_training_mean(
+    spark, medium_dir, fact, store, query, name, column, least, bound
+):
     def usable(value):
         return value is not None and value >= least
 
@@ -88,7 +92,9 @@ def test_estimates_are_finite_and_blind_to_later_outcomes(trips, store, job):
 
     is_later = F.col("order_date" if job is shipments.score_lateness else "ship_date") >= CUTOFF
     outcomes = ("delay_days", "transit_days", "freight_cost_jpy")
-    altered = trips.withColumns({name: F.when(is_later, 77).otherwise(F.col(name)) for name in outcomes})
+    altered = trips.withColumns(
+        {name: F.when(is_later, 77).otherwise(F.col(name)) for name in outcomes}
+    )
     original = estimates(trips)
     assert original and all(math.isfinite(row[-1]) and row[-1] >= 0 for row in original)
     assert_same_rows(estimates(altered), original)
@@ -116,7 +122,9 @@ def test_a_stored_model_predicts_what_the_trained_one_did(trips, store):
     estimator = shipments.TRANSIT
     trained = estimator.train(trips.where("transit_days >= 0"), store)
     loaded = estimator.load(store)
-    assert_same_rows(estimator.predict(trips, loaded, store), estimator.predict(trips, trained, store))
+    assert_same_rows(
+        estimator.predict(trips, loaded, store), estimator.predict(trips, trained, store)
+    )
 
 
 @pytest.mark.parametrize(("folder", "bound"), [("medium_dir", 1.0), ("large_dir", 0.8)])
@@ -149,10 +157,12 @@ def test_the_forecast_follows_the_week_and_ignores_the_horizon(spark):
 
 def test_planted_faults_lead_the_audit_list(spark):
     shipment_rows = [
-        (str(n), None, ["Heron", "Kite"][n % 2], "3/1/2024", None, None, str(5000 + n)) for n in range(400)
+        (str(n), None, ["Heron", "Kite"][n % 2], "3/1/2024", None, None, str(5000 + n))
+        for n in range(400)
     ]
     postings = [
-        [f"D{n}", f"V{n % 2}", str(n), "6.3.2024", "4.3.2024", str(5000 + n), "JPY"] for n in range(400)
+        [f"D{n}", f"V{n % 2}", str(n), "6.3.2024", "4.3.2024", str(5000 + n), "JPY"]
+        for n in range(400)
     ]
     postings[1][5] = "50010"
     postings[2][3] = "6.9.2024"
@@ -180,7 +190,9 @@ def test_every_posting_gets_a_score_and_the_rank_that_goes_with_it(spark, reques
     scored = queries.invoice_anomaly_scores(spark, data_dir).collect()
     assert_same_rows([row[:7] for row in scored], sql_rows("stg_carrier_invoices", data_dir))
     for row in scored:
-        assert row.audit_rank == 1 + sum(other.anomaly_score > row.anomaly_score for other in scored)
+        assert row.audit_rank == 1 + sum(
+            other.anomaly_score > row.anomaly_score for other in scored
+        )
 
 
 def test_there_is_no_forecast_without_history(spark, empty_dir):

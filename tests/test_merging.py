@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from tests.compare import assert_same_rows
 from tests.tables import AS_IF_LARGE, frame, settings
 from waybill import merging
-from waybill.merging import BLOCKS_SETTING, AppendTable, MergeTable, id_range
+from waybill.merging import AppendTable, MergeTable, id_range
+from waybill.settings import MERGE_BLOCKS
 
 SCHEMA = "id string, amount bigint"
 
@@ -37,7 +38,11 @@ def load(spark, open_table):
 
 def test_a_load_counts_once(open_table, load):
     assert open_table().read().isEmpty()
-    loads = {"empty": [], "first": [("a1", 1), (None, 2)], "second": [("a1", 10), ("b1", 5), (None, 3)]}
+    loads = {
+        "empty": [],
+        "first": [("a1", 1), (None, 2)],
+        "second": [("a1", 10), ("b1", 5), (None, 3)],
+    }
     for name in [*loads, "first", "second"]:
         load(loads[name], name)
     load([], "also-empty")
@@ -53,7 +58,7 @@ def test_blocks_that_a_load_does_not_touch_keep_their_files(tmp_path, load):
 
 
 def test_a_table_keeps_its_number_of_blocks(spark, open_table, load):
-    with settings(spark, {BLOCKS_SETTING: "3"}):
+    with settings(spark, {MERGE_BLOCKS.name: "3"}):
         load([("a1", 1), ("b1", 1)], 0)
     load([("a1", 1), ("b1", 1)], 1)
     assert_same_rows(open_table().read(), [("a1", 2), ("b1", 2)])
@@ -61,7 +66,9 @@ def test_a_table_keeps_its_number_of_blocks(spark, open_table, load):
 
 @pytest.mark.parametrize("marker", ["_ready-1", "merged/1"])
 @pytest.mark.parametrize("next_loads", [(1, 2), (2, 1)])
-def test_a_stopped_merge_loses_and_doubles_nothing(monkeypatch, open_table, load, marker, next_loads):
+def test_a_stopped_merge_loses_and_doubles_nothing(
+    monkeypatch, open_table, load, marker, next_loads
+):
     loads = [[("a1", 1), ("b1", 1)], [("a1", 10), ("c1", 10)], [("a1", 100)]]
     touch = merging.touch
 
@@ -79,7 +86,9 @@ def test_a_stopped_merge_loses_and_doubles_nothing(monkeypatch, open_table, load
     assert_same_rows(open_table().read(), [("a1", 111), ("b1", 1), ("c1", 10)])
 
 
-def test_a_block_that_is_damaged_while_it_is_replaced_is_restored(tmp_path, monkeypatch, open_table, load):
+def test_a_block_that_is_damaged_while_it_is_replaced_is_restored(
+    tmp_path, monkeypatch, open_table, load
+):
     def damage_and_stop(*_):
         for file in Path(tmp_path, "table").rglob("*.parquet"):
             file.write_bytes(b"")

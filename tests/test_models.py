@@ -51,7 +51,13 @@ def test_invoices_never_multiply_rows_and_orphans_fall_away(spark):
         ],
         carrier_invoices=[
             {"vbeln_ref": reference, "wrbtr": amount}
-            for reference, amount in [("SH1", "10"), ("1", "10"), ("?", "x"), (None, "9"), ("3", "9")]
+            for reference, amount in [
+                ("SH1", "10"),
+                ("1", "10"),
+                ("?", "x"),
+                (None, "9"),
+                ("3", "9"),
+            ]
         ],
     )
     columns = ["invoice_count", "total_invoiced_amount_jpy", "invoice_match_status"]
@@ -98,7 +104,9 @@ def test_lookups_match_exact_text_whether_active_or_not(spark):
         carrier_mapping=[("Heron", "HRN", "Heron Freight", "N")],
         warehouse_mapping=[("0100", "W1")],
     )
-    assert_same_rows(models.fact.select("warehouse_id", "carrier_id"), [("W1", "HRN"), (None, None)])
+    assert_same_rows(
+        models.fact.select("warehouse_id", "carrier_id"), [("W1", "HRN"), (None, None)]
+    )
 
 
 def test_the_calendar_has_no_length_limit_unless_asked(spark):

@@ -14,7 +14,7 @@ from waybill.operators import skew
 from waybill.operators.clipping import clipped_rows, clipping_limits
 from waybill.operators.components import connected_components
 from waybill.operators.frequent import dominant_values
-from waybill.operators.ordered import exact_quantiles, in_sequence
+from waybill.operators.ordered import exact_quantiles, in_sequence, join_as_of
 from waybill.storage import materialize
 
 
@@ -28,7 +28,9 @@ def as_if_large(spark):
 def many(spark):
     """A third of the rows are copies of one, and as many have a key that the other side lacks."""
     rows = [("hot", 0)] * 900 + [("stray", 1)] * 900 + [(f"k{n}", n) for n in range(800)]
-    return materialize(frame(spark, rows + [(None, 2)] * 100, "key string, a bigint").repartition(4))
+    return materialize(
+        frame(spark, rows + [(None, 2)] * 100, "key string, a bigint").repartition(4)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +79,21 @@ def test_sequences_run_on_across_the_ranges_of_a_hot_key(spark):
     assert_same_rows(numbered.select("key", "time", "position", "next.time"), expected)
 
 
+def test_as_of_join_takes_the_latest_entry_up_to_the_day(spark):
+    rng = random.Random(0)
+    history = [(key, day, f"{key} {day}") for key in ("a", "", None) for day in (None, 3, 4, 20)]
+    rows = [(rng.choice(["a", "", "b", None]), rng.choice([None, *range(25)])) for _ in range(300)]
+    rows += [("a", 19)] * 150
+
+    def latest(key, day):
+        days = [known for known in (3, 4, 20) if key in ("a", "") and known <= (day or 0)]
+        return f"{key} {max(days)}" if days else None
+
+    place = "key string, day int"
+    tables = frame(spark, rows, place), frame(spark, history, f"{place}, entry string")
+    assert_same_rows(join_as_of(*tables, ["key"], "day"), [(*row, latest(*row)) for row in rows])
+
+
 def test_quantiles_are_nearest_ranks(spark):
     rows = [("ten", 1, 5), ("ten", 2, 4), ("ten", 3, 1), ("eleven", 1, 9), ("eleven", 7, 2)]
     histogram = frame(spark, rows, "key string, value int, count bigint")

@@ -92,7 +92,14 @@ def test_known_values(spark, read, ansi):
 @few_examples
 @given(st.lists(st.dates(min_value=date(1899, 12, 31)), min_size=40, max_size=40))
 def test_dates_survive_every_style(spark, days):
-    styles = ("{0:%m/%d/%Y}", "{0.year}/{0.month}/{0.day}", "{1}", "{0}", "{0:%d-%b-%Y}", "{0:%Y%m%d}")
+    styles = (
+        "{0:%m/%d/%Y}",
+        "{0.year}/{0.month}/{0.day}",
+        "{1}",
+        "{0}",
+        "{0:%d-%b-%Y}",
+        "{0:%Y%m%d}",
+    )
     texts = [style.format(day, (day - date(1899, 12, 30)).days) for style in styles for day in days]
     assert read_all(spark, parsing.any_style_date, texts) == days * len(styles)
 

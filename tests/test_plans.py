@@ -38,12 +38,17 @@ def test_ingestion_lands_and_loads_the_accepted_drops_only(spark, data_dir, medi
         sizes = [len(file.content) for file in accepted(files) if file.source is source]
         rejected = sum(file.source is source for file in files) - len(sizes)
         nulls = sum(row.count(None) for row in raw[source.name])
-        expected.append((source.name, len(sizes), sum(sizes), rejected, len(raw[source.name]), nulls))
+        expected.append(
+            (source.name, len(sizes), sum(sizes), rejected, len(raw[source.name]), nulls)
+        )
         assert_same_rows(store.read("raw", source.name), raw[source.name])
     assert_same_rows(report, expected)
-    landed = spark.read.schema("file_id bigint, content binary").parquet(store.path("landing", "files"))
+    landed = spark.read.schema("file_id bigint, content binary").parquet(
+        store.path("landing", "files")
+    )
     assert_same_rows(
-        landed.select("file_id", "content"), [(file.file_id, file.content) for file in accepted(files)]
+        landed.select("file_id", "content"),
+        [(file.file_id, file.content) for file in accepted(files)],
     )
     assert_same_rows(
         store.read("audit", "failed_files").where("outcome != 'missing_file'"),
@@ -108,7 +113,9 @@ def test_a_restarted_build_equals_an_undisturbed_one(spark, small_dir):
 def test_files_become_the_fact_of_their_records(spark, data_dir, store, tmp_path):
     lookups = {name: read_rows(data_dir, name) for name in LOOKUPS}
     loaded_dir = write_tables(tmp_path / "loaded", raw_tables(data_dir) | lookups)
-    assert_matches_sql(queries.files_to_marts(spark, data_dir, store.root), duckdb_sql(FACT), loaded_dir)
+    assert_matches_sql(
+        queries.files_to_marts(spark, data_dir, store.root), duckdb_sql(FACT), loaded_dir
+    )
     assert_same_rows(store.read("audit", "reconciliation"), sql_rows("reconciliation", loaded_dir))
     assert_same_rows(store.read("audit", "schema_tests"), sql_rows("run_schema_tests", loaded_dir))
 
@@ -133,13 +140,17 @@ def test_remapping_restates_carriers_and_nothing_else(spark, data_dir, store, tm
             len({row.carrier_raw for row in rows} - {None}),
             sum(row.freight_cost_jpy or 0 for row in rows),
         )
-        for pair, rows in grouped(fact, lambda row: (row.carrier_id, codes.get(row.carrier_raw))).items()
+        for pair, rows in grouped(
+            fact, lambda row: (row.carrier_id, codes.get(row.carrier_raw))
+        ).items()
     ]
     assert_same_rows(moves, expected)
 
 
 @pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "large"])
-def test_merged_loads_give_the_fact_of_all_rows_despite_a_stop(spark, store, tmp_path, monkeypatch, size):
+def test_merged_loads_give_the_fact_of_all_rows_despite_a_stop(
+    spark, store, tmp_path, monkeypatch, size
+):
     tables, rng = awkward_tables(), random.Random(0)
     loads = [{name: tables[name] for name in LOOKUPS} for _ in range(3)]
     for source in SOURCES:
@@ -190,14 +201,18 @@ def reports_by_key(data_dir, tmp_path):
     # The last column passes through staging untouched, so it can carry each row's place.
     tagged = [(*record[:-1], str(place)) for place, (record, *_) in enumerate(records)]
     reports = []
-    for row in sql_rows("stg_shipments", write_tables(tmp_path / "tagged", {TRACKING.name: tagged})):
+    for row in sql_rows(
+        "stg_shipments", write_tables(tmp_path / "tagged", {TRACKING.name: tagged})
+    ):
         record, *origin = records[int(row.tracking_number)]
         reports.append((*row[:-1], record[-1], *origin))
     reports.sort(key=lambda row: row[-2:])
     return grouped(reports, lambda row: row[:2] if row[0] and row[1] is not None else None)
 
 
-def test_upserts_keep_the_newest_report_whatever_the_order_of_loads(spark, data_dir, store, tmp_path):
+def test_upserts_keep_the_newest_report_whatever_the_order_of_loads(
+    spark, data_dir, store, tmp_path
+):
     reports = reports_by_key(data_dir, tmp_path)
     unkeyed = reports.pop(None, [])
     newest = [rows[-1] for rows in reports.values()]

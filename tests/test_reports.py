@@ -67,7 +67,9 @@ def test_percentiles_are_close_in_rank(spark, data_dir, fact):
     groups = grouped(timed, lambda row: ("carrier", row.carrier_id))
     groups |= grouped(timed, lambda row: ("all", None))
     estimates = queries.approx_lead_time_percentiles(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in estimates], [(*key, len(rows)) for key, rows in groups.items()])
+    assert_same_rows(
+        [row[:3] for row in estimates], [(*key, len(rows)) for key, rows in groups.items()]
+    )
     for row in estimates:
         days = [member.total_lead_time_days for member in groups[row[:2]]]
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
@@ -85,8 +87,19 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, fact):
     groups |= grouped(orders, lambda row: ("warehouse", row.warehouse_id, None))
     groups |= grouped(orders, lambda row: ("all", None, None))
     estimates = queries.approx_distinct_customers(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in estimates], [(*key, len(rows)) for key, rows in groups.items()])
+    assert_same_rows(
+        [row[:4] for row in estimates], [(*key, len(rows)) for key, rows in groups.items()]
+    )
     for row in estimates:
         for column, estimate in (("customer_id", row.customers), ("material_id", row.materials)):
             exact = len({getattr(member, column) for member in groups[row[:3]]} - {None})
             assert abs(estimate - exact) <= max(0.05 * exact, 2)
+
+
+def test_allocation_neither_loses_nor_makes_a_yen(spark, data_dir):
+    shipments = sql_rows("stg_shipments", data_dir)
+    carried = {row[0] for row in shipments if row[0] and row.sales_document_id is not None}
+    bills = [row for row in sql_rows("invoices_per_shipment", data_dir) if row[0] in carried]
+    allocated = queries.allocated_order_costs(spark, data_dir).collect()
+    billed = sum(bill.total_invoiced_amount_jpy or 0 for bill in bills)
+    assert sum(row.invoiced_jpy for row in allocated) == billed

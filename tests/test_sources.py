@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.awkward import TRACKING_HEADER, awkward_tables
 from tests.compare import assert_same_rows
 from tests.file_makers import csv_bytes, rows_xml, workbook_bytes, workbook_from_xml
 from tests.plain_files import accepted, plain_files, standard_name
-from tests.tables import frame, read_rows, write_tables
+from tests.tables import AS_IF_LARGE, frame, read_rows, settings, write_tables
 from waybill.functions.delimited import NULL_TOKENS
 from waybill.sources import queries
 from waybill.sources.scans import scan
@@ -130,10 +131,30 @@ def test_header_spellings(spark, data_dir, files):
     assert_same_rows(queries.normalize_headers(spark, data_dir), expected)
 
 
+def test_header_changes(spark, data_dir, files):
+    expected = []
+    for source in SOURCES:
+        layouts = sorted(
+            (file.drop_id, list(dict.fromkeys(filter(None, file.header))))
+            for file in files
+            if file.source is source and any(file.header)
+        )
+        for (previous, old), (drop, new) in pairwise(layouts):
+            added, removed = sorted(set(new) - set(old)), sorted(set(old) - set(new))
+            kept = [name for name in old if name in new]
+            reordered = kept != sorted(kept, key=new.index)
+            if added or removed or reordered:
+                expected.append((source.name, drop, previous, added, removed, reordered))
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(queries.header_changes(spark, data_dir), expected)
+
+
 def test_null_tokens(spark, data_dir, files):
     holders = {}
     for file in files:
-        for column, value in (cell for row in file.written for cell in zip(file.source.columns, row)):
+        for column, value in (
+            cell for row in file.written for cell in zip(file.source.columns, row)
+        ):
             if value in NULL_TOKENS:
                 holders.setdefault((file.source.name, column, value), []).append(file.file_id)
     expected = [(*key, len(ids), len(set(ids))) for key, ids in holders.items()]

@@ -1,4 +1,4 @@
-"""Streams give the batch result however they are cut, and when they are stopped at the worst time."""
+"""Streams give the batch result however they are cut, and if stopped at the worst time."""
 
 from pathlib import Path
 
@@ -11,8 +11,8 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.plain_files import plain_files, raw_tables
 from tests.tables import AS_IF_LARGE, read_rows, settings, write_tables
 from waybill.crosscheck import duckdb_sql
+from waybill.settings import BATCH_BYTES
 from waybill.sources.specs import EVENTS, INVOICES, ORDERS, SOURCES, TRACKING
-from waybill.sources.tables import BATCH_SIZE_SETTING
 from waybill.streaming import queries
 from waybill.streaming.deliveries import FileIngest
 from waybill.streaming.invoices import InvoiceMatching
@@ -47,11 +47,15 @@ def assert_drops_loaded(result, data_dir, store):
     assert_same_rows(result, expected)
     records = raw_tables(data_dir)
     for source in SOURCES:
-        assert_same_rows(store.read("raw", source.name).select(*source.columns), records[source.name])
+        assert_same_rows(
+            store.read("raw", source.name).select(*source.columns), records[source.name]
+        )
 
 
 @every_job
-def test_a_batch_that_is_applied_but_not_committed_counts_once(spark, query, tmp_path, store, monkeypatch):
+def test_a_batch_that_is_applied_but_not_committed_counts_once(
+    spark, query, tmp_path, store, monkeypatch
+):
     (job, streamed), tables, folder = JOBS[query], awkward_tables(), tmp_path / "data"
     data_dir = write_tables(folder, {name: tables[name] for name in tables.keys() - streamed})
     process = job.process
@@ -70,7 +74,7 @@ def test_a_batch_that_is_applied_but_not_committed_counts_once(spark, query, tmp
         process(*arguments)
         raise InterruptedError
 
-    with settings(spark, {**AS_IF_LARGE, BATCH_SIZE_SETTING: "1"}):
+    with settings(spark, {**AS_IF_LARGE, BATCH_BYTES.name: "1"}):
         deliver(0)
         run_and_compare()
         deliver(1)

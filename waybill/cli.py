@@ -89,7 +89,8 @@ def _remap(spark: SparkSession, args: Arguments) -> Result:
 
 def _merge(spark: SparkSession, args: Arguments) -> Result:
     """Merge a data folder of new raw rows into the incrementally kept fact."""
-    return merge_load(Models.open(spark, args.data_dir).afresh(), Store.at(spark, args.store), args.load_id)
+    load = Models.open(spark, args.data_dir).afresh()
+    return merge_load(load, Store.at(spark, args.store), args.load_id)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> Result:
@@ -121,7 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_lookups, "csv_dir", "store")
     for loading in (command(_ingest, "inbox", "store"), command(_run, "inbox", "store")):
         loading.add_argument("--strict", action="store_true", help="load nothing if any file fails")
-    command(_build, "store").add_argument("--stop-after", choices=LAYERS, help="last layer to build")
+    command(_build, "store").add_argument(
+        "--stop-after", choices=LAYERS, help="last layer to build"
+    )
     for action in (_test, _check, _reconcile):
         command(action, "store")
     command(_remap, "sheet", "store")

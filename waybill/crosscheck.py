@@ -26,7 +26,9 @@ def _text(name: str) -> str:
 
 def _inputs(name: str) -> list[str]:
     """The statements that `name` selects from, each after those that it selects from itself."""
-    direct = [word for word in re.findall(r"(?:FROM|JOIN)\s+(\w+)", _text(name)) if word in _files()]
+    direct = [
+        word for word in re.findall(r"(?:FROM|JOIN)\s+(\w+)", _text(name)) if word in _files()
+    ]
     return list(dict.fromkeys(step for word in direct for step in (*_inputs(word), word)))
 
 

@@ -18,6 +18,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _LINE_END = r"(?:\r?\n|\z)"
 _RECORD = rf'(?:\A\x{{FEFF}})?+(?:\r?\n)*+([^"\r\n]*+(?={_LINE_END})|{_FIELD}(?:,{_FIELD})*+)'
+# Steps over everything up to a line feed outside quotes, or up to a quote that is never closed.
+_WITHIN_RECORD = rf'(?:[^"\n]++|(?<![^,\n]){_QUOTED}|(?<=[^,\n])")*+'
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
 # Texts that exporting tools write in place of a missing value.
@@ -48,6 +50,26 @@ def records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
+def pages(text: Column, size: int) -> Column:
+    """The text in pieces that each give `size` of its `records`, but for the last."""
+    return F.regexp_extract_all(text, F.lit(f"(?:{_RECORD}){{1,{size}}}+"), 0)
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether the text breaks off inside a quoted field."""
+    return text.rlike(rf'\A(?:{_WITHIN_RECORD}\n)*+{_WITHIN_RECORD}"')
+
+
+def first_record_length(text: Column) -> Column:
+    """The characters through the first line feed outside quotes; 0 if there is none."""
+    return F.length(F.regexp_extract(text, rf"\A{_WITHIN_RECORD}\n", 0))
+
+
+def opening(text: Column, size: int) -> Column:
+    """The start of the text, through the line end of its first `size` records."""
+    return F.regexp_extract(text, rf"\A(?:{_RECORD}){{{size}}}{_LINE_END}", 0)
+
+
 def first_record(text: Column) -> Column:
     """The first of `records`, or empty text if there is none."""
     return F.regexp_extract(text, _RECORD, 1)

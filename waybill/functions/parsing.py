@@ -2,7 +2,8 @@
 
 Text that does not fit gives null and never an error, with or without ANSI mode. Each reader checks
 the shape with a pattern and then casts the parts in ISO order. That is stricter than Spark's date
-patterns, and neither the session's time zone nor its parser policy plays a role.
+patterns, and neither the session's time zone nor its parser policy plays a role. Parsing is most
+of the work of a build, so the usual fixed-width shapes are tried first and cut by position.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 _PART = r"\d{1,2}"
 _YEAR = r"(?!0000)\d{4}"
-_DOTTED_DATE = rf"{_PART}\.{_PART}\.{_YEAR}"
+_DOTTED_DATE = rf"({_PART})\.({_PART})\.({_YEAR})"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
+_PADDED_DOTTED_DATE = r"\d\d\.\d\d\.20\d\d"
+_PADDED_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # Spreadsheets count days from this date; the last day they can show is 9999-12-31.
@@ -28,6 +31,11 @@ def _fits(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def _rewritten(text: Column, pattern: str, template: str) -> Column:
+    """The groups of `pattern` put into `template`; null unless the whole text fits."""
+    return F.when(_fits(text, pattern), F.regexp_replace(text, rf"\A{pattern}\z", template))
+
+
 def _three_parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
     return (
         F.substring_index(text, separator, 1),
@@ -36,8 +44,9 @@ def _three_parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
     )
 
 
-def _existing_day(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", year, month, day).try_cast("date")
+def _iso_day(text: Column, year: int, month: int, day: int) -> Column:
+    """`year-month-day` from the parts that start at these positions of a fixed-width text."""
+    return F.concat_ws("-", text.substr(year, 4), text.substr(month, 2), text.substr(day, 2))
 
 
 def lower_ascii(text: Column) -> Column:
@@ -47,18 +56,21 @@ def lower_ascii(text: Column) -> Column:
 
 def dotted_date(text: Column) -> Column:
     """A `day.month.year` date, outer spaces ignored."""
-    text = F.trim(text)
-    day, month, year = _three_parts(text, ".")
-    return F.when(_fits(text, _DOTTED_DATE), _existing_day(year, month, day))
+    return (
+        F.when(_fits(text, _PADDED_DOTTED_DATE), _iso_day(text, year=7, month=4, day=1))
+        .otherwise(_rewritten(text, f" *{_DOTTED_DATE} *", "$3-$2-$1"))
+        .try_cast("date")
+    )
 
 
 def dotted_timestamp(text: Column) -> Column:
     """A `day.month.year hour:minute:second` wall-clock time, outer spaces ignored."""
-    text = F.trim(text)
-    day, month, year_and_clock = _three_parts(text, ".")
-    year, clock = F.substring(year_and_clock, 1, 4), F.substring(year_and_clock, 5, 9)
-    iso = F.concat_ws("-", year, month, F.concat(day, clock))
-    return F.when(_fits(text, f"{_DOTTED_DATE} {_CLOCK}"), iso.try_cast("timestamp_ntz"))
+    padded = F.concat(_iso_day(text, year=7, month=4, day=1), text.substr(11, 9))
+    return (
+        F.when(_fits(text, f"{_PADDED_DOTTED_DATE} {_PADDED_CLOCK}"), padded)
+        .otherwise(_rewritten(text, f" *{_DOTTED_DATE} ({_CLOCK}) *", "$3-$2-$1 $4"))
+        .try_cast("timestamp_ntz")
+    )
 
 
 def _near_zero(number: Column) -> Column:
@@ -91,12 +103,10 @@ def digits_only(text: Column) -> Column:
 
 def slash_date(text: Column) -> Column:
     """A `month/day/year` or `year/month/day` date. Outer spaces make it unreadable."""
-    first, second, third = _three_parts(text, "/")
-    month_first = F.concat_ws("-", third, first, second)
-    year_first = F.replace(text, F.lit("/"), F.lit("-"))
+    month, day, year = _three_parts(text, "/")
     return (
-        F.when(_fits(text, f"{_PART}/{_PART}/{_YEAR}"), month_first)
-        .when(_fits(text, f"{_YEAR}/{_PART}/{_PART}"), year_first)
+        F.when(_fits(text, f"{_PART}/{_PART}/{_YEAR}"), F.concat_ws("-", year, month, day))
+        .when(_fits(text, f"{_YEAR}/{_PART}/{_PART}"), F.replace(text, F.lit("/"), F.lit("-")))
         .try_cast("date")
     )
 
@@ -104,10 +114,11 @@ def slash_date(text: Column) -> Column:
 def serial_date(text: Column) -> Column:
     """A spreadsheet day number; a time fraction is rounded to the nearest day."""
     # Three dates built on `whole_number` would make the generated method too long for the JIT.
-    text = F.trim(text)
-    serial = _rounded(text, "int")
-    is_day = _fits(text, _NUMBER) & ~_near_zero(text) & serial.between(1, LAST_SERIAL)
-    return F.when(is_day, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial))
+    number = F.trim(text)
+    rounded = _rounded(number, "int")
+    is_day = _fits(number, _NUMBER) & ~_near_zero(number) & rounded.between(1, LAST_SERIAL)
+    serial = F.when(_fits(text, r"[1-9]\d{4}"), text.try_cast("int")).when(is_day, rounded)
+    return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial)
 
 
 def sheet_date(text: Column) -> Column:
@@ -120,8 +131,7 @@ def further_date_styles(text: Column) -> dict[str, Column]:
     text = F.trim(text)
 
     def year_first(pattern: str) -> Column:
-        iso = F.regexp_replace(text, pattern, "$1-$2-$3")
-        return F.when(_fits(text, pattern), iso.try_cast("date"))
+        return _rewritten(text, pattern, "$1-$2-$3").try_cast("date")
 
     day, name, year = _three_parts(text, "-")
     month = F.array_position(F.lit(list(MONTH_NAMES)), lower_ascii(name)).cast("string")
@@ -129,7 +139,7 @@ def further_date_styles(text: Column) -> dict[str, Column]:
     return {
         "slash": slash_date(text),
         "iso": year_first(f"({_YEAR})-({_PART})-({_PART})(?: 00:00:00)?"),
-        "month_name": F.when(names_month, _existing_day(year, month, day)),
+        "month_name": F.when(names_month, F.concat_ws("-", year, month, day)).try_cast("date"),
         "kanji": year_first(f"({_YEAR})年({_PART})月({_PART})日"),
         "compact": year_first(rf"({_YEAR})(\d\d)(\d\d)"),
     }

@@ -40,7 +40,9 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _with_shipment(invoices: DataFrame, shipments: DataFrame, carrier_mapping: DataFrame) -> DataFrame:
+def _with_shipment(
+    invoices: DataFrame, shipments: DataFrame, carrier_mapping: DataFrame
+) -> DataFrame:
     """Every posting with what is known of its shipment."""
     has_reference = (F.col(SHIPMENT_REF) != "").eqNullSafe(True)
     sides = [
@@ -95,7 +97,9 @@ def _vendor_habits(postings: DataFrame) -> DataFrame:
     )
 
 
-def score_invoices(invoices: DataFrame, shipments: DataFrame, carrier_mapping: DataFrame) -> DataFrame:
+def score_invoices(
+    invoices: DataFrame, shipments: DataFrame, carrier_mapping: DataFrame
+) -> DataFrame:
     """Every posting with its `anomaly_score`, its `main_reason` and its `audit_rank` from 1."""
     traits = _traits()
     values = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
@@ -104,7 +108,9 @@ def score_invoices(invoices: DataFrame, shipments: DataFrame, carrier_mapping: D
             {"vendor": F.coalesce("vendor_id", F.lit("")), "traits": F.array(*values)}
         )
     )
-    surprises = F.array(*[F.col("bits")[F.col("traits")[at]] for at in range(len(traits))], "rarity")
+    surprises = F.array(
+        *[F.col("bits")[F.col("traits")[at]] for at in range(len(traits))], "rarity"
+    )
     reasons = F.lit([*traits, "rare vendor"])
     strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
     score = F.round(sum(F.col("surprises")[at] for at in range(len(traits) + 1)), 2)
@@ -123,5 +129,5 @@ def score_invoices(invoices: DataFrame, shipments: DataFrame, carrier_mapping: D
     )
     # Scores have two decimals, so ranking sorts some thousand distinct scores and not the postings.
     ahead = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
-    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", (ahead + 1).alias("audit_rank"))
+    ranks = scored.groupBy("anomaly_score").count().withColumn("audit_rank", ahead + 1)
     return scored.join(F.broadcast(ranks), "anomaly_score").select(*scored.columns, "audit_rank")

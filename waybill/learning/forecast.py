@@ -35,7 +35,8 @@ def forecast_issues(throughput: DataFrame, backtest: bool = True) -> DataFrame:
 
     # Days without a row count as zero, so the weights are summed over the calendar, not over rows.
     decay, weeks = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS), F.max("age") / 7
-    level = F.sum(issued * _recency(LEVEL_HALF_LIFE_WEEKS)) * (1 - decay) / (1 - F.pow(decay, weeks))
+    recent = F.sum(issued * _recency(LEVEL_HALF_LIFE_WEEKS))
+    level = recent * (1 - decay) / (1 - F.pow(decay, weeks))
     by_weekday = [
         level * F.sum(F.when(F.weekday("issue_date") == day, issued).otherwise(0)) / F.sum(issued)
         for day in range(7)

@@ -36,7 +36,7 @@ def transit_days_estimate(
 def freight_cost_estimate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Learn what shipments usually cost, to price those without a usable cost and check new ones."""
+    """Learn what shipments usually cost, to check new costs and fill in unusable ones."""
     trips = Models.open(spark, data_dir).trips
     return estimate_freight(trips, cutoff, Store.at(spark, output_dir))
 

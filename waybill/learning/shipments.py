@@ -63,7 +63,12 @@ FREIGHT = Estimator(
 
 
 def _record_error(
-    estimator: Estimator, held_out: DataFrame, truth: Column, estimate: str, baseline: Column, store: Store
+    estimator: Estimator,
+    held_out: DataFrame,
+    truth: Column,
+    estimate: str,
+    baseline: Column,
+    store: Store,
 ) -> None:
     """Store and log the errors of the estimates, and those of always answering `baseline`."""
     errors = held_out.select(
@@ -89,7 +94,8 @@ def score_lateness(trips: DataFrame, cutoff: date, store: Store) -> DataFrame:
     )
     is_past, truth = F.col("order_date") < cutoff, F.col("was_late").cast("int")
     training = orders.where(is_past & truth.isNotNull())
-    scored = LATENESS.predict(orders.where(~is_past), LATENESS.train(training, store), store).select(
+    model = LATENESS.train(training, store)
+    scored = LATENESS.predict(orders.where(~is_past), model, store).select(
         "sales_order_id", "order_date", "was_late", F.col("prediction").alias("late_probability")
     )
     scored = store.write("estimates", LATENESS.name, scored)
@@ -105,7 +111,8 @@ def estimate_transit(trips: DataFrame, cutoff: date, store: Store) -> DataFrame:
     is_past, is_usable = F.col("ship_date") < cutoff, truth >= 0
     training = trips.where(is_past & is_usable)
     days = F.when(F.col("prediction") < 0, 0.0).otherwise(F.round(F.expm1("prediction")))
-    scored = TRANSIT.predict(trips.where(~is_past), TRANSIT.train(training, store), store).select(
+    model = TRANSIT.train(training, store)
+    scored = TRANSIT.predict(trips.where(~is_past), model, store).select(
         *_SHIPMENT, truth, days.alias("estimated_transit_days")
     )
     scored = store.write("estimates", TRANSIT.name, scored)
@@ -115,13 +122,14 @@ def estimate_transit(trips: DataFrame, cutoff: date, store: Store) -> DataFrame:
 
 
 def estimate_freight(trips: DataFrame, cutoff: date, store: Store) -> DataFrame:
-    """The usual cost of each shipment from `cutoff` on, and of earlier ones without a usable cost."""
+    """The usual cost of each shipment from `cutoff` on, and of earlier ones that lack a cost."""
     truth = F.col("freight_cost_jpy")
     trips = materialize(trips.select(*_SHIPMENT, truth, *_TRIP_INPUTS, "order_quantity"))
     trips = trips.where(F.isnotnull("ship_date"))
     trains = ((F.col("ship_date") < cutoff) & (truth > 0)).eqNullSafe(True)
     training = trips.where(trains)
-    scored = FREIGHT.predict(trips.where(~trains), FREIGHT.train(training, store), store).select(
+    model = FREIGHT.train(training, store)
+    scored = FREIGHT.predict(trips.where(~trains), model, store).select(
         *_SHIPMENT, truth, F.exp("prediction").alias("estimated_freight_jpy")
     )
     scored = store.write("estimates", FREIGHT.name, scored)

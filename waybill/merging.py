@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.operators.skew import is_small
+from waybill.settings import MERGE_BLOCKS
 from waybill.storage import exists, matching_names, overwrite, touch
 
-# Session setting: the number of blocks of a new table. An existing table keeps its own.
-BLOCKS_SETTING = "spark.waybill.merge.blocks"
-DEFAULT_BLOCKS = 1024
 BLOCK, LOAD = "block", "load_id"
 
 
@@ -48,7 +46,7 @@ class _BlockTable:
         if recorded:
             blocks = int(recorded[0].removeprefix("blocks-"))
         else:
-            blocks = int(self.spark.conf.get(BLOCKS_SETTING, str(DEFAULT_BLOCKS)))
+            blocks = MERGE_BLOCKS.of(self.spark)
             touch(self.spark, f"{self.journal}/blocks-{blocks}")
         return F.pmod(F.xxhash64(self.locality), F.lit(blocks))
 
@@ -166,9 +164,10 @@ class AppendTable(_BlockTable):
         blocks = self._blocks_of(rows)
         seen = self._loads(blocks).where(~this_load).drop(LOAD)
         if is_small(rows):
-            # A small load picks out its possible repeats in the scan, so the blocks need no shuffle.
+            # A small load picks out its possible repeats in the scan, so no block is shuffled.
             digest = F.xxhash64(*rows.columns).alias("_digest")
-            seen = seen.select("*", digest).join(F.broadcast(rows.select(digest)), "_digest", "semi")
+            digests = F.broadcast(rows.select(digest))
+            seen = seen.select("*", digest).join(digests, "_digest", "semi")
         unseen = (
             seen.select(*rows.columns, F.lit(True).alias("_seen"))
             .unionByName(rows.withColumn("_seen", F.lit(False)))

@@ -11,7 +11,7 @@ from waybill.models import intermediate, marts, staging
 from waybill.models.marts import FACT
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF
 from waybill.operators.skew import HotKeys, hot_keys, join_one_to_many
-from waybill.sources.specs import EVENTS, INVOICES, LOOKUPS, ORDERS, TRACKING
+from waybill.sources.specs import EVENTS, INVOICES, ORDERS, TRACKING
 from waybill.sources.tables import read_table
 from waybill.storage import Store, exists
 
@@ -46,7 +46,7 @@ class Models:
     @classmethod
     def of_store(cls, store: Store) -> Models:
         """Models over the raw tables and lookups that were loaded into a store."""
-        return cls(lambda name: store.read("lookups" if name in LOOKUPS else "raw", name))
+        return cls(partial(read_table, store.spark, store.root))
 
     @classmethod
     def as_built(cls, store: Store) -> Models:
@@ -58,9 +58,8 @@ class Models:
     def open(cls, spark: SparkSession, data_dir: str) -> Models:
         """Models over a folder that is either a store or holds one `<name>.parquet` per table."""
         store = Store(spark, data_dir)
-        if exists(spark, store.path("raw", ORDERS.name)):
-            return cls.as_built(store)
-        return cls(partial(read_table, spark, data_dir))
+        is_store = exists(spark, store.path("raw", ORDERS.name))
+        return cls.as_built(store) if is_store else cls.of_store(store)
 
     def afresh(self) -> Models:
         """Models over the same raw tables and lookups, with nothing given."""

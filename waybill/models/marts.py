@@ -51,8 +51,10 @@ def _once_known(outcome: str, target_met: Column) -> Column:
     return F.when(F.isnotnull(outcome), F.coalesce(target_met, F.lit(False)))
 
 
-def with_carrier_id(rows: DataFrame, carrier_mapping: DataFrame, name: str = "carrier_id") -> DataFrame:
-    """Add the standard code for `carrier_raw`: an exact match, whether the entry is active or not."""
+def with_carrier_id(
+    rows: DataFrame, carrier_mapping: DataFrame, name: str = "carrier_id"
+) -> DataFrame:
+    """Add the standard code for `carrier_raw`: an exact match, active or not."""
     codes = carrier_mapping.select("raw_carrier_name", "standard_carrier_code")
     return look_up(rows, codes.toDF("carrier_raw", name), "carrier_raw")
 
@@ -119,7 +121,7 @@ def carrier_dimension(carrier_mapping: DataFrame) -> DataFrame:
 
 
 def warehouse_dimension(warehouse_mapping: DataFrame) -> DataFrame:
-    """One row per plant. A warehouse with two plants stays twice, for the uniqueness test to find."""
+    """One row per plant. A warehouse with two plants stays twice, for the tests to find."""
     return warehouse_mapping.select(
         F.col("standard_warehouse_id").alias("warehouse_id"), "warehouse_name", "region_site_type"
     )

@@ -17,7 +17,7 @@ from waybill.functions.parsing import (
     whole_number,
     yen_amount,
 )
-from waybill.operators.reshape import keep_first
+from waybill.operators.reshape import keep_least
 from waybill.sources.specs import EVENTS, INVOICES, ORDERS, TRACKING
 
 ORDER_ID = "sales_document_id"
@@ -86,7 +86,7 @@ FIELDS = {
 
 @cache
 def _staged_column(field: Field) -> Column:
-    # Putting a reader together takes hundreds of calls into the JVM, and most queries need them all.
+    # Putting a reader together takes many calls into the JVM, and most queries need them all.
     return field.value().alias(field.name)
 
 
@@ -99,14 +99,18 @@ def type_order_exports(raw: DataFrame) -> DataFrame:
     return _typed(raw, FIELDS[ORDERS])
 
 
-def deduplicate_orders(exports: DataFrame, keys: Sequence[str] = (ORDER_ID,)) -> DataFrame:
-    """One typed row per order: the one created first, kept whole.
+def deduplicate_orders(
+    exports: DataFrame, keys: Sequence[str] = (ORDER_ID,), summed: Sequence[str] = ()
+) -> DataFrame:
+    """One typed row per order: the one created first, kept whole, and the sums of `summed`.
 
     The remaining columns break ties, so the choice never depends on the order of the input. Add
     `material_id` to `keys` to keep every line of an order that has several.
     """
-    order = [F.asc_nulls_last(field.name) for field in FIELDS[ORDERS] if field.name not in keys]
-    return keep_first(exports, keys, order)
+    staged = [field.name for field in FIELDS[ORDERS]]
+    compared = [name for name in staged if name not in keys]
+    sums = [F.sum(name).alias(name) for name in summed]
+    return keep_least(exports, keys, compared, *sums).select(*staged, *summed)
 
 
 def stage_warehouse_events(raw: DataFrame) -> DataFrame:

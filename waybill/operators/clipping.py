@@ -33,7 +33,8 @@ def _clip(moments: Sequence, extremes: Sequence, ends: int, deviations: int) ->
     square_sum = (high_high << 2 * _HALF_BITS) + (high_low << _HALF_BITS + 1) + low_low
     known = sorted({(value, rows) for value, rows in extremes})
     # Unless all values are known, those in the middle lie strictly between these two.
-    middle = None if sum(rows for _, rows in known) == count else (known[ends - 1][0], known[ends][0])
+    all_known = sum(rows for _, rows in known) == count
+    middle = None if all_known else (known[ends - 1][0], known[ends][0])
     low, high, limits = known[0][0], known[-1][0], []
     while True:
         reach = isqrt(deviations**2 * (count * square_sum - value_sum**2))
@@ -82,7 +83,11 @@ def clipping_limits(
     population standard deviations from the mean. `ends` trades task size against the number of
     sweeps and has no effect on the result.
     """
-    clip = F.udf(lambda moments, extremes: _clip(moments, extremes, ends, deviations), _PROGRESS, useArrow=True)
+
+    @F.udf(returnType=_PROGRESS, useArrow=True)
+    def clip(moments: Sequence, extremes: Sequence) -> dict:
+        return _clip(moments, extremes, ends, deviations)
+
     keys = list(keys)
     histogram = materialize(rows.groupBy(*keys, F.col(value).alias("value")).count())
     remaining, unsettled, settled = histogram, None, []
@@ -105,7 +110,7 @@ def clipping_limits(
 
 
 def clipped_rows(rows: DataFrame, limits: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The rows that `clipping_limits` removes, with the `pass_no` that did and the group's `mean`."""
+    """The rows that `clipping_limits` removes, with their `pass_no` and their group's `mean`."""
     within = F.transform("limits", lambda limit: F.col(value).between(limit["low"], limit["high"]))
     last = F.try_element_at("limits", F.lit(-1))
     return (

@@ -1,4 +1,4 @@
-"""Finding the values that dominate a column without shuffling its distinct values."""
+"""Finding the values that dominate a column, or the rows of a key."""
 
 from __future__ import annotations
 
@@ -29,3 +29,22 @@ def dominant_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
         .where(F.isnotnull("key_value") & (F.col("count") / F.col("filled_rows") >= min_share))
         .select("key_value", "filled_rows", "count")
     )
+
+
+def usual_value(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, its most frequent value, the rows `agreeing` with it and all rows `observed`.
+
+    Ties go to the least value. Rows that lack key or value are not counted.
+    """
+    best = F.min(F.struct((-F.col("count")).alias("negated_count"), value))
+    return (
+        rows.dropna(subset=[key, value])
+        .groupBy(key, value)
+        .count()
+        .groupBy(key)
+        .agg(
+            best[value].alias(value),
+            F.max("count").alias("agreeing"),
+            F.sum("count").alias("observed"),
+        )
+    )

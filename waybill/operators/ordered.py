@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.reshape import keep_first
-from waybill.operators.skew import HotKeys, hot_keys, is_hot, shuffle_partitions
+from waybill.operators.reshape import keep_first, stack
+from waybill.operators.skew import HotKeys, hot_keys, is_hot, join_many_to_one, shuffle_partitions
 from waybill.storage import materialize
 
 
@@ -77,6 +77,29 @@ def _numbered_by_range(
     )
 
 
+def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Add to each row the other columns of the latest `history` row of its keys up to its `day`.
+
+    `history` has one row per keys and day; nulls in these match nothing. `rows` is read twice. Both
+    sides are put on one time line with at most two entries a day, so no pairs are ever formed.
+    """
+    place = [*keys, day]
+    details = F.struct(*history.drop(*place).columns).alias("_found")
+    asked = rows.select(place).distinct()
+    line = stack([history.select(*place, details), asked], fill_missing=True)
+    is_asked = F.isnull("_found")
+    so_far = Window.partitionBy(*keys).orderBy(day, is_asked)
+    answers = (
+        line.dropna(subset=place)
+        .withColumn("_latest", F.last("_found", ignorenulls=True).over(so_far))
+        .where(is_asked)
+    )
+    # Salting takes a single key, which must tell null from any value.
+    key = F.to_json(F.struct(*place)).alias("_key")
+    joined = join_many_to_one(rows.select("*", key), answers.select(key, "_latest.*"), "_key")
+    return joined.drop("_key")
+
+
 def exact_quantiles(
     histogram: DataFrame,
     keys: Sequence[str],

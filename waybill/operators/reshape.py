@@ -18,6 +18,24 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def keep_least(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *totals: Column
+) -> DataFrame:
+    """Per key, the `columns` of the row that sorts first by them, nulls last, and any `totals`.
+
+    Unlike `keep_first` this is an aggregate, so a reader that needs only the keys does not pay for
+    reading, parsing or sorting the other columns.
+    """
+    order = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    return (
+        rows.withColumn("_row", F.struct(*order))
+        .groupBy(*keys)
+        .agg(F.min("_row").alias("_row"), *totals)
+        .withColumns({name: F.col("_row")[name] for name in columns})
+        .drop("_row")
+    )
+
+
 def greatest_per_type(
     type_column: str, value_column: str, names: Mapping[str, str]
 ) -> list[Column]:

@@ -14,15 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings and their defaults.
-SETTINGS = {
-    # A table up to this size on disk is broadcast.
-    "spark.waybill.broadcast.maxBytes": 16 << 20,
-    # An input up to this size on disk is not searched for hot keys: one task could hold it all.
-    "spark.waybill.hotKeys.minBytes": 8 << 20,
-    # A key with fewer rows than this is never hot.
-    "spark.waybill.hotKeys.minRows": 50_000,
-}
+from waybill.settings import BROADCAST_BYTES, HOT_KEY_BYTES, HOT_KEY_ROWS
+
 _SAMPLE_BYTES = 2 << 20
 _SAMPLE_BYTES_PER_PARTITION = 16 << 10
 _MAX_HOT_KEYS = 1_000
@@ -33,10 +26,6 @@ _SALT = "_salt"
 HotKeys = Mapping[object, float]
 
 
-def _setting(frame: DataFrame, name: str) -> int:
-    return int(frame.sparkSession.conf.get(name, str(SETTINGS[name])))
-
-
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -47,7 +36,13 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) <= _setting(frame, "spark.waybill.broadcast.maxBytes")
+    """Whether the table may be broadcast."""
+    return estimated_bytes(frame) <= BROADCAST_BYTES.of(frame.sparkSession)
+
+
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether the input is so small that it does not matter how unevenly it is spread."""
+    return estimated_bytes(frame) <= HOT_KEY_BYTES.of(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -61,10 +56,9 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     `rows` should be a scan without joins, so that its size is known and only the key is read. Of
     very many such keys the largest are returned; each of the others holds under 0.1% of the rows.
     """
-    size = estimated_bytes(rows)
-    if size <= _setting(rows, "spark.waybill.hotKeys.minBytes"):
+    if fits_one_task(rows):
         return {}
-    partitions = shuffle_partitions(rows)
+    size, partitions = max(estimated_bytes(rows), 1), shuffle_partitions(rows)
     fraction = min(1.0, max(_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION) / size)
     counts = (
         rows.sample(fraction, seed=0)
@@ -75,7 +69,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     )
     if not counts:
         return {}
-    sampled, min_rows = counts[0].rows, _setting(rows, "spark.waybill.hotKeys.minRows")
+    sampled, min_rows = counts[0].rows, HOT_KEY_ROWS.of(rows.sparkSession)
     threshold = max(sampled / (2 * partitions), min_rows * fraction)
     return {value: count / sampled for value, count, _ in counts[1:] if count >= threshold}
 
@@ -140,7 +134,11 @@ def join_one_to_many(
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Add the columns of a lookup that has one row per key; unknown keys get nulls."""
-    return rows.join(broadcast_if_small(lookup), key, "left")
+    if not is_small(lookup):
+        return rows.join(lookup, key, "left")
+    # Once Spark can see that the key is unique, it drops the join from plans that use none of the
+    # added columns. In one partition, showing that takes no shuffle.
+    return rows.join(F.broadcast(lookup.coalesce(1).dropDuplicates([key])), key, "left")
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "semi") -> DataFrame:

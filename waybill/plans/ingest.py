@@ -51,7 +51,9 @@ def _load_report(files: DataFrame, landed: DataFrame, raw: dict[Source, DataFram
         nulls = sum(F.isnull(column).cast("int") for column in source.columns)
         counted = (
             files_of(files, source).select(one.alias("received")),
-            files_of(landed, source).select(one.alias("landed"), F.length("content").alias("bytes")),
+            files_of(landed, source).select(
+                one.alias("landed"), F.length("content").alias("bytes")
+            ),
             table.select(one.alias("rows"), nulls.alias("nulls")),
         )
         parts += [labelled(part, raw_table=source.name) for part in counted]

@@ -1,4 +1,4 @@
-"""Keeping the lookups: loading them from CSV files, and restating the marts when carriers change."""
+"""Loading the lookups from CSV files, and restating the marts when carriers change."""
 
 from __future__ import annotations
 
@@ -25,7 +25,9 @@ def store_lookups(lookups: Mapping[str, DataFrame], store: Store) -> dict[str, D
     )
     if repeat := keys.dropna().groupBy("lookup", "key").count().where("count > 1").first():
         raise ValueError(f"{repeat.lookup} lists {repeat.key!r} more than once")
-    return side_by_side(store.spark, lambda name: store.write("lookups", name, lookups[name]), lookups)
+    return side_by_side(
+        store.spark, lambda name: store.write("lookups", name, lookups[name]), lookups
+    )
 
 
 def load_lookups(csv_dir: str, store: Store) -> DataFrame:

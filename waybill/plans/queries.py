@@ -1,4 +1,4 @@
-"""The jobs by name. Each reads a data folder and writes to `output_dir`, or else to scratch space."""
+"""The jobs by name. Each reads a data folder and writes to `output_dir` or scratch space."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from waybill.plans.ingest import ingest
 from waybill.plans.lookups import remap_carriers, store_lookups
 from waybill.session import side_by_side
 from waybill.sources.specs import LOOKUPS
-from waybill.sources.tables import read_table
+from waybill.sources.tables import read_files, read_table
 from waybill.storage import Store
 
 
@@ -22,12 +22,16 @@ def _store_with_lookups(spark: SparkSession, data_dir: str, output_dir: str | No
     return store
 
 
-def ingest_source_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_source_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate the deliveries, land the accepted files untouched and load the four raw tables."""
-    return ingest(read_table(spark, data_dir, "landing_files"), Store.at(spark, output_dir))
+    return ingest(read_files(spark, data_dir), Store.at(spark, output_dir))
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build and test the whole star schema, and report on each model."""
     return build(Models.open(spark, data_dir).afresh(), Store.at(spark, output_dir)).summary()
 
@@ -35,7 +39,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None
 def files_to_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the delivered files, build and test the star schema, and return the stored fact."""
     store = _store_with_lookups(spark, data_dir, output_dir)
-    return ingest_and_build(read_table(spark, data_dir, "landing_files"), store).models.fact
+    return ingest_and_build(read_files(spark, data_dir), store).models.fact
 
 
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +58,11 @@ def carrier_remap(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def tracking_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the tracking workbooks, load after load, into the current state of each shipment."""
-    files = read_table(spark, data_dir, "landing_files")
+    files = read_files(spark, data_dir)
     return tracking.catch_up_shipments(files, Store.at(spark, output_dir))
 
 
 def shipment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild from successive tracking workbooks when each shipment held which status."""
-    workbooks = tracking.eligible_workbooks(read_table(spark, data_dir, "landing_files"))
+    workbooks = tracking.eligible_workbooks(read_files(spark, data_dir))
     return tracking.status_versions(tracking.reported_shipments(workbooks))

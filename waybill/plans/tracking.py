@@ -15,7 +15,7 @@ from waybill.operators.reshape import keep_first
 from waybill.operators.skew import hot_keys
 from waybill.session import side_by_side
 from waybill.sources.scans import scan
-from waybill.sources.specs import SOURCES, TRACKING
+from waybill.sources.specs import CSV_SOURCES, TRACKING
 from waybill.sources.validation import accepted_files, files_of, validate_drops
 from waybill.storage import Store, materialize
 
@@ -28,8 +28,8 @@ def _has_key() -> Column:
 
 def eligible_workbooks(files: DataFrame) -> DataFrame:
     """The workbooks of drops whose other files are sound. Scanning checks a workbook itself."""
-    others = [source for source in SOURCES if source is not TRACKING]
-    return accepted_files(files_of(files, TRACKING), materialize(validate_drops(files, others)))
+    verdicts = materialize(validate_drops(files, CSV_SOURCES))
+    return accepted_files(files_of(files, TRACKING), verdicts)
 
 
 def reported_shipments(workbooks: DataFrame) -> DataFrame:

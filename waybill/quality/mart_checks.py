@@ -28,6 +28,16 @@ SEQUENCES = (
     ("order_date", "ship_date", "actual_delivery_date"),
     ("pick_start_at", "pick_confirm_at", "pack_start_at", "pack_confirm_at", "goods_issue_at"),
 )
+# Ways in which the order system, the warehouse and the tracking sheet contradict each other.
+CONTRADICTIONS = {
+    "delivered without a date": "shipment_status = 'Delivered' AND actual_delivery_date IS NULL",
+    "in transit after delivery": (
+        "shipment_status = 'In Transit' AND actual_delivery_date IS NOT NULL"
+    ),
+    "stopped but shipped": "order_status IN ('BLOCKED', 'CANCELLED') AND ship_date IS NOT NULL",
+    "completed but not shipped": "order_status = 'COMPLETED' AND ship_date IS NULL",
+    "shipped before goods issue": "ship_date < CAST(goods_issue_at AS DATE)",
+}
 
 
 def repeated_keys(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -119,3 +129,15 @@ def reversed_steps(fact: DataFrame) -> DataFrame:
     return fact.select("shipment_id", "sales_order_id", F.inline(F.array(*pairs))).where(
         "seconds_reversed > 0"
     )
+
+
+def contradictions(rows: DataFrame) -> DataFrame:
+    """One row per fact row and contradiction in it, from fact rows with their `order_status`."""
+    found = F.array(*[F.when(F.expr(rule), name) for name, rule in CONTRADICTIONS.items()])
+    return rows.select(
+        "shipment_id",
+        "sales_order_id",
+        "order_status",
+        "shipment_status",
+        F.explode(found).alias("conflict"),
+    ).where(F.isnotnull("conflict"))

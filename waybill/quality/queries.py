@@ -8,7 +8,7 @@ from waybill.models.catalog import Models
 from waybill.models.marts import FACT
 from waybill.operators.frequent import dominant_values
 from waybill.operators.reshape import labelled, stack
-from waybill.quality import mart_checks, repairs, source_checks
+from waybill.quality import mart_checks, repairs, source_checks, volumes
 from waybill.quality.reconciliation import invoice_fates, row_count_trace
 from waybill.quality.schema_tests import run_tests, tested_columns
 from waybill.quality.suite import run_suite
@@ -70,6 +70,16 @@ def dq_date_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_checks.reversed_steps(Models.open(spark, data_dir).journeys)
 
 
+def dq_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows on which order system, warehouse and tracking sheet contradict each other."""
+    return mart_checks.contradictions(Models.open(spark, data_dir).journeys)
+
+
+def source_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a source brought far fewer or more rows than usual for that weekday."""
+    return volumes.unusual_days(volumes.daily_volumes(Models.open(spark, data_dir)))
+
+
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible double billing: one shipment, vendor and amount under several document numbers."""
     return source_checks.double_billings(Models.open(spark, data_dir).stg_carrier_invoices)
@@ -117,6 +127,30 @@ def carrier_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.suggested_carriers(models.stg_shipments, models.carrier_mapping)
 
 
+def order_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders of scans and shipments whose order id lost its zeros or gained spaces."""
+    models = Models.open(spark, data_dir)
+    return repairs.suggested_orders(
+        models.order_exports, models.stg_warehouse_events, models.stg_shipments
+    )
+
+
+def inferred_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the carrier of each vendor account and the warehouse of each warehouse number."""
+    models = Models.open(spark, data_dir)
+    references = repairs.shipments_by_reference(models.stg_shipments, models.carrier_mapping)
+    return repairs.inferred_mappings(
+        models.stg_carrier_invoices, references, models.orders, models.shipment_milestones
+    )
+
+
+def invoice_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose an uninvoiced shipment for each posting whose reference is missing or unknown."""
+    models = Models.open(spark, data_dir)
+    references = repairs.shipments_by_reference(models.stg_shipments, models.carrier_mapping)
+    return repairs.suggested_shipments(models.stg_carrier_invoices, references)
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Ids that dominate a raw source, such as blanket orders, which distort milestones and KPIs."""
     models = Models.open(spark, data_dir)

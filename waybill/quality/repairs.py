@@ -1,4 +1,4 @@
-"""Proposals for mending what staging cannot read and the lookups do not know."""
+"""Proposals for mending what staging cannot read, the lookups do not know and the joins lose."""
 
 from __future__ import annotations
 
@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.parsing import digits_only, further_date_styles, lower_ascii, sheet_date
+from waybill.models.marts import with_carrier_id
 from waybill.models.staging import FIELDS, ORDER_ID, SHIPMENT_REF
-from waybill.operators.reshape import keep_first
-from waybill.operators.skew import broadcast_if_small
-from waybill.sources.specs import TRACKING
+from waybill.operators.frequent import usual_value
+from waybill.operators.ordered import join_as_of
+from waybill.operators.reshape import keep_first, labelled, stack
+from waybill.operators.skew import broadcast_if_small, join_many_to_one, look_up
+from waybill.sources.specs import EVENTS, TRACKING
+from waybill.storage import materialize
 
 # Two names are close if they need at most one edit per this many characters of the longer one.
 CHARACTERS_PER_EDIT = 3
+# Carriers bill within this many days of dispatch.
+BILLING_DAYS = 30
 
 
 def recovered_dates(raw_tracking: DataFrame) -> DataFrame:
@@ -20,8 +26,9 @@ def recovered_dates(raw_tracking: DataFrame) -> DataFrame:
     date_columns = [field.raw for field in FIELDS[TRACKING] if field.read is sheet_date]
     value = F.col("raw_value")
     styles = further_date_styles(value)
+    ids = ["shipment_ref", "order_ref"]
     return (
-        raw_tracking.unpivot(["shipment_ref", "order_ref"], date_columns, "column_name", "raw_value")
+        raw_tracking.unpivot(ids, date_columns, "column_name", "raw_value")
         .where(value.isNotNull() & sheet_date(value).isNull())
         .withColumns(styles)
         .select(
@@ -76,3 +83,104 @@ def suggested_carriers(shipments: DataFrame, carrier_mapping: DataFrame) -> Data
         distance.alias("distance"),
     )
     return keep_first(candidates, ["carrier_raw"], ["distance", "matched_name"])
+
+
+def _bare_id(written: str) -> Column:
+    """An id in narrow digits, without the spaces and leading zeros that come and go."""
+    narrow = F.translate(written, "０１２３４５６７８９ \N{IDEOGRAPHIC SPACE}", "0123456789")
+    return F.nullif(F.regexp_replace(narrow, r"\A0+", ""), F.lit("")).alias("bare_id")
+
+
+def suggested_orders(orders: DataFrame, events: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The order that was meant by each unknown order id among the scans and shipments.
+
+    An id is listed if exactly one order has the same digits. Its rows are missing from the fact.
+    """
+    known = orders.select(ORDER_ID).distinct()
+    unambiguous = (
+        known.groupBy(_bare_id(ORDER_ID))
+        .agg(F.min(ORDER_ID).alias("suggested_order_id"), F.count("*").alias("orders"))
+        .where("orders = 1")
+    )
+    mentions = stack(
+        labelled(rows.groupBy(F.col(ORDER_ID).alias("written_id")).count(), raw_table=source.name)
+        for source, rows in ((EVENTS, events), (TRACKING, shipments))
+    )
+    return (
+        mentions.select("*", _bare_id("written_id"))
+        .join(unambiguous, "bare_id")
+        .where("written_id != suggested_order_id")
+        .select("raw_table", "written_id", F.col("count").alias("lost_rows"), "suggested_order_id")
+    )
+
+
+def shipments_by_reference(shipments: DataFrame, carrier_mapping: DataFrame) -> DataFrame:
+    """One row per usable reference with its least carrier, first day and total freight.
+
+    Rows that repeat an order and its cost count once.
+    """
+    first = [F.min("carrier_id").alias("carrier_id"), F.min("ship_date").alias("ship_date")]
+    return (
+        with_carrier_id(shipments.where(F.col(SHIPMENT_REF) != ""), carrier_mapping)
+        .groupBy(SHIPMENT_REF, ORDER_ID, "freight_cost_jpy")
+        .agg(*first)
+        .groupBy(SHIPMENT_REF)
+        .agg(*first, F.sum("freight_cost_jpy").alias("freight_jpy"))
+    )
+
+
+def inferred_mappings(
+    invoices: DataFrame, references: DataFrame, orders: DataFrame, milestones: DataFrame
+) -> DataFrame:
+    """Two lookups that nobody keeps, learned from the rows that have both codes.
+
+    A vendor account gets the carrier of most of the shipments that it bills, and a warehouse number
+    of the scan log gets the warehouse of most of its orders. `references` are as
+    `shipments_by_reference` gives them, and `orders` have their `warehouse_id`.
+    """
+    billed = join_many_to_one(invoices, references, SHIPMENT_REF, "inner")
+    scanned = orders.join(milestones, ORDER_ID)
+    mappings = {
+        "vendor": usual_value(billed, "vendor_id", "carrier_id"),
+        "warehouse_number": usual_value(scanned, "warehouse_code", "warehouse_id"),
+    }
+    return stack(
+        labelled(rows.toDF("raw_value", "standard_id", "agreeing", "observed"), lookup=name)
+        for name, rows in mappings.items()
+    )
+
+
+def suggested_shipments(invoices: DataFrame, references: DataFrame) -> DataFrame:
+    """Every posting without a known shipment, with the uninvoiced one that it most likely bills.
+
+    That is a shipment of the vendor's usual carrier whose freight equals the amount: the latest
+    one within `BILLING_DAYS` before the invoice. `equal_candidates` counts those of the same day,
+    of which the least reference is given. `references` are as `shipments_by_reference` gives them.
+    """
+    references = materialize(references)
+    carriers = references.select(SHIPMENT_REF, "carrier_id", F.lit(True).alias("is_known"))
+    postings = materialize(join_many_to_one(invoices, carriers, SHIPMENT_REF))
+    vendors = usual_value(postings, "vendor_id", "carrier_id").select("vendor_id", "carrier_id")
+    strays = postings.where(F.isnull("is_known")).drop("carrier_id")
+    strays = materialize(look_up(strays, materialize(vendors), "vendor_id"))
+
+    bill = ["carrier_id", "invoice_amount_jpy"]
+    uninvoiced = (
+        references.join(postings.select(SHIPMENT_REF).distinct(), SHIPMENT_REF, "anti")
+        .withColumnRenamed("freight_jpy", "invoice_amount_jpy")
+        .groupBy(*bill, "ship_date")
+        .agg(F.min(SHIPMENT_REF).alias("suggested_ref"), F.count("*").alias("equal_candidates"))
+        .withColumn("invoice_date", F.col("ship_date"))
+    )
+    in_time = F.datediff("invoice_date", "ship_date") <= BILLING_DAYS
+    return join_as_of(strays, uninvoiced, bill, "invoice_date").select(
+        "invoice_document_id",
+        "vendor_id",
+        SHIPMENT_REF,
+        "invoice_date",
+        *bill,
+        *[
+            F.when(in_time, F.col(name)).alias(name)
+            for name in ("suggested_ref", "ship_date", "equal_candidates")
+        ],
+    )

@@ -76,7 +76,9 @@ def failures(test: SchemaTest, models: Mapping[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown kind of test: {test.kind}")
 
 
-def run_tests(models: Mapping[str, DataFrame], tests: Sequence[SchemaTest] = SCHEMA_TESTS) -> Outcome:
+def run_tests(
+    models: Mapping[str, DataFrame], tests: Sequence[SchemaTest] = SCHEMA_TESTS
+) -> Outcome:
     """Run all tests as one query. Each reads one column, so the models should be stored tables."""
     report = stack(
         labelled(failures(test, models), model=test.model, column_name=test.column, test=test.kind)

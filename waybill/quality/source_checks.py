@@ -58,12 +58,12 @@ def _lost_value_counts(raw: DataFrame, source: Source) -> DataFrame:
         )
         for field in fields
     ]
-    counts = judged.select(F.inline(F.array(*cells))).where("present").groupBy("column_name", "lost")
-    return labelled(counts.count(), raw_table=source.name)
+    present = judged.select(F.inline(F.array(*cells))).where("present")
+    return labelled(present.groupBy("column_name", "lost").count(), raw_table=source.name)
 
 
 def lost_values(raw_table: Callable[[str], DataFrame]) -> DataFrame:
-    """For each column that staging parses: how many values it loses, and the most common of them."""
+    """For each column that staging parses: how many values it loses, and the most common one."""
     counts = stack(_lost_value_counts(raw_table(source.name), source) for source in FIELDS)
     every_column = constant_rows(
         counts.sparkSession,

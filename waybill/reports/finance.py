@@ -98,28 +98,74 @@ def accruals(rows: DataFrame, invoices: DataFrame, hot: HotKeys | None = None) -
         "over_60_days_jpy": F.col("aged_freight"),
     }
     month_end = F.expr("last_day(make_date(month div 12, month % 12 + 1, 1))").alias("month_end")
+    last_month = spans.agg(F.max("shipped")).scalar()
     return (
-        running_balances(changes, "carrier_id", "month", spans.agg(F.max("shipped")).scalar(), balances)
+        running_balances(changes, "carrier_id", "month", last_month, balances)
         .where("open_shipments > 0")
         .select(month_end, "carrier_id", *balances)
     )
 
 
+def _links(shipments: DataFrame) -> DataFrame:
+    """One stored row per shipment and order that it carries, with their `freight`."""
+    return materialize(
+        shipments.where(F.isnotnull(ORDER_ID) & (F.col(SHIPMENT_REF) != ""))
+        .groupBy(SHIPMENT_REF, ORDER_ID)
+        .agg(total("freight_cost_jpy").alias("freight"))
+    )
+
+
+def costs_by_order(shipments: DataFrame, invoice_totals: DataFrame) -> DataFrame:
+    """Each order's share of its shipments' invoices. Unlike the fact's totals, these add up.
+
+    A shipment's invoices are split by its orders' freight; less than one yen counts as one.
+    Shares are cut to whole yen, and what that leaves over goes to the shipment's least order.
+    """
+    weight = F.greatest("freight", F.lit(1)).cast("decimal(19,0)")
+    links = _links(shipments).withColumn("weight", weight)
+    bills = (
+        links.groupBy(SHIPMENT_REF)
+        .agg(F.sum("weight").alias("total_weight"))
+        .join(invoice_totals.select(SHIPMENT_REF, "total_invoiced_amount_jpy"), SHIPMENT_REF)
+    )
+    billed = F.col("total_invoiced_amount_jpy")
+    share = F.expr("total_invoiced_amount_jpy * weight div total_weight").alias("share")
+    shares = materialize(
+        join_many_to_one(links, bills, SHIPMENT_REF).select(
+            SHIPMENT_REF, ORDER_ID, "freight", billed, share
+        )
+    )
+    # A share that is the whole bill leaves nothing over, which spares most rows this shuffle.
+    leftovers = (
+        shares.where(F.col("share") != billed)
+        .groupBy(SHIPMENT_REF, billed)
+        .agg(F.min(ORDER_ID).alias(ORDER_ID), (billed - F.sum("share")).alias("share"))
+        .select(ORDER_ID, "share")
+    )
+    return (
+        shares.unionByName(leftovers, allowMissingColumns=True)
+        .groupBy(ORDER_ID)
+        .agg(
+            F.count(SHIPMENT_REF).alias("shipments"),
+            F.count(billed).alias("invoiced_shipments"),
+            F.sum("freight").alias("freight_jpy"),
+            total("share").alias("invoiced_jpy"),
+        )
+    )
+
+
 def consignments(shipments: DataFrame, invoice_totals: DataFrame) -> DataFrame:
     """Each order with the totals of its group: all that split and shared shipments tie together.
 
     A shipment is represented by its least order. Only orders that share a shipment then form
     edges, so the search for groups runs on a small part of the data.
     """
-    links = materialize(
-        shipments.where(F.isnotnull(ORDER_ID) & (F.col(SHIPMENT_REF) != ""))
-        .groupBy(SHIPMENT_REF, ORDER_ID)
-        .agg(total("freight_cost_jpy").alias("freight"))
-    )
+    links = _links(shipments)
+    billed = invoice_totals.select(SHIPMENT_REF, "total_invoiced_amount_jpy")
     leaders = (
         links.groupBy(SHIPMENT_REF)
         .agg(F.min(ORDER_ID).alias("leader"))
-        .join(invoice_totals.select(SHIPMENT_REF, "total_invoiced_amount_jpy"), SHIPMENT_REF, "left")
+        .join(billed, SHIPMENT_REF, "left")
     )
     led = materialize(join_many_to_one(links, leaders, SHIPMENT_REF).drop(SHIPMENT_REF))
     labels = connected_components(led.select(ORDER_ID, "leader")).toDF(ORDER_ID, "group_id")

@@ -1,4 +1,4 @@
-"""How orders move through the warehouses: backlog, funnel, waiting times and short picks."""
+"""How orders move through the warehouses: backlog, load, funnel, waiting times and short picks."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from waybill.functions.measures import seconds_between
 from waybill.models.marts import last_known_day
 from waybill.models.staging import ORDER_ID
 from waybill.operators.ordered import in_sequence, running_balances
-from waybill.operators.skew import hot_keys
 from waybill.reports.kpis import order_month
 from waybill.storage import materialize
 
@@ -61,6 +60,50 @@ def backlog_by_day(fact: DataFrame) -> DataFrame:
     )
 
 
+def work_in_progress(orders: DataFrame) -> DataFrame:
+    """Per warehouse and working day, the most orders between pick start and goods issue at once.
+
+    Orders that lack either time, or have them in the wrong order, are left out. The running count
+    is taken within each day, over at most one row per second, and then carried from day to day.
+    """
+
+    def change(time: str, sign: int) -> Column:
+        is_complete = F.col("pick_start_at") < F.col("goods_issue_at")
+        return F.struct(F.when(is_complete, F.col(time)).alias("time"), F.lit(sign).alias("sign"))
+
+    moves = F.array(change("pick_start_at", 1), change("goods_issue_at", -1))
+    net = F.sum(F.col("started") - F.col("finished"))
+    within_day = Window.partitionBy("warehouse_id", "work_date").orderBy("time")
+    peak = F.min(F.struct((-F.col("rise")).alias("negated_rise"), "time"))
+    days = (
+        orders.select("warehouse_id", F.inline(moves))
+        .where(F.isnotnull("time"))
+        .groupBy("warehouse_id", "time")
+        .agg(F.expr("count_if(sign > 0) AS started"), F.expr("count_if(sign < 0) AS finished"))
+        .withColumn("work_date", F.col("time").cast("date"))
+        .withColumn("rise", net.over(within_day))
+        .groupBy("warehouse_id", "work_date")
+        .agg(
+            F.sum("started").alias("started"),
+            F.sum("finished").alias("finished"),
+            F.max("rise").alias("rise"),
+            peak["time"].alias("time"),
+        )
+    )
+    history = Window.partitionBy("warehouse_id").orderBy("work_date")
+    carried = F.zeroifnull(net.over(history.rowsBetween(Window.unboundedPreceding, -1)))
+    midnight = F.col("work_date").cast("timestamp_ntz")
+    return days.withColumn("carried_over", carried).select(
+        "warehouse_id",
+        "work_date",
+        "carried_over",
+        "started",
+        "finished",
+        (F.col("carried_over") + F.greatest("rise", F.lit(0))).alias("peak_orders"),
+        F.when(F.col("rise") > 0, F.col("time")).otherwise(midnight).alias("peak_at"),
+    )
+
+
 def funnel(fact: DataFrame) -> DataFrame:
     """Per order month and stage, the orders that stand there and those that got at least so far."""
     numbered = list(enumerate(FUNNEL, start=1))
@@ -86,15 +129,14 @@ def funnel(fact: DataFrame) -> DataFrame:
 
 def transitions(events: DataFrame) -> DataFrame:
     """Which scan directly follows which within an order, how often and after how long."""
-    scans = events.dropna(subset=["process_type", "confirmed_at"])
+    scans = events.where(F.isnotnull("process_type"))
     sequence = ("confirmed_at", "warehouse_task_id", "process_type", "warehouse_code")
     order = [F.asc_nulls_last(name) for name in sequence]
-    # Sampling the unfiltered log reads the order ids alone and parses no times.
-    hot = hot_keys(events, ORDER_ID)
-    pairs = in_sequence(scans, ORDER_ID, order, ["process_type", "confirmed_at"], hot)
+    pairs = in_sequence(scans, ORDER_ID, order, ["process_type", "confirmed_at"])
     gap = seconds_between("confirmed_at", "next.confirmed_at")
+    # Scans without a time sort last. Leaving them out any earlier would parse every time twice.
     return (
-        pairs.where(F.isnotnull("next"))
+        pairs.where(F.isnotnull("next.confirmed_at"))
         .groupBy(
             "warehouse_code",
             F.col("process_type").alias("from_step"),
@@ -110,7 +152,7 @@ def transitions(events: DataFrame) -> DataFrame:
 
 
 def most_short_picked(orders: DataFrame, top: int = 10) -> DataFrame:
-    """Each warehouse's materials with the most units short, from orders with their `material_id`."""
+    """Each warehouse's materials with the most units short, from orders with `material_id`."""
     shortfall = F.greatest(F.col("order_quantity") - F.col("quantity_picked"), F.lit(0))
     ranking = Window.partitionBy("warehouse_id").orderBy(
         F.desc("units_short"), F.desc("short_orders"), "material_id"
@@ -126,5 +168,12 @@ def most_short_picked(orders: DataFrame, top: int = 10) -> DataFrame:
         .where("units_short > 0")
         .withColumn("short_rank", F.row_number().over(ranking))
         .where(F.col("short_rank") <= top)
-        .select("warehouse_id", "short_rank", "material_id", "picked_orders", "short_orders", "units_short")
+        .select(
+            "warehouse_id",
+            "short_rank",
+            "material_id",
+            "picked_orders",
+            "short_orders",
+            "units_short",
+        )
     )

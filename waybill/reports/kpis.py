@@ -58,7 +58,9 @@ def warehouse(orders: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
         F.try_divide(units.cast("double"), tenths / 10).alias("units_per_pick_hour"),
         share_true("order_accuracy_flag").alias("order_accuracy_rate"),
     )
-    names = dim_warehouse.groupBy("warehouse_id").agg(F.min("warehouse_name").alias("warehouse_name"))
+    names = dim_warehouse.groupBy("warehouse_id").agg(
+        F.min("warehouse_name").alias("warehouse_name")
+    )
     return look_up(scores, names, "warehouse_id").select(*names.columns, *scores.columns[1:])
 
 
@@ -95,7 +97,9 @@ def backlog(fact: DataFrame) -> DataFrame:
         )
     )
     age = F.datediff("as_of_date", "order_date")
-    bucket = F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age > 30, "31+").otherwise("unknown")
+    bucket = (
+        F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age > 30, "31+").otherwise("unknown")
+    )
     return (
         days.where("waiting > 0")
         .withColumn("as_of_date", days.agg(F.max("order_date")).scalar())
@@ -137,7 +141,9 @@ def carrier(fact: DataFrame) -> DataFrame:
         )
     )
     share = F.col("shipments") / scores.agg(F.sum("shipments")).scalar()
-    return scores.select("carrier_id", "shipments", share.alias("shipment_share"), *scores.columns[2:])
+    return scores.select(
+        "carrier_id", "shipments", share.alias("shipment_share"), *scores.columns[2:]
+    )
 
 
 def shipping(fact: DataFrame) -> DataFrame:
@@ -187,10 +193,11 @@ def cube(fact: DataFrame) -> DataFrame:
         )
     )
     all_carriers = F.grouping("carrier_id") == 1
+    orders = F.when(all_carriers, F.sum("own_orders")).otherwise(F.sum("carrier_orders"))
     levels = cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rollup_level"),
         F.sum("fact_rows").alias("fact_rows"),
-        F.when(all_carriers, F.sum("own_orders")).otherwise(F.sum("carrier_orders")).alias("orders"),
+        orders.alias("orders"),
         F.sum("backlog_volume").alias("backlog_volume"),
         F.sum("late_shipments").alias("late_shipments"),
         F.try_divide(F.sum("on_time"), F.sum("delivered")).alias("on_time_delivery_rate"),

@@ -60,10 +60,10 @@ def adjusted_transit(rows: DataFrame, sweeps: int = 10) -> DataFrame:
     )
     trips, days, lane = F.col("trips"), F.col("days"), Window.partitionBy(*LANE)
     level = F.sum(days - trips * F.col("effect")).over(lane) / F.sum(trips).over(lane)
-    effect = F.sum(days - trips * F.col("level")) / F.sum(trips)
+    effect = (F.sum(days - trips * F.col("level")) / F.sum(trips)).alias("effect")
     fitted = cells.withColumn("effect", F.lit(0.0))
     for _ in range(sweeps):
-        effects = fitted.withColumn("level", level).groupBy("carrier_id").agg(effect.alias("effect"))
+        effects = fitted.withColumn("level", level).groupBy("carrier_id").agg(effect)
         fitted = look_up(cells, materialize(effects), "carrier_id")
     overall = cells.agg(F.sum(days) / F.sum(trips)).scalar()
     return (

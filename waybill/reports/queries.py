@@ -61,6 +61,11 @@ def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.backlog_by_day(Models.open(spark, data_dir).deliveries)
 
 
+def peak_work_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most orders that each warehouse had in hand at once on each day, to size its floor."""
+    return flow.work_in_progress(Models.open(spark, data_dir).warehouse_work)
+
+
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's orders have come, from entry to delivery and invoice."""
     return flow.funnel(Models.open(spark, data_dir).fact)
@@ -92,7 +97,7 @@ def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shipments past their planned day with no delivery recorded, for the dispatch desk to chase."""
+    """Shipments past their planned day with no delivery recorded, for dispatch to chase."""
     models = Models.open(spark, data_dir)
     return service.overdue(models.deliveries, models.orders)
 
@@ -119,8 +124,14 @@ def uninvoiced_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.accruals(models.deliveries, models.stg_carrier_invoices, models.hot_references)
 
 
+def allocated_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each shipment's invoices over its orders, so that costs per order can be summed."""
+    models = Models.open(spark, data_dir)
+    return finance.costs_by_order(models.stg_shipments, models.invoice_totals)
+
+
 def consignment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of orders tied by split and shared shipments, with freight and invoices counted once."""
+    """Orders tied by split and shared shipments, with freight and invoices counted once."""
     models = Models.open(spark, data_dir)
     return finance.consignments(models.stg_shipments, models.invoice_totals)
 

@@ -106,5 +106,12 @@ def overdue(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     return (
         shipments.withColumn("days_overdue", F.datediff(as_of, "planned_delivery_date"))
         .where("deliveries = 0 AND days_overdue > 0")
-        .select("shipment_id", "carrier_id", "ship_date", "planned_delivery_date", "days_overdue", "orders")
+        .select(
+            "shipment_id",
+            "carrier_id",
+            "ship_date",
+            "planned_delivery_date",
+            "days_overdue",
+            "orders",
+        )
     )

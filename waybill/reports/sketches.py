@@ -16,7 +16,9 @@ LOG_SKETCH_BUCKETS = 14
 
 def lead_time_percentiles(fact: DataFrame) -> DataFrame:
     """The median and the tail of total lead time, per carrier and over all."""
-    days = F.percentile_approx("total_lead_time_days", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    days = F.percentile_approx(
+        "total_lead_time_days", list(PERCENTILES.values()), PERCENTILE_ACCURACY
+    )
     scope = F.when(F.grouping("carrier_id") == 1, "all").otherwise("carrier")
     return (
         fact.where(F.isnotnull("total_lead_time_days"))

@@ -22,6 +22,11 @@ DEFAULT_SETTINGS = {
     # Spark 4.1 can misjudge the partitioning of a union whose branches share a shuffle. The jobs
     # avoid that shape; this protects queries that users put on top of their results.
     "spark.sql.unionOutputPartitioning": "false",
+    # Models, checks and micro-batches repeat the same parsing code. These let them share its
+    # compiled form instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

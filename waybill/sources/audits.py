@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import delimited
+from waybill.operators.ordered import in_sequence
 from waybill.operators.reshape import labelled, stack
 from waybill.operators.skew import join_many_to_one
 from waybill.sources.scans import written_values
-from waybill.sources.specs import SOURCES
-from waybill.sources.validation import OK, judge_files
+from waybill.sources.specs import SOURCES, Source
+from waybill.sources.validation import OK, UNREADABLE, judge_files
 from waybill.storage import materialize
 
 
@@ -35,13 +36,18 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
+def _layout() -> Column:
+    """A file's headers in their order, without the empty ones."""
+    return F.array_remove(F.array_compact("header"), "")
+
+
 def header_spellings(files: DataFrame) -> DataFrame:
     """Each header of the sound files, its standard name, and how often that name is taken twice."""
     # Files mostly share a few layouts, so headers are compared once per layout and not per file.
     layouts = (
         judge_files(files)
         .where(F.col("outcome") == OK)
-        .groupBy("source", F.array_remove(F.array_compact("header"), "").alias("layout"))
+        .groupBy("source", _layout().alias("layout"))
         .count()
     )
     headers = layouts.select(
@@ -56,24 +62,44 @@ def header_spellings(files: DataFrame) -> DataFrame:
             F.when(F.col("source") == source.name, F.col("header").isin(*source.required_headers))
             for source in SOURCES
         ]
-    )
-    return headers.groupBy("source", "header", "normalized_name", required.alias("is_required")).agg(
+    ).alias("is_required")
+    return headers.groupBy("source", "header", "normalized_name", required).agg(
         F.sum("count").alias("files"),
         F.sum(F.when(collides, F.col("count")).otherwise(0)).alias("colliding_files"),
     )
 
 
+def layout_changes(files: DataFrame) -> DataFrame:
+    """The files whose header differs from that of their source's previous drop, and how.
+
+    Files that fail validation count too if they can be read: a renamed column is a usual cause.
+    """
+    layout = F.array_distinct(_layout()).alias("layout")
+    headers = materialize(judge_files(files).select("*", layout).drop("header", "missing_names"))
+    headers = headers.where((F.col("outcome") != UNREADABLE) & (F.size("layout") > 0))
+    backwards = [F.desc("drop_id"), F.desc("file_id")]
+    pairs = in_sequence(headers, "source", backwards, ["drop_id", "layout"])
+    now, before = F.col("layout"), F.col("next.layout")
+    return pairs.where(now != before).select(
+        "source",
+        "drop_id",
+        F.col("next.drop_id").alias("previous_drop_id"),
+        F.sort_array(F.array_except(now, before)).alias("added"),
+        F.sort_array(F.array_except(before, now)).alias("removed"),
+        (F.array_intersect(now, before) != F.array_intersect(before, now)).alias("reordered"),
+    )
+
+
 def null_tokens(files: DataFrame) -> DataFrame:
     """How often each missing-value token stands in each column, and in how many files."""
-    values = stack(
-        labelled(
-            written_values(files, source).unpivot("file_id", source.columns, "column_name", "token"),
-            source=source.name,
-        )
-        for source in SOURCES
-    )
+
+    def values(source: Source) -> DataFrame:
+        records = labelled(written_values(files, source), source=source.name)
+        return records.unpivot(["source", "file_id"], source.columns, "column_name", "token")
+
     return (
-        values.where(F.col("token").isin(*delimited.NULL_TOKENS))
+        stack(map(values, SOURCES))
+        .where(F.col("token").isin(*delimited.NULL_TOKENS))
         .groupBy("source", "column_name", "token")
         .agg(F.count("*").alias("occurrences"), F.count_distinct("file_id").alias("files"))
     )

@@ -38,7 +38,7 @@ def clean_lookup(lines: DataFrame) -> DataFrame:
     return winners.select(*COLUMNS, "line_no")
 
 
-def code_conflicts(lines: DataFrame, shipments: DataFrame) -> DataFrame:
+def code_conflicts(lines: DataFrame, raw_tracking: DataFrame) -> DataFrame:
     """Spellings with several codes, and the shipment rows that joining them would multiply."""
     conflicts = (
         sheet_records(lines)
@@ -47,7 +47,7 @@ def code_conflicts(lines: DataFrame, shipments: DataFrame) -> DataFrame:
         .where(F.size("codes") > 1)
     )
     chosen = clean_lookup(lines).select(SPELLING, F.col(CODE).alias("chosen_code"))
-    used = shipments.groupBy(F.col("carrier_raw").alias(SPELLING)).count()
+    used = raw_tracking.groupBy(F.col("carrier").alias(SPELLING)).count()
     return (
         conflicts.join(chosen, SPELLING)
         .join(used, SPELLING, "left")

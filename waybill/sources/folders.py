@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions import delimited
+from waybill.operators.reshape import stack
+from waybill.settings import BATCH_BYTES, WHOLE_FILE_BYTES
+from waybill.sources.large_csv import in_parts
+from waybill.sources.specs import CSV_SOURCES
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _as_deliveries(binary_files: DataFrame) -> DataFrame:
+def _as_deliveries(binary_files: DataFrame, *part: str) -> DataFrame:
     folder = F.split_part("path", F.lit("/"), F.lit(-2))
     file_name = F.substring_index("path", "/", -1)
     number = F.regexp_replace(folder, "[^0-9]", "").try_cast("bigint")
     return binary_files.select(
-        F.xxhash64(folder, file_name).alias("file_id"),
+        F.xxhash64(folder, file_name, *part).alias("file_id"),
         F.coalesce(number, F.lit(0)).alias("drop_id"),
         file_name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
@@ -26,20 +30,31 @@ def _as_deliveries(binary_files: DataFrame) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every file under `inbox` as a row with its bytes.
+    """Every file under `inbox` as a row with its bytes; a very large CSV export as several rows.
 
     Each delivery lies in a folder of its own, whose digits are its `drop_id`: `17`, `drop-17` or
     `2025-03-01`. A folder without digits is drop 0, so a single delivery needs no subfolder. Spark
     skips files without bytes, which validation therefore reports as missing.
     """
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
-    return _as_deliveries(reader.load(inbox, recursiveFileLookup=True))
+    files = spark.read.load(inbox, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    name = F.col("_metadata.file_name")
+    exports = {source.file_name: source for source in CSV_SOURCES}
+    is_large = name.isin(*exports) & (F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark))
+    deliveries = [_as_deliveries(files.where(~is_large))]
+    for (large_name,) in files.where(is_large).select(name).distinct().collect():
+        lines = spark.read.text(inbox, lineSep="\n", recursiveFileLookup=True)
+        own_lines = lines.where(is_large & (name == large_name))
+        parts = in_parts(own_lines, exports[large_name].opening_records)
+        # A text scan gives paths in URI form, where a space in a folder name reads as '%20'.
+        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        deliveries.append(_as_deliveries(parts.withColumn("path", path), "part"))
+    return stack(deliveries)
 
 
 def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """`read_deliveries` as a stream that picks up new files."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_deliveries(reader.load(inbox, recursiveFileLookup=True))
+    """`read_deliveries` as a stream that picks up new files, each of them whole."""
+    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
+    return _as_deliveries(reader.load(inbox, "binaryFile", _BINARY_FILE, recursiveFileLookup=True))
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

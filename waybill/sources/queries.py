@@ -7,54 +7,57 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.sources import audits, carrier_sheet
 from waybill.sources.scans import scan
 from waybill.sources.specs import EVENTS, INVOICES, ORDERS, TRACKING
-from waybill.sources.tables import read_table
+from waybill.sources.tables import read_files, read_table
 from waybill.sources.validation import validate_drops
 from waybill.storage import Store
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_files")
-
-
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every delivery has its files, sheets, required columns and description row."""
-    return validate_drops(_files(spark, data_dir))
+    return validate_drops(read_files(spark, data_dir))
 
 
-def landing_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def landing_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store size and checksum of every file received, and mark those that were sent before."""
-    manifest = audits.manifest(_files(spark, data_dir))
+    manifest = audits.manifest(read_files(spark, data_dir))
     return Store.at(spark, output_dir).write("audit", "landing_manifest", manifest)
 
 
 def scan_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound order exports as text, without their description rows."""
-    return scan(_files(spark, data_dir), ORDERS).drop("drop_id")
+    return scan(read_files(spark, data_dir), ORDERS).drop("drop_id")
 
 
 def scan_event_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound warehouse scan exports as text."""
-    return scan(_files(spark, data_dir), EVENTS).drop("drop_id")
+    return scan(read_files(spark, data_dir), EVENTS).drop("drop_id")
 
 
 def scan_invoice_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound invoice exports as text, optional columns included."""
-    return scan(_files(spark, data_dir), INVOICES).drop("drop_id")
+    return scan(read_files(spark, data_dir), INVOICES).drop("drop_id")
 
 
 def scan_tracking_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the Shipments sheet of all sound tracking workbooks as text."""
-    return scan(_files(spark, data_dir), TRACKING).drop("drop_id")
+    return scan(read_files(spark, data_dir), TRACKING).drop("drop_id")
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header spelling that the sources deliver, with its standard name and collisions."""
-    return audits.header_spellings(_files(spark, data_dir))
+    return audits.header_spellings(read_files(spark, data_dir))
+
+
+def header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each source added, dropped, renamed or reordered columns, from drop to drop."""
+    return audits.layout_changes(read_files(spark, data_dir))
 
 
 def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that loading turns into null because they spell a missing-value token."""
-    return audits.null_tokens(_files(spark, data_dir))
+    return audits.null_tokens(read_files(spark, data_dir))
 
 
 def clean_carrier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +67,5 @@ def clean_carrier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings to which the carrier sheet gives several codes, and the shipments that use them."""
-    shipments = read_table(spark, data_dir, TRACKING.name).withColumnRenamed("carrier", "carrier_raw")
-    return carrier_sheet.code_conflicts(read_table(spark, data_dir, "carrier_mapping_sheet"), shipments)
+    lines = read_table(spark, data_dir, "carrier_mapping_sheet")
+    return carrier_sheet.code_conflicts(lines, read_table(spark, data_dir, TRACKING.name))

@@ -1,6 +1,7 @@
 """Reading the records of delivered files as text, with columns found by name in each file.
 
-A scan has no shuffle: each file is checked, split and aligned in the task that reads it.
+Each file is checked, split and aligned in the task that reads it. Only the text of large CSV files
+is shuffled, in pages, so that one catch-up delivery does not keep a single task busy.
 """
 
 from __future__ import annotations
@@ -11,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import delimited
+from waybill.operators.skew import fits_one_task, shuffle_partitions
+from waybill.settings import PARSE_BYTES
 from waybill.sources.specs import Source
 from waybill.sources.validation import OK, files_of, outcome, outline_csv_files
 from waybill.sources.xlsx import sheet_pages
 
 RECORD_KEY = ("file_id", "drop_id", "record_no")
+PAGE_RECORDS = 10_000
+_FILE = ("file_id", "drop_id", "positions")
 
 
 @cache
@@ -46,23 +51,39 @@ def _sound_files_with_positions(outlines: DataFrame, source: Source) -> DataFram
     )
 
 
+def _csv_pages(files: DataFrame, source: Source) -> DataFrame:
+    """The `text` of each `page` of the sound files. A file of ordinary size is a single page."""
+
+    def sound(chosen: DataFrame) -> DataFrame:
+        return _sound_files_with_positions(outline_csv_files(chosen), source)
+
+    def whole(chosen: DataFrame) -> DataFrame:
+        return sound(chosen).select(*_FILE, F.lit(0).alias("page"), "text")
+
+    if fits_one_task(files):
+        return whole(files)
+    is_large = F.octet_length("content") > PARSE_BYTES.of(files.sparkSession)
+    pages = F.posexplode(delimited.pages(F.col("text"), PAGE_RECORDS)).alias("page", "text")
+    paged = sound(files.where(is_large)).select(*_FILE, pages)
+    spread = paged.repartition(shuffle_partitions(files), "file_id", "page")
+    return whole(files.where(~is_large)).unionByName(spread)
+
+
 def _csv_records(files: DataFrame, source: Source) -> DataFrame:
-    header_records = 2 if source.has_description_row else 1
-    records = _sound_files_with_positions(outline_csv_files(files), source).select(
-        "file_id", "drop_id", "positions", F.posexplode(delimited.records(F.col("text")))
-    )
-    return records.where(F.col("pos") >= header_records).withColumns(
-        {
-            "record_no": (F.col("pos") - header_records + 1).cast("bigint"),
-            "cells": delimited.fields(F.col("col")),
-        }
+    number = F.col("page").cast("bigint") * PAGE_RECORDS + F.col("pos") + 1
+    return (
+        _csv_pages(files, source)
+        .select(*_FILE, "page", F.posexplode(delimited.records(F.col("text"))))
+        .withColumn("record_no", number - source.opening_records)
+        .where("record_no > 0")
+        .withColumn("cells", delimited.fields(F.col("col")))
     )
 
 
 def _sheet_records(files: DataFrame, source: Source) -> DataFrame:
     pages = sheet_pages(files, source.sheets[0]).withColumn("readable", F.lit(True))
     rows = _sound_files_with_positions(pages, source).select(
-        "file_id", "drop_id", "positions", "rows_before", F.posexplode("rows").alias("pos", "cells")
+        *_FILE, "rows_before", F.posexplode("rows").alias("pos", "cells")
     )
     return rows.withColumn("record_no", F.col("rows_before") + F.col("pos") + 1)
 

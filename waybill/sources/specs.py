@@ -23,6 +23,11 @@ class Source:
     def file_name(self) -> str:
         return f"{self.name}.{self.extension}"
 
+    @property
+    def opening_records(self) -> int:
+        """How many records come before the data."""
+        return 2 if self.has_description_row else 1
+
 
 def _names(text: str) -> tuple[str, ...]:
     return tuple(text.split())
@@ -63,9 +68,12 @@ INVOICES = Source(
     "carrier_invoices",
     "csv",
     _names("BELNR LIFNR VBELN_REF BUDAT RECHNUNGSDATUM WRBTR WAERS"),
-    _names("belnr lifnr vbeln_ref budat rechnungsdatum wrbtr waers bukrs gjahr blart zlsch mwskz sgtxt"),
+    _names(
+        "belnr lifnr vbeln_ref budat rechnungsdatum wrbtr waers bukrs gjahr blart zlsch mwskz sgtxt"
+    ),
 )
 SOURCES = (ORDERS, EVENTS, TRACKING, INVOICES)
+CSV_SOURCES = tuple(source for source in SOURCES if not source.sheets)
 
 # Columns of the lookups. The first is the key.
 LOOKUPS = {

@@ -1,4 +1,4 @@
-"""Reading the input tables from a data folder that holds one `<name>.parquet` per table.
+"""Reading the input tables from a data folder: a store, or one `<name>.parquet` per table.
 
 Schemas are declared: raw values stay text, and no job is spent on inferring them.
 """
@@ -9,11 +9,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.settings import BATCH_BYTES
+from waybill.sources.folders import read_deliveries
 from waybill.sources.specs import LOOKUPS, SOURCES
-
-# Session setting: how much input one micro-batch may take.
-BATCH_SIZE_SETTING = "spark.waybill.stream.maxBytesPerTrigger"
-DEFAULT_BATCH_BYTES = 64 << 30
+from waybill.storage import Store, exists
 
 
 def text_schema(columns: Iterable[str]) -> str:
@@ -30,15 +29,36 @@ SCHEMAS = {
     ),
     "events": "user_id bigint, event_type string, ts timestamp_ntz, value double",
 }
+# Where a store keeps the input tables that it has.
+_IN_STORE = {
+    **{source.name: ("raw", source.name) for source in SOURCES},
+    **{name: ("lookups", name) for name in LOOKUPS},
+    "landing_files": ("landing", "files"),
+}
+
+
+def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+    stored = Store(spark, data_dir).path(*_IN_STORE[name]) if name in _IN_STORE else None
+    return stored if stored and exists(spark, stored) else f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in `SCHEMAS`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(spark, data_dir, name))
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered files: the table of a data folder, or else the files of an inbox."""
+    if exists(spark, _path(spark, folder, "landing_files")):
+        return read_table(spark, folder, "landing_files")
+    return read_deliveries(spark, folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream that picks up new part files."""
-    batch_bytes = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    parent, _, table = _path(spark, data_dir, name).rpartition("/")
     # The braces make the path a glob, which unlike a plain path may also name a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(
+        f"{parent}/{{{table}}}", recursiveFileLookup=True
+    )

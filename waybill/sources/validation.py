@@ -6,20 +6,21 @@ Each file is judged where it is read; only the verdicts are shuffled, never the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import delimited
-from waybill.operators.reshape import computed_once, stack
+from waybill.operators.reshape import computed_once, labelled, stack
 from waybill.operators.skew import broadcast_if_small
 from waybill.sources.specs import SOURCES, Source
 from waybill.sources.xlsx import outline_workbooks
 
 OK = "ok"
 MISSING_FILE = "missing_file"
+UNREADABLE = "unreadable"
 
 
 def texts(values: Sequence[str]) -> Column:
@@ -41,6 +42,7 @@ def outline_csv_files(files: DataFrame) -> DataFrame:
     return computed_once(files, "first_record", delimited.first_record(text)).select(
         "file_id",
         "drop_id",
+        "file_name",
         text.alias("text"),
         ((F.octet_length("content") > 0) & F.is_valid_utf8(text)).alias("readable"),
         F.transform(delimited.fields(F.col("first_record")), delimited.unquoted).alias("header"),
@@ -55,7 +57,7 @@ def _lacking(required: Sequence[str], present: str) -> Column:
 @cache
 def outcome(source: Source) -> Column:
     """The first fault in the outline of a file of this source, or 'ok'."""
-    result = F.when(~F.col("readable"), "unreadable")
+    result = F.when(~F.col("readable"), UNREADABLE)
     if source.sheets:
         result = result.when(F.size(_lacking(source.sheets, "sheets")) > 0, "missing_sheets")
     lacks_columns = F.size(_lacking(source.required_headers, "header")) > 0
@@ -74,27 +76,36 @@ def _missing_names(source: Source) -> Column:
     return missing.otherwise(texts([]))
 
 
-def _judge_source(files: DataFrame, source: Source) -> DataFrame:
-    own = files_of(files, source)
-    outlines = outline_workbooks(own, source.sheets[0]) if source.sheets else outline_csv_files(own)
-    return outlines.withColumn("outcome", outcome(source)).select(
+def _judge(outlines: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    def by_source(value: Callable[[Source], object]) -> Column:
+        return F.coalesce(*[F.when(is_source_file([source]), value(source)) for source in sources])
+
+    return outlines.withColumn("outcome", by_source(outcome)).select(
         "file_id",
         "drop_id",
-        F.lit(source.name).alias("source"),
+        by_source(lambda source: source.name).alias("source"),
         "outcome",
-        _missing_names(source).alias("missing_names"),
+        by_source(_missing_names).alias("missing_names"),
         "header",
     )
 
 
 def judge_files(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """One verdict per file of these sources: `source`, `outcome`, `missing_names` and `header`."""
-    return stack(_judge_source(files, source) for source in sources)
+    verdicts = []
+    if csv_sources := [source for source in sources if not source.sheets]:
+        outlines = outline_csv_files(files.where(is_source_file(csv_sources)))
+        verdicts.append(_judge(outlines, csv_sources))
+    for source in sources:
+        if source.sheets:
+            outlines = outline_workbooks(files_of(files, source), source.sheets[0])
+            verdicts.append(_judge(labelled(outlines, file_name=source.file_name), [source]))
+    return stack(verdicts)
 
 
 def validate_drops(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """One row per drop and source. A drop is accepted only if all of the sources are 'ok'."""
-    # Should a drop hold two files of one name, the least verdict is that of a failing one.
+    # Where a file came in several parts, the least verdict is that of a failing one.
     verdict = F.struct((F.col("outcome") == OK).alias("passed"), "outcome", "missing_names")
     verdicts = [
         F.min(F.when(F.col("source") == source.name, verdict)).alias(source.name)

@@ -1,7 +1,8 @@
 """Opening workbooks inside Spark tasks. Unzipping and reading cells is the only step in Python.
 
 Which sheet is acceptable, which column is which and what counts as missing are decided afterwards
-by the same DataFrame code that handles CSV files.
+by the same DataFrame code that handles CSV files. One task reads a workbook, which the format
+limits to about a million rows, and holds only a page of its rows at a time.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ import re
 import sys
 import zipfile
 import zlib
-from collections import deque
 from collections.abc import Iterator
+from functools import cache
 from itertools import islice
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,13 +30,14 @@ _BROKEN = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    expat.ExpatError,
     EOFError,
     LookupError,
     OSError,
     RuntimeError,
     ValueError,
 )
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 8 << 10
 _BATCH_ROWS = 10_000
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _TEXTS = pa.list_(pa.string())
@@ -57,19 +60,20 @@ def _items(archive: zipfile.ZipFile, part: str, container: str) -> Iterator[Elem
 
 def _text(holder: ElementTree.Element) -> str:
     """A shared or inline string: plain or in formatted runs, without its phonetic guide."""
-    text = "".join(
-        (child.findtext("{*}t") if child.tag.endswith("}r") else child.text) or ""
-        for child in holder
-        if child.tag.endswith(("}t", "}r"))
-    )
+    text = ""
+    for child in holder:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith("}r"):
+            text += child.findtext("{*}t", "")
     if "_x" in text:
         return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
     return text
 
 
-def _column_index(cell_name: str) -> int:
+def _column_index(letters: str) -> int:
     number = 0
-    for letter in cell_name.rstrip("0123456789")[:3].upper():
+    for letter in letters[:3].upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1
 
@@ -77,6 +81,7 @@ def _column_index(cell_name: str) -> int:
 class _Workbook:
     def __init__(self, content: bytes):
         self.archive = zipfile.ZipFile(io.BytesIO(content))
+        self.column_index = cache(_column_index)
         parts, self.strings = {}, {}
         for link in _items(self.archive, "xl/_rels/workbook.xml.rels", "*"):
             part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
@@ -101,7 +106,8 @@ class _Workbook:
     def _cells(self, row: ElementTree.Element) -> list[str | None]:
         cells = []
         for cell in row:
-            cells += [None] * (_column_index(cell.get("r", "")) - len(cells))
+            if omitted := self.column_index(cell.get("r", "").rstrip("0123456789")) - len(cells):
+                cells += [None] * omitted
             value = None
             for child in cell:
                 if child.tag.endswith("}v"):
@@ -112,18 +118,17 @@ class _Workbook:
         return cells
 
     def header(self, sheet: str) -> list[str | None]:
-        """Row 1. The rest of the sheet is parsed too, so that a damaged one raises here."""
-        rows = self._rows(sheet)
-        number, row = next(rows, (0, None))
-        deque(rows, maxlen=0)
+        """Row 1. The rest of the sheet is checked too, so that a damaged one raises here."""
+        with self.archive.open(self.sheets[sheet]) as stream:
+            expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+        number, row = next(self._rows(sheet), (0, None))
         return self._cells(row) if number == 1 else []
 
-    def rows(self, sheet: str) -> Iterator[list[str | None]]:
-        """Row 1 through the last row that holds a value, blank rows in between included."""
-        last = 0
+    def records(self, sheet: str) -> Iterator[list[str | None]]:
+        """Row 2 through the last row that holds a value, blank rows in between included."""
+        last = 1
         for number, row in self._rows(sheet):
-            cells = self._cells(row)
-            if any(cells):
+            if number > 1 and any(cells := self._cells(row)):
                 yield from ([] for _ in range(last + 1, number))
                 yield cells
                 last = number
@@ -169,14 +174,16 @@ def sheet_pages(files: DataFrame, sheet: str) -> DataFrame:
     damaged anywhere in the sheet or lacks it gives no pages.
     """
 
-    def pages(content: bytes) -> list[tuple]:
+    def pages(content: bytes) -> Iterator[tuple]:
         try:
             book = _Workbook(content)
-            header, *rows = book.rows(sheet)
+            header = book.header(sheet)
         except _BROKEN:
-            return []
-        starts = range(0, len(rows), _BATCH_ROWS)
-        return [(list(book.sheets), header, at, rows[at : at + _BATCH_ROWS]) for at in starts]
+            return
+        records, rows_before = book.records(sheet), 0
+        while rows := list(islice(records, _BATCH_ROWS)):
+            yield list(book.sheets), header, rows_before, rows
+            rows_before += len(rows)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = pa.int64(), pa.int64(), _TEXTS, _TEXTS, pa.int64(), pa.list_(_TEXTS)

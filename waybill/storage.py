@@ -49,7 +49,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared checkpoint folder. It is removed when the application ends."""
+    """Make a new folder in the shared checkpoint folder, removed when the application ends."""
     path = f"{_shared_folder(spark).rstrip('/')}/waybill-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -21,7 +21,9 @@ ROW_COUNTS = {
     TRACKING: "tracking_rows",
     INVOICES: "invoice_rows",
 }
-_ARRIVAL = "file_id bigint, drop_id bigint, received_at timestamp_ntz, source string, outcome string"
+_ARRIVAL = (
+    "file_id bigint, drop_id bigint, received_at timestamp_ntz, source string, outcome string"
+)
 
 
 def _drop_states(arrivals: DataFrame) -> DataFrame:
@@ -88,6 +90,8 @@ class FileIngest(StreamJob):
             path = self.store.path("raw", source.name)
             reader = self.spark.read.schema("drop_id bigint")
             rows = reader.parquet(path) if exists(self.spark, path) else drops.limit(0)
-            drops = drops.join(rows.groupBy("drop_id").agg(F.count("*").alias(column)), "drop_id", "left")
+            drops = drops.join(
+                rows.groupBy("drop_id").agg(F.count("*").alias(column)), "drop_id", "left"
+            )
         counts = [F.zeroifnull(column).alias(column) for column in ROW_COUNTS.values()]
         return drops.select("drop_id", "files_seen", "state", *counts, "completed_at")

@@ -17,11 +17,7 @@ from waybill.streaming.job import StreamJob
 
 def _best_rows(exports: DataFrame) -> DataFrame:
     """The row that staging keeps for each order, with the `export_rows` of all of its rows."""
-    counts = exports.groupBy(F.col(ORDER_ID).alias("counted_id")).agg(
-        F.sum("export_rows").alias("export_rows")
-    )
-    best = deduplicate_orders(exports.drop("export_rows"))
-    return best.join(counts, F.col(ORDER_ID).eqNullSafe(F.col("counted_id"))).drop("counted_id")
+    return deduplicate_orders(exports, summed=["export_rows"])
 
 
 class CurrentOrders(StreamJob):
@@ -32,7 +28,9 @@ class CurrentOrders(StreamJob):
     def __init__(self, raw_orders: DataFrame, store: Store):
         exports = type_order_exports(raw_orders).withColumn("export_rows", F.lit(1).cast("bigint"))
         super().__init__(exports, store)
-        self.orders = MergeTable(self.spark, self.path("current"), exports.schema, id_range(ORDER_ID))
+        self.orders = MergeTable(
+            self.spark, self.path("current"), exports.schema, id_range(ORDER_ID)
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.fold_in(_best_rows(batch), _best_rows, batch_id)
@@ -55,7 +53,9 @@ class LateDeliveries(StreamJob):
             ORDER_ID, "customer_id", "order_created_date", "requested_delivery_date"
         )
         schema = self._late(self.rows.join(self.orders, ORDER_ID)).schema
-        self.alerts = AppendTable(self.spark, self.path("alerts"), schema, id_range("sales_order_id"))
+        self.alerts = AppendTable(
+            self.spark, self.path("alerts"), schema, id_range("sales_order_id")
+        )
 
     @cached_property
     def _orders_in_blocks(self) -> MergeTable:

@@ -17,44 +17,58 @@ from waybill.streaming.orders import CurrentOrders, LateDeliveries
 from waybill.streaming.scans import HourlyThroughput, Milestones, StalledOrders
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load source files as they arrive, releasing a delivery once it is complete and valid."""
     files = stream_table(spark, data_dir, "landing_files")
     return FileIngest(files, Store.at(spark, output_dir)).catch_up()
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_order_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep one typed row per order while exports and re-exports keep arriving."""
     exports = stream_table(spark, data_dir, ORDERS.name)
     return CurrentOrders(exports, Store.at(spark, output_dir)).catch_up()
 
 
-def stream_milestones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_milestones(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every order's warehouse milestones current from scans that arrive out of order."""
     events = stream_table(spark, data_dir, EVENTS.name)
     return Milestones(events, Store.at(spark, output_dir)).catch_up()
 
 
-def stream_hourly_throughput(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_throughput(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count each warehouse's picks, packs and goods issues per hour, as scans arrive."""
     events = stream_table(spark, data_dir, EVENTS.name)
     return HourlyThroughput(events, Store.at(spark, output_dir)).catch_up()
 
 
-def stream_stalled_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_stalled_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a live list of orders that were not issued and have had no scan for over a day."""
     events = stream_table(spark, data_dir, EVENTS.name)
     return StalledOrders(events, Store.at(spark, output_dir)).catch_up()
 
 
-def stream_invoice_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_invoice_matching(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each shipment's invoice status current, whether shipment or invoice comes first."""
     tracking = stream_table(spark, data_dir, TRACKING.name)
     invoices = stream_table(spark, data_dir, INVOICES.name)
     return InvoiceMatching(tracking, invoices, Store.at(spark, output_dir)).catch_up()
 
 
-def stream_late_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_late_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Raise one alert as soon as a tracking row shows a delivery after the requested day."""
     models, tracking = Models.open(spark, data_dir), stream_table(spark, data_dir, TRACKING.name)
     orders, carriers = models.stg_sales_orders, models.carrier_mapping
