@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any code that does not keep to wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",
     }

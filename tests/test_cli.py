@@ -70,6 +70,27 @@ def test_sound_data_passes_every_test_and_check(spark, folder, tmp_path, capsys)
     assert_same_rows(store.read("incremental", FACT).drop("block"), store.read("marts", FACT))
 
 
+def test_sql_sees_raw_tables_and_models_by_name(spark, small_dir, tmp_path):
+    statement = f"SELECT (SELECT count(*) FROM {ORDERS.name}) AS raw, count(*) AS fact FROM {FACT}"
+    assert main(["sql", statement, small_dir, "--save", f"{tmp_path}/counts"]) == 0
+    counts = {row.stage_no: row.row_count for row in sql_rows("reconciliation", small_dir)}
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/counts"), [(counts[1], counts[7])])
+
+
+def test_published_tables_follow_their_store_and_no_other(spark, folder, tmp_path):
+    store, other = Store(spark, f"{tmp_path}/our store"), Store(spark, f"{tmp_path}/other")
+    for root in (store.root, other.root):
+        assert main(["lookups", str(folder), root]) == 0
+    assert main(["publish", store.root, "--prefix", "test_"]) == 0
+    assert_same_rows(spark.table("test_lookups.carrier_mapping"), ENTRIES["carrier_mapping"])
+
+    store.write("lookups", "carrier_mapping", other.read("lookups", "carrier_mapping").limit(0))
+    assert main(["publish", store.root, "--prefix", "test_"]) == 0
+    assert spark.table("test_lookups.carrier_mapping").isEmpty()
+    with pytest.raises(ValueError, match="is not the table at"):
+        main(["publish", other.root, "--prefix", "test_"])
+
+
 def test_watching_a_folder_loads_its_complete_deliveries_once(folder, awkward_dir, store):
     for _ in range(2):
         assert main(["watch", f"{folder}/inbox", store.root]) == 0

@@ -40,28 +40,35 @@ def test_a_load_counts_once(open_table, load):
     assert open_table().read().isEmpty()
     loads = {
         "empty": [],
-        "first": [("a1", 1), (None, 2)],
-        "second": [("a1", 10), ("b1", 5), (None, 3)],
+        "first": [("11", 1), (None, 2)],
+        "second": [("11", 10), ("21", 5), (None, 3)],
     }
     for name in [*loads, "first", "second"]:
         load(loads[name], name)
     load([], "also-empty")
-    assert_same_rows(open_table().read(), [("a1", 11), ("b1", 5), (None, 5)])
+    assert_same_rows(open_table().read(), [("11", 11), ("21", 5), (None, 5)])
 
 
 def test_blocks_that_a_load_does_not_touch_keep_their_files(tmp_path, load):
-    load([("a1", 1), ("b1", 1), ("c1", 1)], 0)
+    load([("11", 1), ("21", 1), ("31", 1)], 0)
     before = set(Path(tmp_path, "table").rglob("*.parquet"))
-    assert_same_rows(load([("a2", 1)], 1), [("a1", 1), ("a2", 1)])
+    assert_same_rows(load([("12", 1)], 1), [("11", 1), ("12", 1)])
     assert len(before) == 3
     assert len(before & set(Path(tmp_path, "table").rglob("*.parquet"))) == 2
 
 
+def test_damaged_ids_stay_in_the_range_of_their_number(spark):
+    ranges = dict.fromkeys(["0100000945", "100000945", " 0100099999 ", "3/0100000945-2"], "1000")
+    ranges |= {"0100100000": "1001", "00000": "", "945": "", "TBD": "", None: None}
+    ids = frame(spark, list(zip(ranges)), "id string")
+    assert_same_rows(ids.select("id", id_range("id")), ranges.items())
+
+
 def test_a_table_keeps_its_number_of_blocks(spark, open_table, load):
     with settings(spark, {MERGE_BLOCKS.name: "3"}):
-        load([("a1", 1), ("b1", 1)], 0)
-    load([("a1", 1), ("b1", 1)], 1)
-    assert_same_rows(open_table().read(), [("a1", 2), ("b1", 2)])
+        load([("11", 1), ("21", 1)], 0)
+    load([("11", 1), ("21", 1)], 1)
+    assert_same_rows(open_table().read(), [("11", 2), ("21", 2)])
 
 
 @pytest.mark.parametrize("marker", ["_ready-1", "merged/1"])
@@ -69,7 +76,7 @@ def test_a_table_keeps_its_number_of_blocks(spark, open_table, load):
 def test_a_stopped_merge_loses_and_doubles_nothing(
     monkeypatch, open_table, load, marker, next_loads
 ):
-    loads = [[("a1", 1), ("b1", 1)], [("a1", 10), ("c1", 10)], [("a1", 100)]]
+    loads = [[("11", 1), ("21", 1)], [("11", 10), ("31", 10)], [("11", 100)]]
     touch = merging.touch
 
     def stop_at_marker(spark, path):
@@ -83,7 +90,7 @@ def test_a_stopped_merge_loses_and_doubles_nothing(
         load(loads[1], 1)
     for number in next_loads:
         load(loads[number], number)
-    assert_same_rows(open_table().read(), [("a1", 111), ("b1", 1), ("c1", 10)])
+    assert_same_rows(open_table().read(), [("11", 111), ("21", 1), ("31", 10)])
 
 
 def test_a_block_that_is_damaged_while_it_is_replaced_is_restored(
@@ -94,12 +101,12 @@ def test_a_block_that_is_damaged_while_it_is_replaced_is_restored(
             file.write_bytes(b"")
         raise Stopped
 
-    load([("a1", 1), ("a2", 1)], 0)
+    load([("11", 1), ("12", 1)], 0)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(MergeTable, "_replace_partitions", damage_and_stop)
-        load([("a1", 10)], 1)
-    load([("a1", 10)], 1)
-    assert_same_rows(open_table().read(), [("a1", 11), ("a2", 1)])
+        load([("11", 10)], 1)
+    load([("11", 10)], 1)
+    assert_same_rows(open_table().read(), [("11", 11), ("12", 1)])
 
 
 def test_a_load_id_cannot_name_another_folder(load):
@@ -112,7 +119,7 @@ def test_only_unseen_rows_are_appended_even_when_a_load_is_replayed(spark, open_
     def append(rows, load_id):
         return open_table(AppendTable).append_unseen(frame(spark, rows, SCHEMA), load_id)
 
-    first, second = [("a1", 1), (None, None)], [("a1", 2), ("b1", None)]
+    first, second = [("11", 1), (None, None)], [("11", 2), ("21", None)]
     with settings(spark, size):
         for _ in range(2):
             assert_same_rows(append(first * 2, 0), first)

@@ -15,6 +15,7 @@ from waybill.plans.build import build, ingest_and_build
 from waybill.plans.incremental import merge_load
 from waybill.plans.ingest import DeliveryRejected, ingest
 from waybill.plans.lookups import load_lookups, remap_carriers
+from waybill.plans.publish import offer_views, register_tables
 from waybill.quality.outcome import Outcome
 from waybill.quality.reconciliation import row_count_trace
 from waybill.quality.schema_tests import run_tests
@@ -107,6 +108,18 @@ def _query(spark: SparkSession, args: Arguments) -> Result:
     return result.write.parquet(args.save) if args.save else result
 
 
+def _sql(spark: SparkSession, args: Arguments) -> Result:
+    """Run a SQL statement over the raw tables, lookups and models of a data folder or a store."""
+    offer_views(Models.open(spark, args.data_dir))
+    result = spark.sql(args.statement)
+    return result.write.parquet(args.save) if args.save else result
+
+
+def _publish(spark: SparkSession, args: Arguments) -> Result:
+    """Enter a store's tables in the catalog, one database per layer, for reporting tools."""
+    return register_tables(Store.at(spark, args.store), args.prefix)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waybill", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
@@ -132,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_watch, "inbox", "store").add_argument("--every", help="keep running, e.g. '5 minutes'")
     query = command(_query, "name", "data_dir")
     query.add_argument("--store", help="where a query that keeps tables writes them")
-    query.add_argument("--save", help="write the result to this new folder instead of showing it")
+    for reading in (query, command(_sql, "statement", "data_dir")):
+        reading.add_argument("--save", help="write the result to this new folder, not the screen")
+    command(_publish, "store").add_argument("--prefix", default="", help="for the database names")
     commands.add_parser("list", help="List the named queries.")
     return parser
 

@@ -9,6 +9,7 @@ need no stack.
 from __future__ import annotations
 
 from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ _RECORD = rf'(?:\A\x{{FEFF}})?+(?:\r?\n)*+([^"\r\n]*+(?={_LINE_END})|{_FIELD}(?:
 # Steps over everything up to a line feed outside quotes, or up to a quote that is never closed.
 _WITHIN_RECORD = rf'(?:[^"\n]++|(?<![^,\n]){_QUOTED}|(?<=[^,\n])")*+'
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
+_OTHER_CASED = r"[^\p{ASCII}\p{Lo}]"
 
 # Texts that exporting tools write in place of a missing value.
 NULL_TOKENS = (
@@ -96,7 +98,9 @@ def unquoted(field: Column) -> Column:
 def normalized_name(header: Column) -> Column:
     """The standard column name of a header: 'Freight Cost (JPY)' gives 'FREIGHT_COST_JPY'."""
     stripped = F.regexp_replace(header, rf"\A{_WHITE_SPACE}+|{_WHITE_SPACE}+\z", "")
-    return F.translate(F.upper(stripped), " ()", "_")
+    # The first use of `upper` costs each executor seconds, so plain letters are done without it.
+    stripped = F.when(stripped.rlike(_OTHER_CASED), F.upper(stripped)).otherwise(stripped)
+    return F.translate(stripped, f"{ascii_lowercase} ()", f"{ascii_uppercase}_")
 
 
 @cache

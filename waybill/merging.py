@@ -24,12 +24,18 @@ BLOCK, LOAD = "block", "load_id"
 
 
 def id_range(column: str, digits: int = 5) -> Column:
-    """Locality for ids that are issued in ascending order: the id without its last digits."""
-    text = F.col(column).cast("string")
-    return F.left(text, F.length(text) - digits)
+    """Locality for ids that are issued in ascending order: their number without its last digits.
+
+    Whatever is typed around the number plays no role, so damaged ids do not scatter into thousands
+    of tiny blocks. Ids without such a number share one block.
+    """
+    return F.regexp_extract(F.col(column).cast("string"), rf"0*(\d*)\d{{{digits}}}", 1)
 
 
 def _checked(load_id: object) -> str:
+    """The id as a file name. A load without an id gets one that no other load has."""
+    if load_id is None:
+        return uuid.uuid4().hex
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", str(load_id), re.ASCII):
         raise ValueError(f"a load id must be usable as a file name, unlike {load_id!r}")
     return str(load_id)
@@ -55,6 +61,7 @@ class _BlockTable:
         return rows.withColumn(BLOCK, self._block).hint("rebalance", BLOCK)
 
     def _blocks_of(self, rows: DataFrame) -> list[int]:
+        """The blocks into which `rows` fall: at most one number per block, however many rows."""
         return [row[0] for row in rows.select(self._block).distinct().collect()]
 
     def _scan(self, blocks: list[int] | None, schema: StructType) -> DataFrame:
@@ -80,6 +87,7 @@ class MergeTable(_BlockTable):
     """
 
     def read(self) -> DataFrame:
+        """All rows."""
         return self._scan(None, self.schema)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
@@ -91,8 +99,16 @@ class MergeTable(_BlockTable):
         return not exists(self.spark, f"{self.journal}/merged")
 
     def has_merged(self, load_id: object) -> bool:
+        """Whether this load has been completed."""
         return exists(self.spark, f"{self.journal}/merged/{_checked(load_id)}")
 
+    def create(self, rows: DataFrame, load_id: object = None) -> DataFrame:
+        """Store the first load as it is, over whatever a stopped one left, and return the table."""
+        merged_marker = f"{self.journal}/merged/{_checked(load_id)}"
+        overwrite(self._in_blocks(rows), self.path, [BLOCK])
+        touch(self.spark, merged_marker)
+        return self.read()
+
     def merge(
         self,
         changes: DataFrame,
@@ -101,15 +117,11 @@ class MergeTable(_BlockTable):
     ) -> DataFrame:
         """Replace the blocks that `changes` fall into by `combine(their rows, changes)`.
 
-        The first load is stored as it is, and a `load_id` that was merged before is skipped. Leave
-        the id out only if combining twice does no harm. Returns the touched blocks as now stored.
+        A `load_id` that was merged before is skipped. Leave the id out only if combining twice does
+        no harm. Returns the touched blocks as now stored.
         """
-        load_id = _checked(uuid.uuid4().hex if load_id is None else load_id)
+        load_id = _checked(load_id)
         self._publish_pending()
-        if self.is_new():
-            overwrite(self._in_blocks(changes), self.path, [BLOCK])
-            touch(self.spark, f"{self.journal}/merged/{load_id}")
-            return self.read()
         if self.has_merged(load_id):
             return self.read_near(changes)
         changes = overwrite(changes, f"{self.journal}/changes")
@@ -123,7 +135,9 @@ class MergeTable(_BlockTable):
     def fold_in(
         self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], load_id: object = None
     ) -> DataFrame:
-        """`merge` where `fold` reduces stored and changed rows together to one row per key."""
+        """`create` or `merge`, where `fold` reduces stored and changed rows to one row per key."""
+        if self.is_new():
+            return self.create(changes, load_id)
         return self.merge(changes, lambda stored, new: fold(stored.unionByName(new)), load_id)
 
     def _publish_pending(self) -> None:
@@ -151,6 +165,7 @@ class AppendTable(_BlockTable):
         return self._loads(self._blocks_of(rows))
 
     def append(self, rows: DataFrame, load_id: object) -> None:
+        """Add the rows of a load."""
         load = self._in_blocks(rows).withColumn(LOAD, F.lit(_checked(load_id)))
         self._replace_partitions(load, BLOCK, LOAD)
 

@@ -66,7 +66,7 @@ class _History:
             load.stg_shipments,
             filter_by_keys(self.uses.read_near(invoiced), invoiced, SHIPMENT_REF),
         )
-        return materialize(stack(rows.select(ORDER_ID) for rows in mentions).distinct())
+        return stack(rows.select(ORDER_ID) for rows in mentions).distinct()
 
     def models(self, load: Models, orders: DataFrame | None = None) -> Models:
         """Models over all that is known of the given orders, or of all, with the load's lookups."""
@@ -100,11 +100,12 @@ def merge_load(load: Models, store: Store, load_id: str) -> DataFrame:
         return fact.read()
     history = _History(store, load)
     history.add(load, load_id)
-    touched = None if fact.is_new() else history.orders_touched_by(load)
+    if fact.is_new():
+        return fact.create(history.models(load).fact, load_id)
 
-    def replace_orders(stored: DataFrame, restated: DataFrame) -> DataFrame:
-        orders = touched.toDF("sales_order_id")
-        return filter_by_keys(stored, orders, "sales_order_id", "anti").unionByName(restated)
+    def restate(stored: DataFrame, orders: DataFrame) -> DataFrame:
+        untouched = filter_by_keys(stored, orders, "sales_order_id", "anti")
+        return untouched.unionByName(history.models(load, orders.toDF(ORDER_ID)).fact)
 
-    fact.merge(history.models(load, touched).fact, replace_orders, load_id)
+    fact.merge(history.orders_touched_by(load).toDF("sales_order_id"), restate, load_id)
     return fact.read()

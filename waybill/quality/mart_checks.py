@@ -12,7 +12,7 @@ from waybill.functions.measures import seconds_between
 from waybill.models.marts import FACT
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF
 from waybill.operators.reshape import labelled, stack
-from waybill.quality.schema_tests import ACCEPTED_STATUSES, declared, orphans
+from waybill.quality.schema_tests import ACCEPTED_STATUSES, declared
 
 # Child model, parent model and the column they share. Every exported order id is a staged one, so
 # the exports can stand in for the orders without being deduplicated first.
@@ -84,11 +84,20 @@ def null_profile(models: Mapping[str, DataFrame]) -> DataFrame:
     return profiles.withColumn("passed", F.expr("NOT is_required OR null_rows = 0"))
 
 
+def _orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """Values of `child` that `parent` lacks, with their row counts. Nulls pass.
+
+    Both sides are reduced to one row per value before they meet, so no key can be hot.
+    """
+    children = child.where(F.isnotnull(column)).groupBy(column).count()
+    return children.join(parent.select(column).distinct(), column, "left_anti")
+
+
 def orphan_keys(models: Mapping[str, DataFrame]) -> DataFrame:
     """Keys without a parent: in the star schema, and among the rows that its joins drop."""
     return stack(
         labelled(
-            orphans(models[child], models[parent], column).toDF("orphan_value", "child_rows"),
+            _orphans(models[child], models[parent], column).toDF("orphan_value", "child_rows"),
             relationship=name,
         )
         for name, (child, parent, column) in RELATIONSHIPS.items()

@@ -27,7 +27,7 @@ ID_COLUMNS = {
 def run_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared tests on the fact and its dimensions and report which pass."""
     models = Models.open(spark, data_dir)
-    models.use(FACT, materialize(models.fact_columns(*tested_columns(FACT))))
+    models.use(FACT, models.fact_columns(*tested_columns(FACT)))
     return run_tests(models).report
 
 

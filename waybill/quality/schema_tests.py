@@ -5,16 +5,25 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.measures import total
 from waybill.models.marts import FACT
-from waybill.operators.reshape import labelled, row_count, stack
+from waybill.operators.reshape import constant_rows, labelled, stack
 from waybill.quality.outcome import Outcome
 
 # The statuses that the tracking sheet is meant to use.
 ACCEPTED_STATUSES = ("Delivered", "In Transit", "Delayed", "delayed - customs")
 
+# Per kind of test: how many failures a suspect value stands for, given the `rows` that have it.
+_FAILURES = {
+    "unique": "if(rows > 1, 1, 0)",
+    "not_null": "rows",
+    "accepted_values": "if(rows > 0, 1, 0)",
+    "relationships": "if(in_parent, 0, rows)",
+}
+
 
 @dataclass(frozen=True)
 class SchemaTest:
@@ -28,6 +37,16 @@ class SchemaTest:
     # For 'accepted_values'.
     values: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if self.kind not in _FAILURES:
+            raise ValueError(f"unknown kind of test: {self.kind}")
+
+    def suspects(self) -> Column:
+        """Whether a row could fail the test, as far as the row alone can tell."""
+        if self.kind == "accepted_values":
+            return ~F.col(self.column).isin(*self.values)
+        return F.isnull(self.column) if self.kind == "not_null" else F.isnotnull(self.column)
+
 
 SCHEMA_TESTS = (
     SchemaTest(FACT, "shipment_id", "unique"),
@@ -44,44 +63,53 @@ SCHEMA_TESTS = (
 
 
 def declared(kind: str) -> list[SchemaTest]:
+    """The declared tests of one kind."""
     return [test for test in SCHEMA_TESTS if test.kind == kind]
 
 
 def tested_columns(model: str) -> list[str]:
+    """The columns of a model that have a declared test."""
     return sorted({test.column for test in SCHEMA_TESTS if test.model == model})
 
 
-def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Values of `child` that `parent` lacks, with their row counts. Nulls pass.
-
-    Both sides are reduced to one row per value before they meet, so no key can be hot.
-    """
-    children = child.where(F.isnotnull(column)).groupBy(column).count()
-    return children.join(parent.select(column).distinct(), column, "left_anti")
+def _evidence(models: Mapping[str, DataFrame], tests: Sequence[SchemaTest]) -> DataFrame:
+    """The suspect values of every test, and the values that the parents hold, by `test_no`."""
 
+    def value(test: SchemaTest) -> Column:
+        return F.col(test.column).cast("string").alias("value")
 
-def failures(test: SchemaTest, models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with the number of values or rows that fail the test."""
-    rows, value = models[test.model].select(test.column), F.col(test.column)
-    match test.kind:
-        case "unique":
-            return row_count(rows.dropna().groupBy(value).count().where("count > 1"), "failures")
-        case "not_null":
-            return row_count(rows.where(value.isNull()), "failures")
-        case "accepted_values":
-            return row_count(rows.where(~value.isin(*test.values)).distinct(), "failures")
-        case "relationships":
-            lost = orphans(rows, models[test.parent], test.column)
-            return lost.agg(F.zeroifnull(F.sum("count")).alias("failures"))
-    raise ValueError(f"unknown kind of test: {test.kind}")
+    parts = []
+    for model in dict.fromkeys(test.model for test in tests):
+        suspects = [
+            F.struct(F.when(test.suspects(), number).alias("test_no"), value(test))
+            for number, test in enumerate(tests)
+            if test.model == model
+        ]
+        rows = models[model].select(F.inline(F.array(*suspects))).where(F.isnotnull("test_no"))
+        parts.append(labelled(rows, is_parent=False))
+    for number, test in enumerate(tests):
+        if test.parent:
+            parents = models[test.parent].select(value(test))
+            parts.append(labelled(parents, test_no=number, is_parent=True))
+    return stack(parts)
 
 
 def run_tests(
     models: Mapping[str, DataFrame], tests: Sequence[SchemaTest] = SCHEMA_TESTS
 ) -> Outcome:
-    """Run all tests as one query. Each reads one column, so the models should be stored tables."""
-    report = stack(
-        labelled(failures(test, models), model=test.model, column_name=test.column, test=test.kind)
-        for test in tests
+    """Run all tests as one query, which takes one pass over each model however many it has."""
+    evidence = _evidence(models, tests)
+    values = evidence.groupBy("test_no", "value").agg(
+        F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent")
     )
-    return Outcome(report.withColumn("passed", F.col("failures") == 0))
+    failures = [
+        F.when(F.col("test_no") == number, F.expr(_FAILURES[test.kind]))
+        for number, test in enumerate(tests)
+    ]
+    counts = values.groupBy("test_no").agg(total(F.coalesce(*failures)).alias("failures"))
+    names = [
+        {"test_no": number, "model": test.model, "column_name": test.column, "test": test.kind}
+        for number, test in enumerate(tests)
+    ]
+    report = constant_rows(evidence.sparkSession, names).join(counts, "test_no", "left").fillna(0)
+    return Outcome(report.drop("test_no").withColumn("passed", F.col("failures") == 0))

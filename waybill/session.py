@@ -16,6 +16,12 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark's estimate for a few columns of a wide table can be many times too low, so it may
+    # broadcast of its own accord only what it has measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Wide rows compress well but are costly to write, so even a small load should use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Exports are small files that take long to parse. By default Spark would read up to 4 MB in
     # one task however many cores are idle, and yet give only 32 tiny files to each task.
     "spark.sql.files.openCostInBytes": "256k",

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from waybill.merging import LOAD, AppendTable, MergeTable, id_range
 from waybill.models.marts import describe_deliveries
-from waybill.models.staging import ORDER_ID, deduplicate_orders, stage_shipments, type_order_exports
+from waybill.models.staging import (
+    ORDER_ID,
+    SHIPMENT_REF,
+    deduplicate_orders,
+    stage_shipments,
+    type_order_exports,
+)
 from waybill.operators.skew import join_many_to_one
-from waybill.storage import Store, scratch_folder
+from waybill.storage import Store, overwrite, scratch_folder
 from waybill.streaming.job import StreamJob
 
 
@@ -47,7 +53,10 @@ class LateDeliveries(StreamJob):
     def __init__(
         self, raw_tracking: DataFrame, orders: DataFrame, carrier_mapping: DataFrame, store: Store
     ):
-        super().__init__(stage_shipments(raw_tracking), store)
+        shipments = stage_shipments(raw_tracking).select(
+            ORDER_ID, SHIPMENT_REF, "carrier_raw", "ship_date", "actual_delivery_date"
+        )
+        super().__init__(shipments, store)
         self.carrier_mapping = carrier_mapping
         self.orders = orders.select(
             ORDER_ID, "customer_id", "order_created_date", "requested_delivery_date"
@@ -62,7 +71,7 @@ class LateDeliveries(StreamJob):
         """The orders, staged once per start and laid out so that a batch reads only its blocks."""
         path = f"{scratch_folder(self.spark)}/orders"
         table = MergeTable(self.spark, path, self.orders.schema, id_range(ORDER_ID))
-        table.merge(self.orders, lambda _, orders: orders)
+        table.create(self.orders)
         return table
 
     def _late(self, rows: DataFrame) -> DataFrame:
@@ -81,6 +90,8 @@ class LateDeliveries(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is read three times below, and would be parsed again each time.
+        batch = overwrite(batch.where(F.isnotnull("actual_delivery_date")), self.path("last_batch"))
         rows = join_many_to_one(batch, self._orders_in_blocks.read_near(batch), ORDER_ID, "inner")
         self.alerts.append_unseen(self._late(rows), batch_id)
 
