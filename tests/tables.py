@@ -27,6 +27,8 @@ _ARROW_TYPES = {
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    # Spark's own default, with which the jobs must be right as well.
+    "spark.sql.unionOutputPartitioning": "true",
     "spark.waybill.broadcast.maxBytes": "-1",
     "spark.waybill.hotKeys.minBytes": "0",
     "spark.waybill.hotKeys.minRows": "2",

@@ -69,6 +69,7 @@ def test_large_inbox_files_are_read_in_parts_of_whole_records(spark, tmp_path, m
         (1, EVENTS): sound,
         (1, INVOICES): export(INVOICES, 1),
         (2, EVENTS): sound[:20_000] + b"\xff" + sound[20_000:],
+        (3, EVENTS): export(EVENTS, 0) + b'\n"never closed\n' + b"1,2,3\n" * 500,
     }
     for (drop, source), content in contents.items():
         folder = tmp_path / f"drop + {drop}"
@@ -83,4 +84,4 @@ def test_large_inbox_files_are_read_in_parts_of_whole_records(spark, tmp_path, m
         scanned = scans.scan(files.where("drop_id = 1"), source).select(*source.columns)
         assert_same_rows(scanned, plain_records(source, contents[1, source]))
     verdicts = validate_drops(files, [EVENTS]).select("drop_id", "outcome")
-    assert_same_rows(verdicts, [(1, "ok"), (2, "unreadable")])
+    assert_same_rows(verdicts, [(1, "ok"), (2, "unreadable"), (3, "unreadable")])

@@ -174,9 +174,7 @@ def test_planted_faults_lead_the_audit_list(spark):
         carrier_invoices=postings,
         carrier_mapping=[("Heron", "HRN"), ("Kite", "KTL")],
     )
-    scores = score_invoices(
-        models.stg_carrier_invoices, models.stg_shipments, models.table("carrier_mapping")
-    )
+    scores = score_invoices(models.stg_carrier_invoices, models.references)
     top = {row.invoice_document_id: row for row in scores.where("audit_rank <= 4").collect()}
     assert top.keys() == {"D1", "D2", "D3", "D4"}
     assert top["D4"].audit_rank == 1
@@ -184,6 +182,19 @@ def test_planted_faults_lead_the_audit_list(spark):
     assert top["D3"].main_reason == "carrier of the shipment"
 
 
+def test_postings_inflated_on_purpose_rank_above_the_ordinary_dirt(spark, medium_dir):
+    models, amount = Models.open(spark, medium_dir), F.col("invoice_amount_jpy")
+    planted = F.col("invoice_document_id").rlike("[05]00$") & (amount > 0)
+    inflated = F.when(planted, amount * 100).otherwise(amount)
+    invoices = models.stg_carrier_invoices.withColumn("invoice_amount_jpy", inflated)
+    ranks = [
+        row.audit_rank
+        for row in score_invoices(invoices, models.references).where(planted).collect()
+    ]
+    assert len(ranks) >= 8
+    assert max(ranks) <= 0.03 * invoices.count()
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_posting_gets_a_score_and_the_rank_that_goes_with_it(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -21,8 +21,7 @@ def test_invoices_whose_reference_is_hidden_find_their_shipment_again(spark, med
             SHIPMENT_REF: F.when(~hidden, F.col(SHIPMENT_REF)),
         }
     )
-    references = repairs.shipments_by_reference(models.stg_shipments, models.carrier_mapping)
-    suggestions = repairs.suggested_shipments(invoices, references).collect()
+    suggestions = repairs.suggested_shipments(invoices, models.references).collect()
     held_out = [row for row in suggestions if row.invoice_document_id]
     hits = [row.suggested_ref == row.invoice_document_id for row in held_out if row.suggested_ref]
     assert len(held_out) > 400

@@ -4,6 +4,9 @@ A posting is described by a few coarse traits. Each vendor's habits are the freq
 blended with those of all vendors while the vendor has few postings. The score is the surprise of
 all traits together in bits, so a posting that is odd in several ways ranks above any that is odd
 in one. Learning is one count per vendor, trait and value; no two postings are ever compared.
+
+A trait that cannot be worked out is no surprise. What a posting lacks is a trait of its own, so one
+missing date or reference counts once and does not crowd out the wrong amounts.
 """
 
 from __future__ import annotations
@@ -11,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.models.marts import with_carrier_id
+from waybill.functions.parsing import lower_ascii
 from waybill.models.staging import SHIPMENT_REF
-from waybill.operators.reshape import stack
 from waybill.operators.skew import join_many_to_one, look_up
 from waybill.storage import materialize
 
@@ -27,42 +29,28 @@ def _band(value: Column, steps_per_doubling: float) -> Column:
 
 
 def _traits() -> dict[str, Column]:
+    """Each trait by name, null where it is unknown. The first is known for every posting."""
     amount = F.col("invoice_amount_jpy").cast("double")
-    percent_off = 100 * F.try_divide(amount - F.col("freight_jpy"), F.abs("freight_jpy"))
+    # A credit is unusual for its sign already, so only its size is compared with the freight.
+    percent_off = 100 * (F.abs(F.try_divide(amount, "freight_jpy")) - 1)
+    details = ("invoice_amount_jpy", "postings", "days_to_posting")
     return {
+        "missing details": F.array(*map(F.isnull, details)),
         "amount": _band(amount, 0.5),
         "amount against freight": _band(percent_off, 0.5),
         "days from dispatch to invoice": _band(F.col("days_to_invoice") / 7, 1),
         "days from invoice to posting": _band(F.col("days_to_posting") / 7, 1),
         "carrier of the shipment": F.col("carrier_id"),
         "postings for the shipment": _band(F.col("postings") - 1, 1),
-        "currency": F.col("currency_code") == "JPY",
+        "currency": lower_ascii(F.trim("currency_code")) == "jpy",
     }
 
 
-def _with_shipment(
-    invoices: DataFrame, shipments: DataFrame, carrier_mapping: DataFrame
-) -> DataFrame:
+def _with_shipment(invoices: DataFrame, references: DataFrame) -> DataFrame:
     """Every posting with what is known of its shipment."""
-    has_reference = (F.col(SHIPMENT_REF) != "").eqNullSafe(True)
-    sides = [
-        with_carrier_id(shipments, carrier_mapping).select(
-            SHIPMENT_REF, "carrier_id", "ship_date", "freight_cost_jpy"
-        ),
-        invoices.select(SHIPMENT_REF, F.lit(1).alias("posting")),
-    ]
-    per_reference = (
-        stack(sides, fill_missing=True)
-        .groupBy(SHIPMENT_REF)
-        .agg(
-            F.min("carrier_id").alias("carrier_id"),
-            F.min("ship_date").alias("ship_date"),
-            F.sum("freight_cost_jpy").alias("freight_jpy"),
-            F.count("posting").alias("postings"),
-        )
-    )
-    matched = join_many_to_one(invoices.where(has_reference), per_reference, SHIPMENT_REF)
-    return stack([matched, invoices.where(~has_reference)], fill_missing=True).withColumns(
+    postings = invoices.groupBy(SHIPMENT_REF).agg(F.count("*").alias("postings"))
+    billed = references.join(postings, SHIPMENT_REF)
+    return join_many_to_one(invoices, billed, SHIPMENT_REF).withColumns(
         {
             "days_to_invoice": F.datediff("invoice_date", "ship_date"),
             "days_to_posting": F.datediff("posting_date", "invoice_date"),
@@ -74,6 +62,7 @@ def _vendor_habits(postings: DataFrame) -> DataFrame:
     """Per vendor, the bits of surprise of each trait value it has shown, and of its being rare."""
     counts = materialize(
         postings.select("vendor", F.posexplode("traits").alias("trait", "value"))
+        .where(F.isnotnull("value"))
         .groupBy("vendor", "trait", "value")
         .count()
     )
@@ -92,25 +81,22 @@ def _vendor_habits(postings: DataFrame) -> DataFrame:
         .agg(
             # Bands are logarithmic and carriers come from the lookup, which bounds the map.
             F.map_from_entries(F.collect_list(F.struct("value", "bits"))).alias("bits"),
-            F.max("rarity").alias("rarity"),
+            F.min("rarity").alias("rarity"),
         )
     )
 
 
-def score_invoices(
-    invoices: DataFrame, shipments: DataFrame, carrier_mapping: DataFrame
-) -> DataFrame:
+def score_invoices(invoices: DataFrame, references: DataFrame) -> DataFrame:
     """Every posting with its `anomaly_score`, its `main_reason` and its `audit_rank` from 1."""
     traits = _traits()
-    values = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
+    values = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items()]
     postings = materialize(
-        _with_shipment(invoices, shipments, carrier_mapping).withColumns(
+        _with_shipment(invoices, references).withColumns(
             {"vendor": F.coalesce("vendor_id", F.lit("")), "traits": F.array(*values)}
         )
     )
-    surprises = F.array(
-        *[F.col("bits")[F.col("traits")[at]] for at in range(len(traits))], "rarity"
-    )
+    bits = [F.coalesce(F.col("bits")[F.col("traits")[at]], F.lit(0.0)) for at in range(len(traits))]
+    surprises = F.array(*bits, "rarity")
     reasons = F.lit([*traits, "rare vendor"])
     strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
     score = F.round(sum(F.col("surprises")[at] for at in range(len(traits) + 1)), 2)

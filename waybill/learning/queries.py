@@ -49,4 +49,4 @@ def throughput_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank invoice postings for audit by how unusual their amount, timing and vendor are."""
     models = Models.open(spark, data_dir)
-    return score_invoices(models.stg_carrier_invoices, models.stg_shipments, models.carrier_mapping)
+    return score_invoices(models.stg_carrier_invoices, models.references)

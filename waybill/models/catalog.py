@@ -189,6 +189,11 @@ class Models:
     def dim_date(self) -> DataFrame:
         return marts.date_dimension(self._order_shipments)
 
+    @cached_property
+    def references(self) -> DataFrame:
+        """One row per shipment reference on the tracking sheet, with or without a known order."""
+        return marts.shipments_by_reference(self.stg_shipments, self.carrier_mapping)
+
     # Slices of the fact. They share its column definitions, join only the sources they need and
     # keep the staged columns that the fact leaves out, such as customer and destination.
 

@@ -12,7 +12,7 @@ from waybill.operators.reshape import constant_rows, labelled, stack
 from waybill.session import side_by_side
 from waybill.sources.scans import scan
 from waybill.sources.specs import SOURCES, Source
-from waybill.sources.validation import OK, accepted_files, files_of, validate_drops
+from waybill.sources.validation import OK, accepted_files, is_source_file, validate_drops
 from waybill.storage import Store
 
 log = logging.getLogger(__name__)
@@ -45,26 +45,26 @@ def ingest(files: DataFrame, store: Store, strict: bool = False) -> DataFrame:
 
 
 def _load_report(files: DataFrame, landed: DataFrame, raw: dict[Source, DataFrame]) -> DataFrame:
-    one = F.lit(1)
-    parts = [constant_rows(files.sparkSession, [{"raw_table": source.name} for source in raw])]
+    # A large file comes as several rows. One that was not landed has no `bytes`.
+    file = [F.substring_index("file_name", ".", 1).alias("raw_table"), "drop_id"]
+    sizes = (
+        landed.select(*file, F.length("content").alias("bytes"))
+        .unionByName(files.where(is_source_file()).select(*file), allowMissingColumns=True)
+        .groupBy("raw_table", "drop_id")
+        .agg(F.sum("bytes").alias("bytes"))
+    )
+    parts = [sizes, constant_rows(files.sparkSession, [{"raw_table": s.name} for s in raw])]
     for source, table in raw.items():
         nulls = sum(F.isnull(column).cast("int") for column in source.columns)
-        counted = (
-            files_of(files, source).select(one.alias("received")),
-            files_of(landed, source).select(
-                one.alias("landed"), F.length("content").alias("bytes")
-            ),
-            table.select(one.alias("rows"), nulls.alias("nulls")),
-        )
-        parts += [labelled(part, raw_table=source.name) for part in counted]
+        parts.append(labelled(table.select(nulls.alias("nulls")), raw_table=source.name))
     return (
         stack(parts, fill_missing=True)
         .groupBy("raw_table")
         .agg(
-            F.count("landed").alias("files_loaded"),
+            F.count("bytes").alias("files_loaded"),
             total("bytes").alias("bytes_landed"),
-            (F.count("received") - F.count("landed")).alias("files_rejected"),
-            F.count("rows").alias("rows_loaded"),
+            (F.count("drop_id") - F.count("bytes")).alias("files_rejected"),
+            F.count("nulls").alias("rows_loaded"),
             total("nulls").alias("null_values"),
         )
     )

@@ -138,17 +138,15 @@ def order_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def inferred_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the carrier of each vendor account and the warehouse of each warehouse number."""
     models = Models.open(spark, data_dir)
-    references = repairs.shipments_by_reference(models.stg_shipments, models.carrier_mapping)
     return repairs.inferred_mappings(
-        models.stg_carrier_invoices, references, models.orders, models.shipment_milestones
+        models.stg_carrier_invoices, models.references, models.orders, models.shipment_milestones
     )
 
 
 def invoice_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose an uninvoiced shipment for each posting whose reference is missing or unknown."""
     models = Models.open(spark, data_dir)
-    references = repairs.shipments_by_reference(models.stg_shipments, models.carrier_mapping)
-    return repairs.suggested_shipments(models.stg_carrier_invoices, references)
+    return repairs.suggested_shipments(models.stg_carrier_invoices, models.references)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.parsing import digits_only, further_date_styles, lower_ascii, sheet_date
-from waybill.models.marts import with_carrier_id
 from waybill.models.staging import FIELDS, ORDER_ID, SHIPMENT_REF
 from waybill.operators.frequent import usual_value
 from waybill.operators.ordered import join_as_of
@@ -73,9 +72,8 @@ def suggested_carriers(shipments: DataFrame, carrier_mapping: DataFrame) -> Data
     )
     distance = F.levenshtein("spelling", "entry")
     close = distance * CHARACTERS_PER_EDIT <= F.greatest(F.length("spelling"), size)
-    candidates = unknown.join(
-        entries, (F.length("spelling") == F.col("reachable_size")) & close, "left"
-    ).select(
+    reachable = F.length("spelling") == F.col("reachable_size")
+    candidates = unknown.join(broadcast_if_small(entries), reachable & close, "left").select(
         "carrier_raw",
         "shipment_rows",
         "matched_name",
@@ -114,29 +112,14 @@ def suggested_orders(orders: DataFrame, events: DataFrame, shipments: DataFrame)
     )
 
 
-def shipments_by_reference(shipments: DataFrame, carrier_mapping: DataFrame) -> DataFrame:
-    """One row per usable reference with its least carrier, first day and total freight.
-
-    Rows that repeat an order and its cost count once.
-    """
-    first = [F.min("carrier_id").alias("carrier_id"), F.min("ship_date").alias("ship_date")]
-    return (
-        with_carrier_id(shipments.where(F.col(SHIPMENT_REF) != ""), carrier_mapping)
-        .groupBy(SHIPMENT_REF, ORDER_ID, "freight_cost_jpy")
-        .agg(*first)
-        .groupBy(SHIPMENT_REF)
-        .agg(*first, F.sum("freight_cost_jpy").alias("freight_jpy"))
-    )
-
-
 def inferred_mappings(
     invoices: DataFrame, references: DataFrame, orders: DataFrame, milestones: DataFrame
 ) -> DataFrame:
     """Two lookups that nobody keeps, learned from the rows that have both codes.
 
     A vendor account gets the carrier of most of the shipments that it bills, and a warehouse number
-    of the scan log gets the warehouse of most of its orders. `references` are as
-    `shipments_by_reference` gives them, and `orders` have their `warehouse_id`.
+    of the scan log gets the warehouse of most of its orders. `references` and `orders` are those of
+    `Models`.
     """
     billed = join_many_to_one(invoices, references, SHIPMENT_REF, "inner")
     scanned = orders.join(milestones, ORDER_ID)
@@ -155,7 +138,7 @@ def suggested_shipments(invoices: DataFrame, references: DataFrame) -> DataFrame
 
     That is a shipment of the vendor's usual carrier whose freight equals the amount: the latest
     one within `BILLING_DAYS` before the invoice. `equal_candidates` counts those of the same day,
-    of which the least reference is given. `references` are as `shipments_by_reference` gives them.
+    of which the least reference is given. `references` are those of `Models`.
     """
     references = materialize(references)
     carriers = references.select(SHIPMENT_REF, "carrier_id", F.lit(True).alias("is_known"))

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import delimited
-from waybill.operators.skew import look_up
+from waybill.operators.skew import broadcast_if_small, look_up
+from waybill.settings import WHOLE_FILE_BYTES
 from waybill.storage import materialize
 
-CHUNK_LINES = 20_000
+CHUNK_LINES = 2_000
 _CHUNK = ["path", "place"]
 
 
@@ -29,7 +30,11 @@ def _as_if_in_quotes() -> Column:
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive lines, each with its `place` in the file and how it ends either way."""
+    """Runs of consecutive lines, each with its `place` in the file and how it ends either way.
+
+    Should a chunk start in quotes, `overhang` characters finish that record; -1 if it runs on.
+    """
+    overhang = delimited.first_record_length(_as_if_in_quotes()) - 1
     place = F.struct("block", F.expr(f"line div {CHUNK_LINES}").alias("run"))
     return (
         lines.select(
@@ -41,59 +46,70 @@ def _chunks(lines: DataFrame) -> DataFrame:
         .withColumn("line", F.monotonically_increasing_id())
         .groupBy("path", "modificationTime", place.alias("place"))
         .agg(_joined("line"))
-        .withColumn("opens", delimited.ends_in_quotes(F.col("text")))
-        .withColumn("stays_open", delimited.ends_in_quotes(_as_if_in_quotes()))
+        .withColumns(
+            {
+                "size": F.octet_length("text"),
+                "opens": delimited.ends_in_quotes(F.col("text")),
+                "stays_open": delimited.ends_in_quotes(_as_if_in_quotes()),
+                "overhang": F.when(F.is_valid_utf8("text"), overhang).otherwise(0),
+            }
+        )
     )
 
 
 def _starts(chunks: DataFrame) -> DataFrame:
-    """Per chunk, whether it starts `in_quotes`, and in which chunk that record then began."""
+    """Per chunk, whether it starts `in_quotes`, and in which chunk that record then began.
+
+    A chunk is a `runaway` if it lies within a record that is longer than a whole file may be.
+    """
     before = Window.partitionBy("path").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     opens, stays_open = F.col("opens"), F.col("stays_open")
     # A chunk either passes the state on, reverses it, or ends the same way however it started.
     reversals = F.count_if(opens & ~stays_open).over(before)
     settled = F.when(opens == stays_open, opens.cast("int") + F.col("reversals"))
     in_quotes = (F.zeroifnull(F.last(settled, True).over(before)) + F.col("reversals")) % 2 == 1
-    begins_record = ~F.col("in_quotes") | (F.col("overhang") >= 0)
+    is_within = F.col("in_quotes") & (F.col("overhang") < 0)
+    record_size = F.sum(F.when(is_within, F.col("size"))).over(
+        Window.partitionBy("path", "began_in")
+    )
     return (
-        chunks.select(*_CHUNK, opens, stays_open, "overhang", reversals.alias("reversals"))
+        chunks.withColumn("reversals", reversals)
         .withColumn("in_quotes", in_quotes)
-        .withColumn("began_in", F.last(F.when(begins_record, F.col("place")), True).over(before))
-        .select(*_CHUNK, "in_quotes", "began_in")
+        .withColumn("began_in", F.last(F.when(~is_within, F.col("place")), True).over(before))
+        .withColumn("runaway", is_within & (record_size > WHOLE_FILE_BYTES.of(chunks.sparkSession)))
+        .select(*_CHUNK, "in_quotes", "began_in", "runaway")
     )
 
 
-def in_parts(lines: DataFrame, opening_records: int) -> DataFrame:
-    """`path`, `modificationTime`, `part` and `content` of the parts of the files in a text scan.
-
-    The scan must split at line feeds only. A part with bytes that are not UTF-8 keeps them, so
-    validation rejects it as it would have rejected the file.
-    """
+def _whole_records(chunks: DataFrame) -> DataFrame:
+    """Each chunk as a `part`, once it has handed back what belongs to a record begun earlier."""
     text = F.col("text")
-    overhang = F.when(F.is_valid_utf8(text), delimited.first_record_length(_as_if_in_quotes()) - 1)
-    chunks = materialize(_chunks(lines).withColumn("overhang", overhang.otherwise(0)))
-
-    # What a chunk holds of a record that began earlier goes to the part of that earlier chunk.
     cut = F.when(F.col("overhang") < 0, F.length(text)).otherwise(F.col("overhang"))
-    cut = F.when(F.col("in_quotes"), cut).otherwise(0)
+    cut = F.when(F.col("in_quotes") & ~F.col("runaway"), cut).otherwise(0)
     pieces = F.array(
         F.struct(F.col("began_in").alias("part"), F.left(text, cut).alias("text")),
         F.struct(F.col("place").alias("part"), F.substr(text, cut + 1).alias("text")),
     )
-    parts = (
-        chunks.join(_starts(chunks), _CHUNK)
-        .select(*_CHUNK, "modificationTime", F.inline(pieces))
+    return (
+        chunks.join(broadcast_if_small(materialize(_starts(chunks))), _CHUNK)
+        .select(*_CHUNK, "modificationTime", "runaway", F.inline(pieces))
         .where(text != "")
-        .groupBy("path", "modificationTime", "part")
+        .groupBy("path", "modificationTime", "part", "runaway")
         .agg(_joined("place"))
     )
-    parts = materialize(parts)
-    opening = F.struct("part", delimited.opening(text, opening_records).alias("text"))
+
+
+def in_parts(lines: DataFrame, opening_records: int) -> DataFrame:
+    """`path`, `modificationTime`, `part` and `content` of the parts of the files in a text scan.
+
+    The scan must split at line feeds only. A part with bytes that are not UTF-8 keeps them, and one
+    far behind a quote that is never closed is empty, so validation rejects both as unreadable.
+    """
+    parts = materialize(_whole_records(materialize(_chunks(lines))))
+    opening = F.struct("part", delimited.opening(F.col("text"), opening_records).alias("text"))
     openings = parts.where("part.block = 0").groupBy("path").agg(F.min(opening).alias("opening"))
     repeated = F.when(F.col("part") != F.col("opening.part"), F.col("opening.text"))
+    content = F.when(F.col("runaway"), "").otherwise(F.concat_ws("", repeated, "text"))
     return look_up(parts, materialize(openings), "path").select(
-        "path",
-        "modificationTime",
-        "part",
-        F.concat_ws("", repeated, text).cast("binary").alias("content"),
+        "path", "modificationTime", "part", content.cast("binary").alias("content")
     )
