@@ -8,9 +8,10 @@ from tests.awkward import CARRIER_SHEET, awkward_tables
 from tests.compare import assert_same_rows, sql_rows
 from tests.file_makers import csv_bytes
 from tests.plain_files import raw_tables
-from tests.tables import write_tables
+from tests.tables import settings, write_tables
 from waybill.cli import main, named_queries
 from waybill.models.marts import FACT
+from waybill.session import build_session
 from waybill.sources.specs import LOOKUPS, ORDERS, SOURCES, TRACKING
 from waybill.storage import Store
 
@@ -118,6 +119,17 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_has_every_query_with_its_purpose():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in text
+
+
+def test_a_command_keeps_the_settings_of_its_user(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5m"}):
+        assert build_session().conf.get("spark.sql.autoBroadcastJoinThreshold") == "5m"
+
+
 @pytest.mark.parametrize("arguments", [["nothing", "data"], ["dim_date", "data", "--store", "out"]])
 def test_wrong_use_of_a_query_is_explained(arguments, capsys):
     with pytest.raises(SystemExit):

@@ -62,6 +62,14 @@ def test_strict_ingestion_writes_no_data_if_any_file_fails(spark, awkward_dir, s
     assert not store.has("landing", "files") and not store.has("raw", ORDERS.name)
 
 
+@pytest.mark.parametrize(
+    "job", [queries.ingest_source_files, queries.files_to_marts, queries.carrier_remap]
+)
+def test_a_job_refuses_to_overwrite_its_own_input(spark, store, job):
+    with pytest.raises(ValueError, match="its own input"):
+        job(spark, f"{store.root}/", f"file://{store.root}")
+
+
 def test_lookups_come_back_from_csv_exactly(tmp_path, store):
     def line(row):
         cells = ("" if cell is None else '"' + cell.replace('"', '""') + '"' for cell in row)

@@ -172,7 +172,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except DeliveryRejected as rejection:
         logging.error(rejection)
         return 1
+    if isinstance(result, Outcome):
+        result.report.orderBy(result.report.columns).show(SHOWN_ROWS, truncate=False)
+        return 0 if result.passed else 1
     if result is not None:
-        shown = result.report if isinstance(result, Outcome) else result
-        shown.show(SHOWN_ROWS, truncate=False)
-    return 1 if isinstance(result, Outcome) and not result.passed else 0
+        result.show(SHOWN_ROWS, truncate=False)
+    return 0

@@ -13,11 +13,19 @@ from waybill.plans.lookups import remap_carriers, store_lookups
 from waybill.session import side_by_side
 from waybill.sources.specs import LOOKUPS
 from waybill.sources.tables import read_files, read_table
-from waybill.storage import Store
+from waybill.storage import Store, full_uri
 
 
-def _store_with_lookups(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+def _other_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    """The store of a job that writes input tables, and so must not write where it reads."""
     store = Store.at(spark, output_dir)
+    if full_uri(spark, store.root) == full_uri(spark, data_dir):
+        raise ValueError(f"this job would overwrite its own input in {data_dir}")
+    return store
+
+
+def _store_with_lookups(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    store = _other_store(spark, data_dir, output_dir)
     store_lookups({name: read_table(spark, data_dir, name) for name in LOOKUPS}, store)
     return store
 
@@ -26,7 +34,7 @@ def ingest_source_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate the deliveries, land the accepted files untouched and load the four raw tables."""
-    return ingest(read_files(spark, data_dir), Store.at(spark, output_dir))
+    return ingest(read_files(spark, data_dir), _other_store(spark, data_dir, output_dir))
 
 
 def build_star_schema(

@@ -28,6 +28,9 @@ DEFAULT_SETTINGS = {
     # Spark 4.1 can misjudge the partitioning of a union whose branches share a shuffle. The jobs
     # avoid that shape; this protects queries that users put on top of their results.
     "spark.sql.unionOutputPartitioning": "false",
+}
+# Settings that are made when the session starts.
+START_SETTINGS = {
     # Models, checks and micro-batches repeat the same parsing code. These let them share its
     # compiled form instead of compiling it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -42,11 +45,17 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
+    """Start or join a session. Without `master`, the one given to spark-submit applies.
+
+    `settings` take precedence over those of spark-submit, and those over `DEFAULT_SETTINGS`.
+    """
     builder = SparkSession.builder.appName("waybill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark
 
 
 def side_by_side(

@@ -55,7 +55,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream that picks up new part files."""
+    """The table as a stream of new part files. It must only grow: rewritten rows count as new."""
     reader = spark.readStream.schema(SCHEMAS[name])
     parent, _, table = _path(spark, data_dir, name).rpartition("/")
     # The braces make the path a glob, which unlike a plain path may also name a single file.
