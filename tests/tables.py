@@ -26,6 +26,7 @@ _ARROW_TYPES = {
 # Nothing is broadcast or coalesced and every frequent key is salted, as with tables of terabytes.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     # Spark's own default, with which the jobs must be right as well.
     "spark.sql.unionOutputPartitioning": "true",

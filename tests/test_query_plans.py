@@ -53,11 +53,16 @@ def test_a_check_that_needs_only_order_ids_reads_nothing_else_of_orders(spark, s
     assert ["vbeln"] in columns_read(plan(quality.dq_accepted_values(spark, small_dir)))
 
 
-def test_the_ten_schema_tests_build_the_fact_once(spark, small_dir, plan):
-    scans = columns_read(plan(quality.run_schema_tests(spark, small_dir)))
+@pytest.mark.parametrize("query", [quality.run_schema_tests, quality.reconciliation])
+def test_many_counts_over_the_fact_build_it_once(spark, small_dir, plan, query):
+    scans = columns_read(plan(query(spark, small_dir)))
     assert sum("order_ref" in columns for columns in scans) == 1
 
 
+def test_orphans_are_found_without_joining_single_rows(spark, small_dir, plan):
+    assert "Join" not in plan(quality.dq_relationships(spark, small_dir))
+
+
 def test_validation_shuffles_verdicts_and_not_files(spark, small_dir, plan):
     text = plan(sources.validate_source_files(spark, small_dir))
     assert sum("content" in columns for columns in columns_read(text)) == 2

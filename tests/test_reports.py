@@ -6,7 +6,8 @@ import pytest
 
 from tests.brute_force import clip, grouped
 from tests.compare import assert_same_rows, sql_rows
-from waybill.reports import queries
+from tests.tables import models_of
+from waybill.reports import flow, kpis, queries
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -103,3 +104,19 @@ def test_allocation_neither_loses_nor_makes_a_yen(spark, data_dir):
     allocated = queries.allocated_order_costs(spark, data_dir).collect()
     billed = sum(bill.total_invoiced_amount_jpy or 0 for bill in bills)
     assert sum(row.invoiced_jpy for row in allocated) == billed
+
+
+def test_extreme_numbers_neither_overflow_nor_swallow_small_ones(spark):
+    order = {"vbeln": "1", "matnr": "M", "kwmeng": str(-(2**63)), "werks": "0100"}
+    shipment = {"order_ref": "1", "ship_date": "3/1/2024"}
+    models = models_of(
+        spark,
+        sap_sales_orders=[order],
+        sap_ewm_warehouse_events=[{"vbeln": "1", "vorga": "PICK_CONFIRM", "menge_conf": "3"}],
+        transportation_tracking=[
+            shipment | {"freight_cost_jpy": cost} for cost in ("1E18", "3", "-1E18")
+        ],
+        warehouse_mapping=[("0100", "W1")],
+    )
+    assert flow.most_short_picked(models.warehouse_work).collect() == []
+    assert kpis.carrier(models.deliveries).first().avg_freight_jpy == 1

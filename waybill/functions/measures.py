@@ -42,6 +42,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def wide_sum(value: Column | str) -> Column:
+    """Exact sum of whole numbers, for means and ratios whose sum need not fit a bigint."""
+    return F.sum(_column(value).cast("decimal(20,0)"))
+
+
 def share_true(flag: Column | str) -> Column:
     """Share of true among the flags that are known; null if none is."""
     return F.avg(_column(flag).cast("int"))

@@ -89,7 +89,9 @@ def _vendor_habits(postings: DataFrame) -> DataFrame:
 def score_invoices(invoices: DataFrame, references: DataFrame) -> DataFrame:
     """Every posting with its `anomaly_score`, its `main_reason` and its `audit_rank` from 1."""
     traits = _traits()
-    values = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items()]
+    values = [
+        F.when(value.isNotNull(), F.xxhash64(F.lit(name), value)) for name, value in traits.items()
+    ]
     postings = materialize(
         _with_shipment(invoices, references).withColumns(
             {"vendor": F.coalesce("vendor_id", F.lit("")), "traits": F.array(*values)}

@@ -26,13 +26,24 @@ def in_sequence(
     left out. Ordinary keys need one shuffle for both deduplication and window; the rows of hot
     keys are cut into ranges, so that none of them is sorted by a single task.
     """
+    return stack(sequence_parts(rows, key, order, carried, hot))
+
+
+def sequence_parts(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    carried: Sequence[str],
+    hot: HotKeys | None = None,
+) -> list[DataFrame]:
+    """`in_sequence` as parts that share no key. Grouping the first by key needs no new shuffle."""
     rows = rows.where(F.isnotnull(key))
     hot = hot_keys(rows, key) if hot is None else hot
     crowded = is_hot(key, hot)
     ordinary = _numbered(rows.where(~crowded).repartition(key).distinct(), [key], order, carried)
     if not hot.keys() - {None}:
-        return ordinary
-    return ordinary.unionByName(_numbered_by_range(rows.where(crowded), key, order, carried))
+        return [ordinary]
+    return [ordinary, _numbered_by_range(rows.where(crowded), key, order, carried)]
 
 
 def _numbered(

@@ -34,7 +34,8 @@ def ingest_source_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate the deliveries, land the accepted files untouched and load the four raw tables."""
-    return ingest(read_files(spark, data_dir), _other_store(spark, data_dir, output_dir))
+    store = _other_store(spark, data_dir, output_dir)
+    return ingest(read_files(spark, data_dir), store)
 
 
 def build_star_schema(

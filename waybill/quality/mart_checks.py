@@ -87,10 +87,18 @@ def null_profile(models: Mapping[str, DataFrame]) -> DataFrame:
 def _orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """Values of `child` that `parent` lacks, with their row counts. Nulls pass.
 
-    Both sides are reduced to one row per value before they meet, so no key can be hot.
+    Both sides go into one aggregate, which reduces a hot key before the shuffle. Spark would move
+    an anti join below the child's aggregate, and so send all rows of that key to one task.
     """
-    children = child.where(F.isnotnull(column)).groupBy(column).count()
-    return children.join(parent.select(column).distinct(), column, "left_anti")
+    sides = [child.select(column), labelled(parent.select(column), in_parent=True)]
+    return (
+        stack(sides, fill_missing=True)
+        .where(F.isnotnull(column))
+        .groupBy(column)
+        .agg(F.count("*").alias("count"), F.count("in_parent").alias("parents"))
+        .where("parents = 0")
+        .drop("parents")
+    )
 
 
 def orphan_keys(models: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
@@ -16,27 +16,36 @@ from waybill.sources.specs import ORDERS
 FATES = ("no_reference", "no_shipment", "no_order", "counted_once", "counted_repeatedly")
 
 
+def _rows_with_status(rows: DataFrame, wanted: Column) -> DataFrame:
+    # Counting by status first lets models that are not stored share one run of their joins.
+    counts = rows.groupBy("invoice_match_status").count()
+    return counts.agg(total(F.when(wanted, F.col("count"))).alias("row_count"))
+
+
 def row_count_trace(models: Models) -> DataFrame:
     """Row counts at seven stages, which show whether rows were dropped or multiplied on the way."""
+    scanned_orders = models.stg_warehouse_events.select(ORDER_ID).dropna().distinct()
     # Reports that read the trace know the stages by these labels.
     stages = {
-        "raw:sap_sales_orders": models.table(ORDERS.name),
-        "staging: stg_sap__sales_orders (deduped)": models.stg_sales_orders,
+        "raw:sap_sales_orders": row_count(models.table(ORDERS.name)),
+        "staging: stg_sap__sales_orders (deduped)": row_count(models.stg_sales_orders),
         "staging: stg_ewm__warehouse_events (distinct shipments w/events)": (
-            models.stg_warehouse_events.select(ORDER_ID).dropna().distinct()
+            row_count(scanned_orders)
         ),
-        "staging: stg_transportation__shipments(shipped)": models.stg_shipments,
+        "staging: stg_transportation__shipments(shipped)": row_count(models.stg_shipments),
         "staging: stg_finance__carrier_invoices (raw invoice postings)": (
-            models.stg_carrier_invoices
+            row_count(models.stg_carrier_invoices)
         ),
         "intermediate: int_shipment_costs (matched invoices)": (
-            models.shipment_costs.where(F.col("invoice_match_status") == MATCHED)
+            _rows_with_status(models.shipment_costs, F.col("invoice_match_status") == MATCHED)
+        ),
+        "marts: fct_logistics_performance(final grain)": (
+            _rows_with_status(models.fact, F.lit(True))
         ),
-        "marts: fct_logistics_performance(final grain)": models.fact,
     }
     return stack(
-        labelled(row_count(rows), stage_no=number, stage=label)
-        for number, (label, rows) in enumerate(stages.items(), start=1)
+        labelled(count, stage_no=number, stage=label)
+        for number, (label, count) in enumerate(stages.items(), start=1)
     )
 
 

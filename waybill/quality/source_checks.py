@@ -11,7 +11,7 @@ from waybill.functions.measures import total
 from waybill.functions.parsing import digits_only
 from waybill.models.staging import FIELDS, ORDER_ID, SHIPMENT_REF, Field
 from waybill.operators.reshape import constant_rows, labelled, stack
-from waybill.operators.skew import look_up
+from waybill.operators.skew import join_many_to_one, look_up
 from waybill.sources.specs import Source
 
 
@@ -21,20 +21,20 @@ def double_billings(invoices: DataFrame) -> DataFrame:
     usable = invoices.dropna(subset=["invoice_document_id", "invoice_amount_jpy"]).where(
         F.col(SHIPMENT_REF) != ""
     )
-    # Repeats collapse here, so the list below holds nothing but the ids that are reported.
-    documents = usable.groupBy(*bill, "invoice_document_id").agg(
-        F.min("posting_date").alias("first_posted"), F.max("posting_date").alias("last_posted")
+    # Repeats collapse before the shuffle, so a set holds nothing but the ids that are reported.
+    bills = usable.groupBy(*bill).agg(
+        F.collect_set("invoice_document_id").alias("ids"),
+        F.min("posting_date").alias("first_posting_date"),
+        F.max("posting_date").alias("last_posting_date"),
     )
-    return (
-        documents.groupBy(*bill)
-        .agg(
-            F.count("*").alias("documents"),
-            F.sort_array(F.collect_list("invoice_document_id")).alias("document_ids"),
-            F.min("first_posted").alias("first_posting_date"),
-            F.max("last_posted").alias("last_posting_date"),
-        )
-        .where("documents > 1")
-        .withColumn("excess_amount_jpy", F.expr("invoice_amount_jpy * (documents - 1)"))
+    documents = F.size("ids").cast("bigint")
+    return bills.where(documents > 1).select(
+        *bill,
+        documents.alias("documents"),
+        F.sort_array("ids").alias("document_ids"),
+        "first_posting_date",
+        "last_posting_date",
+        (F.col("invoice_amount_jpy") * (documents - 1)).alias("excess_amount_jpy"),
     )
 
 
@@ -115,7 +115,10 @@ def unmapped_values(
 
 def export_conflicts(order_exports: DataFrame) -> DataFrame:
     """Orders that were exported more than once, and the columns in which the exports disagree."""
-    versions = order_exports.where(F.isnotnull(ORDER_ID)).groupBy(order_exports.columns).count()
+    # Few orders repeat. Finding them by id alone spares the others the comparison of every column.
+    repeated = order_exports.groupBy(ORDER_ID).count().where("count > 1")
+    repeats = join_many_to_one(order_exports, repeated, ORDER_ID, "semi")
+    versions = repeats.groupBy(order_exports.columns).count()
 
     def name_if_differing(column: str) -> Column:
         partly_null = (F.count(column) > 0) & (F.count(column) < F.count("*"))
@@ -129,6 +132,5 @@ def export_conflicts(order_exports: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
             F.array(*map(name_if_differing, compared)).alias("differing_columns"),
         )
-        .where("export_rows > 1")
         .withColumn("differing_columns", F.array_compact("differing_columns"))
     )

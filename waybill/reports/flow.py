@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import seconds_between
+from waybill.functions.measures import seconds_between, wide_sum
 from waybill.models.marts import last_known_day
 from waybill.models.staging import ORDER_ID
-from waybill.operators.ordered import in_sequence, running_balances
+from waybill.operators.ordered import running_balances, sequence_parts
+from waybill.operators.reshape import stack
 from waybill.reports.kpis import order_month
 from waybill.storage import materialize
 
@@ -132,28 +133,26 @@ def transitions(events: DataFrame) -> DataFrame:
     scans = events.where(F.isnotnull("process_type"))
     sequence = ("confirmed_at", "warehouse_task_id", "process_type", "warehouse_code")
     order = [F.asc_nulls_last(name) for name in sequence]
-    pairs = in_sequence(scans, ORDER_ID, order, ["process_type", "confirmed_at"])
     gap = seconds_between("confirmed_at", "next.confirmed_at")
+    steps = [F.col("process_type").alias("from_step"), F.col("next.process_type").alias("to_step")]
     # Scans without a time sort last. Leaving them out any earlier would parse every time twice.
-    return (
+    per_order = stack(
         pairs.where(F.isnotnull("next.confirmed_at"))
-        .groupBy(
-            "warehouse_code",
-            F.col("process_type").alias("from_step"),
-            F.col("next.process_type").alias("to_step"),
-        )
-        .agg(
-            F.count("*").alias("transitions"),
-            F.count_distinct(ORDER_ID).alias("orders"),
-            F.avg(gap).alias("avg_seconds"),
-            F.max(gap).alias("max_seconds"),
-        )
+        .groupBy(ORDER_ID, "warehouse_code", *steps)
+        .agg(F.count("*").alias("pairs"), F.sum(gap).alias("seconds"), F.max(gap).alias("longest"))
+        for pairs in sequence_parts(scans, ORDER_ID, order, ["process_type", "confirmed_at"])
+    )
+    return per_order.groupBy("warehouse_code", "from_step", "to_step").agg(
+        F.sum("pairs").alias("transitions"),
+        F.count("*").alias("orders"),
+        (wide_sum("seconds").cast("double") / F.sum("pairs")).alias("avg_seconds"),
+        F.max("longest").alias("max_seconds"),
     )
 
 
 def most_short_picked(orders: DataFrame, top: int = 10) -> DataFrame:
     """Each warehouse's materials with the most units short, from orders with `material_id`."""
-    shortfall = F.greatest(F.col("order_quantity") - F.col("quantity_picked"), F.lit(0))
+    shortfall = F.col("order_quantity") - F.least("order_quantity", "quantity_picked")
     ranking = Window.partitionBy("warehouse_id").orderBy(
         F.desc("units_short"), F.desc("short_orders"), "material_id"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import month_of, share_true, total
+from waybill.functions.measures import month_of, share_true, total, wide_sum
 from waybill.operators.skew import look_up
 from waybill.storage import materialize
 
@@ -47,7 +47,7 @@ def delivery(fact: DataFrame) -> DataFrame:
 def warehouse(orders: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
     """Pick, pack and processing hours, units picked per hour and order accuracy per warehouse."""
     both_known = F.isnotnull("quantity_picked") & F.isnotnull("pick_time_hours")
-    units = F.sum(F.when(both_known, F.col("quantity_picked").cast("decimal(20,0)")))
+    units = wide_sum(F.when(both_known, F.col("quantity_picked")))
     # Whole tenths add up exactly, so hours that cancel give a true zero and not a tiny divisor.
     tenths = F.sum(F.when(both_known, F.round(F.col("pick_time_hours") * 10).cast("bigint")))
     scores = orders.groupBy("warehouse_id").agg(
@@ -129,6 +129,7 @@ def cost(fact: DataFrame) -> DataFrame:
 
 def carrier(fact: DataFrame) -> DataFrame:
     """Volume, punctuality, transit time and freight cost of each carrier."""
+    freight = wide_sum("freight_cost_jpy").cast("double")
     scores = materialize(
         fact.where(F.isnotnull("ship_date"))
         .groupBy("carrier_id")
@@ -137,7 +138,7 @@ def carrier(fact: DataFrame) -> DataFrame:
             _on_time_delivery_rate(),
             _late_shipments(),
             F.avg("transit_days").alias("avg_transit_days"),
-            F.avg("freight_cost_jpy").alias("avg_freight_jpy"),
+            F.try_divide(freight, F.count("freight_cost_jpy")).alias("avg_freight_jpy"),
         )
     )
     share = F.col("shipments") / scores.agg(F.sum("shipments")).scalar()

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.measures import wide_sum
 from waybill.operators.ordered import exact_quantiles
 from waybill.operators.skew import look_up
 from waybill.storage import materialize
@@ -29,7 +30,7 @@ def carrier_ranking(rows: DataFrame) -> DataFrame:
         .groupBy(*keys, "transit_days")
         .agg(
             F.count("*").alias("count"),
-            F.sum(F.col("freight_cost_jpy").cast("double")).alias("freight"),
+            wide_sum("freight_cost_jpy").alias("freight"),
             F.count("freight_cost_jpy").alias("costed"),
         )
     )
@@ -40,7 +41,7 @@ def carrier_ranking(rows: DataFrame) -> DataFrame:
         "transit_days",
         quantiles,
         F.sum("count").alias("shipments"),
-        F.try_divide(F.sum("freight"), F.sum("costed")).alias("avg_freight_jpy"),
+        F.try_divide(F.sum("freight").cast("double"), F.sum("costed")).alias("avg_freight_jpy"),
     )
     ranking = Window.partitionBy(*LANE).orderBy(*quantiles, F.desc("shipments"), "carrier_id")
     lane_rank = F.row_number().over(ranking).alias("lane_rank")

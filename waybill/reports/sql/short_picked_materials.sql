@@ -7,7 +7,7 @@ FROM (
     SELECT warehouse_id, material_id, count(*) AS picked_orders,
            count(*) FILTER (short > 0) AS short_orders,
            (sum(short) FILTER (short > 0))::BIGINT AS units_short
-    FROM (SELECT DISTINCT ON (sales_order_id) *, order_quantity - quantity_picked AS short
+    FROM (SELECT DISTINCT ON (sales_order_id) *, order_quantity::HUGEINT - quantity_picked AS short
           FROM fact_with_staged_columns)
     WHERE warehouse_id IS NOT NULL AND material_id IS NOT NULL AND short IS NOT NULL
     GROUP BY ALL
