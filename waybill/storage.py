@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -63,10 +65,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a write when it ends, unless the user has chosen.
+
+    Nothing reads them again, and otherwise they stay on disk until the next garbage collection.
+    """
+    chosen = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None
+    if not chosen:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def overwrite(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace the Parquet table at `path` and return it as stored."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    with _freeing_shuffles(frame.sparkSession):
+        writer.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
