@@ -11,7 +11,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from waybill.crosscheck import duckdb_sql
-from waybill.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -53,11 +52,9 @@ def assert_same_rows(
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows of a DuckDB statement."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         types = [_SPARK_TYPES[str(kind)] for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
