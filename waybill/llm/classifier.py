@@ -139,7 +139,8 @@ class SubwordClassifier(NamedTuple):
         return cls(embeddings, output)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[Example]:
+def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[Example]:
+    """The features of as many labelled documents as the bounds of `training` allow."""
     draw = F.xxhash64(F.lit(training.seed), "doc_id").alias("draw")
     chosen = (
         labels.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
@@ -173,7 +174,7 @@ def train_classifier(
     once, and a document with both labels once for each. Without examples, every score is 0.5. The
     model depends on the rows alone, not on their order or partitions.
     """
-    return SubwordClassifier.fit(_sample(docs, labels, training), training)
+    return SubwordClassifier.fit(training_sample(docs, labels, training), training)
 
 
 def classify(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.5) -> DataFrame:

@@ -99,7 +99,9 @@ class DualTreeSearch:
     def _visit(self, queries: Node, data: Node, highest_possible: float) -> None:
         if highest_possible < self.scores[queries.members, -1].min():
             return
-        if data.children and (data.radius >= queries.radius or not queries.children):
+        # Queries are split first unless they are much closer together, so that each group of them
+        # meets its most promising data early and can prune the rest.
+        if data.children and (data.radius >= 2 * queries.radius or not queries.children):
             bounds = [_highest_possible(queries, child) for child in data.children]
             for number in np.argsort(bounds)[::-1]:
                 self._visit(queries, data.children[number], bounds[number])
