@@ -108,8 +108,15 @@ class DualTreeSearch:
         elif queries.children:
             for child in queries.children:
                 self._visit(child, data, _highest_possible(child, data))
-        else:
-            self._score(queries.members, data.members)
+        elif len(hopeful := self._able_to_gain(queries, data)):
+            self._score(hopeful, data.members)
+
+    def _able_to_gain(self, queries: Node, data: Node) -> np.ndarray:
+        """The members of a leaf that the bound lets through when each is a node of radius 0."""
+        points = self._queries[queries.members].astype(np.float64)
+        margin = data.radius + _ROUNDING * data.reach
+        bounds = points @ data.centre + np.linalg.norm(points, axis=1) * margin
+        return queries.members[bounds >= self.scores[queries.members, -1]]
 
     def _score(self, queries: np.ndarray, data: np.ndarray) -> None:
         scores = (self._queries[queries] @ self._data[data].T).astype(np.int64)
