@@ -23,7 +23,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-# Nothing is broadcast or coalesced and every frequent key is salted, as with tables of terabytes.
+# Nothing is broadcast or coalesced and every frequent key is hot, as with tables of terabytes.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",

@@ -46,11 +46,11 @@ def test_hot_keys_are_found_only_in_inputs_too_large_for_one_task(spark, many):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_salted_join_equals_the_plain_one(many, one, how):
+def test_a_join_with_hot_keys_equals_the_plain_one(many, one, how):
     assert_same_rows(skew.join_many_to_one(many, one, "key", how), many.join(one, "key", how))
 
 
-def test_salted_outer_join_leaves_no_spare_copies(many, one):
+def test_an_outer_join_to_hot_keys_equals_the_plain_one(many, one):
     assert_same_rows(skew.join_one_to_many(one, many, "key"), one.join(many, "key", "left"))
 
 
@@ -60,6 +60,14 @@ def test_identical_rows_of_a_hot_key_are_spread_by_their_input_partition(many, o
     assert max(Counter(row.task for row in placed if row.key == "hot").values()) < 300
 
 
+@pytest.mark.parametrize("limit", ["-1", "1000000"], ids=["large", "small"])
+def test_a_repeated_lookup_key_gives_its_least_row_at_any_size(spark, limit):
+    rows = frame(spark, [("a",), ("b",)], "key string")
+    lookup = frame(spark, [("a", None), ("a", "y"), ("a", "x")], "key string, value string")
+    with settings(spark, {"spark.waybill.broadcast.maxBytes": limit}):
+        assert_same_rows(skew.look_up(rows, lookup, "key"), [("a", "x"), ("b", None)])
+
+
 def test_filtering_by_keys_tells_null_from_empty_text(spark):
     rows = frame(spark, [(None,), (None,), ("",), ("a",), ("a",), ("b",)], "key string")
     keys = frame(spark, [(None,), ("a",)], "key string")

@@ -43,6 +43,17 @@ def test_the_fact_reads_each_table_once_and_broadcasts_only_the_lookups(spark, s
     assert "sgtxt" not in text and "tracking_number" not in text
 
 
+def test_with_hot_keys_ordinary_orders_are_still_shuffled_only_once(spark, small_dir, plan):
+    models = Models.open(spark, small_dir)
+    models.hot_orders, models.hot_references = {"0099000417": 0.3}, {"": 0.3}
+    ordinary, hot = plan(models.fact.where("sales_order_id > '00'")).split("Union", 1)[1].split(
+        "BroadcastHashJoin [sales_document_id", 1
+    )
+    # One shuffle each for orders, scans and shipments; none for the rows that they join into.
+    assert ordinary.count("Exchange hashpartitioning(sales_document_id") == 3
+    assert "GreaterThan(vbeln,00)" in ordinary and "EqualTo(vbeln,0099000417)" in hot
+
+
 def test_a_delivery_report_reads_neither_scans_nor_invoices(spark, small_dir, plan):
     text = plan(reports.kpi_delivery(spark, small_dir))
     assert "confirm_ts" not in text and "vbeln_ref" not in text

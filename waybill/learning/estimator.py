@@ -1,8 +1,9 @@
 """A linear model over categories, with an optional correction for groups too many to list.
 
 Every trait value, "unknown" included, gets a weight that is shrunk towards zero while it is rare,
-so null and unseen inputs fall back on the average. The fit solves the normal equations: it takes
-one pass over the data, or a handful for a probability, and gives the same weights on every run.
+so null and unseen inputs fall back on the average. There is no limit on the number of values.
+Probabilities are fitted by L-BFGS. For amounts, Spark solves the normal equations in one pass
+while they are small, and reaches the same optimum by L-BFGS beyond that.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +23,8 @@ from waybill.operators.skew import look_up
 from waybill.storage import Store
 
 LAYER = "models"
-# The most frequent trait values that get a weight; the solver's work grows with its square.
-MAX_WEIGHTS = 1_000
+_EVERY_VALUE = 2**31 - 1
+_MAX_ITERATIONS = 1_000
 # A weight or correction reaches about half its size once this many rows support it.
 PRIOR_ROWS = 4.0
 
@@ -52,13 +55,11 @@ class Estimator:
         count = rows.count()
         if not count:
             return None
-        if self.is_probability:
-            solver = GeneralizedLinearRegression(family="binomial", tol=1e-4)
-        else:
-            solver = LinearRegression(solver="normal", standardization=False)
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_WEIGHTS)
+        kind = LogisticRegression if self.is_probability else LinearRegression
+        solver = kind(regParam=PRIOR_ROWS / count, standardization=False, maxIter=_MAX_ITERATIONS)
+        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_VALUE)
         examples = self._inputs(rows).withColumn("label", F.expr(self.label).cast("double"))
-        model = Pipeline(stages=[encoder, solver.setRegParam(PRIOR_ROWS / count)]).fit(examples)
+        model = Pipeline(stages=[encoder, solver]).fit(examples)
         model.write().overwrite().save(store.path(LAYER, self.name))
         if self.group:
             error = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_ROWS)
@@ -75,6 +76,8 @@ class Estimator:
         if model is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
         scored, prediction = model.transform(self._inputs(rows)), F.col("prediction")
+        if self.is_probability:
+            prediction = 1 - vector_to_array("probability")[0]
         if self.group:
             scored = look_up(scored, store.read(LAYER, f"{self.name}_corrections"), "group")
             prediction += F.zeroifnull("correction")

@@ -155,15 +155,12 @@ def calendar_bounds(order_shipments: DataFrame) -> DataFrame:
     )
 
 
-def date_dimension(order_shipments: DataFrame, max_days: int | None = None) -> DataFrame:
-    """One row per day within `calendar_bounds`; `max_days` ends the calendar after so many days."""
-    last_day = F.col("last_day")
-    if max_days is not None:
-        last_day = F.least(last_day, F.date_add("first_day", max_days - 1))
+def date_dimension(order_shipments: DataFrame) -> DataFrame:
+    """One row per day within `calendar_bounds`."""
     days = (
         calendar_bounds(order_shipments)
-        .where(F.col("first_day") <= last_day)
-        .select(F.explode(F.sequence("first_day", last_day)).alias("date_id"))
+        .where("first_day <= last_day")
+        .select(F.explode(F.sequence("first_day", "last_day")).alias("date_id"))
     )
     sunday_is_zero = F.dayofweek("date_id") - 1
     return days.select(

@@ -2,25 +2,23 @@
 
 Adaptive execution splits a skewed partition only on the preserved side of an outer join, and only
 if both sides come straight from a shuffle. The joins of the star schema meet neither condition,
-so they look for hot keys themselves and salt those alone. Which keys count as hot changes the
-plan, never the result.
+so they look for hot keys themselves. Ordinary rows are joined on the plain key. The rows of hot
+keys stay where they are and meet their few partners by broadcast. Which keys count as hot changes
+the plan, never the result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.reshape import keep_least
 from waybill.settings import BROADCAST_BYTES, HOT_KEY_BYTES, HOT_KEY_ROWS
 
 _SAMPLE_BYTES = 2 << 20
 _SAMPLE_BYTES_PER_PARTITION = 16 << 10
-_MAX_HOT_KEYS = 1_000
-_PIECES_PER_PARTITION = 8
-_SALT = "_salt"
 
 # Each hot key with its share of the rows, the largest first.
 HotKeys = Mapping[object, float]
@@ -53,8 +51,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The keys, null included, that alone would fill half a shuffle partition, from a sample.
 
-    `rows` should be a scan without joins, so that its size is known and only the key is read. Of
-    very many such keys the largest are returned; each of the others holds under 0.1% of the rows.
+    `rows` should be a scan without joins, so that its size is known and only the key is read.
+    There cannot be more such keys than twice the number of partitions.
     """
     if fits_one_task(rows):
         return {}
@@ -65,7 +63,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
         .rollup(key)
         .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(_MAX_HOT_KEYS + 1)
+        .take(2 * partitions + 1)
     )
     if not counts:
         return {}
@@ -79,28 +77,6 @@ def is_hot(key: str, hot: HotKeys) -> Column:
     return F.isnotnull(key) & F.col(key).isin([value for value in hot if value is not None])
 
 
-def _salts(rows: DataFrame, key: str, hot: HotKeys) -> Column:
-    """Into how many pieces a row's key is cut. Over all keys, that is a few per partition."""
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
-    counts = {value: math.ceil(hot[value] * pieces) for value in hot if value is not None}
-    if not counts:
-        return F.lit(1)
-    by_key = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
-    return F.when(is_hot(key, hot), by_key[F.col(key)]).otherwise(1)
-
-
-def _spread(many: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    # A salt taken from the input partition also spreads identical rows, and unlike a random one
-    # it comes out the same when a lost task is run again. Nulls match nothing and may go anywhere.
-    origin = F.spark_partition_id()
-    salt = F.when(F.isnull(key), origin).otherwise(origin % _salts(many, key, hot))
-    return many.withColumn(_SALT, salt)
-
-
-def _replicate(one: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    return one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _salts(one, key, hot) - 1)))
-
-
 def join_many_to_one(
     many: DataFrame, one: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -111,7 +87,10 @@ def join_many_to_one(
     hot = hot_keys(many, key) if hot is None else hot
     if not hot:
         return many.join(one, key, how)
-    return _spread(many, key, hot).join(_replicate(one, key, hot), [key, _SALT], how).drop(_SALT)
+    # Null keys match nothing, so they need no shuffle either.
+    crowded = is_hot(key, hot) | F.isnull(key)
+    in_place = many.where(crowded).join(F.broadcast(one.where(is_hot(key, hot))), key, how)
+    return many.where(~crowded).join(one, key, how).unionByName(in_place)
 
 
 def join_one_to_many(
@@ -125,25 +104,25 @@ def join_one_to_many(
     # Spark drops the null keys of this side before the shuffle.
     if not hot.keys() - {None}:
         return one.join(many, key, "left")
-    partners = _spread(many, key, hot).withColumn("_matched", F.lit(True))
-    joined = _replicate(one, key, hot).join(partners, [key, _SALT], "left")
-    # Every hot key has partners, so a copy that met none must not pass for an unmatched row.
-    spare_copy = is_hot(key, hot) & F.isnull("_matched")
-    return joined.where(~spare_copy).drop(_SALT, "_matched")
+    crowded = is_hot(key, hot)
+    # Every hot key has partners, so an inner join loses none of them.
+    in_place = F.broadcast(one.where(crowded)).join(many.where(crowded), key)
+    return one.where(~crowded).join(many.where(~crowded), key, "left").unionByName(in_place)
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Add the columns of a lookup that has one row per key; unknown keys get nulls."""
-    if not is_small(lookup):
-        return rows.join(lookup, key, "left")
+    """Add the columns of a lookup; unknown keys get nulls, and a repeated key its least row."""
     # Once Spark can see that the key is unique, it drops the join from plans that use none of the
     # added columns. In one partition, showing that takes no shuffle.
-    return rows.join(F.broadcast(lookup.coalesce(1).dropDuplicates([key])), key, "left")
+    added = lookup.drop(key).columns
+    if is_small(lookup):
+        return rows.join(F.broadcast(keep_least(lookup.coalesce(1), [key], added)), key, "left")
+    return join_many_to_one(rows, keep_least(lookup, [key], added), key)
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "semi") -> DataFrame:
-    """The rows whose text key is ('semi') or is not ('anti') among `keys`; null matches null."""
-    never_null = F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))
+    """The rows whose key is ('semi') or is not ('anti') among `keys`; null matches null."""
+    never_null = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
     wanted = broadcast_if_small(keys.select(never_null.alias("_key")))
     hot = {} if is_small(wanted) else None
     keyed = rows.withColumn("_key", never_null)
