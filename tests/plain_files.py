@@ -60,6 +60,7 @@ class PlainFile:
     missing: list[str] = field(default_factory=list)
     header: list[str] = field(default_factory=list)
     written: list[list[str]] = field(default_factory=list)
+    named: list[dict[str, str]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         try:
@@ -87,6 +88,7 @@ class PlainFile:
         for row in rows[self.source.has_description_row :]:
             cells = zip(map(standard_name, self.header), row + [""] * len(self.header))
             leftmost = dict(reversed(list(cells)))
+            self.named.append(leftmost)
             self.written.append([leftmost.get(name.upper(), "") for name in self.source.columns])
         return "ok"
 

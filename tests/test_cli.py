@@ -67,8 +67,9 @@ def test_sound_data_passes_every_test_and_check(spark, folder, tmp_path, capsys)
     for command in ("build", "test", "check", "reconcile"):
         assert main([command, store.root]) == 0
     assert "final grain" in capsys.readouterr().out
-    assert main(["merge", data_dir, store.root, "first"]) == 0
-    assert_same_rows(store.read("incremental", FACT).drop("block"), store.read("marts", FACT))
+    merged = Store(spark, f"{tmp_path}/merged")
+    assert main(["merge", data_dir, merged.root, "first"]) == 0
+    assert_same_rows(merged.read("marts", FACT), store.read("marts", FACT))
 
 
 def test_sql_sees_raw_tables_and_models_by_name(spark, small_dir, tmp_path):
@@ -102,9 +103,9 @@ def test_watching_a_folder_loads_its_complete_deliveries_once(folder, awkward_di
 def test_file_queries_take_an_inbox_and_streams_take_a_store(spark, folder, awkward_dir, store):
     queries, inbox = named_queries(), f"{folder}/inbox"
     from_table = queries["validate_source_files"](spark, awkward_dir)
-    # Drop 13 has only a file without bytes, which a folder listing does not show.
-    from_inbox = queries["validate_source_files"](spark, inbox)
-    assert_same_rows(from_inbox, from_table.where("drop_id != 13"))
+    assert_same_rows(queries["validate_source_files"](spark, inbox), from_table)
+    manifests = (queries["landing_manifest"](spark, source) for source in (inbox, awkward_dir))
+    assert_same_rows(*[rows.select("drop_id", "file_name", "sha256") for rows in manifests])
 
     assert main(["watch", inbox, store.root]) == 0
     streamed = queries["stream_milestones"](spark, store.root)

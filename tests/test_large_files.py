@@ -1,17 +1,22 @@
 """Files too large for one task give the records they would give whole. All are made up."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import TRACKING_HEADER
 from tests.compare import assert_same_rows
+from tests.file_makers import workbook_bytes
 from tests.plain_files import PlainFile
 from tests.tables import AS_IF_LARGE, frame, settings
+from waybill.cli import main
+from waybill.plans.ingest import ingest
 from waybill.settings import WHOLE_FILE_BYTES
-from waybill.sources import large_csv, scans
+from waybill.sources import audits, large_csv, scans
 from waybill.sources.folders import read_deliveries
-from waybill.sources.specs import CSV_SOURCES, EVENTS, INVOICES, ORDERS
+from waybill.sources.specs import CSV_SOURCES, EVENTS, INVOICES, ORDERS, TRACKING
 from waybill.sources.validation import validate_drops
 
 # Fields as they stand in a file. Several look like the start or end of another field when a line
@@ -61,27 +66,58 @@ def test_pages_of_a_large_file_go_to_many_tasks_and_keep_their_numbers(spark, so
     assert len({row.task for row in rows if row.file_id == 0}) == 8
 
 
-def test_large_inbox_files_are_read_in_parts_of_whole_records(spark, tmp_path, monkeypatch):
+def write_inbox(folder, contents):
+    for (drop, name), content in contents.items():
+        Path(folder, drop).mkdir(parents=True, exist_ok=True)
+        Path(folder, drop, name).write_bytes(content)
+    return str(folder)
+
+
+def test_a_file_read_in_parts_is_judged_scanned_and_landed_like_a_whole_one(
+    spark, tmp_path, store, monkeypatch
+):
     monkeypatch.setattr(large_csv, "CHUNK_LINES", 3)
     sound = export(EVENTS, 600, seed=1)
-    contents = {
-        (1, ORDERS): export(ORDERS, 300),
-        (1, EVENTS): sound,
-        (1, INVOICES): export(INVOICES, 1),
-        (2, EVENTS): sound[:20_000] + b"\xff" + sound[20_000:],
-        (3, EVENTS): export(EVENTS, 0) + b'\n"never closed\n' + b"1,2,3\n" * 500,
+    marks = "\n\N{BYTE ORDER MARK}1,NA".encode() * 9
+    accepted = {
+        ORDERS.file_name: export(ORDERS, 300) + b"\r",
+        EVENTS.file_name: b"\n" * 7 + sound[3:] + marks + b"\n",
+        INVOICES.file_name: export(INVOICES, 1) + b'\n"never closed\n' + b'1,"",3\n' * 500,
+        TRACKING.file_name: workbook_bytes({"Shipments": [TRACKING_HEADER], "Notes": []}),
+    }
+    contents = {("drop + 1", name): content for name, content in accepted.items()} | {
+        ("2", EVENTS.file_name): sound[3:20_000] + b"\xff" + sound[20_000:],
+        ("2", ORDERS.file_name): export(ORDERS, 200).replace(b"\r\n", b"\n\n", 1),
+        ("2", INVOICES.file_name): sound,
     }
-    for (drop, source), content in contents.items():
-        folder = tmp_path / f"drop + {drop}"
-        folder.mkdir(exist_ok=True)
-        (folder / source.file_name).write_bytes(content)
+    inbox = write_inbox(tmp_path / "in box", contents)
+    whole = read_deliveries(spark, inbox)
     with settings(spark, IN_SMALL_BLOCKS):
-        files = read_deliveries(spark, str(tmp_path))
+        parts = read_deliveries(spark, inbox)
 
-    assert files.agg(F.max(F.length("content"))).first()[0] < 1500
-    assert files.count() == files.select("file_id").distinct().count()
+    assert parts.agg(F.max(F.length("content"))).first()[0] < 2000
+    for audit in (audits.manifest, validate_drops, audits.header_spellings, audits.null_tokens):
+        assert_same_rows(audit(parts), audit(whole))
     for source in CSV_SOURCES:
-        scanned = scans.scan(files.where("drop_id = 1"), source).select(*source.columns)
-        assert_same_rows(scanned, plain_records(source, contents[1, source]))
-    verdicts = validate_drops(files, [EVENTS]).select("drop_id", "outcome")
-    assert_same_rows(verdicts, [(1, "ok"), (2, "unreadable"), (3, "unreadable")])
+        assert_same_rows(scans.scan(parts, source), scans.scan(whole, source))
+    assert_same_rows(
+        ingest(parts, store).select("files_loaded", "bytes_landed"),
+        [(1, len(content)) for content in accepted.values()],
+    )
+    events = plain_records(EVENTS, accepted[EVENTS.file_name])
+    assert_same_rows(store.read("raw", EVENTS.name), events)
+    for _ in range(2):
+        assert main(["restore", store.root, f"{tmp_path}/out box"]) == 0
+    assert {file.name: file.read_bytes() for file in tmp_path.glob("out box/1/*")} == accepted
+
+
+def test_folders_with_like_digits_are_told_apart_or_refused(spark, tmp_path):
+    drops = {"2025-1-11": 20250111, "2025-11-1": 20251101, "2024/03": 202403, "2025/03": 202503}
+    inbox = write_inbox(tmp_path, {(drop, "a b.csv"): b"x" for drop in drops})
+    write_inbox(tmp_path, {("drop-7", "empty file"): b""})
+    files = read_deliveries(spark, inbox).collect()
+    assert {file.drop_id for file in files} == {*drops.values(), 7}
+    assert len({file.file_id for file in files}) == 5
+    write_inbox(tmp_path, {("delivery 07", "notes"): b"x"})
+    with pytest.raises(ValueError, match="would both be drop 7"):
+        read_deliveries(spark, inbox)

@@ -1,5 +1,6 @@
 """Tables that take each load once, whenever a run stops."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.tables import AS_IF_LARGE, frame, settings
 from waybill import merging
 from waybill.merging import AppendTable, MergeTable, id_range
-from waybill.settings import MERGE_BLOCKS
+from waybill.settings import BLOCK_RANGES
 
 SCHEMA = "id string, amount bigint"
 
@@ -26,7 +27,8 @@ def add_up(rows):
 @pytest.fixture
 def open_table(spark, tmp_path):
     def opened(kind=MergeTable):
-        return kind(spark, str(tmp_path / "table"), StructType.fromDDL(SCHEMA), id_range("id", 1))
+        layout = ["id", partial(id_range, digits=1)] if kind is MergeTable else [id_range("id", 1)]
+        return kind(spark, str(tmp_path / "table"), StructType.fromDDL(SCHEMA), *layout)
 
     return opened
 
@@ -57,15 +59,35 @@ def test_blocks_that_a_load_does_not_touch_keep_their_files(tmp_path, load):
     assert len(before & set(Path(tmp_path, "table").rglob("*.parquet"))) == 2
 
 
+def test_a_load_of_new_ids_costs_the_same_however_long_the_history(spark, tmp_path, open_table):
+    def ids(first, count, step=1):
+        numbers = spark.range(first, first + count * step, step, 1)
+        return numbers.selectExpr("string(id) AS id", "1L AS amount")
+
+    def files():
+        return {file: file.stat().st_size for file in Path(tmp_path, "table").rglob("*.parquet")}
+
+    open_table().create(ids(0, 30, step=10_240))
+    history, replaced, written = files(), [], []
+    for batch in range(20):
+        before = files()
+        open_table().fold_in(ids(1_000_000 + 10 * batch, 15), add_up, batch)
+        after = files()
+        replaced.append(sum(before[file] for file in before.keys() - after.keys()))
+        written.append(sum(after[file] for file in after.keys() - before.keys()))
+    assert history.keys() <= files().keys()
+    assert all(max(sizes[1:]) < 1.2 * min(sizes[1:]) for sizes in (replaced, written))
+
+
 def test_damaged_ids_stay_in_the_range_of_their_number(spark):
-    ranges = dict.fromkeys(["0100000945", "100000945", " 0100099999 ", "3/0100000945-2"], "1000")
-    ranges |= {"0100100000": "1001", "00000": "", "945": "", "TBD": "", None: None}
+    ranges = dict.fromkeys(["0100000945", "100000945", " 0100099999 ", "3/0100000945-2"], 1000)
+    ranges |= {"0100100000": 1001, "00000": 0, "945": 0, "TBD": 0, None: 0}
     ids = frame(spark, list(zip(ranges)), "id string")
     assert_same_rows(ids.select("id", id_range("id")), ranges.items())
 
 
-def test_a_table_keeps_its_number_of_blocks(spark, open_table, load):
-    with settings(spark, {MERGE_BLOCKS.name: "3"}):
+def test_a_table_keeps_the_width_of_its_blocks(spark, open_table, load):
+    with settings(spark, {BLOCK_RANGES.name: "3"}):
         load([("11", 1), ("21", 1)], 0)
     load([("11", 1), ("21", 1)], 1)
     assert_same_rows(open_table().read(), [("11", 2), ("21", 2)])

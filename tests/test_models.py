@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import models_of
+from waybill.crosscheck import duckdb_sql
 from waybill.functions.parsing import any_style_date
-from waybill.models.marts import date_dimension
-from waybill.models.staging import deduplicate_orders, stage_shipments
+from waybill.models.catalog import LAYERS
+from waybill.models.staging import as_sql, deduplicate_orders, stage_shipments
+from waybill.sources.specs import SOURCES
 
 
 def test_the_earliest_readable_export_of_an_order_is_kept_whole(spark):
@@ -109,12 +111,17 @@ def test_lookups_match_exact_text_whether_active_or_not(spark):
     )
 
 
-def test_the_calendar_has_no_length_limit_unless_asked(spark):
+def test_the_text_of_each_staging_view_gives_the_staged_rows(spark, awkward_dir):
+    for source, name in zip(SOURCES, LAYERS["staging"]):
+        statement = as_sql(spark, source, f"parquet.`{awkward_dir}/{source.name}.parquet`")
+        assert_matches_sql(spark.sql(statement), duckdb_sql(name), awkward_dir)
+
+
+def test_the_calendar_has_no_length_limit(spark):
     models = models_of(spark, sap_sales_orders=[("A", "31.12.2023"), ("B", "31.12.2024")])
     days = models.dim_date.orderBy("date_id").collect()
     assert len(days) == 367
     assert days[0] == (date(2023, 12, 31), 2023, 4, 12, "Dec", 31, 0, "Sun", True)
-    assert_same_rows(date_dimension(models.orders_with_shipments, max_days=200), days[:200])
 
 
 def test_a_calendar_that_would_end_before_it_starts_is_empty(spark):

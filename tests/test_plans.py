@@ -1,6 +1,7 @@
 """The jobs that write to a store. The faulty files here are made up for the tests."""
 
 import random
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
@@ -11,6 +12,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.plain_files import accepted, plain_files, raw_tables
 from tests.tables import AS_IF_LARGE, frame, models_of, read_rows, settings, write_tables
 from waybill.crosscheck import duckdb_sql
+from waybill.functions.delimited import NULL_TOKENS
 from waybill.merging import MergeTable
 from waybill.models.catalog import LAYERS, STORED, Models
 from waybill.models.marts import FACT
@@ -41,7 +43,7 @@ def test_ingestion_lands_and_loads_the_accepted_drops_only(spark, data_dir, medi
         expected.append(
             (source.name, len(sizes), sum(sizes), rejected, len(raw[source.name]), nulls)
         )
-        assert_same_rows(store.read("raw", source.name), raw[source.name])
+        assert_same_rows(store.read("raw", source.name).select(*source.columns), raw[source.name])
     assert_same_rows(report, expected)
     landed = spark.read.schema("file_id bigint, content binary").parquet(
         store.path("landing", "files")
@@ -56,6 +58,26 @@ def test_ingestion_lands_and_loads_the_accepted_drops_only(spark, data_dir, medi
     )
 
 
+def test_landed_files_come_back_with_their_checksums(spark, data_dir):
+    expected = [
+        (file.drop_id, file.source.file_name, len(file.content), sha256(file.content).hexdigest())
+        for file in accepted(plain_files(data_dir))
+    ]
+    assert_same_rows(queries.restore_landed_files(spark, data_dir), expected)
+
+
+def test_values_of_undeclared_columns_are_loaded(spark, medium_dir):
+    expected = [
+        (file.source.name, record[0], name, value)
+        for file in accepted(plain_files(medium_dir))
+        for record, cells in zip(file.records, file.named)
+        for name, value in cells.items()
+        if name and name.lower() not in file.source.columns and value not in ("", *NULL_TOKENS)
+    ]
+    assert expected
+    assert_same_rows(queries.keep_new_columns(spark, medium_dir), expected)
+
+
 def test_strict_ingestion_writes_no_data_if_any_file_fails(spark, awkward_dir, store):
     with pytest.raises(DeliveryRejected):
         ingest(read_table(spark, awkward_dir, "landing_files"), store, strict=True)
@@ -191,7 +213,7 @@ def test_a_load_of_one_invoice_rewrites_only_the_block_of_its_order(spark, store
     shipments = [(f"SH-{number}", order) for number, order in enumerate(orders)]
     base = models_of(spark, sap_sales_orders=list(zip(orders)), transportation_tracking=shipments)
     merge_load(base, store, "base")
-    folder = tmp_path / "store" / "incremental" / FACT
+    folder = tmp_path / "store" / "marts" / FACT
     before = set(folder.rglob("*.parquet"))
     fact = merge_load(models_of(spark, carrier_invoices=[{"vbeln_ref": "1"}]), store, "invoice")
     assert_same_rows(fact.select("sales_order_id", "invoice_count"), zip(orders, [None, 1, None]))

@@ -49,7 +49,22 @@ def test_a_lost_and_a_repeated_export_raise_volume_alerts(spark, large_dir):
     events, day = models.stg_warehouse_events, F.col("confirmed_at").cast("date")
     lost, repeated = date(2024, 10, 9), date(2024, 10, 17)
     copies = events.where(day == repeated)
-    models.use("stg_warehouse_events", events.where(day != lost).union(copies).union(copies))
+    models.use("stg_warehouse_events", events.where(day != lost).union(copies))
     alerts = volumes.unusual_days(volumes.daily_volumes(models)).where("month(day) = 10")
     expected = [(EVENTS.name, lost, "no rows"), (EVENTS.name, repeated, "high")]
     assert_same_rows(alerts.select("raw_table", "day", "finding"), expected)
+
+
+def test_nearly_every_weekday_alerts_if_repeated_once_and_few_do_otherwise(spark, large_dir):
+    counts = volumes.daily_volumes(Models.open(spark, large_dir))
+    in_season = "day BETWEEN '2024-04-01' AND '2025-03-28' AND weekday(day) < 5"
+    scans = counts.where(F.col("raw_table") == EVENTS.name)
+    days = [str(row.day) for row in scans.where(in_season).collect()]
+    # One copy of the history for each weekday, named after it, in which that day alone is doubled.
+    copies = scans.withColumn("raw_table", F.explode(F.lit(days))).withColumn(
+        "count", F.expr("if(raw_table = string(day), 2, 1) * count")
+    )
+    alerts = volumes.unusual_days(counts.unionByName(copies)).where(in_season)
+    high = alerts.where("finding = 'high'").collect()
+    assert sum(row.raw_table == str(row.day) for row in high) >= 0.95 * len(days)
+    assert sum(row.raw_table == EVENTS.name for row in high) <= 0.05 * len(days)

@@ -45,6 +45,8 @@ def assert_drops_loaded(result, data_dir, store):
             completed = max(file.received_at for file in files)
             expected.append((drop, len(files), "loaded", *map(rows.get, SOURCES), completed))
     assert_same_rows(result, expected)
+    held = store.read("live", "file_ingest/arrivals").where("content IS NOT NULL").collect()
+    assert {file.drop_id for file in held} <= {row[0] for row in expected if row[2] == "waiting"}
     records = raw_tables(data_dir)
     for source in SOURCES:
         assert_same_rows(

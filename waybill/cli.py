@@ -11,19 +11,20 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.models.catalog import LAYERS, Models
-from waybill.plans.build import build, ingest_and_build
+from waybill.plans.build import build, ingest_and_build, record_tests
 from waybill.plans.incremental import merge_load
-from waybill.plans.ingest import DeliveryRejected, ingest
+from waybill.plans.ingest import DeliveryRejected, ingest, restore_files
 from waybill.plans.lookups import load_lookups, remap_carriers
-from waybill.plans.publish import offer_views, register_tables
+from waybill.plans.publish import ENTRIES, attach, offer_views, publish
+from waybill.plans.refresh import refresh
+from waybill.quality import schema_tests
 from waybill.quality.outcome import Outcome
 from waybill.quality.reconciliation import row_count_trace
-from waybill.quality.schema_tests import run_tests
 from waybill.quality.suite import run_suite
 from waybill.session import build_session
-from waybill.sources.folders import read_deliveries, read_sheet_lines, stream_deliveries
-from waybill.storage import Store
-from waybill.streaming.deliveries import FileIngest
+from waybill.sources.folders import read_deliveries, read_sheet_lines
+from waybill.storage import Store, materialize
+from waybill.streaming.deliveries import InboxIngest
 
 QUERY_PACKAGES = ("sources", "models", "quality", "reports", "plans", "streaming", "learning")
 SHOWN_ROWS = 50
@@ -66,10 +67,27 @@ def _run(spark: SparkSession, args: Arguments) -> Result:
     return ingest_and_build(files, Store.at(spark, args.store), args.strict).tests
 
 
+def _refresh(spark: SparkSession, args: Arguments) -> Result:
+    """Load the deliveries that the store lacks, bring all its tables up to date and test them."""
+    files = read_deliveries(spark, args.inbox)
+    return refresh(files, Store.at(spark, args.store), args.strict).tests
+
+
+def _restore(spark: SparkSession, args: Arguments) -> Result:
+    """Write the landed files out again, byte for byte, into one folder per delivery."""
+    return restore_files(Store.at(spark, args.store), args.folder)
+
+
 def _test(spark: SparkSession, args: Arguments) -> Result:
-    """Run the schema tests on the stored marts."""
+    """Run the schema tests on the stored marts, or the tests that a file declares."""
     store = Store.at(spark, args.store)
-    return Outcome(store.write("audit", "schema_tests", run_tests(Models.as_built(store)).report))
+    models = Models.as_built(store)
+    if not args.tests:
+        return record_tests(models, store).tests
+    tests = schema_tests.read_tests(spark, models, args.tests)
+    failing = materialize(schema_tests.failing_values(models, tests))
+    store.write("audit", "failing_values", schema_tests.list_failures(failing, tests))
+    return schema_tests.outcome_of(failing, tests)
 
 
 def _check(spark: SparkSession, args: Arguments) -> Result:
@@ -89,14 +107,14 @@ def _remap(spark: SparkSession, args: Arguments) -> Result:
 
 
 def _merge(spark: SparkSession, args: Arguments) -> Result:
-    """Merge a data folder of new raw rows into the incrementally kept fact."""
+    """Merge a data folder of new raw rows into the store's raw tables and models."""
     load = Models.open(spark, args.data_dir).afresh()
     return merge_load(load, Store.at(spark, args.store), args.load_id)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> Result:
     """Append each delivery in a folder to the raw tables as soon as it is complete."""
-    job = FileIngest(stream_deliveries(spark, args.inbox), Store.at(spark, args.store))
+    job = InboxIngest(args.inbox, Store.at(spark, args.store))
     job.start(args.every).awaitTermination()
     return job.current()
 
@@ -110,14 +128,16 @@ def _query(spark: SparkSession, args: Arguments) -> Result:
 
 def _sql(spark: SparkSession, args: Arguments) -> Result:
     """Run a SQL statement over the raw tables, lookups and models of a data folder or a store."""
-    offer_views(Models.open(spark, args.data_dir))
+    offer_views(spark, args.data_dir)
+    if (store := Store.at(spark, args.data_dir)).has(*ENTRIES):
+        attach(store)
     result = spark.sql(args.statement)
     return result.write.parquet(args.save) if args.save else result
 
 
 def _publish(spark: SparkSession, args: Arguments) -> Result:
-    """Enter a store's tables in the catalog, one database per layer, for reporting tools."""
-    return register_tables(Store.at(spark, args.store), args.prefix)
+    """Enter a store's models in the catalog, one database per layer, for reporting tools."""
+    return publish(Store.at(spark, args.store), args.prefix)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,12 +153,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_lookups, "csv_dir", "store")
-    for loading in (command(_ingest, "inbox", "store"), command(_run, "inbox", "store")):
+    for loading in (command(action, "inbox", "store") for action in (_ingest, _run, _refresh)):
         loading.add_argument("--strict", action="store_true", help="load nothing if any file fails")
     command(_build, "store").add_argument(
         "--stop-after", choices=LAYERS, help="last layer to build"
     )
-    for action in (_test, _check, _reconcile):
+    command(_restore, "store", "folder")
+    command(_test, "store").add_argument("--tests", help="TOML file of tests by model and column")
+    for action in (_check, _reconcile):
         command(action, "store")
     command(_remap, "sheet", "store")
     command(_merge, "data_dir", "store", "load_id")
@@ -169,7 +191,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("waybill").setLevel(logging.INFO)
     try:
         result = args.action(build_session(args.master), args)
-    except DeliveryRejected as rejection:
+    except (DeliveryRejected, schema_tests.FaultyDeclaration) as rejection:
         logging.error(rejection)
         return 1
     if isinstance(result, Outcome):

@@ -62,14 +62,14 @@ def ends_in_quotes(text: Column) -> Column:
     return text.rlike(rf'\A(?:{_WITHIN_RECORD}\n)*+{_WITHIN_RECORD}"')
 
 
-def first_record_length(text: Column) -> Column:
-    """The characters through the first line feed outside quotes; 0 if there is none."""
-    return F.length(F.regexp_extract(text, rf"\A{_WITHIN_RECORD}\n", 0))
+def closes_first_quote(text: Column) -> Column:
+    """Whether the quoted field with which the text starts also ends in it."""
+    return text.rlike(rf"\A{_QUOTED}")
 
 
-def opening(text: Column, size: int) -> Column:
-    """The start of the text, through the line end of its first `size` records."""
-    return F.regexp_extract(text, rf"\A(?:{_RECORD}){{{size}}}{_LINE_END}", 0)
+def first_record_bytes(text: Column) -> Column:
+    """The bytes through the first line feed outside quotes; 0 if there is none."""
+    return F.octet_length(F.regexp_extract(text, rf"\A{_WITHIN_RECORD}\n", 0))
 
 
 def first_record(text: Column) -> Column:

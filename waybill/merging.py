@@ -1,14 +1,13 @@
 """Parquet tables that take one load after another, each exactly once.
 
-Rows are partitioned into blocks by a `locality` expression that keeps recent rows together, so a
-load reads and rewrites the few blocks it touches and not the table. Any Parquet reader can read the
-result. A table must have one writer at a time.
+Rows are partitioned into blocks by a `locality`: a whole number that grows with time, such as a
+range of ids or a day. New rows thus never share a block with old history, and a load reads and
+rewrites the few blocks it touches. Any Parquet reader can read the result. A table must have one
+writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Callable
 from functools import cached_property
 
@@ -16,29 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.operators.skew import is_small
-from waybill.settings import MERGE_BLOCKS
-from waybill.storage import exists, matching_names, overwrite, touch
+from waybill.operators.skew import broadcast_if_small, filter_by_keys, is_small
+from waybill.settings import BLOCK_RANGES
+from waybill.storage import LOAD, checked_load_id, exists, matching_names, overwrite, touch
 
-BLOCK, LOAD = "block", "load_id"
+BLOCK = "block"
 
 
 def id_range(column: str, digits: int = 5) -> Column:
     """Locality for ids that are issued in ascending order: their number without its last digits.
 
     Whatever is typed around the number plays no role, so damaged ids do not scatter into thousands
-    of tiny blocks. Ids without such a number share one block.
+    of tiny blocks. Ids without such a number are in range 0.
     """
-    return F.regexp_extract(F.col(column).cast("string"), rf"0*(\d*)\d{{{digits}}}", 1)
-
-
-def _checked(load_id: object) -> str:
-    """The id as a file name. A load without an id gets one that no other load has."""
-    if load_id is None:
-        return uuid.uuid4().hex
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", str(load_id), re.ASCII):
-        raise ValueError(f"a load id must be usable as a file name, unlike {load_id!r}")
-    return str(load_id)
+    number = F.regexp_extract(F.col(column).cast("string"), rf"0*(\d*)\d{{{digits}}}", 1)
+    return F.zeroifnull(number.try_cast("bigint"))
 
 
 class _BlockTable:
@@ -48,13 +39,13 @@ class _BlockTable:
 
     @cached_property
     def _block(self) -> Column:
-        recorded = matching_names(self.spark, f"{self.journal}/blocks-*")
+        recorded = matching_names(self.spark, f"{self.journal}/ranges-*")
         if recorded:
-            blocks = int(recorded[0].removeprefix("blocks-"))
+            ranges = int(recorded[0].removeprefix("ranges-"))
         else:
-            blocks = MERGE_BLOCKS.of(self.spark)
-            touch(self.spark, f"{self.journal}/blocks-{blocks}")
-        return F.pmod(F.xxhash64(self.locality), F.lit(blocks))
+            ranges = BLOCK_RANGES.of(self.spark)
+            touch(self.spark, f"{self.journal}/ranges-{ranges}")
+        return F.floor(self.locality / ranges)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives each block few files, and splits a large block over several tasks.
@@ -80,12 +71,24 @@ class _BlockTable:
 
 
 class MergeTable(_BlockTable):
-    """A table whose rows are updated in place.
+    """A table whose rows are updated in place by their `key`, which also decides their block.
 
     Replacing partitions is not atomic, so a merge first writes the new blocks to a journal folder
     beside the table. After a stop, the next merge finishes from there before it does anything else.
+    The record of loads lies inside the table, so whoever overwrites it starts afresh.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        locality: Callable[[str], Column] = id_range,
+    ):
+        super().__init__(spark, path, schema, locality(key))
+        self.key, self._loads = key, f"{path}/_loads"
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._scan(None, self.schema)
@@ -96,58 +99,79 @@ class MergeTable(_BlockTable):
 
     def is_new(self) -> bool:
         """Whether no load has been completed yet."""
-        return not exists(self.spark, f"{self.journal}/merged")
+        return not exists(self.spark, f"{self._loads}/merged")
 
     def has_merged(self, load_id: object) -> bool:
         """Whether this load has been completed."""
-        return exists(self.spark, f"{self.journal}/merged/{_checked(load_id)}")
+        return exists(self.spark, f"{self._loads}/merged/{checked_load_id(load_id)}")
 
     def create(self, rows: DataFrame, load_id: object = None) -> DataFrame:
-        """Store the first load as it is, over whatever a stopped one left, and return the table."""
-        merged_marker = f"{self.journal}/merged/{_checked(load_id)}"
+        """Store a first load as it is, over whatever was there, and return the table."""
+        merged_marker = f"{self._loads}/merged/{checked_load_id(load_id)}"
         overwrite(self._in_blocks(rows), self.path, [BLOCK])
         touch(self.spark, merged_marker)
         return self.read()
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        load_id: object = None,
-    ) -> DataFrame:
-        """Replace the blocks that `changes` fall into by `combine(their rows, changes)`.
+    def replace(self, keys: DataFrame, rows: DataFrame, load_id: object = None) -> DataFrame:
+        """Put `rows` in the place of all rows with one of the stored `keys`.
 
-        A `load_id` that was merged before is skipped. Leave the id out only if combining twice does
-        no harm. Returns the touched blocks as now stored.
+        Each block of those keys must keep or get a row. Returns the touched blocks as now stored.
         """
-        load_id = _checked(load_id)
-        self._publish_pending()
-        if self.has_merged(load_id):
-            return self.read_near(changes)
-        changes = overwrite(changes, f"{self.journal}/changes")
-        blocks = self._blocks_of(changes)
-        merged = combine(self._scan(blocks, self.schema), changes).select(*self.schema.names)
-        overwrite(self._in_blocks(merged), f"{self.journal}/pending", [BLOCK])
-        touch(self.spark, f"{self.journal}/pending/_ready-{load_id}")
-        self._publish_pending()
-        return self._scan(blocks, self.schema)
+        if self.is_new():
+            return self.create(rows, load_id)
+        return self._merge(keys, lambda stored: self._with_others(stored, keys, rows), load_id)
 
     def fold_in(
         self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], load_id: object = None
     ) -> DataFrame:
-        """`create` or `merge`, where `fold` reduces stored and changed rows to one row per key."""
+        """Merge folded `changes`, where `fold` reduces stored and changed rows key by key.
+
+        A `load_id` that was merged before is skipped. Leave the id out only if folding twice does
+        no harm. Returns the touched blocks as now stored.
+        """
         if self.is_new():
             return self.create(changes, load_id)
-        return self.merge(changes, lambda stored, new: fold(stored.unionByName(new)), load_id)
+        changes = overwrite(changes, f"{self.journal}/changes")
+        keys = changes.select(self.key)
+
+        def folded(stored: DataFrame) -> DataFrame:
+            if not is_small(keys):
+                return self._in_blocks(fold(stored.unionByName(changes)))
+            changed = filter_by_keys(stored, keys, self.key).unionByName(changes)
+            return self._with_others(stored, keys, fold(changed))
+
+        return self._merge(keys, folded, load_id)
 
-    def _publish_pending(self) -> None:
+    def finish_pending(self) -> None:
+        """Complete a merge that was stopped after it had written its journal."""
         pending = f"{self.journal}/pending"
         for marker in matching_names(self.spark, f"{pending}/_ready-*"):
             load_id = marker.removeprefix("_ready-")
-            if not self.has_merged(load_id):
+            is_ours = exists(self.spark, f"{self._loads}/begun/{load_id}")
+            if is_ours and not self.has_merged(load_id):
                 schema = StructType([*self.schema]).add(BLOCK, "long")
                 self._replace_partitions(self.spark.read.schema(schema).parquet(pending), BLOCK)
-                touch(self.spark, f"{self.journal}/merged/{load_id}")
+                touch(self.spark, f"{self._loads}/merged/{load_id}")
+
+    def _with_others(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """`rows` and the stored rows of other keys. If the keys are few, those are not shuffled."""
+        others = filter_by_keys(stored, keys, self.key, "anti")
+        if is_small(keys):
+            return others.withColumn(BLOCK, self._block).unionByName(self._in_blocks(rows))
+        return self._in_blocks(others.unionByName(rows))
+
+    def _merge(
+        self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], load_id: object
+    ) -> DataFrame:
+        load_id, blocks = checked_load_id(load_id), self._blocks_of(keys)
+        self.finish_pending()
+        if not self.has_merged(load_id):
+            rows = rewrite(self._scan(blocks, self.schema)).select(*self.schema.names, BLOCK)
+            overwrite(rows, f"{self.journal}/pending", [BLOCK])
+            touch(self.spark, f"{self._loads}/begun/{load_id}")
+            touch(self.spark, f"{self.journal}/pending/_ready-{load_id}")
+            self.finish_pending()
+        return self._scan(blocks, self.schema)
 
 
 class AppendTable(_BlockTable):
@@ -156,6 +180,9 @@ class AppendTable(_BlockTable):
     def _loads(self, blocks: list[int] | None) -> DataFrame:
         return self._scan(blocks, StructType([*self.schema]).add(LOAD, "string"))
 
+    def _as_load(self, rows: DataFrame, load_id: object) -> DataFrame:
+        return self._in_blocks(rows).withColumn(LOAD, F.lit(checked_load_id(load_id)))
+
     def read(self) -> DataFrame:
         """All rows, each with its `load_id`."""
         return self._loads(None)
@@ -164,31 +191,36 @@ class AppendTable(_BlockTable):
         """The stored rows, with their `load_id`, in the blocks into which `rows` fall."""
         return self._loads(self._blocks_of(rows))
 
+    def create(self, rows: DataFrame, load_id: object = None) -> DataFrame:
+        """Store a first load, over whatever was there, and return its rows."""
+        return overwrite(self._as_load(rows, load_id), self.path, [BLOCK, LOAD]).drop(BLOCK, LOAD)
+
     def append(self, rows: DataFrame, load_id: object) -> None:
         """Add the rows of a load."""
-        load = self._in_blocks(rows).withColumn(LOAD, F.lit(_checked(load_id)))
-        self._replace_partitions(load, BLOCK, LOAD)
+        self._replace_partitions(self._as_load(rows, load_id), BLOCK, LOAD)
 
     def append_unseen(self, rows: DataFrame, load_id: object) -> DataFrame:
-        """Append the distinct rows that no other load has brought, and return them as stored."""
-        this_load = F.col(LOAD) == _checked(load_id)
+        """Append the distinct rows that no other load has brought, and return them as stored.
+
+        Hashes pick out the possible repeats in the scan, so the other stored rows are not shuffled.
+        """
+        this_load = F.col(LOAD) == checked_load_id(load_id)
         if not exists(self.spark, self.path):
-            self.append(rows.distinct(), load_id)
-            return self.read().drop(LOAD)
+            return self.create(rows.distinct(), load_id)
         rows = overwrite(rows, f"{self.journal}/changes")
         blocks = self._blocks_of(rows)
-        seen = self._loads(blocks).where(~this_load).drop(LOAD)
-        if is_small(rows):
-            # A small load picks out its possible repeats in the scan, so no block is shuffled.
-            digest = F.xxhash64(*rows.columns).alias("_digest")
-            digests = F.broadcast(rows.select(digest))
-            seen = seen.select("*", digest).join(digests, "_digest", "semi")
+        digest = F.xxhash64(*rows.columns).alias("_digest")
+        seen = self._loads(blocks).where(~this_load).select(*rows.columns, digest)
+        digests = rows.select(digest)
+        if not is_small(digests):
+            common = seen.select("_digest").join(digests.distinct(), "_digest", "semi")
+            digests = overwrite(common, f"{self.journal}/repeats")
         unseen = (
-            seen.select(*rows.columns, F.lit(True).alias("_seen"))
-            .unionByName(rows.withColumn("_seen", F.lit(False)))
+            seen.join(broadcast_if_small(digests), "_digest", "semi")
+            .unionByName(rows, allowMissingColumns=True)
             .groupBy(*rows.columns)
-            .agg(F.max("_seen").alias("_seen"))
-            .where("NOT _seen")
+            .agg(F.count("_digest").alias("_seen"))
+            .where("_seen = 0")
         )
         self.append(unseen.drop("_seen"), load_id)
         return self._loads(blocks).where(this_load).drop(LOAD)

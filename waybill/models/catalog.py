@@ -6,12 +6,13 @@ from collections.abc import Callable
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.models import intermediate, marts, staging
 from waybill.models.marts import FACT
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF
 from waybill.operators.skew import HotKeys, hot_keys, join_one_to_many
-from waybill.sources.specs import EVENTS, INVOICES, ORDERS, TRACKING
+from waybill.sources.specs import EVENTS, INVOICES, LOOKUPS, ORDERS, TRACKING
 from waybill.sources.tables import read_table
 from waybill.storage import Store, exists
 
@@ -23,10 +24,13 @@ LAYERS = {
         "stg_shipments",
         "stg_carrier_invoices",
     ),
-    "intermediate": ("shipment_milestones", "orders_with_shipments", "shipment_costs"),
+    "intermediate": ("shipment_milestones", "shipment_costs", "orders_with_shipments"),
     "marts": (FACT, "dim_carrier", "dim_warehouse", "dim_date"),
 }
 STORED = tuple((layer, name) for layer in ("intermediate", "marts") for name in LAYERS[layer])
+LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
+# The layer with the lookups as the stored marts used them. Later edits wait for the next build.
+BUILT_WITH = "built_with"
 
 
 class Models:
@@ -50,8 +54,12 @@ class Models:
 
     @classmethod
     def as_built(cls, store: Store) -> Models:
-        """`of_store`, given the tables of the last build."""
-        built = {name: store.read(layer, name) for layer, name in STORED if store.has(layer, name)}
+        """`of_store`, given the tables and lookups of the last build or merge.
+
+        Only staging and `trips` then read the raw tables, which may have moved on since.
+        """
+        tables = (*STORED, *((BUILT_WITH, name) for name in LOOKUPS))
+        built = {name: store.read(layer, name) for layer, name in tables if store.has(layer, name)}
         return cls(cls.of_store(store).table, **built)
 
     @classmethod
@@ -76,14 +84,19 @@ class Models:
 
     def keep(self, name: str, store: Store) -> DataFrame:
         """Write a model to its layer of the store, and use the stored table from now on."""
-        layer = next(layer for layer, names in LAYERS.items() if name in names)
-        return self.use(name, store.write(layer, name, self[name]))
+        rows, layer = self[name], LAYER_OF[name]
+        if name != FACT or "shipment_costs" not in self._given:
+            return self.use(name, store.write(layer, name, rows))
+        # Made from the stored costs, the fact needs no other shuffle, so one is spent on a folder
+        # per month. A filter on the order date then skips the files of all other months.
+        months = rows.withColumn("month", F.trunc("order_date", "month")).hint("rebalance", "month")
+        return self.use(name, store.write(layer, name, months, ["month"]).drop("month"))
 
-    @property
+    @cached_property
     def carrier_mapping(self) -> DataFrame:
         return self.table("carrier_mapping")
 
-    @property
+    @cached_property
     def warehouse_mapping(self) -> DataFrame:
         return self.table("warehouse_mapping")
 
@@ -140,18 +153,16 @@ class Models:
         )
 
     def _costs(self, milestones: DataFrame) -> DataFrame:
-        if "orders_with_shipments" in self._given:
-            rows = intermediate.attach_invoices(self.orders_with_shipments, self.invoice_totals)
-        else:
-            # Invoices meet the narrow shipment rows first, so the wide rows need no shuffle.
-            billed = intermediate.attach_invoices(
-                self.stg_shipments, self.invoice_totals, self.hot_references
-            )
-            rows = self._beside_orders(milestones, billed)
-        return intermediate.with_match_status(rows)
+        # Invoices meet the narrow shipment rows first, so the wide rows need no shuffle.
+        billed = intermediate.attach_invoices(
+            self.stg_shipments, self.invoice_totals, self.hot_references
+        )
+        return intermediate.with_match_status(self._beside_orders(milestones, billed))
 
     @cached_property
     def orders_with_shipments(self) -> DataFrame:
+        if "shipment_costs" in self._given:
+            return self.shipment_costs.drop(*intermediate.INVOICE_COLUMNS)
         return self._beside_orders(self.shipment_milestones, self.stg_shipments)
 
     @cached_property
@@ -197,20 +208,32 @@ class Models:
     # Slices of the fact. They share its column definitions, join only the sources they need and
     # keep the staged columns that the fact leaves out, such as customer and destination.
 
+    def _per_order(self, *columns: str) -> DataFrame:
+        rows = self.orders_with_shipments.select(*intermediate.ORDER_COLUMNS, *columns)
+        return marts.describe_orders(rows.distinct(), self.warehouse_mapping)
+
+    @cached_property
+    def _staged_orders(self) -> DataFrame:
+        return marts.describe_orders(self.stg_sales_orders, self.warehouse_mapping)
+
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order, with the fact's order columns."""
-        return marts.describe_orders(self.stg_sales_orders, self.warehouse_mapping)
+        return self._per_order() if "orders_with_shipments" in self._given else self._staged_orders
 
     @cached_property
     def warehouse_work(self) -> DataFrame:
         """One row per order, with the fact's order and warehouse columns."""
-        return marts.describe_warehouse_work(self.orders.join(self.step_times, ORDER_ID, "left"))
+        if "orders_with_shipments" in self._given:
+            rows = self._per_order(*intermediate.STEPS.values(), "quantity_picked")
+        else:
+            rows = self.orders.join(self.step_times, ORDER_ID, "left")
+        return marts.describe_warehouse_work(rows)
 
     @cached_property
     def trips(self) -> DataFrame:
         """`deliveries` with every staged tracking column, such as the service level."""
-        rows = join_one_to_many(self.orders, self.stg_shipments, ORDER_ID, self.hot_orders)
+        rows = join_one_to_many(self._staged_orders, self.stg_shipments, ORDER_ID, self.hot_orders)
         return marts.describe_deliveries(rows, self.carrier_mapping)
 
     @cached_property

@@ -34,6 +34,12 @@ ORDER_COLUMNS = (
     "order_status",
 )
 MILESTONE_COLUMNS = ("warehouse_code", *STEPS.values(), "quantity_picked")
+INVOICE_COLUMNS = (
+    "invoice_count",
+    "total_invoiced_amount_jpy",
+    "first_invoice_date",
+    "invoice_match_status",
+)
 # Staged tracking columns that go no further than staging.
 UNPUBLISHED_COLUMNS = ("service_level_raw", "tracking_number")
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.parsing import (
@@ -18,7 +18,7 @@ from waybill.functions.parsing import (
     yen_amount,
 )
 from waybill.operators.reshape import keep_least
-from waybill.sources.specs import EVENTS, INVOICES, ORDERS, TRACKING
+from waybill.sources.specs import EVENTS, INVOICES, ORDERS, TRACKING, Source
 
 ORDER_ID = "sales_document_id"
 SHIPMENT_REF = "shipment_ref_standardized"
@@ -135,3 +135,16 @@ def stage_shipments(
 def stage_carrier_invoices(raw: DataFrame) -> DataFrame:
     """One typed row per posting. Invoices keyed in twice stay: they may be double billing."""
     return _typed(raw, FIELDS[INVOICES])
+
+
+def as_sql(spark: SparkSession, source: Source, raw_table: str) -> str:
+    """The source's staging model as the text of a view, with the readers spelt out by Spark."""
+    raw = spark.range(0).select(*[F.lit("").alias(column) for column in source.columns])
+    columns = _typed(raw, FIELDS[source])._jdf.queryExecution().analyzed().projectList()
+    values = ", ".join(columns.apply(at).sql() for at in range(columns.size()))
+    typed = f"SELECT {values} FROM {raw_table}"
+    if source is not ORDERS:
+        return typed
+    order = ", ".join(f"{field.name} NULLS LAST" for field in FIELDS[ORDERS])
+    nth = f"row_number() OVER (PARTITION BY {ORDER_ID} ORDER BY {order}) AS nth"
+    return f"SELECT * EXCEPT (nth) FROM (SELECT *, {nth} FROM ({typed})) WHERE nth = 1"

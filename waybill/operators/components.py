@@ -2,7 +2,7 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number
 of steps grows with the logarithm of the largest component, and no step adds edges. A node's least
-neighbour comes from a partial aggregate and a salted join, so no task gathers a hub's neighbours.
+neighbour comes from a partial aggregate and is broadcast for a hub, so no task gathers its edges.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.skew import HotKeys, hot_keys, join_many_to_one
-from waybill.storage import materialize
+from waybill.storage import keeping_last_scratch, materialize
 
 
 def _edge(node: Column | str, other: Column | str) -> Column:
@@ -50,6 +50,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
+@keeping_last_scratch()
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the least node that it is connected to, for a table of node pairs.
 

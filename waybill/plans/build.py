@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
-from waybill.models.catalog import LAYERS, STORED, Models
+from waybill.models.catalog import BUILT_WITH, LAYERS, STORED, Models
 from waybill.operators.reshape import labelled, row_count, stack
 from waybill.plans.ingest import ingest
 from waybill.quality.outcome import Outcome
+from waybill.quality.quarantine import TRUSTED, split_fact
 from waybill.quality.reconciliation import row_count_trace
 from waybill.quality.schema_tests import run_tests
+from waybill.reports import kpis
 from waybill.session import side_by_side
-from waybill.storage import Store
+from waybill.sources.specs import LOOKUPS
+from waybill.storage import Store, exists
+
+CUBE = ("marts", "kpi_cube")
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +52,33 @@ class Build:
         return sizes.join(tests, "model", "left").fillna(0, ["tests_run", "tests_failed"])
 
 
+def keep_marts(models: Models, store: Store, names: Sequence[str] = LAYERS["marts"]) -> None:
+    """Store these marts, and beside them the lookups that they are made with."""
+
+    def keep(name: str) -> DataFrame:
+        if name in LOOKUPS:
+            return store.write(BUILT_WITH, name, models[name])
+        return models.keep(name, store)
+
+    side_by_side(store.spark, keep, [*names, *LOOKUPS])
+
+
+def follow_fact(fact: DataFrame, store: Store) -> None:
+    """Restate those tables made from the fact that the store has, so that none goes stale."""
+    if exists(store.spark, store.path(*CUBE)):
+        store.write(*CUBE, kpis.cube(fact))
+    if exists(store.spark, store.path(*TRUSTED)):
+        split_fact(fact, store)
+
+
+def record_tests(models: Models, store: Store) -> Build:
+    """Run the schema tests on stored models, and keep the outcome in `audit/schema_tests`."""
+    tests = Outcome(store.write("audit", "schema_tests", run_tests(models).report))
+    if not tests.passed:
+        log.warning("some schema tests failed: %s", store.path("audit", "schema_tests"))
+    return Build(models, tests)
+
+
 def build(models: Models, store: Store, stop_after: str | None = None) -> Build | None:
     """Offer staging as temporary views, overwrite the other layers and test the stored marts.
 
@@ -61,13 +94,11 @@ def build(models: Models, store: Store, stop_after: str | None = None) -> Build
             for name in names:
                 models.keep(name, store)
         else:
-            side_by_side(store.spark, lambda name: models.keep(name, store), names)
+            keep_marts(models, store)
+            follow_fact(models.fact, store)
         if layer == stop_after:
             return None
-    tests = Outcome(store.write("audit", "schema_tests", run_tests(models).report))
-    if not tests.passed:
-        log.warning("some schema tests failed: %s", store.path("audit", "schema_tests"))
-    return Build(models, tests)
+    return record_tests(models, store)
 
 
 def ingest_and_build(files: DataFrame, store: Store, strict: bool = False) -> Build:
@@ -81,7 +112,7 @@ def ingest_and_build(files: DataFrame, store: Store, strict: bool = False) -> Bu
     return built
 
 
-def _compare(clean: DataFrame, rerun: DataFrame) -> DataFrame:
+def compare_copies(clean: DataFrame, rerun: DataFrame) -> DataFrame:
     """Both row counts, and the rows without a partner in the other copy, from one shuffle."""
     copies = (
         stack([labelled(clean, is_clean=True), labelled(rerun, is_clean=False)])
@@ -102,7 +133,7 @@ def restart_drill(models: Models, clean: Store, disturbed: Store) -> DataFrame:
     side_by_side(clean.spark, lambda store: build(models.afresh(), store), [clean, disturbed])
     return stack(
         labelled(
-            _compare(clean.read(layer, name), disturbed.read(layer, name)),
+            compare_copies(clean.read(layer, name), disturbed.read(layer, name)),
             model=name,
             present_at_stop=present[layer, name],
         )

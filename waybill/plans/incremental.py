@@ -1,26 +1,37 @@
-"""Keeping the fact up to date load by load, recomputing only the orders that a load touches.
+"""Keeping a store up to date load by load, recomputing only the orders that a load touches.
 
-Beside the fact, the store's `incremental` layer holds what is needed to recompute any order: its
-kept export row, its milestones and its shipment rows, the invoice totals of each reference, and
-which orders use which reference. Each of these tables takes a load exactly once and the fact comes
-last, so a stopped merge is finished by running it again under the same id.
+A merge adds its rows to the raw tables and updates the same intermediate tables and marts that a
+build writes. For that, the store's `incremental` layer holds what is needed to recompute any order:
+its kept export row and its shipment rows, the invoice totals of each reference, and which orders
+use which reference. The first merge after anything else has written the store derives these from
+all raw rows, at the cost of a build.
+
+Each table takes a load exactly once, so a stopped merge is finished by running it again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from waybill.merging import LOAD, AppendTable, MergeTable, id_range
+from waybill.merging import AppendTable, MergeTable, id_range
 from waybill.models import intermediate
-from waybill.models.catalog import Models
-from waybill.models.marts import FACT
+from waybill.models.catalog import BUILT_WITH, LAYER_OF, Models
+from waybill.models.marts import FACT, date_dimension
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF, deduplicate_orders
 from waybill.operators.reshape import stack
 from waybill.operators.skew import filter_by_keys
+from waybill.plans.build import follow_fact, keep_marts
+from waybill.plans.lookups import store_lookups
 from waybill.session import side_by_side
-from waybill.storage import Store, materialize
+from waybill.sources.specs import LOOKUPS, ORDERS, SOURCES
+from waybill.storage import LOAD, Store, exists, load_of, matching_names, materialize, touch
 
 LAYER = "incremental"
+# The models that are restated order by order, each with its column of order ids.
+_BY_ORDER = {"shipment_costs": ORDER_ID, "orders_with_shipments": ORDER_ID, FACT: "sales_order_id"}
+_RAW = tuple(source.name for source in SOURCES)
 
 
 def _add_invoice_totals(rows: DataFrame) -> DataFrame:
@@ -32,44 +43,56 @@ def _uses(shipments: DataFrame) -> DataFrame:
 
 
 class _History:
-    """The staged form of all loads so far."""
+    """The staged form of all loads so far, about to take in the rows of `load`."""
 
     def __init__(self, store: Store, load: Models):
-        def table(kind: type, name: str, rows: DataFrame, key: str):
-            return kind(store.spark, store.path(LAYER, name), rows.schema, id_range(key))
+        self.spark, self.load, self._new_rows = store.spark, load, {}
+
+        def table(kind: type, name: str, rows: DataFrame, layout: object):
+            path = store.path(LAYER_OF.get(name, LAYER), name)
+            opened = kind(store.spark, path, rows.schema, layout)
+            self._new_rows[opened] = rows
+            return opened
 
-        self.spark = store.spark
+        shipments, milestones = load.stg_shipments, load.shipment_milestones
         self.orders = table(MergeTable, "orders", load.stg_sales_orders, ORDER_ID)
-        self.milestones = table(MergeTable, "milestones", load.shipment_milestones, ORDER_ID)
-        self.shipments = table(AppendTable, "shipments", load.stg_shipments, ORDER_ID)
-        self.uses = table(AppendTable, "reference_uses", _uses(load.stg_shipments), SHIPMENT_REF)
+        self.milestones = table(MergeTable, "shipment_milestones", milestones, ORDER_ID)
         self.invoices = table(MergeTable, "invoice_totals", load.invoice_totals, SHIPMENT_REF)
+        self.shipments = table(AppendTable, "shipments", shipments, id_range(ORDER_ID))
+        self.uses = table(AppendTable, "reference_uses", _uses(shipments), id_range(SHIPMENT_REF))
 
-    def add(self, load: Models, load_id: str) -> None:
-        updates = (
-            lambda: self.orders.fold_in(load.stg_sales_orders, deduplicate_orders, load_id),
-            lambda: self.milestones.fold_in(
-                load.shipment_milestones, intermediate.combine_milestones, load_id
-            ),
-            lambda: self.shipments.append(load.stg_shipments, load_id),
-            lambda: self.uses.append(_uses(load.stg_shipments), load_id),
-            lambda: self.invoices.fold_in(load.invoice_totals, _add_invoice_totals, load_id),
-        )
-        side_by_side(self.spark, lambda update: update(), updates)
+    def start_over(self) -> None:
+        """Make the load all that there is."""
+        side_by_side(self.spark, lambda table: table.create(self._new_rows[table]), self._new_rows)
+
+    def add(self, load_id: str) -> None:
+        folds = {
+            self.orders: deduplicate_orders,
+            self.milestones: intermediate.combine_milestones,
+            self.invoices: _add_invoice_totals,
+        }
 
-    def orders_touched_by(self, load: Models) -> DataFrame:
+        def add_to(table: MergeTable | AppendTable) -> None:
+            if table in folds:
+                table.fold_in(self._new_rows[table], folds[table], load_id)
+            else:
+                table.append(self._new_rows[table], load_id)
+
+        side_by_side(self.spark, add_to, self._new_rows)
+
+    def touched_orders(self) -> DataFrame:
         """Orders that the load names, and those with a shipment that one of its invoices names."""
-        invoiced = load.stg_carrier_invoices.select(SHIPMENT_REF).distinct()
+        invoiced = self.load.stg_carrier_invoices.select(SHIPMENT_REF).distinct()
         mentions = (
-            load.order_exports,
-            load.stg_warehouse_events,
-            load.stg_shipments,
+            self.load.order_exports,
+            self.load.stg_warehouse_events,
+            self.load.stg_shipments,
             filter_by_keys(self.uses.read_near(invoiced), invoiced, SHIPMENT_REF),
         )
-        return stack(rows.select(ORDER_ID) for rows in mentions).distinct()
+        return materialize(stack(rows.select(ORDER_ID) for rows in mentions).distinct())
 
-    def models(self, load: Models, orders: DataFrame | None = None) -> Models:
-        """Models over all that is known of the given orders, or of all, with the load's lookups."""
+    def models(self, lookups: Mapping[str, DataFrame], orders: DataFrame | None) -> Models:
+        """Models over all that is known of the given orders, or of all, with their joins done."""
 
         def rows(table: MergeTable | AppendTable) -> DataFrame:
             if orders is None:
@@ -79,33 +102,91 @@ class _History:
         found = side_by_side(self.spark, rows, [self.orders, self.milestones, self.shipments])
         shipments = found[self.shipments] if orders is None else materialize(found[self.shipments])
         totals = self.invoices.read() if orders is None else self.invoices.read_near(shipments)
-        return Models(
-            load.table,
+        models = Models(
+            lookups.get,
             stg_sales_orders=found[self.orders],
             shipment_milestones=found[self.milestones],
             stg_shipments=shipments,
             invoice_totals=totals,
         )
+        models.use("shipment_costs", materialize(models.shipment_costs))
+        return models
+
+
+class Ledger:
+    """Which raw loads the models have. Its marks lie inside the tables that they speak of, so they
+    vanish when an ingestion, a build or a restatement replaces one of those."""
+
+    def __init__(self, store: Store):
+        self.store, self.spark = store, store.spark
+        self._merged = store.path("raw", f"{ORDERS.name}/_merged")
+        tables = (*_RAW, "shipment_milestones", *_BY_ORDER)
+        self._seals = [store.path(LAYER_OF.get(name, "raw"), f"{name}/_in_step") for name in tables]
+
+    def has(self, load_id: str) -> bool:
+        return exists(self.spark, f"{self._merged}/{load_id}")
+
+    def _open_loads(self) -> set[str]:
+        folders = matching_names(self.spark, self.store.path("raw", f"*/{LOAD}=*"))
+        loads = {folder.removeprefix(f"{LOAD}=") for folder in folders}
+        return loads - {*matching_names(self.spark, f"{self._merged}/*")}
+
+    def lacks_only(self, load_id: str) -> bool:
+        """Whether merges have kept the models in step with all raw rows but those of this load."""
+        is_sealed = all(exists(self.spark, seal) for seal in self._seals)
+        return is_sealed and self._open_loads() == {load_id}
+
+    def record_all(self) -> None:
+        """Note that the models have every raw row. A load that is only half there stays open."""
+        loads, has = self._open_loads(), self.store.has
+        whole = {load for load in loads if all(has("raw", load_of(name, load)) for name in _RAW)}
+        for load_id in whole:
+            touch(self.spark, f"{self._merged}/{load_id}")
+        for seal in self._seals if whole == loads else ():
+            touch(self.spark, seal)
+
+
+def _restate(history: _History, store: Store, orders: DataFrame | None, load_id: str) -> None:
+    """Write the models of these orders, or of all, and what is derived from the whole fact."""
+    models = history.models({name: store.read(BUILT_WITH, name) for name in LOOKUPS}, orders)
+
+    def write(name: str) -> DataFrame:
+        rows, key = models[name], _BY_ORDER[name]
+        table = MergeTable(store.spark, store.path(LAYER_OF[name], name), rows.schema, key)
+        if orders is None:
+            table.create(rows)
+        else:
+            table.replace(orders.toDF(key), rows, load_id)
+        return table.read()
+
+    stored = side_by_side(store.spark, write, _BY_ORDER)
+    store.write("marts", "dim_date", date_dimension(stored["orders_with_shipments"]))
+    follow_fact(stored[FACT], store)
 
 
 def merge_load(load: Models, store: Store, load_id: str) -> DataFrame:
     """Merge new raw rows, given as models over just those rows, and return the stored fact.
 
-    The fact then equals a full build over all loads so far, as long as the lookups stay the same.
-    A `load_id` that was merged before changes nothing.
+    The store then equals a build over all its raw rows. The load's lookups are used only if the
+    store has none. A `load_id` that was merged before changes nothing.
     """
-    path = store.path(LAYER, FACT)
-    fact = MergeTable(store.spark, path, load.fact.schema, id_range("sales_order_id"))
-    if fact.has_merged(load_id):
-        return fact.read()
-    history = _History(store, load)
-    history.add(load, load_id)
-    if fact.is_new():
-        return fact.create(history.models(load).fact, load_id)
-
-    def restate(stored: DataFrame, orders: DataFrame) -> DataFrame:
-        untouched = filter_by_keys(stored, orders, "sales_order_id", "anti")
-        return untouched.unionByName(history.models(load, orders.toDF(ORDER_ID)).fact)
-
-    fact.merge(history.orders_touched_by(load).toDF("sales_order_id"), restate, load_id)
-    return fact.read()
+    ledger = Ledger(store)
+    if not ledger.has(load_id):
+        if missing := [name for name in LOOKUPS if not store.has("lookups", name)]:
+            store_lookups({name: load.table(name) for name in missing}, store)
+
+        def add_raw(name: str) -> DataFrame:
+            return store.write("raw", load_of(name, load_id), load.table(name))
+
+        added = side_by_side(store.spark, add_raw, _RAW)
+        if ledger.lacks_only(load_id):
+            history = _History(store, Models(added.get))
+            history.add(load_id)
+            _restate(history, store, history.touched_orders(), load_id)
+        else:
+            history = _History(store, Models.of_store(store))
+            history.start_over()
+            keep_marts(history.load, store, ["dim_carrier", "dim_warehouse"])
+            _restate(history, store, None, load_id)
+        ledger.record_all()
+    return store.read("marts", FACT)

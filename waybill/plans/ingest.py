@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.delimited import normalized_name
 from waybill.functions.measures import total
 from waybill.operators.reshape import constant_rows, labelled, stack
 from waybill.session import side_by_side
-from waybill.sources.scans import scan
+from waybill.sources.folders import read_deliveries
+from waybill.sources.scans import raw_rows
 from waybill.sources.specs import SOURCES, Source
-from waybill.sources.validation import OK, accepted_files, is_source_file, validate_drops
-from waybill.storage import Store
+from waybill.sources.tables import LANDED_SCHEMA, read_table
+from waybill.sources.validation import (
+    OK,
+    accepted_files,
+    drop_verdicts,
+    judge_deliveries,
+    of_accepted_drops,
+    texts,
+)
+from waybill.sources.whole_files import with_checksums, write_deliveries
+from waybill.storage import Store, load_of, materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,49 +35,116 @@ class DeliveryRejected(Exception):
     """A strict ingestion met a faulty file and loaded nothing."""
 
 
-def ingest(files: DataFrame, store: Store, strict: bool = False) -> DataFrame:
-    """Overwrite the landing area and the raw tables with the drops whose four files are all sound.
+@dataclass(frozen=True)
+class Accepted:
+    """The `files` of accepted drops, and in `outlines` what validation found out about each."""
 
-    Every verdict goes to `audit/validation` and every fault to `audit/failed_files`. With `strict`,
-    a single fault leaves landing area and raw tables as they were. Returns one line per raw table.
-    """
-    verdicts = store.write("audit", "validation", validate_drops(files))
+    files: DataFrame
+    outlines: DataFrame
+
+    @classmethod
+    def landed(cls, store: Store, load_id: str) -> Accepted:
+        """What `land` stored under this id."""
+        path = store.path("landing", load_of("files", load_id))
+        files = store.spark.read.schema(LANDED_SCHEMA).parquet(path)
+        return cls(files, store.read("landing", load_of("outlines", load_id)))
+
+    def land(self, store: Store, load_id: str | None = None) -> Accepted:
+        """Add the files to the landing area as one load or, without an id, replace all of it."""
+
+        def write(name: str) -> DataFrame:
+            rows, folders = getattr(self, name), ["file_name"] if name == "files" else []
+            if load_id:
+                return store.write("landing", load_of(name, load_id), rows, folders)
+            rows = labelled(rows, load_id="all")
+            return store.write("landing", name, rows, ["load_id", *folders]).drop("load_id")
+
+        return Accepted(**side_by_side(store.spark, write, ["files", "outlines"]))
+
+    @cached_property
+    def _names(self) -> list[tuple[str, str]]:
+        """Each source with every column name that any of its files has."""
+        headers = self.outlines.select("source", F.explode("header").alias("header"))
+        names = headers.select("source", normalized_name(F.col("header")).alias("name"))
+        return sorted(names.where("name != ''").distinct().collect())
+
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The records of each source. Undeclared columns follow the others, in upper case."""
+
+        def new_names(source: Source) -> list[str]:
+            declared = {column.upper() for column in source.columns}
+            return [name for of, name in self._names if of == source.name and name not in declared]
+
+        return {source.name: raw_rows(self.files, source, new_names(source)) for source in SOURCES}
+
+
+def validate(files: DataFrame, store: Store, strict: bool = False) -> tuple[Accepted, DataFrame]:
+    """What may be loaded, and all verdicts. Those are stored in `audit/validation`, and the faults
+    in `audit/failed_files`. With `strict`, a single fault stops the job."""
+    judged = materialize(judge_deliveries(files))
+    verdicts = store.write("audit", "validation", drop_verdicts(judged))
     failed = verdicts.where(F.col("outcome") != OK).drop("drop_accepted")
     if faults := store.write("audit", "failed_files", failed).count():
         message = f"{faults} source files failed validation: {store.path('audit', 'failed_files')}"
         if strict:
             raise DeliveryRejected(message)
         log.warning(message)
+    outlines = of_accepted_drops(judged.where(F.isnotnull("source")), verdicts)
+    return Accepted(accepted_files(files, verdicts), outlines), verdicts
 
-    landed = store.write("landing", "files", accepted_files(files, verdicts), ["file_name"])
 
-    def load(source: Source) -> DataFrame:
-        return store.write("raw", source.name, scan(landed, source).select(*source.columns))
+def ingest(files: DataFrame, store: Store, strict: bool = False) -> DataFrame:
+    """Overwrite the landing area and the raw tables with the drops whose four files are all sound.
 
-    return _load_report(files, landed, side_by_side(store.spark, load, SOURCES))
+    With `strict`, a single fault leaves landing area and raw tables as they were. Returns one line
+    per raw table.
+    """
+    accepted, verdicts = validate(files, store, strict)
+    landed = accepted.land(store)
+    tables = landed.raw_tables()
+    raw = side_by_side(store.spark, lambda name: store.write("raw", name, tables[name]), tables)
+    return _load_report(verdicts, landed.outlines, raw)
 
 
-def _load_report(files: DataFrame, landed: DataFrame, raw: dict[Source, DataFrame]) -> DataFrame:
-    # A large file comes as several rows. One that was not landed has no `bytes`.
-    file = [F.substring_index("file_name", ".", 1).alias("raw_table"), "drop_id"]
-    sizes = (
-        landed.select(*file, F.length("content").alias("bytes"))
-        .unionByName(files.where(is_source_file()).select(*file), allowMissingColumns=True)
-        .groupBy("raw_table", "drop_id")
-        .agg(F.sum("bytes").alias("bytes"))
-    )
-    parts = [sizes, constant_rows(files.sparkSession, [{"raw_table": s.name} for s in raw])]
-    for source, table in raw.items():
+def _load_report(verdicts: DataFrame, outlines: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
+    rejected = verdicts.where("NOT drop_accepted AND outcome != 'missing_file'")
+    parts = [
+        constant_rows(verdicts.sparkSession, [{"source": name} for name in raw]),
+        outlines.select("source", "size_bytes"),
+        rejected.select("source", "outcome"),
+    ]
+    for source in SOURCES:
         nulls = sum(F.isnull(column).cast("int") for column in source.columns)
-        parts.append(labelled(table.select(nulls.alias("nulls")), raw_table=source.name))
+        parts.append(labelled(raw[source.name].select(nulls.alias("nulls")), source=source.name))
     return (
         stack(parts, fill_missing=True)
-        .groupBy("raw_table")
+        .groupBy(F.col("source").alias("raw_table"))
         .agg(
-            F.count("bytes").alias("files_loaded"),
-            total("bytes").alias("bytes_landed"),
-            (F.count("drop_id") - F.count("bytes")).alias("files_rejected"),
+            F.count("size_bytes").alias("files_loaded"),
+            total("size_bytes").alias("bytes_landed"),
+            F.count("outcome").alias("files_rejected"),
             F.count("nulls").alias("rows_loaded"),
             total("nulls").alias("null_values"),
         )
     )
+
+
+def undeclared_values(store: Store) -> DataFrame:
+    """Every value that the raw tables have in a column which their source does not declare."""
+
+    def values(source: Source) -> DataFrame:
+        rows = store.read("raw", source.name)
+        cells = F.map_from_arrays(texts(rows.columns), F.array("*"))
+        record_id = F.col(source.columns[0]).alias("record_id")
+        found = rows.select(record_id, F.explode(cells).alias("column_name", "raw_value"))
+        is_new = ~F.col("column_name").isin(*source.columns) & F.isnotnull("raw_value")
+        return labelled(found.where(is_new), raw_table=source.name)
+
+    return stack(map(values, SOURCES))
+
+
+def restore_files(store: Store, folder: str) -> DataFrame:
+    """Write the landed files into a folder per drop, and list them as read back from there."""
+    write_deliveries(read_table(store.spark, store.root, "landing_files"), folder)
+    restored = with_checksums(read_deliveries(store.spark, folder))
+    return restored.select("drop_id", "file_name", "size_bytes", "sha256")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
 from waybill.models import marts
+from waybill.models.catalog import BUILT_WITH, Models
 from waybill.operators.reshape import labelled, stack
+from waybill.plans.build import follow_fact
 from waybill.session import side_by_side
 from waybill.sources.carrier_sheet import clean_lookup
 from waybill.sources.folders import read_text_csv
@@ -47,12 +49,12 @@ def load_lookups(csv_dir: str, store: Store) -> DataFrame:
 def remap_carriers(sheet_lines: DataFrame, store: Store) -> DataFrame:
     """Bring a built store in line with the carrier sheet, and report who moved between carriers.
 
-    The fact is restated from the stored `shipment_costs`, which has the spellings, without a
-    shuffle and without reading the sources again. The lookup is replaced last, so a run that was
-    stopped reports the same moves when it is started again.
+    The fact is restated from the stored `shipment_costs`, which has the spellings, and from the
+    warehouse lookup that it was built with, so nothing but the carrier changes. The lookups are
+    replaced last, so a run that was stopped reports the same moves when it is started again.
     """
-    costs = store.read("intermediate", "shipment_costs")
-    old = store.read("lookups", "carrier_mapping")
+    built = Models.as_built(store)
+    costs, old = built.shipment_costs, built.carrier_mapping
     new = materialize(clean_lookup(sheet_lines).drop("line_no"))
     rows = marts.with_carrier_id(costs, old, "old_carrier_id")
     moves = (
@@ -65,12 +67,11 @@ def remap_carriers(sheet_lines: DataFrame, store: Store) -> DataFrame:
             total("freight_cost_jpy").alias("freight_jpy"),
         )
     )
-    fact = marts.shipment_fact(costs, new, store.read("lookups", "warehouse_mapping"))
-    tables = {
-        ("audit", "carrier_moves"): moves,
-        ("marts", marts.FACT): fact,
-        ("marts", "dim_carrier"): marts.carrier_dimension(new),
-    }
-    written = side_by_side(store.spark, lambda table: store.write(*table, tables[table]), tables)
-    store.write("lookups", "carrier_mapping", new)
-    return written["audit", "carrier_moves"]
+    moves = store.write("audit", "carrier_moves", moves)
+    lookups = {"carrier_mapping": new, "warehouse_mapping": built.warehouse_mapping}
+    restated = Models(built.table, shipment_costs=costs, **lookups)
+    side_by_side(store.spark, lambda name: restated.keep(name, store), [marts.FACT, "dim_carrier"])
+    follow_fact(restated.fact, store)
+    for layer in ("lookups", BUILT_WITH):
+        store.write(layer, "carrier_mapping", new)
+    return moves

@@ -1,11 +1,14 @@
-"""Offering the tables to SQL: as views of a session, or in the catalog for reporting tools."""
+"""Offering the tables to SQL: as views of a session, or under lasting names in the catalog."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from waybill.models import staging
 from waybill.models.catalog import LAYERS, STORED, Models
 from waybill.operators.reshape import constant_rows
+from waybill.plans.build import CUBE
+from waybill.quality.quarantine import QUARANTINE, TRUSTED
 from waybill.sources.specs import LOOKUPS, SOURCES
 from waybill.storage import Store, full_uri
 
@@ -13,43 +16,84 @@ PUBLISHED = (
     *(("raw", source.name) for source in SOURCES),
     *(("lookups", name) for name in LOOKUPS),
     *STORED,
-    ("marts", "kpi_cube"),
+    CUBE,
+    TRUSTED,
+    QUARANTINE,
 )
+# Where a store keeps the names and definitions that it has published.
+ENTRIES = ("catalog", "entries")
+_Entry = Row("model", "layer", "materialized", "name", "definition")
 
 
-def offer_views(models: Models) -> None:
-    """Make every raw table, lookup and model a temporary view under its own name."""
-    for name in (*(source.name for source in SOURCES), *LOOKUPS):
-        models.table(name).createOrReplaceTempView(name)
-    for names in LAYERS.values():
-        for name in names:
-            models[name].createOrReplaceTempView(name)
+def offer_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every table and model of a data folder or a store a temporary view of its own name."""
+    models, store = Models.open(spark, data_dir), Store(spark, data_dir)
+    views = {name: models.table(name) for name in (*(source.name for source in SOURCES), *LOOKUPS)}
+    views |= {name: models[name] for names in LAYERS.values() for name in names}
+    others = {*PUBLISHED} - {*STORED}
+    views |= {name: store.read(layer, name) for layer, name in others if store.has(layer, name)}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
 
 
 def _location(spark: SparkSession, table: str) -> str | None:
-    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", args=[table])
-    found = details.where("col_name = 'Location'").first()
-    return found and full_uri(spark, found.data_type)
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", args=[table]).collect()
+    found = [row.data_type for row in details if row.col_name == "Location"]
+    return full_uri(spark, found[-1]) if found else None
 
 
-def register_tables(store: Store, prefix: str = "") -> DataFrame:
-    """Enter the store's tables in the session's catalog as `<prefix><layer>.<name>`, and list them.
+def _enter(store: Store, entry: Row) -> None:
+    """Put one entry into the session's catalog, in the place of an earlier one of this store."""
+    spark, name = store.spark, entry["name"]
+    home = full_uri(spark, store.path("catalog", entry.layer)).replace("'", r"\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]} LOCATION '{home}'")
+    if entry.materialized == "view":
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {entry.definition}")
+        return
+    location = full_uri(spark, store.path(entry.layer, entry.model))
+    if spark.catalog.tableExists(name):
+        is_external = spark.catalog.getTable(name).tableType == "EXTERNAL"
+        if not is_external or _location(spark, name) != location:
+            raise ValueError(f"{name} exists and is not the table at {location}")
+        spark.sql(f"DROP TABLE {name}")
+    schema = store.read(entry.layer, entry.model).schema
+    spark.catalog.createTable(name, location, "parquet", schema, recursiveFileLookup="true")
 
-    The entries are external tables: they copy nothing, show each later build, and can be dropped
-    without harm to the store. An entry that points elsewhere is left alone and stops the job.
+
+def publish(store: Store, prefix: str = "") -> DataFrame:
+    """Enter the store's models in the session's catalog as `<prefix><layer>.<name>`, and list them.
+
+    Staging models become views, which always show the current raw rows. The others are external
+    tables: they copy nothing, show each later build, and can be dropped without harm to the store.
+    Publishing again replaces the definitions, but a table that points elsewhere is left alone and
+    stops the job. The list is kept in the store as well, for `attach`.
     """
-    spark, entries = store.spark, []
-    for layer, name in PUBLISHED:
-        if not store.has(layer, name):
-            continue
-        table, location = f"{prefix}{layer}.{name}", full_uri(spark, store.path(layer, name))
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", args=[prefix + layer])
-        if not spark.catalog.tableExists(table):
-            spark.catalog.createTable(table, location, "parquet")
-        elif _location(spark, table) != location:
-            raise ValueError(f"{table} exists and is not the table at {location}")
-        spark.catalog.refreshTable(table)
-        entries.append({"table": table, "location": location})
+    if not f"{prefix}raw".isidentifier():
+        raise ValueError(f"a prefix must be usable in a database name, unlike {prefix!r}")
+
+    def entry(layer: str, model: str, materialized: str, definition: str = "") -> Row:
+        return _Entry(model, layer, materialized, f"{prefix}{layer}.{model}", definition)
+
+    entries = [entry(*table, "table") for table in PUBLISHED if store.has(*table)]
+    for source, model in zip(SOURCES, LAYERS["staging"]):
+        if store.has("raw", source.name):
+            statement = staging.as_sql(store.spark, source, f"{prefix}raw.{source.name}")
+            entries.append(entry("staging", model, "view", statement))
     if not entries:
         raise ValueError(f"{store.root} has no tables to publish")
-    return constant_rows(spark, entries)
+    for one in entries:
+        _enter(store, one)
+    listed = constant_rows(store.spark, [one.asDict() for one in entries])
+    return store.write(*ENTRIES, listed).drop("definition")
+
+
+def attach(store: Store) -> list[Row]:
+    """Make a published store's names usable in a session, even one without a shared catalog.
+
+    Returns the `model`, `layer`, `materialized` and `name` of each entry.
+    """
+    entries = sorted(store.read(*ENTRIES).collect(), key=lambda entry: entry.materialized == "view")
+    for entry in entries:
+        if not store.spark.catalog.tableExists(entry["name"]):
+            _enter(store, entry)
+    return entries

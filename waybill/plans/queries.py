@@ -8,7 +8,7 @@ from waybill.models.catalog import Models
 from waybill.models.marts import FACT
 from waybill.plans import tracking
 from waybill.plans.build import build, ingest_and_build, restart_drill
-from waybill.plans.ingest import ingest
+from waybill.plans.ingest import ingest, restore_files, undeclared_values
 from waybill.plans.lookups import remap_carriers, store_lookups
 from waybill.session import side_by_side
 from waybill.sources.specs import LOOKUPS
@@ -38,6 +38,24 @@ def ingest_source_files(
     return ingest(read_files(spark, data_dir), store)
 
 
+def keep_new_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the raw tables with every delivered column, and list the values of undeclared ones."""
+    store = _other_store(spark, data_dir, output_dir)
+    ingest(read_files(spark, data_dir), store)
+    return undeclared_values(store)
+
+
+def restore_landed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land the accepted deliveries, write them out again as files, and list their checksums."""
+    store = _other_store(spark, data_dir, output_dir)
+    ingest(read_files(spark, data_dir), store)
+    return restore_files(store, f"{store.root}/restored")
+
+
 def build_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,8 @@ The higher drop is the newer export, whenever it arrived.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,11 @@ def upsert_shipments(reported: DataFrame, store: Store) -> DataFrame:
     The newest report of a key wins, so loads may come in any order or twice. Returns the table.
     """
 
-    def table(name: str, locality: Column) -> MergeTable:
-        return MergeTable(store.spark, store.path("tracking", name), reported.schema, locality)
+    def table(name: str, *layout: object) -> MergeTable:
+        return MergeTable(store.spark, store.path("tracking", name), reported.schema, *layout)
 
-    current = table("current", id_range(ORDER_ID))
-    set_aside = table("set_aside", id_range("drop_id", digits=4))
+    current = table("current", ORDER_ID)
+    set_aside = table("set_aside", "drop_id", partial(id_range, digits=4))
     updates = (
         lambda: current.fold_in(_newest(reported.where(_has_key())), _newest),
         lambda: set_aside.fold_in(reported.where(~_has_key()), lambda rows: rows.distinct()),

@@ -9,8 +9,15 @@ from waybill.models.marts import FACT
 from waybill.operators.frequent import dominant_values
 from waybill.operators.reshape import labelled, stack
 from waybill.quality import mart_checks, repairs, source_checks, volumes
+from waybill.quality.quarantine import split_fact
 from waybill.quality.reconciliation import invoice_fates, row_count_trace
-from waybill.quality.schema_tests import run_tests, tested_columns
+from waybill.quality.schema_tests import (
+    failing_values,
+    list_failures,
+    read_tests,
+    run_tests,
+    tested_columns,
+)
 from waybill.quality.suite import run_suite
 from waybill.sources.specs import EVENTS, INVOICES, ORDERS, TRACKING
 from waybill.storage import Store, materialize
@@ -31,6 +38,24 @@ def run_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tests(models).report
 
 
+def run_declared_tests(
+    spark: SparkSession, data_dir: str, tests_file: str | None = None
+) -> DataFrame:
+    """Run the tests declared in a file, on any model or lookup, and list the values that fail."""
+    models = Models.open(spark, data_dir)
+    tests = read_tests(spark, models, tests_file)
+    return list_failures(failing_values(models, tests), tests)
+
+
+def quarantine_fact_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the fact rows that pass every test as a trusted mart, and the others with reasons."""
+    rows = split_fact(materialize(Models.open(spark, data_dir).fact), Store.at(spark, output_dir))
+    shown = ["shipment_id", "sales_order_id", "ship_date", "freight_cost_jpy", "shipment_status"]
+    return rows.select(*shown, "failed_tests", "stored_in")
+
+
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace row counts from the raw orders to the fact."""
     return row_count_trace(Models.open(spark, data_dir))
@@ -137,7 +162,7 @@ def order_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inferred_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the carrier of each vendor account and the warehouse of each warehouse number."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, data_dir).afresh()
     return repairs.inferred_mappings(
         models.stg_carrier_invoices, models.references, models.orders, models.shipment_milestones
     )

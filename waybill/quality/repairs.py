@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.parsing import digits_only, further_date_styles, lower_ascii, sheet_date
 from waybill.models.staging import FIELDS, ORDER_ID, SHIPMENT_REF
 from waybill.operators.frequent import usual_value
-from waybill.operators.ordered import join_as_of
+from waybill.operators.ordered import in_sequence, join_as_of
 from waybill.operators.reshape import keep_first, labelled, stack
 from waybill.operators.skew import broadcast_if_small, join_many_to_one, look_up
 from waybill.sources.specs import EVENTS, TRACKING
@@ -16,8 +18,6 @@ from waybill.storage import materialize
 
 # Two names are close if they need at most one edit per this many characters of the longer one.
 CHARACTERS_PER_EDIT = 3
-# Carriers bill within this many days of dispatch.
-BILLING_DAYS = 30
 
 
 def recovered_dates(raw_tracking: DataFrame) -> DataFrame:
@@ -133,12 +133,20 @@ def inferred_mappings(
     )
 
 
+def _ranked(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The stored `rows` with a key of their `group` and their `position` in it."""
+    keyed = materialize(rows.withColumn("group", F.to_json(F.struct(*group))))
+    return in_sequence(keyed, "group", [*map(F.asc_nulls_last, order)], order).drop("next")
+
+
 def suggested_shipments(invoices: DataFrame, references: DataFrame) -> DataFrame:
     """Every posting without a known shipment, with the uninvoiced one that it most likely bills.
 
-    That is a shipment of the vendor's usual carrier whose freight equals the amount: the latest
-    one within `BILLING_DAYS` before the invoice. `equal_candidates` counts those of the same day,
-    of which the least reference is given. `references` are those of `Models`.
+    That is a shipment of the vendor's usual carrier whose freight equals the amount, from the last
+    day with any up to the invoice date. `equal_candidates` counts those of that day, and
+    `billing_days` is the time from then to the invoice. The postings that point to one day are
+    paired with its shipments in order, so none is proposed twice; postings left over get none.
+    `references` are those of `Models`.
     """
     references = materialize(references)
     carriers = references.select(SHIPMENT_REF, "carrier_id", F.lit(True).alias("is_known"))
@@ -148,22 +156,26 @@ def suggested_shipments(invoices: DataFrame, references: DataFrame) -> DataFrame
     strays = materialize(look_up(strays, materialize(vendors), "vendor_id"))
 
     bill = ["carrier_id", "invoice_amount_jpy"]
-    uninvoiced = (
+    alike = [*bill, "ship_date"]
+    uninvoiced = materialize(
         references.join(postings.select(SHIPMENT_REF).distinct(), SHIPMENT_REF, "anti")
-        .withColumnRenamed("freight_jpy", "invoice_amount_jpy")
-        .groupBy(*bill, "ship_date")
-        .agg(F.min(SHIPMENT_REF).alias("suggested_ref"), F.count("*").alias("equal_candidates"))
-        .withColumn("invoice_date", F.col("ship_date"))
+        .withColumnsRenamed({"freight_jpy": "invoice_amount_jpy", SHIPMENT_REF: "suggested_ref"})
+        .dropna(subset=alike)
     )
-    in_time = F.datediff("invoice_date", "ship_date") <= BILLING_DAYS
-    return join_as_of(strays, uninvoiced, bill, "invoice_date").select(
-        "invoice_document_id",
-        "vendor_id",
-        SHIPMENT_REF,
+    days = uninvoiced.groupBy(*alike).agg(F.count("*").alias("equal_candidates"))
+    days = days.withColumn("invoice_date", F.col("ship_date"))
+    dated = join_as_of(strays, days, bill, "invoice_date")
+    posting = ["invoice_document_id", "vendor_id", SHIPMENT_REF]
+    # A row number comes last, so that even wholly repeated postings take a rank each.
+    claims = dated.withColumn("row_no", F.monotonically_increasing_id())
+    claims = _ranked(claims, alike, ["invoice_date", *posting, "row_no"])
+    offers = _ranked(uninvoiced, alike, ["suggested_ref"]).drop(*alike)
+    return claims.join(offers, ["group", "position"], "left").select(
+        *posting,
         "invoice_date",
         *bill,
-        *[
-            F.when(in_time, F.col(name)).alias(name)
-            for name in ("suggested_ref", "ship_date", "equal_candidates")
-        ],
+        "suggested_ref",
+        "ship_date",
+        "equal_candidates",
+        F.datediff("invoice_date", "ship_date").alias("billing_days"),
     )

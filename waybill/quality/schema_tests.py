@@ -1,17 +1,21 @@
-"""Declared tests on the columns of the star schema."""
+"""Declared tests on the columns of any model or lookup: the built-in ten, or those of a file."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import tomllib
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from importlib import resources
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
+from waybill.models.catalog import LAYER_OF
 from waybill.models.marts import FACT
 from waybill.operators.reshape import constant_rows, labelled, stack
 from waybill.quality.outcome import Outcome
+from waybill.sources.specs import LOOKUPS
 
 # The statuses that the tracking sheet is meant to use.
 ACCEPTED_STATUSES = ("Delivered", "In Transit", "Delayed", "delayed - customs")
@@ -32,19 +36,24 @@ class SchemaTest:
     model: str
     column: str
     kind: str
-    # For 'relationships': the model whose column of the same name must hold every value.
+    # For 'relationships': the model that must hold every value, and in which column if in another.
     parent: str | None = None
+    field: str | None = None
     # For 'accepted_values'.
-    values: tuple[str, ...] = ()
+    values: Sequence[object] = ()
 
     def __post_init__(self) -> None:
         if self.kind not in _FAILURES:
-            raise ValueError(f"unknown kind of test: {self.kind}")
+            raise ValueError(f"unknown kind of test {self.kind}")
+        if (self.kind == "relationships") != bool(self.parent):
+            raise ValueError("a parent belongs to every relationships test and to no other")
 
-    def suspects(self) -> Column:
+    def suspects(self, rows: DataFrame) -> Column:
         """Whether a row could fail the test, as far as the row alone can tell."""
         if self.kind == "accepted_values":
-            return ~F.col(self.column).isin(*self.values)
+            kind = rows.schema[self.column].dataType
+            listed = [F.lit(value).cast("string").try_cast(kind) for value in self.values]
+            return F.isnotnull(self.column) & ~F.col(self.column).isin(listed).eqNullSafe(True)
         return F.isnull(self.column) if self.kind == "not_null" else F.isnotnull(self.column)
 
 
@@ -62,6 +71,44 @@ SCHEMA_TESTS = (
 )
 
 
+class FaultyDeclaration(ValueError):
+    """A file of tests names something that does not exist. The message lists every such place."""
+
+
+def _unknown_names(test: SchemaTest, models: Mapping[str, DataFrame]) -> Iterator[str]:
+    parents = [(test.parent, test.field or test.column)] if test.parent else []
+    for model, column in [(test.model, test.column), *parents]:
+        if model not in (*LAYER_OF, *LOOKUPS):
+            yield f"unknown model {model}"
+        elif column not in models[model].columns:
+            yield f"{model} has no column {column}"
+
+
+def read_tests(
+    spark: SparkSession, models: Mapping[str, DataFrame], path: str | None = None
+) -> list[SchemaTest]:
+    """The tests in a TOML file like `declared_tests.toml`, which is also the default."""
+    if path:
+        text = "".join(row.value for row in spark.read.text(path, wholetext=True).collect())
+    else:
+        text = resources.files(__package__).joinpath("declared_tests.toml").read_text("utf-8")
+    tests, faults = [], []
+    for model, columns in tomllib.loads(text).items():
+        for column, declarations in columns.items():
+            for one in declarations if isinstance(declarations, list) else [declarations]:
+                details = one if isinstance(one, dict) else {"kind": one}
+                try:
+                    test = SchemaTest(model, column, **details)
+                except (TypeError, ValueError) as fault:
+                    faults.append(f"{model}.{column}: {fault}")
+                else:
+                    faults += [f"{model}.{column}: {name}" for name in _unknown_names(test, models)]
+                    tests.append(test)
+    if faults or not tests:
+        raise FaultyDeclaration("; ".join(faults) or f"{path} declares no tests")
+    return tests
+
+
 def declared(kind: str) -> list[SchemaTest]:
     """The declared tests of one kind."""
     return [test for test in SCHEMA_TESTS if test.kind == kind]
@@ -75,13 +122,15 @@ def tested_columns(model: str) -> list[str]:
 def _evidence(models: Mapping[str, DataFrame], tests: Sequence[SchemaTest]) -> DataFrame:
     """The suspect values of every test, and the values that the parents hold, by `test_no`."""
 
-    def value(test: SchemaTest) -> Column:
-        return F.col(test.column).cast("string").alias("value")
+    def value(column: str) -> Column:
+        return F.col(column).cast("string").alias("value")
 
     parts = []
     for model in dict.fromkeys(test.model for test in tests):
         suspects = [
-            F.struct(F.when(test.suspects(), number).alias("test_no"), value(test))
+            F.struct(
+                F.when(test.suspects(models[model]), number).alias("test_no"), value(test.column)
+            )
             for number, test in enumerate(tests)
             if test.model == model
         ]
@@ -89,15 +138,13 @@ def _evidence(models: Mapping[str, DataFrame], tests: Sequence[SchemaTest]) -> D
         parts.append(labelled(rows, is_parent=False))
     for number, test in enumerate(tests):
         if test.parent:
-            parents = models[test.parent].select(value(test))
+            parents = models[test.parent].select(value(test.field or test.column))
             parts.append(labelled(parents, test_no=number, is_parent=True))
     return stack(parts)
 
 
-def run_tests(
-    models: Mapping[str, DataFrame], tests: Sequence[SchemaTest] = SCHEMA_TESTS
-) -> Outcome:
-    """Run all tests as one query, which takes one pass over each model however many it has."""
+def failing_values(models: Mapping[str, DataFrame], tests: Sequence[SchemaTest]) -> DataFrame:
+    """`test_no`, `value`, its `rows` and `failures`. All tests of a model share one pass."""
     evidence = _evidence(models, tests)
     values = evidence.groupBy("test_no", "value").agg(
         F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent")
@@ -106,10 +153,33 @@ def run_tests(
         F.when(F.col("test_no") == number, F.expr(_FAILURES[test.kind]))
         for number, test in enumerate(tests)
     ]
-    counts = values.groupBy("test_no").agg(total(F.coalesce(*failures)).alias("failures"))
+    return values.withColumn("failures", F.coalesce(*failures)).where("failures > 0")
+
+
+def _names(spark: SparkSession, tests: Sequence[SchemaTest]) -> DataFrame:
     names = [
         {"test_no": number, "model": test.model, "column_name": test.column, "test": test.kind}
         for number, test in enumerate(tests)
     ]
-    report = constant_rows(evidence.sparkSession, names).join(counts, "test_no", "left").fillna(0)
+    return constant_rows(spark, names)
+
+
+def list_failures(failing: DataFrame, tests: Sequence[SchemaTest]) -> DataFrame:
+    """`failing_values` under the names of their tests."""
+    named = failing.join(F.broadcast(_names(failing.sparkSession, tests)), "test_no")
+    found = ["value AS failing_value", "rows AS failing_rows"]
+    return named.selectExpr("model", "column_name", "test", *found).distinct()
+
+
+def outcome_of(failing: DataFrame, tests: Sequence[SchemaTest]) -> Outcome:
+    """One line per test, with the number of failures among its `failing_values`."""
+    counts = failing.groupBy("test_no").agg(total("failures").alias("failures"))
+    report = _names(failing.sparkSession, tests).join(counts, "test_no", "left").fillna(0)
     return Outcome(report.drop("test_no").withColumn("passed", F.col("failures") == 0))
+
+
+def run_tests(
+    models: Mapping[str, DataFrame], tests: Sequence[SchemaTest] = SCHEMA_TESTS
+) -> Outcome:
+    """Run all tests as one query. A failed test does not stop the others."""
+    return outcome_of(failing_values(models, tests), tests)

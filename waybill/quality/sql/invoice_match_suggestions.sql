@@ -8,11 +8,17 @@ WITH strays AS MATERIALIZED (
     SELECT * FROM shipments_by_reference
     ANTI JOIN stg_carrier_invoices USING (shipment_ref_standardized)
 ), candidates AS (
-    SELECT posting_no, min(u.shipment_ref_standardized) AS suggested_ref, ship_date,
-           count(*) AS equal_candidates
+    SELECT posting_no, ship_date,
+           list(u.shipment_ref_standardized ORDER BY u.shipment_ref_standardized) AS refs
     FROM strays JOIN uninvoiced u USING (carrier_id)
-    WHERE freight_jpy = invoice_amount_jpy AND invoice_date - ship_date BETWEEN 0 AND 30
+    WHERE freight_jpy = invoice_amount_jpy AND invoice_date >= ship_date
     GROUP BY posting_no, ship_date
     QUALIFY ship_date = max(ship_date) OVER (PARTITION BY posting_no)
 )
-SELECT * EXCLUDE (posting_no) FROM strays LEFT JOIN candidates USING (posting_no)
+SELECT * EXCLUDE (posting_no, refs, ship_date),
+       refs[row_number() OVER (
+           PARTITION BY carrier_id, invoice_amount_jpy, ship_date
+           ORDER BY invoice_date, invoice_document_id, vendor_id, shipment_ref_standardized
+       )] AS suggested_ref,
+       ship_date, len(refs) AS equal_candidates, (invoice_date - ship_date)::INT AS billing_days
+FROM strays LEFT JOIN candidates USING (posting_no)

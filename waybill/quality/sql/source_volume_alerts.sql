@@ -22,7 +22,7 @@ WITH dated AS (
 )
 SELECT *, CASE WHEN row_count = 0 THEN 'no rows'
                WHEN 2 * row_count < usual_rows THEN 'low'
-               WHEN row_count > 2 * usual_rows THEN 'high' END AS finding
+               WHEN 2 * row_count > 3 * usual_rows THEN 'high' END AS finding
 FROM compared
 WHERE finding IS NOT NULL AND usual_rows > 0
   AND (row_count - usual_rows) * (row_count - usual_rows) > 16 * usual_rows

@@ -36,8 +36,9 @@ def daily_volumes(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def unusual_days(volumes: DataFrame) -> DataFrame:
-    """Days through the latest order day with under half or over twice the usual `daily_volumes`.
+    """Days through the latest order day whose `daily_volumes` are off the usual by over a half.
 
+    A lost export leaves none of the rows and a repeated one doubles them, so the limits lie midway.
     Each count is handed on to the following weeks, so days without any row are found without a
     calendar, however far apart the dates lie.
     """
@@ -46,9 +47,8 @@ def unusual_days(volumes: DataFrame) -> DataFrame:
     today, *earlier = (total(F.when(F.col("weeks_ago") == n, F.col("count"))) for n in weeks)
     median = F.sort_array(F.array(*earlier))[WEEKS_COMPARED // 2]
     rows, usual = F.col("row_count"), F.col("usual_rows")
-    finding = (
-        F.when(rows == 0, "no rows").when(2 * rows < usual, "low").when(rows > 2 * usual, "high")
-    )
+    is_low, is_high = 2 * rows < usual, 2 * rows > 3 * usual
+    finding = F.when(rows == 0, "no rows").when(is_low, "low").when(is_high, "high")
     return (
         volumes.withColumn("weeks_ago", F.explode(F.lit(list(weeks))))
         .withColumn("day", F.date_add("day", 7 * F.col("weeks_ago")))

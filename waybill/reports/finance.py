@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
+from waybill.models.marts import with_carrier_id
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF
 from waybill.operators.clipping import clipped_rows, clipping_limits
 from waybill.operators.components import connected_components
@@ -106,6 +107,35 @@ def accruals(rows: DataFrame, invoices: DataFrame, hot: HotKeys | None = None) -
     )
 
 
+def billing_lags(
+    shipments: DataFrame, invoices: DataFrame, carrier_mapping: DataFrame
+) -> DataFrame:
+    """Per carrier, the share of shipments invoiced within each number of days after delivery.
+
+    Shipments still waiting on the latest posting day count for as long as they have waited, as in
+    a Kaplan-Meier curve. Only counts per carrier and lag are put in order.
+    """
+    as_of = invoices.agg(F.max("posting_date")).scalar()
+    postings = invoices.groupBy(SHIPMENT_REF).agg(F.min("posting_date").alias("posted"))
+    delivered = F.max("actual_delivery_date").alias("delivered")
+    wait = F.greatest(F.datediff(F.coalesce("posted", as_of), "delivered"), F.lit(0))
+    carrier = Window.partitionBy("carrier_id")
+    still_open = F.product(1 - F.col("invoiced") / F.col("waiting"))
+    return (
+        with_carrier_id(shipments.where(F.col(SHIPMENT_REF) != ""), carrier_mapping)
+        .groupBy(SHIPMENT_REF)
+        .agg(delivered, F.min("carrier_id").alias("carrier_id"))
+        .where(F.col("delivered") <= as_of)
+        .join(postings, SHIPMENT_REF, "left")
+        .withColumn("lag_days", wait)
+        .groupBy("carrier_id", "lag_days")
+        .agg(F.count("*").alias("waiting"), F.count("posted").alias("invoiced"))
+        .withColumn("waiting", F.sum("waiting").over(carrier.orderBy(F.desc("lag_days"))))
+        .where("invoiced > 0")
+        .withColumn("invoiced_share", 1 - still_open.over(carrier.orderBy("lag_days")))
+    )
+
+
 def _links(shipments: DataFrame) -> DataFrame:
     """One stored row per shipment and order that it carries, with their `freight`."""
     return materialize(
@@ -118,18 +148,29 @@ def _links(shipments: DataFrame) -> DataFrame:
 def costs_by_order(shipments: DataFrame, invoice_totals: DataFrame) -> DataFrame:
     """Each order's share of its shipments' invoices. Unlike the fact's totals, these add up.
 
-    A shipment's invoices are split by its orders' freight; less than one yen counts as one.
-    Shares are cut to whole yen, and what that leaves over goes to the shipment's least order.
+    A shipment's invoices are split by its orders' freight, in which rows that repeat an order and
+    its cost count once. Less than one yen counts as one, and unknown freight as the mean of the
+    shipment's other orders. Shares are cut to whole yen, and what that leaves over goes to the
+    shipment's least order.
     """
-    weight = F.greatest("freight", F.lit(1)).cast("decimal(19,0)")
-    links = _links(shipments).withColumn("weight", weight)
+    links = materialize(
+        shipments.where(F.isnotnull(ORDER_ID) & (F.col(SHIPMENT_REF) != ""))
+        .groupBy(SHIPMENT_REF, ORDER_ID)
+        .agg(F.sum_distinct("freight_cost_jpy").alias("freight"))
+    )
+    known = F.when(F.isnotnull("freight"), F.greatest("freight", F.lit(1))).cast("decimal(19,0)")
+    links = links.withColumn("weight", known)
+    neutral = F.expr("ifnull(sum(weight) div nullif(count(weight), 0), 1)")
+    total_weight = F.zeroifnull(F.sum("weight")) + F.count_if(F.isnull("weight")) * neutral.cast(
+        "decimal(19,0)"
+    )
     bills = (
         links.groupBy(SHIPMENT_REF)
-        .agg(F.sum("weight").alias("total_weight"))
+        .agg(neutral.alias("neutral"), total_weight.alias("total_weight"))
         .join(invoice_totals.select(SHIPMENT_REF, "total_invoiced_amount_jpy"), SHIPMENT_REF)
     )
     billed = F.col("total_invoiced_amount_jpy")
-    share = F.expr("total_invoiced_amount_jpy * weight div total_weight").alias("share")
+    share = F.expr("total_invoiced_amount_jpy * ifnull(weight, neutral) div total_weight AS share")
     shares = materialize(
         join_many_to_one(links, bills, SHIPMENT_REF).select(
             SHIPMENT_REF, ORDER_ID, "freight", billed, share
@@ -148,7 +189,7 @@ def costs_by_order(shipments: DataFrame, invoice_totals: DataFrame) -> DataFrame
         .agg(
             F.count(SHIPMENT_REF).alias("shipments"),
             F.count(billed).alias("invoiced_shipments"),
-            F.sum("freight").alias("freight_jpy"),
+            total("freight").alias("freight_jpy"),
             total("share").alias("invoiced_jpy"),
         )
     )

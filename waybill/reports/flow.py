@@ -62,8 +62,9 @@ def backlog_by_day(fact: DataFrame) -> DataFrame:
 
 
 def work_in_progress(orders: DataFrame) -> DataFrame:
-    """Per warehouse and working day, the most orders between pick start and goods issue at once.
+    """Per warehouse and day, the most orders between pick start and goods issue at once.
 
+    Every day from a warehouse's first pick to its last goods issue has a row, quiet ones included.
     Orders that lack either time, or have them in the wrong order, are left out. The running count
     is taken within each day, over at most one row per second, and then carried from day to day.
     """
@@ -91,10 +92,13 @@ def work_in_progress(orders: DataFrame) -> DataFrame:
             peak["time"].alias("time"),
         )
     )
-    history = Window.partitionBy("warehouse_id").orderBy("work_date")
-    carried = F.zeroifnull(net.over(history.rowsBetween(Window.unboundedPreceding, -1)))
+    last_day = F.max("work_date").over(Window.partitionBy("warehouse_id"))
+    growth = F.col("started") - F.col("finished")
+    days = running_balances(days, "warehouse_id", "work_date", last_day, {"closing": growth})
+    for name in ("started", "finished", "rise"):
+        days = days.withColumn(name, F.when(F.col("quiet"), 0).otherwise(F.col(name)))
     midnight = F.col("work_date").cast("timestamp_ntz")
-    return days.withColumn("carried_over", carried).select(
+    return days.withColumn("carried_over", F.col("closing") - growth).select(
         "warehouse_id",
         "work_date",
         "carried_over",

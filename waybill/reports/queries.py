@@ -120,10 +120,18 @@ def invoice_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uninvoiced_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every month end, the freight that each carrier had moved but finance had not posted."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, data_dir).afresh()
     return finance.accruals(models.deliveries, models.stg_carrier_invoices, models.hot_references)
 
 
+def invoice_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after delivery each carrier's invoices are posted, counting those still awaited."""
+    models = Models.open(spark, data_dir)
+    return finance.billing_lags(
+        models.stg_shipments, models.stg_carrier_invoices, models.carrier_mapping
+    )
+
+
 def allocated_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each shipment's invoices over its orders, so that costs per order can be summed."""
     models = Models.open(spark, data_dir)

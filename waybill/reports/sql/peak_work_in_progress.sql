@@ -5,6 +5,12 @@ WITH worked AS (
 ), moves AS (
     SELECT warehouse_id, unnest([pick_start_at, goods_issue_at]) AS moment, unnest([1, -1]) AS step
     FROM worked
+    UNION ALL
+    SELECT warehouse_id, unnest(generate_series(
+               min(pick_start_at)::DATE, max(goods_issue_at)::DATE, INTERVAL 1 DAY
+           )), 0
+    FROM worked
+    GROUP BY warehouse_id
 ), levels AS (
     SELECT *, (sum(step) OVER (PARTITION BY warehouse_id ORDER BY moment))::BIGINT AS in_progress
     FROM moves

@@ -12,21 +12,13 @@ from waybill.operators.skew import join_many_to_one
 from waybill.sources.scans import written_values
 from waybill.sources.specs import SOURCES, Source
 from waybill.sources.validation import OK, UNREADABLE, judge_files
+from waybill.sources.whole_files import with_checksums
 from waybill.storage import materialize
 
 
 def manifest(files: DataFrame) -> DataFrame:
     """Size and checksum of every file, and the first file that was received with the same bytes."""
-    digests = materialize(
-        files.select(
-            "file_id",
-            "drop_id",
-            "file_name",
-            "received_at",
-            F.octet_length("content").cast("bigint").alias("size_bytes"),
-            F.sha2("content", 256).alias("sha256"),
-        )
-    )
+    digests = materialize(with_checksums(files))
     first = F.min(F.struct("received_at", "file_id"))["file_id"]
     originals = digests.groupBy("sha256").agg(first.alias("first_file_id"))
     return join_many_to_one(digests, originals, "sha256").select(

@@ -3,58 +3,97 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions import delimited
-from waybill.operators.reshape import stack
+from waybill.operators.reshape import constant_rows, stack
 from waybill.settings import BATCH_BYTES, WHOLE_FILE_BYTES
-from waybill.sources.large_csv import in_parts
+from waybill.sources.large_csv import FILE_COLUMNS, in_parts
 from waybill.sources.specs import CSV_SOURCES
+from waybill.storage import full_uri, modified_at
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME = "^[^/]*/+"
+
+
+def _drop_id(folder: Column) -> Column:
+    # One-digit months and days are padded, so that 2025-1-11 and 2025-11-1 differ and sort right.
+    padded = F.regexp_replace(folder, r"(?<!\d)\d(?!\d)", "0$0")
+    digits = F.regexp_replace(padded, r"\D", "")
+    return F.coalesce(folder.try_cast("bigint"), digits.try_cast("bigint"), F.lit(0))
+
+
+def _identified(scan: DataFrame, inbox: str, *others: Column | str) -> DataFrame:
+    """The `FILE_COLUMNS`, `folder` and `file_bytes` that follow from a file scan's `_metadata`."""
+    root = F.regexp_replace(F.lit(full_uri(scan.sparkSession, inbox)), _SCHEME, "")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    relative = F.substr(F.regexp_replace(path, _SCHEME, ""), F.length(root) + 2)
+    subfolder = F.nullif(F.regexp_replace(relative, r"/?[^/]*\z", ""), F.lit(""))
+    folder = F.coalesce(subfolder, F.substring_index(root, "/", -1))
+    return scan.select(
+        F.xxhash64(folder, F.substring_index(path, "/", -1)).alias("file_id"),
+        _drop_id(folder).alias("drop_id"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        folder.alias("folder"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        *others,
+    )
 
 
-def _as_deliveries(binary_files: DataFrame, *part: str) -> DataFrame:
-    folder = F.split_part("path", F.lit("/"), F.lit(-2))
-    file_name = F.substring_index("path", "/", -1)
-    number = F.regexp_replace(folder, "[^0-9]", "").try_cast("bigint")
-    return binary_files.select(
-        F.xxhash64(folder, file_name, *part).alias("file_id"),
-        F.coalesce(number, F.lit(0)).alias("drop_id"),
-        file_name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        "content",
-    )
+def _empty_files(scan: DataFrame, inbox: str) -> list[DataFrame]:
+    """The files without bytes, if there are any. Spark lists them but gives them no row."""
+    spark, place = scan.sparkSession, F.regexp_replace("file_path", _SCHEME, "").alias("place")
+    listed = spark.createDataFrame(pa.table([pa.array(scan.inputFiles(), "string")], ["file_path"]))
+    scanned = scan.select("_metadata.file_path").select(place)
+    files = [
+        {"file_path": uri, "millis": modified_at(spark, unquote(uri))}
+        for _, uri in listed.select(place, "file_path").join(scanned, "place", "anti").collect()
+    ]
+    if not files:
+        return []
+    time = F.timestamp_millis("millis").alias("file_modification_time")
+    metadata = F.struct("file_path", time, F.lit(0).alias("file_size")).alias("_metadata")
+    rows = constant_rows(spark, files).select(metadata)
+    return [_identified(rows, inbox, F.lit(b"").alias("content"))]
+
+
+def _refuse_shared_drop_ids(files: DataFrame) -> None:
+    folders = files.groupBy("drop_id").agg(F.min("folder").alias("a"), F.max("folder").alias("b"))
+    if clash := folders.where("a != b").first():
+        raise ValueError(f"{clash.a} and {clash.b} would both be drop {clash.drop_id}; rename one")
 
 
-def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, inbox: str, only: str = "true") -> DataFrame:
     """Every file under `inbox` as a row with its bytes; a very large CSV export as several rows.
 
-    Each delivery lies in a folder of its own, whose digits are its `drop_id`: `17`, `drop-17` or
-    `2025-03-01`. A folder without digits is drop 0, so a single delivery needs no subfolder. Spark
-    skips files without bytes, which validation therefore reports as missing.
+    Each delivery lies in a folder of its own, and the digits of that folder's path are its
+    `drop_id`: `17`, `drop-17`, `2025-3-1` or `2025/03/01`. A folder without digits is drop 0, and a
+    single delivery needs no subfolder. Folders that would share an id stop the job. `only` is a
+    condition on the `FILE_COLUMNS` and `file_bytes`; other files are not opened.
     """
-    files = spark.read.load(inbox, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    name = F.col("_metadata.file_name")
-    exports = {source.file_name: source for source in CSV_SOURCES}
-    is_large = name.isin(*exports) & (F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark))
-    deliveries = [_as_deliveries(files.where(~is_large))]
-    for (large_name,) in files.where(is_large).select(name).distinct().collect():
-        lines = spark.read.text(inbox, lineSep="\n", recursiveFileLookup=True)
-        own_lines = lines.where(is_large & (name == large_name))
-        parts = in_parts(own_lines, exports[large_name].opening_records)
-        # A text scan gives paths in URI form, where a space in a folder name reads as '%20'.
-        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-        deliveries.append(_as_deliveries(parts.withColumn("path", path), "part"))
-    return stack(deliveries)
-
-
-def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """`read_deliveries` as a stream that picks up new files, each of them whole."""
+    scan = spark.read.load(inbox, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    files = stack([_identified(scan, inbox, "content"), *_empty_files(scan, inbox)])
+    _refuse_shared_drop_ids(files)
+    is_export = F.col("file_name").isin([source.file_name for source in CSV_SOURCES])
+    is_large = is_export & (F.col("file_bytes") > WHOLE_FILE_BYTES.of(spark))
+    whole = files.where(only).where(~is_large).select(*FILE_COLUMNS, "content")
+    if files.where(only).where(is_large).isEmpty():
+        return whole
+    text = spark.read.text(inbox, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = _identified(text, inbox, "_metadata.file_block_start", "value")
+    return stack([whole, in_parts(lines.where(only).where(is_large))], fill_missing=True)
+
+
+def stream_arrivals(spark: SparkSession, inbox: str) -> DataFrame:
+    """The `file_id` and `drop_id` of each new file under `inbox`, as a stream that opens none."""
     reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
-    return _as_deliveries(reader.load(inbox, "binaryFile", _BINARY_FILE, recursiveFileLookup=True))
+    scan = reader.load(inbox, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    return _identified(scan, inbox).select("file_id", "drop_id")
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

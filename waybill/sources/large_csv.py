@@ -1,9 +1,12 @@
-"""Reading CSV files that are too large for one task, as parts that are CSV files themselves.
+"""Reading CSV files that are too large for one task, as parts that each hold whole records.
 
-Each part has the opening records of its file and a run of whole records, so validation, landing
-and scans take it like any delivered file. Spark splits text at line feeds, but a quoted field may
-hold those too, and a task in the middle of a file cannot see whether it starts inside one. So each
-chunk of lines is judged both ways, and a window over those verdicts tells which way is right.
+The parts of a file share its `FILE_COLUMNS`, and their `content` in order is the file, byte for
+byte. Each also has a `PART`: its place, and what validation must know of the whole file. So checks,
+scans and audits give what they would give for the file in one piece.
+
+Spark splits text at line feeds, but a quoted field may hold those too, and a task in the middle of
+a file cannot see whether it starts inside one. So each chunk of lines is judged both ways, and a
+window over those verdicts tells which way is right.
 """
 
 from __future__ import annotations
@@ -12,12 +15,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import delimited
-from waybill.operators.skew import broadcast_if_small, look_up
-from waybill.settings import WHOLE_FILE_BYTES
-from waybill.storage import materialize
-
+from waybill.operators.skew import broadcast_if_small
+from waybill.storage import keeping_last_scratch, materialize
+
+FILE_COLUMNS = ("file_id", "drop_id", "file_name", "received_at")
+PART = (
+    "struct<number int, records_before bigint, "
+    "file_bytes bigint, readable boolean, first_record string, described boolean>"
+)
 CHUNK_LINES = 2_000
-_CHUNK = ["path", "place"]
+_FILE = (*FILE_COLUMNS, "file_bytes")
+_CHUNK = ["file_id", "place"]
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
+
+
+def part_of(files: DataFrame) -> Column:
+    """The `PART` of each row, which is null for a whole file."""
+    return F.col("part") if "part" in files.columns else F.lit(None).cast(PART)
 
 
 def _joined(order: str) -> Column:
@@ -25,32 +39,24 @@ def _joined(order: str) -> Column:
     return F.array_join(pieces["text"], "").alias("text")
 
 
-def _as_if_in_quotes() -> Column:
-    return F.concat(F.lit('"'), "text")
-
-
 def _chunks(lines: DataFrame) -> DataFrame:
     """Runs of consecutive lines, each with its `place` in the file and how it ends either way.
 
-    Should a chunk start in quotes, `overhang` characters finish that record; -1 if it runs on.
+    Should a chunk start in quotes, `overhang` bytes finish that record; -1 if it runs on.
     """
-    overhang = delimited.first_record_length(_as_if_in_quotes()) - 1
-    place = F.struct("block", F.expr(f"line div {CHUNK_LINES}").alias("run"))
+    in_quotes = F.concat(F.lit('"'), "text")
+    overhang = delimited.first_record_bytes(in_quotes) - 1
+    place = F.struct("file_block_start", F.expr(f"line div {CHUNK_LINES}").alias("run"))
     return (
-        lines.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modificationTime"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.concat("value", F.lit("\n")).alias("text"),
-        )
+        lines.withColumn("text", F.concat("value", F.lit("\n")))
         .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("path", "modificationTime", place.alias("place"))
+        .groupBy(*_FILE, place.alias("place"))
         .agg(_joined("line"))
         .withColumns(
             {
-                "size": F.octet_length("text"),
                 "opens": delimited.ends_in_quotes(F.col("text")),
-                "stays_open": delimited.ends_in_quotes(_as_if_in_quotes()),
+                "stays_open": delimited.ends_in_quotes(in_quotes),
+                "closes": delimited.closes_first_quote(in_quotes),
                 "overhang": F.when(F.is_valid_utf8("text"), overhang).otherwise(0),
             }
         )
@@ -58,58 +64,96 @@ def _chunks(lines: DataFrame) -> DataFrame:
 
 
 def _starts(chunks: DataFrame) -> DataFrame:
-    """Per chunk, whether it starts `in_quotes`, and in which chunk that record then began.
-
-    A chunk is a `runaway` if it lies within a record that is longer than a whole file may be.
-    """
-    before = Window.partitionBy("path").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    """Per chunk, whether it starts `in_quotes`, and in which chunk that record then began."""
+    file = Window.partitionBy("file_id")
+    before = file.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     opens, stays_open = F.col("opens"), F.col("stays_open")
     # A chunk either passes the state on, reverses it, or ends the same way however it started.
     reversals = F.count_if(opens & ~stays_open).over(before)
     settled = F.when(opens == stays_open, opens.cast("int") + F.col("reversals"))
-    in_quotes = (F.zeroifnull(F.last(settled, True).over(before)) + F.col("reversals")) % 2 == 1
+    after_quote = (F.zeroifnull(F.last(settled, True).over(before)) + F.col("reversals")) % 2 == 1
+    # A quote that is never closed is ordinary text.
+    closed_later = F.bool_or("closes").over(file.orderBy(F.desc("place")))
     is_within = F.col("in_quotes") & (F.col("overhang") < 0)
-    record_size = F.sum(F.when(is_within, F.col("size"))).over(
-        Window.partitionBy("path", "began_in")
-    )
     return (
         chunks.withColumn("reversals", reversals)
-        .withColumn("in_quotes", in_quotes)
+        .withColumn("in_quotes", after_quote & closed_later)
         .withColumn("began_in", F.last(F.when(~is_within, F.col("place")), True).over(before))
-        .withColumn("runaway", is_within & (record_size > WHOLE_FILE_BYTES.of(chunks.sparkSession)))
-        .select(*_CHUNK, "in_quotes", "began_in", "runaway")
+        .select(*_CHUNK, "in_quotes", "began_in")
     )
 
 
 def _whole_records(chunks: DataFrame) -> DataFrame:
-    """Each chunk as a `part`, once it has handed back what belongs to a record begun earlier."""
-    text = F.col("text")
-    cut = F.when(F.col("overhang") < 0, F.length(text)).otherwise(F.col("overhang"))
-    cut = F.when(F.col("in_quotes") & ~F.col("runaway"), cut).otherwise(0)
+    """Each chunk, once it has handed back what belongs to a record begun in an earlier one."""
+    data = F.col("text").cast("binary")
+    cut = F.when(F.col("overhang") < 0, F.length(data)).otherwise(F.col("overhang"))
+    cut = F.when(F.col("in_quotes"), cut).otherwise(0)
+
+    def piece(owner: str, content: Column) -> Column:
+        return F.struct(F.col(owner).alias("owner"), content.cast("string").alias("text"))
+
     pieces = F.array(
-        F.struct(F.col("began_in").alias("part"), F.left(text, cut).alias("text")),
-        F.struct(F.col("place").alias("part"), F.substr(text, cut + 1).alias("text")),
+        piece("began_in", F.substring(data, 1, cut)), piece("place", F.substr(data, cut + 1))
     )
     return (
         chunks.join(broadcast_if_small(materialize(_starts(chunks))), _CHUNK)
-        .select(*_CHUNK, "modificationTime", "runaway", F.inline(pieces))
-        .where(text != "")
-        .groupBy("path", "modificationTime", "part", "runaway")
+        .select(*_FILE, "place", F.inline(pieces))
+        .where("text != ''")
+        .groupBy(*_FILE, "owner")
         .agg(_joined("place"))
+        .withColumnRenamed("owner", "place")
+    )
+
+
+def _outlines(parts: DataFrame) -> DataFrame:
+    """Per part: its `PART`, and what must be mended in its text to give the file's bytes.
+
+    A text scan drops a byte order mark and does not tell whether the last line had an end. The
+    size of the file tells both.
+    """
+    text, file = F.concat(F.lit("\n"), "text"), Window.partitionBy("file_id").orderBy("place")
+    whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    facts = parts.select(
+        *_CHUNK,
+        "file_bytes",
+        F.octet_length("text").alias("bytes"),
+        F.is_valid_utf8("text").alias("valid"),
+        F.size(delimited.records(text)).alias("records"),
+        F.nullif(delimited.first_record(text), F.lit("")).alias("first_record"),
+        F.regexp_extract("text", r"\A(?:[^\n]*+\n){1,2}", 0).alias("head"),
+    )
+    number = F.row_number().over(file) - 1
+    head = F.concat_ws("", F.first("head").over(whole), F.nth_value("head", 2).over(whole))
+    part = F.struct(
+        number,
+        F.sum("records").over(file) - F.col("records"),
+        "file_bytes",
+        F.bool_and("valid").over(whole),
+        F.coalesce(F.first("first_record", ignorenulls=True).over(whole), F.lit("")),
+        delimited.has_second_line(head),
+    )
+    unseen_bytes = F.col("file_bytes") - F.sum("bytes").over(whole)
+    is_last = F.isnull(F.lead("bytes").over(file))
+    return facts.select(
+        *_CHUNK,
+        part.cast(PART).alias("part"),
+        ((number == 0) & (unseen_bytes > 0)).alias("lost_mark"),
+        (is_last & (unseen_bytes % len(_BYTE_ORDER_MARK) != 0)).alias("gained_line_end"),
     )
 
 
-def in_parts(lines: DataFrame, opening_records: int) -> DataFrame:
-    """`path`, `modificationTime`, `part` and `content` of the parts of the files in a text scan.
+def in_parts(lines: DataFrame) -> DataFrame:
+    """The `FILE_COLUMNS`, `content` and `part` of each part of the files in a text scan.
 
-    The scan must split at line feeds only. A part with bytes that are not UTF-8 keeps them, and one
-    far behind a quote that is never closed is empty, so validation rejects both as unreadable.
+    `lines` has those first columns, `file_bytes`, `file_block_start` and the line as `value`. The
+    scan must split at line feeds only.
     """
-    parts = materialize(_whole_records(materialize(_chunks(lines))))
-    opening = F.struct("part", delimited.opening(F.col("text"), opening_records).alias("text"))
-    openings = parts.where("part.block = 0").groupBy("path").agg(F.min(opening).alias("opening"))
-    repeated = F.when(F.col("part") != F.col("opening.part"), F.col("opening.text"))
-    content = F.when(F.col("runaway"), "").otherwise(F.concat_ws("", repeated, "text"))
-    return look_up(parts, materialize(openings), "path").select(
-        "path", "modificationTime", "part", content.cast("binary").alias("content")
+    with keeping_last_scratch():
+        parts = materialize(_whole_records(materialize(_chunks(lines))))
+    data = F.col("text").cast("binary")
+    content = F.concat(
+        F.when(F.col("lost_mark"), F.lit(_BYTE_ORDER_MARK)).otherwise(F.lit(b"")),
+        F.substring(data, 1, F.length(data) - F.col("gained_line_end").cast("int")),
     )
+    outlines = broadcast_if_small(materialize(_outlines(parts)))
+    return parts.join(outlines, _CHUNK).select(*FILE_COLUMNS, content.alias("content"), "part")

@@ -6,6 +6,8 @@ is shuffled, in pages, so that one catch-up delivery does not keep a single task
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -20,22 +22,36 @@ from waybill.sources.xlsx import sheet_pages
 
 RECORD_KEY = ("file_id", "drop_id", "record_no")
 PAGE_RECORDS = 10_000
-_FILE = ("file_id", "drop_id", "positions")
+_FILE = ("file_id", "drop_id", "positions", "records_before")
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """How to read a source: which undeclared columns, and whether its files are `validated`."""
+
+    source: Source
+    new_names: tuple[str, ...] = ()
+    validated: bool = False
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """A header may be any text, so undeclared columns go by number until the end."""
+        return (*self.source.columns, *(f"new_{n}" for n in range(len(self.new_names))))
 
 
 @cache
-def _positions(source: Source) -> Column:
-    """Where each column of the source stands among a file's `names`, from 0; -1 if it is absent."""
-    places = [F.array_position("names", column.upper()) - 1 for column in source.columns]
-    return F.array(*places).cast("array<int>")
+def _positions(how: _Scan) -> Column:
+    """Where each column stands among a file's `names`, from 0; -1 if it is absent."""
+    names = (*map(str.upper, how.source.columns), *how.new_names)
+    return F.array(*[F.array_position("names", name) - 1 for name in names]).cast("array<int>")
 
 
 @cache
-def _aligned_values(source: Source) -> tuple[Column, ...]:
-    """The `cells` of a record as the source's columns; null for absent columns and cells."""
-    cells = [F.get("cells", F.col("positions")[at]) for at in range(len(source.columns))]
-    values = cells if source.sheets else map(delimited.unquoted, cells)
-    return tuple(value.alias(name) for value, name in zip(values, source.columns))
+def _aligned_values(how: _Scan) -> tuple[Column, ...]:
+    """The `cells` of a record as the scan's columns; null for absent columns and cells."""
+    cells = [F.get("cells", F.col("positions")[at]) for at in range(len(how.columns))]
+    values = cells if how.source.sheets else map(delimited.unquoted, cells)
+    return tuple(value.alias(name) for value, name in zip(values, how.columns))
 
 
 @cache
@@ -43,19 +59,17 @@ def _loaded_value(column: str) -> Column:
     return delimited.null_if_missing(F.col(column)).alias(column)
 
 
-def _sound_files_with_positions(outlines: DataFrame, source: Source) -> DataFrame:
-    return (
-        outlines.where(outcome(source) == OK)
-        .withColumn("names", F.transform("header", delimited.normalized_name))
-        .withColumn("positions", _positions(source))
-    )
+def _sound_files_with_positions(outlines: DataFrame, how: _Scan) -> DataFrame:
+    sound = outlines if how.validated else outlines.where(outcome(how.source) == OK)
+    named = sound.withColumn("names", F.transform("header", delimited.normalized_name))
+    return named.withColumn("positions", _positions(how))
 
 
-def _csv_pages(files: DataFrame, source: Source) -> DataFrame:
+def _csv_pages(files: DataFrame, how: _Scan) -> DataFrame:
     """The `text` of each `page` of the sound files. A file of ordinary size is a single page."""
 
     def sound(chosen: DataFrame) -> DataFrame:
-        return _sound_files_with_positions(outline_csv_files(chosen), source)
+        return _sound_files_with_positions(outline_csv_files(chosen), how)
 
     def whole(chosen: DataFrame) -> DataFrame:
         return sound(chosen).select(*_FILE, F.lit(0).alias("page"), "text")
@@ -69,31 +83,44 @@ def _csv_pages(files: DataFrame, source: Source) -> DataFrame:
     return whole(files.where(~is_large)).unionByName(spread)
 
 
-def _csv_records(files: DataFrame, source: Source) -> DataFrame:
-    number = F.col("page").cast("bigint") * PAGE_RECORDS + F.col("pos") + 1
+def _csv_records(files: DataFrame, how: _Scan) -> DataFrame:
+    before = F.col("records_before") + F.col("page").cast("bigint") * PAGE_RECORDS
     return (
-        _csv_pages(files, source)
+        _csv_pages(files, how)
         .select(*_FILE, "page", F.posexplode(delimited.records(F.col("text"))))
-        .withColumn("record_no", number - source.opening_records)
+        .withColumn("record_no", before + F.col("pos") + 1 - how.source.opening_records)
         .where("record_no > 0")
         .withColumn("cells", delimited.fields(F.col("col")))
     )
 
 
-def _sheet_records(files: DataFrame, source: Source) -> DataFrame:
-    pages = sheet_pages(files, source.sheets[0]).withColumn("readable", F.lit(True))
-    rows = _sound_files_with_positions(pages, source).select(
-        *_FILE, "rows_before", F.posexplode("rows").alias("pos", "cells")
+def _sheet_records(files: DataFrame, how: _Scan) -> DataFrame:
+    pages = sheet_pages(files, how.source.sheets[0], how.validated)
+    return (
+        _sound_files_with_positions(pages.withColumn("readable", F.lit(True)), how)
+        .withColumnRenamed("rows_before", "records_before")
+        .select(*_FILE, F.posexplode("rows").alias("pos", "cells"))
+        .withColumn("record_no", F.col("records_before") + F.col("pos") + 1)
     )
-    return rows.withColumn("record_no", F.col("rows_before") + F.col("pos") + 1)
+
+
+def _written(files: DataFrame, how: _Scan) -> DataFrame:
+    read = _sheet_records if how.source.sheets else _csv_records
+    return read(files_of(files, how.source), how).select(*RECORD_KEY, *_aligned_values(how))
 
 
 def written_values(files: DataFrame, source: Source) -> DataFrame:
     """The records of the source's sound files, every value as it was written."""
-    read = _sheet_records if source.sheets else _csv_records
-    return read(files_of(files, source), source).select(*RECORD_KEY, *_aligned_values(source))
+    return _written(files, _Scan(source))
 
 
 def scan(files: DataFrame, source: Source) -> DataFrame:
     """The records of the source's sound files, with null for empty and missing values."""
     return written_values(files, source).select(*RECORD_KEY, *map(_loaded_value, source.columns))
+
+
+def raw_rows(landed: DataFrame, source: Source, new_names: Sequence[str] = ()) -> DataFrame:
+    """The values of `scan` for files that have passed validation, and those of further columns."""
+    how = _Scan(source, tuple(new_names), validated=True)
+    values = _written(landed, how).select(*map(_loaded_value, how.columns))
+    return values.toDF(*source.columns, *new_names)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.settings import BATCH_BYTES
 from waybill.sources.folders import read_deliveries
+from waybill.sources.large_csv import PART
 from waybill.sources.specs import LOOKUPS, SOURCES
-from waybill.storage import Store, exists
+from waybill.storage import LOAD, Store, exists
 
 
 def text_schema(columns: Iterable[str]) -> str:
@@ -29,6 +30,7 @@ SCHEMAS = {
     ),
     "events": "user_id bigint, event_type string, ts timestamp_ntz, value double",
 }
+LANDED_SCHEMA = f"{SCHEMAS['landing_files']}, part {PART}"
 # Where a store keeps the input tables that it has.
 _IN_STORE = {
     **{source.name: ("raw", source.name) for source in SOURCES},
@@ -44,7 +46,10 @@ def _path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(spark, data_dir, name))
+    path = _path(spark, data_dir, name)
+    if path == Store(spark, data_dir).path(*_IN_STORE["landing_files"]):
+        return spark.read.schema(LANDED_SCHEMA).parquet(path).drop(LOAD)
+    return spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Structural checks of delivered files: are they there, do they open, do they have their columns?
 
 `files` is a table of `file_id`, `drop_id`, `file_name` and `content`, where a drop is one delivery.
+A very large CSV file may have several rows, as `large_csv` describes.
 Each file is judged where it is read; only the verdicts are shuffled, never the bytes.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from waybill.functions import delimited
 from waybill.operators.reshape import computed_once, labelled, stack
 from waybill.operators.skew import broadcast_if_small
+from waybill.sources.large_csv import part_of
 from waybill.sources.specs import SOURCES, Source
 from waybill.sources.xlsx import outline_workbooks
 
@@ -37,16 +39,21 @@ def is_source_file(sources: Sequence[Source] = SOURCES) -> Column:
 
 
 def outline_csv_files(files: DataFrame) -> DataFrame:
-    """Per CSV file: its text, and what the checks need to know about it."""
-    text = F.col("content").cast("string")
-    return computed_once(files, "first_record", delimited.first_record(text)).select(
+    """Per CSV file or part of one: its text, and what the checks need to know about the file."""
+    text, size, part = F.col("content").cast("string"), F.octet_length("content"), part_of(files)
+    first_record = F.coalesce(part["first_record"], delimited.first_record(text))
+    # After an empty line, nothing can be taken for the byte order mark that starts a file.
+    continued = F.when(part["number"] > 0, F.concat(F.lit("\n"), text))
+    return computed_once(files, "first_record", first_record).select(
         "file_id",
         "drop_id",
         "file_name",
-        text.alias("text"),
-        ((F.octet_length("content") > 0) & F.is_valid_utf8(text)).alias("readable"),
+        continued.otherwise(text).alias("text"),
+        F.zeroifnull(part["records_before"]).alias("records_before"),
+        F.coalesce(part["file_bytes"], size).alias("size_bytes"),
+        F.coalesce(part["readable"], (size > 0) & F.is_valid_utf8(text)).alias("readable"),
         F.transform(delimited.fields(F.col("first_record")), delimited.unquoted).alias("header"),
-        delimited.has_second_line(text).alias("described"),
+        F.coalesce(part["described"], delimited.has_second_line(text)).alias("described"),
     )
 
 
@@ -87,12 +94,13 @@ def _judge(outlines: DataFrame, sources: Sequence[Source]) -> DataFrame:
         "outcome",
         by_source(_missing_names).alias("missing_names"),
         "header",
+        "size_bytes",
     )
 
 
 def judge_files(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """One verdict per file of these sources: `source`, `outcome`, `missing_names` and `header`."""
-    verdicts = []
+    """One row per source file: `source`, `outcome`, `missing_names`, `header` and `size_bytes`."""
+    files, verdicts = files.where(F.zeroifnull(part_of(files)["number"]) == 0), []
     if csv_sources := [source for source in sources if not source.sheets]:
         outlines = outline_csv_files(files.where(is_source_file(csv_sources)))
         verdicts.append(_judge(outlines, csv_sources))
@@ -103,9 +111,20 @@ def judge_files(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFr
     return stack(verdicts)
 
 
+def judge_deliveries(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """`judge_files`, and a row with only its `drop_id` for each file of another name."""
+    other_files = files.where(~is_source_file(sources)).select("drop_id")
+    return judge_files(files, sources).unionByName(other_files, allowMissingColumns=True)
+
+
 def validate_drops(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """One row per drop and source. A drop is accepted only if all of the sources are 'ok'."""
-    # Where a file came in several parts, the least verdict is that of a failing one.
+    return drop_verdicts(judge_deliveries(files, sources), sources)
+
+
+def drop_verdicts(judged: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """`validate_drops` from the rows of `judge_deliveries`."""
+    # Should a drop have a file twice, the least verdict is that of a failing one.
     verdict = F.struct((F.col("outcome") == OK).alias("passed"), "outcome", "missing_names")
     verdicts = [
         F.min(F.when(F.col("source") == source.name, verdict)).alias(source.name)
@@ -120,18 +139,20 @@ def validate_drops(files: DataFrame, sources: Sequence[Source] = SOURCES) -> Dat
         for source in sources
     ]
     accepted = F.forall("lines", lambda line: line["outcome"] == OK)
-    other_files = files.where(~is_source_file(sources)).select("drop_id")
     return (
-        judge_files(files, sources)
-        .unionByName(other_files, allowMissingColumns=True)
-        .groupBy("drop_id")
+        judged.groupBy("drop_id")
         .agg(*verdicts)
         .withColumn("lines", F.array(*lines))
         .select("drop_id", F.inline("lines"), accepted.alias("drop_accepted"))
     )
 
 
-def accepted_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The files of the drops that stored `validate_drops` verdicts accept."""
+def of_accepted_drops(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of the drops that stored `validate_drops` verdicts accept."""
     drops = verdicts.where("drop_accepted").select("drop_id").distinct()
-    return files.where(is_source_file()).join(broadcast_if_small(drops), "drop_id", "semi")
+    return rows.join(broadcast_if_small(drops), "drop_id", "semi")
+
+
+def accepted_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The source files of the drops that stored `validate_drops` verdicts accept."""
+    return of_accepted_drops(files.where(is_source_file()), verdicts)

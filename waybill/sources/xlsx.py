@@ -117,10 +117,11 @@ class _Workbook:
             cells.append(value)
         return cells
 
-    def header(self, sheet: str) -> list[str | None]:
-        """Row 1. The rest of the sheet is checked too, so that a damaged one raises here."""
-        with self.archive.open(self.sheets[sheet]) as stream:
-            expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+    def header(self, sheet: str, validated: bool = False) -> list[str | None]:
+        """Row 1. Unless it is `validated`, the whole sheet is checked: a damaged one raises."""
+        if not validated:
+            with self.archive.open(self.sheets[sheet]) as stream:
+                expat.ParserCreate(namespace_separator="}").ParseFile(stream)
         number, row = next(self._rows(sheet), (0, None))
         return self._cells(row) if number == 1 else []
 
@@ -146,7 +147,7 @@ def _batch(rows: list[tuple], *types: pa.DataType) -> pa.RecordBatch:
 
 
 def outline_workbooks(files: DataFrame, sheet: str) -> DataFrame:
-    """Per workbook: whether it opens, its sheet names, and row 1 of `sheet` if it has that one."""
+    """Per workbook: its size, whether it opens, its sheet names, and row 1 of `sheet` if any."""
 
     def outline(content: bytes) -> tuple[bool, list, list]:
         try:
@@ -156,28 +157,29 @@ def outline_workbooks(files: DataFrame, sheet: str) -> DataFrame:
             return False, [], []
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outlines = ((*ids, *outline(content)) for *ids, content in _files(batches))
+        outlines = ((*ids, len(content), *outline(content)) for *ids, content in _files(batches))
         while rows := list(islice(outlines, _BATCH_ROWS)):
-            yield _batch(rows, pa.int64(), pa.int64(), pa.bool_(), _TEXTS, _TEXTS)
+            yield _batch(rows, pa.int64(), pa.int64(), pa.int64(), pa.bool_(), _TEXTS, _TEXTS)
 
     return files.select("file_id", "drop_id", "content").mapInArrow(
         read,
-        "file_id bigint, drop_id bigint, readable boolean, sheets array<string>, "
-        "header array<string>",
+        "file_id bigint, drop_id bigint, size_bytes bigint, readable boolean, "
+        "sheets array<string>, header array<string>",
     )
 
 
-def sheet_pages(files: DataFrame, sheet: str) -> DataFrame:
+def sheet_pages(files: DataFrame, sheet: str, validated: bool = False) -> DataFrame:
     """The rows below the header of `sheet`, in pages of bounded size, beside the file's outline.
 
     `rows_before` counts the rows of the file's earlier pages. A workbook that does not open, is
-    damaged anywhere in the sheet or lacks it gives no pages.
+    damaged anywhere in the sheet or lacks it gives no pages. Sheets that are `validated` already
+    are parsed only once.
     """
 
     def pages(content: bytes) -> Iterator[tuple]:
         try:
             book = _Workbook(content)
-            header = book.header(sheet)
+            header = book.header(sheet, validated)
         except _BROKEN:
             return
         records, rows_before = book.records(sheet), 0

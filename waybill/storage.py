@@ -5,16 +5,21 @@ All paths go through the Hadoop file system, so they may be local, HDFS or objec
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOAD = "load_id"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The scratch folders that were made within the innermost `keeping_last_scratch`.
+_MADE: ContextVar[list | None] = ContextVar("scratch folders", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,6 +39,21 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file was last written, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def checked_load_id(load_id: object) -> str:
+    """The id as a file name. A load without an id gets one that no other load has."""
+    if load_id is None:
+        return uuid.uuid4().hex
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", str(load_id), re.ASCII):
+        raise ValueError(f"a load id must be usable as a file name, unlike {load_id!r}")
+    return str(load_id)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
@@ -62,9 +82,26 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _MADE.get()) is not None:
+        made.append((file_system, location))
     return path
 
 
+@contextmanager
+def keeping_last_scratch() -> Iterator[None]:
+    """For steps that end by storing their result: free the scratch folders they made before it."""
+    outer, made = _MADE.get(), []
+    token = _MADE.set(made)
+    try:
+        yield
+    finally:
+        _MADE.reset(token)
+    for file_system, location in made[:-1]:
+        file_system.delete(location, True)
+    if outer is not None:
+        outer += made[-1:]
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of a write when it ends, unless the user has chosen.
@@ -86,6 +123,10 @@ def overwrite(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     with _freeing_shuffles(frame.sparkSession):
         writer.parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by and not matching_names(frame.sparkSession, f"{path}/*=*"):
+        # Without rows there is no partition, and so no file that tells later readers the columns.
+        nulls = "/".join(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
+        frame.drop(*partition_by).limit(0).write.parquet(f"{path}/{nulls}")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -115,13 +156,22 @@ class Store:
 
     def has(self, layer: str, name: str) -> bool:
         """Whether the table was written to its end. What a stopped write left does not count."""
-        return exists(self.spark, f"{self.path(layer, name)}/_SUCCESS")
+        written = exists(self.spark, f"{self.path(layer, name)}/_SUCCESS")
+        return written or bool(matching_names(self.spark, self.path(layer, f"{name}/*/_SUCCESS")))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The table without the columns that only name its folders. Raw loads may add columns."""
+        return self.spark.read.parquet(
+            self.path(layer, name), recursiveFileLookup=True, mergeSchema=layer == "raw"
+        )
 
     def write(
         self, layer: str, name: str, frame: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Create or replace the table and return it as stored."""
         return overwrite(frame, self.path(layer, name), partition_by)
+
+
+def load_of(name: str, load_id: object) -> str:
+    """The name under which a store has the part of a table that one load added."""
+    return f"{name}/{LOAD}={checked_load_id(load_id)}"

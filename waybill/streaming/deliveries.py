@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.merging import LOAD, AppendTable, id_range
-from waybill.operators.skew import broadcast_if_small
+from waybill.merging import MergeTable, id_range
+from waybill.operators.skew import broadcast_if_small, filter_by_keys
 from waybill.session import side_by_side
+from waybill.sources.folders import read_deliveries, stream_arrivals
+from waybill.sources.large_csv import FILE_COLUMNS, part_of
 from waybill.sources.scans import scan
 from waybill.sources.specs import EVENTS, INVOICES, ORDERS, SOURCES, TRACKING, Source
+from waybill.sources.tables import LANDED_SCHEMA
 from waybill.sources.validation import OK, is_source_file, judge_files
-from waybill.storage import Store, exists, overwrite
+from waybill.storage import Store, exists, load_of, overwrite
 from waybill.streaming.job import StreamJob
 
 ROW_COUNTS = {
@@ -21,68 +26,63 @@ ROW_COUNTS = {
     TRACKING: "tracking_rows",
     INVOICES: "invoice_rows",
 }
-_ARRIVAL = (
-    "file_id bigint, drop_id bigint, received_at timestamp_ntz, source string, outcome string"
-)
 
 
 def _drop_states(arrivals: DataFrame) -> DataFrame:
-    """Per drop: its state and, once it is loaded, when and in which batch it became complete."""
-
-    def first_batch(source: Source) -> Column:
-        return F.min(F.when(F.col("source") == source.name, F.col(LOAD).cast("bigint")))
-
-    first_batches = F.array_compact(F.array(*map(first_batch, SOURCES)))
+    """Per drop: its state and, once it is loaded, when it became complete."""
+    files_seen = F.size(F.collect_set("source"))
     state = (
         F.when(F.bool_or(F.col("outcome") != OK), "rejected")
-        .when(F.size(first_batches) < len(SOURCES), "waiting")
+        .when(files_seen < len(SOURCES), "waiting")
         .otherwise("loaded")
     )
     last_arrival = F.max(F.when(F.isnotnull("source"), F.col("received_at")))
     return arrivals.groupBy("drop_id").agg(
-        F.count("source").cast("int").alias("files_seen"),
+        files_seen.alias("files_seen"),
         state.alias("state"),
         F.when(state == "loaded", last_arrival).alias("completed_at"),
-        F.when(state == "loaded", F.array_max(first_batches)).alias("completed_in"),
     )
 
 
 class FileIngest(StreamJob):
     """Validates each file on arrival, and loads a drop once its four files are there and sound.
 
-    Each batch writes a partition of its own to the raw tables, whose rows also have their
-    `drop_id`. The raw tables of a store are fed either by this job or by `ingest`, not by both.
+    Every file's verdict is kept, but its bytes only while its drop is waiting. Each batch writes a
+    partition of its own to the raw tables, whose rows also have their `drop_id`. The raw tables of
+    a store are fed either by this job or by `ingest`, not by both.
     """
 
     name = "file_ingest"
 
     def __init__(self, files: DataFrame, store: Store):
         super().__init__(files, store)
-        nearby = id_range("drop_id", digits=3)
-        self.held = AppendTable(self.spark, self.path("files"), files.schema, nearby)
-        schema = StructType.fromDDL(_ARRIVAL)
-        self.arrivals = AppendTable(self.spark, self.path("arrivals"), schema, nearby)
+        schema = StructType.fromDDL(f"{LANDED_SCHEMA}, source string, outcome string")
+        nearby = partial(id_range, digits=3)
+        self.arrivals = MergeTable(self.spark, self.path("arrivals"), schema, "drop_id", nearby)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        names = overwrite(batch.drop("file_name", "content"), self.path("last_batch"))
-        self.held.append(batch.where(is_source_file()), batch_id)
-        held = self.held.read_near(names)
-        in_this_batch = F.col(LOAD) == str(batch_id)
-
-        verdicts = judge_files(held.where(in_this_batch)).select("file_id", "source", "outcome")
-        self.arrivals.append(names.join(verdicts, "file_id", "left"), batch_id)
-        arrivals = self.arrivals.read_near(names).join(broadcast_if_small(names), "drop_id", "semi")
-        complete = _drop_states(arrivals).select("drop_id", "completed_in").dropna()
-        complete = broadcast_if_small(overwrite(complete, self.path("last_completed")))
-        released = held.join(complete, "drop_id").where(
-            (F.col("completed_in") == batch_id) | in_this_batch
-        )
+        self.arrivals.finish_pending()
+        if self.arrivals.has_merged(batch_id):
+            return
+        content = F.when(is_source_file(), F.col("content")).alias("content")
+        batch = batch.select(*FILE_COLUMNS, content, part_of(batch).alias("part"))
+        batch = overwrite(batch, self.path("last_batch"))
+        verdicts = judge_files(batch).select("file_id", "source", "outcome")
+        verdicts = broadcast_if_small(overwrite(verdicts, self.path("last_verdicts")))
+        drops = batch.select("drop_id")
+        earlier = filter_by_keys(self.arrivals.read_near(drops), drops, "drop_id")
+        files = earlier.unionByName(batch.join(verdicts, "file_id", "left"))
+        states = overwrite(_drop_states(files).select("drop_id", "state"), self.path("last_states"))
+        files = files.join(broadcast_if_small(states), "drop_id")
 
         def load(source: Source) -> None:
-            records = scan(released, source).select(*source.columns, "drop_id")
-            overwrite(records, f"{self.store.path('raw', source.name)}/{LOAD}={batch_id}")
+            records = scan(files.where("state = 'loaded' AND content IS NOT NULL"), source)
+            rows = records.select(*source.columns, "drop_id")
+            self.store.write("raw", load_of(source.name, batch_id), rows)
 
         side_by_side(self.spark, load, SOURCES)
+        held = files.withColumn("content", F.when(F.col("state") == "waiting", F.col("content")))
+        self.arrivals.replace(states.select("drop_id"), held.drop("state"), batch_id)
 
     def current(self) -> DataFrame:
         drops = _drop_states(self.arrivals.read())
@@ -95,3 +95,19 @@ class FileIngest(StreamJob):
             )
         counts = [F.zeroifnull(column).alias(column) for column in ROW_COUNTS.values()]
         return drops.select("drop_id", "files_seen", "state", *counts, "completed_at")
+
+
+class InboxIngest(FileIngest):
+    """`FileIngest` of the files that appear under a folder, whatever their size."""
+
+    def __init__(self, inbox: str, store: Store):
+        super().__init__(stream_arrivals(store.spark, inbox), store)
+        self.inbox = inbox
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark has listed these files on the driver already. It passes over files without bytes,
+        # so those are picked up with the other files of their drop.
+        if arrived := batch.collect():
+            files, drops = (", ".join(map(str, set(ids))) for ids in zip(*arrived))
+            only = f"file_id IN ({files}) OR file_bytes = 0 AND drop_id IN ({drops})"
+            super().process(read_deliveries(self.spark, self.inbox, only), batch_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.merging import MergeTable, id_range
+from waybill.merging import MergeTable
 from waybill.models.intermediate import combined_invoice_totals, invoice_status
 from waybill.models.staging import SHIPMENT_REF, stage_carrier_invoices, stage_shipments
 from waybill.operators.reshape import stack
@@ -57,7 +57,7 @@ class InvoiceMatching(StreamJob):
         evidence = stack([shipments, postings], fill_missing=True).where(F.col(SHIPMENT_REF) != "")
         super().__init__(evidence, store)
         schema = _match_states(evidence).schema
-        self.states = MergeTable(self.spark, self.path("current"), schema, id_range(SHIPMENT_REF))
+        self.states = MergeTable(self.spark, self.path("current"), schema, SHIPMENT_REF)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.states.fold_in(_match_states(batch), _match_states, batch_id)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from functools import cached_property
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.merging import LOAD, AppendTable, MergeTable, id_range
+from waybill.merging import AppendTable, MergeTable, id_range
 from waybill.models.marts import describe_deliveries
 from waybill.models.staging import (
     ORDER_ID,
@@ -17,7 +19,7 @@ from waybill.models.staging import (
     type_order_exports,
 )
 from waybill.operators.skew import join_many_to_one
-from waybill.storage import Store, overwrite, scratch_folder
+from waybill.storage import LOAD, Store, modified_at, overwrite
 from waybill.streaming.job import StreamJob
 
 
@@ -34,9 +36,7 @@ class CurrentOrders(StreamJob):
     def __init__(self, raw_orders: DataFrame, store: Store):
         exports = type_order_exports(raw_orders).withColumn("export_rows", F.lit(1).cast("bigint"))
         super().__init__(exports, store)
-        self.orders = MergeTable(
-            self.spark, self.path("current"), exports.schema, id_range(ORDER_ID)
-        )
+        self.orders = MergeTable(self.spark, self.path("current"), exports.schema, ORDER_ID)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.fold_in(_best_rows(batch), _best_rows, batch_id)
@@ -68,10 +68,16 @@ class LateDeliveries(StreamJob):
 
     @cached_property
     def _orders_in_blocks(self) -> MergeTable:
-        """The orders, staged once per start and laid out so that a batch reads only its blocks."""
-        path = f"{scratch_folder(self.spark)}/orders"
-        table = MergeTable(self.spark, path, self.orders.schema, id_range(ORDER_ID))
-        table.create(self.orders)
+        """The orders, laid out so that a batch reads only its blocks.
+
+        They stay in the store, and a later start stages them again only if their files are others.
+        """
+        files = sorted(self.orders.inputFiles())
+        stamp = files and (files, modified_at(self.spark, unquote(files[0])))
+        version = sha256(repr(stamp).encode()).hexdigest() if stamp else None
+        table = MergeTable(self.spark, self.path("orders"), self.orders.schema, ORDER_ID)
+        if not table.has_merged(version):
+            table.create(self.orders, version)
         return table
 
     def _late(self, rows: DataFrame) -> DataFrame:

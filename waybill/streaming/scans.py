@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import hour_start, seconds_between, total
-from waybill.merging import AppendTable, MergeTable, id_range
+from waybill.merging import AppendTable, MergeTable
 from waybill.models.intermediate import STEPS, combine_milestones, pivot_milestones
 from waybill.models.staging import ORDER_ID, stage_warehouse_events
 from waybill.operators.reshape import greatest_per_type
@@ -24,7 +24,7 @@ class Milestones(StreamJob):
     def __init__(self, raw_events: DataFrame, store: Store):
         super().__init__(stage_warehouse_events(raw_events).drop("warehouse_task_id"), store)
         schema = pivot_milestones(self.rows).schema
-        self.milestones = MergeTable(self.spark, self.path("current"), schema, id_range(ORDER_ID))
+        self.milestones = MergeTable(self.spark, self.path("current"), schema, ORDER_ID)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.milestones.fold_in(pivot_milestones(batch), combine_milestones, batch_id)
@@ -62,10 +62,10 @@ class HourlyThroughput(StreamJob):
 
     def __init__(self, raw_events: DataFrame, store: Store):
         super().__init__(stage_warehouse_events(raw_events), store)
-        week = F.trunc(F.col("confirmed_at").cast("date"), "week")
+        week = F.floor(F.unix_date(F.col("confirmed_at").cast("date")) / 7)
         self.seen = AppendTable(self.spark, self.path("seen_scans"), self.rows.schema, week)
         schema = _count_by_hour(self.rows).schema
-        self.counts = MergeTable(self.spark, self.path("current"), schema, F.year("hour_start"))
+        self.counts = MergeTable(self.spark, self.path("current"), schema, "hour_start", F.year)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new_scans = self.seen.append_unseen(batch.where(F.isnotnull("confirmed_at")), batch_id)
@@ -121,7 +121,7 @@ class StalledOrders(StreamJob):
         events = stage_warehouse_events(raw_events).select(ORDER_ID, "process_type", "confirmed_at")
         super().__init__(events, store)
         schema = _step_times(events).schema
-        self.times = MergeTable(self.spark, self.path("step_times"), schema, id_range(ORDER_ID))
+        self.times = MergeTable(self.spark, self.path("step_times"), schema, ORDER_ID)
 
     def _watch_list(self, batch_id: int) -> str:
         # Two lists take turns, so a batch that is replayed still finds that of the batch before.
