@@ -19,8 +19,8 @@ from waybill.llm.packing import pack_documents
 from waybill.llm.token_ids import BatchTokenizer
 
 FILE = queries.tokenizer_file()
-PLAIN, BATCHED = Tokenizer.from_file(FILE), BatchTokenizer(FILE)
-PARTS = [*"   \n\t\x1c\x85\u00a0\u2003\u3000'sa1é<漢🙂", " the", "'ll", "<|endoftext|>"]
+PLAIN, BATCHED = Tokenizer.from_file(FILE), BatchTokenizer.load(FILE)
+PARTS = [*"   \n\t\x1c\x85\u00a0\u2003\u3000'sa1é<漢🙂.,!", " the", "'ll", "<|endoftext|>"]
 
 
 def ids_of(text, tokenizer=PLAIN):
@@ -56,7 +56,7 @@ def test_encoding_distinct_chunks_gives_the_ids_of_whole_texts(texts):
 def test_a_tokenizer_that_normalises_gets_whole_texts():
     file, texts = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ["A  b É", ""]
     plain = Tokenizer.from_file(file)
-    assert batched_ids(texts, BatchTokenizer(file)) == [ids_of(text, plain) for text in texts]
+    assert batched_ids(texts, BatchTokenizer.load(file)) == [ids_of(text, plain) for text in texts]
 
 
 def test_scores_follow_the_bm25_formula():

@@ -111,7 +111,7 @@ def pack_documents(
     ties between neighbours go to the smaller `doc_id`, other columns are ignored, and an empty
     table gives an empty one. Reruns over the same input partitions agree.
     """
-    tokenizer = BatchTokenizer(tokenizer_file)
+    tokenizer = BatchTokenizer.load(tokenizer_file)
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("digest", "ascending")])

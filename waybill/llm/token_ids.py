@@ -3,50 +3,52 @@
 from __future__ import annotations
 
 import json
+import re
+import string
+from array import array
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from waybill.llm.batches import offsets_of, ranges
 
-_CHUNKS_PER_STRING = 64
-_STRINGS_PER_CALL = 256
+_WORDS_AT_ONCE = 16
 # The first UTF-8 bytes of all white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+_WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
+# A byte-level vocabulary spells bytes in Latin-1, and the invisible ones from code point 256 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_SPELLING = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+# A token, so spelt, in which a word could run on into the blank before the next word.
+_SPANS_WORDS = re.compile("[^ĠĊĉč]Ġ(?!Â)")
 
 
 class BatchTokenizer:
-    """Gives the ids that the library gives, without added special tokens.
-
-    A plain byte-level tokenizer never merges across a blank that precedes a word. For such a
-    tokenizer, texts are cut there and each distinct chunk is encoded once, which is several times
-    faster. The file is read here, so executors need no access to it.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        self._definition = Path(tokenizer_file).read_text("utf-8")
-        parts = json.loads(self._definition)
-        splitter = parts["pre_tokenizer"] or {}
-        self._chunks_are_independent = (
+    """Gives the ids that the library gives, without added special tokens."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    @staticmethod
+    def load(tokenizer_file: str) -> BatchTokenizer:
+        """The tokenizer in a file. It is read here, so executors need no access to it."""
+        definition = Path(tokenizer_file).read_text("utf-8")
+        parts = json.loads(definition)
+        splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
+        is_plain = (
             parts["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
+            and (splitter.get("type"), parts["model"].get("type")) == ("ByteLevel", "BPE")
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(" " in one["content"] or one["rstrip"] for one in parts["added_tokens"])
-            and not any(one["lstrip"] for one in parts["added_tokens"])
+            and not any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in added)
+            and not any(map(_SPANS_WORDS.search, parts["model"]["vocab"]))
         )
-        self._added = {one["id"]: one["content"].encode() for one in parts["added_tokens"]}
-        self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[_WIDE_SPACE_LEADS + [text[0] for text in self._added.values()]] = False
+        return _ByteLevelTokenizer(definition, parts) if is_plain else BatchTokenizer(definition)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -55,46 +57,72 @@ class BatchTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        tokens = {number: text for text, number in self._tokenizer.get_vocab().items()} | self._added
-        return np.array([len(tokens.get(number, "")) for number in range(max(tokens) + 1)])
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, which are valid UTF-8, and where each text's ids start."""
+        ids = [np.array(self._ids(text), "<u4") for text in texts]
+        return np.concatenate(ids), offsets_of([len(own) for own in ids])
+
+
+def _is_among(values: Iterable[int]) -> np.ndarray:
+    """A table of all byte values."""
+    return np.isin(np.arange(256), list(values))
+
+
+class _ByteLevelTokenizer(BatchTokenizer):
+    """Encodes each distinct chunk of the texts once, which is several times faster.
+
+    A plain byte-level BPE never merges across a blank that precedes a word, or a punctuation mark
+    that follows a letter. Chunks are cut there.
+    """
+
+    def __init__(self, definition: str, parts: dict):
+        super().__init__(definition)
+        added = {one["id"]: one["content"].encode() for one in parts["added_tokens"]}
+        tokens = {number: text for text, number in parts["model"]["vocab"].items()} | added
+        self._token_bytes = np.array([len(tokens.get(n, "")) for n in range(max(tokens) + 1)])
+        # No cut may fall within an added token, or in the white space before one.
+        reserved = set(b"".join(added.values()))
+        no_word = _WIDE_SPACE_LEADS | {text[0] for text in added.values()}
+        self._starts_word = _is_among(set(range(ord(" ") + 1, 256)) - no_word)
+        self._is_letter = _is_among(string.ascii_letters.encode())
+        self._is_mark = _is_among(set(string.punctuation.encode()) - reserved)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, which are valid UTF-8, and the offsets of each text's among them."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         offsets = offsets_of([len(text) for text in texts])
-        if not self._chunks_are_independent or not len(data):
-            return self._encode_each(_strings(data, offsets))
-        is_cut = self._is_blank_before_word(data)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        is_cut[1:-1] |= self._is_letter[data[:-1]] & self._is_mark[data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = _strings(data, cuts).dictionary_encode()
-        ids, starts = self._encode_chunks(chunks.dictionary)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        chunks = chunks.dictionary_encode()
+        ids, starts = self._encode_distinct(chunks.dictionary)
         numbers = chunks.indices.to_numpy()
         counts = np.diff(starts)[numbers]
         return ids[ranges(starts[numbers], counts)], offsets_of(counts)[cuts.searchsorted(offsets)]
 
-    def _is_blank_before_word(self, data: np.ndarray) -> np.ndarray:
-        """One flag per byte and one for the end."""
-        return np.append((data[:-1] == ord(" ")) & self._starts_word[data[1:]], [False, False])
-
-    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Like `_encode_each`, but joins chunks where that is safe and parts the ids by length."""
-        offsets = np.frombuffer(chunks.buffers()[1], np.int64, len(chunks) + 1)
-        data = np.frombuffer(chunks.buffers()[2], np.uint8, offsets[-1])
-        starts_string = ~self._is_blank_before_word(data)[offsets]
-        starts_string[:-1] |= np.diff(offsets) == 1
-        starts_string[::_CHUNKS_PER_STRING] = True
-        ids, _ = self._encode_each(_strings(data, offsets[starts_string]))
+    def _encode_distinct(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Chunks that are a blank and letters go straight to the merge model, several at a time."""
+        model = self._tokenizer.model
+        # Nothing recurs here, and the model's own cache would outlive the task.
+        model._resize_cache(0)
+        offsets = offsets_of(pc.binary_length(chunks).to_numpy())
+        data = chunks.buffers()[2].to_pybytes()
+        is_word = pc.match_substring_regex(chunks, r"^ [^\PL\x80-\xBF]\pL*$").to_numpy(False)
+        starts_run = np.ones(len(offsets), bool)
+        starts_run[1:-1] = ~(is_word[:-1] & is_word[1:])
+        starts_run[::_WORDS_AT_ONCE] = True
+        runs, ids = pairwise(offsets[starts_run].tolist()), array("I")
+        for (start, end), are_words in zip(runs, is_word[starts_run[:-1]]):
+            if are_words:
+                spelt = data[start:end].decode("latin-1").translate(_SPELLING)
+                ids.fromlist([token.id for token in model.tokenize(spelt)])
+            else:
+                ids.fromlist(self._ids(data[start:end]))
+        ids = np.asarray(ids, "<u4")
         return ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets)
-
-    def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for first in range(0, len(strings), _STRINGS_PER_CALL):
-            batch = strings[first : first + _STRINGS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
-            counts += map(len, lists)
-        return np.concatenate(ids), offsets_of(counts)
