@@ -79,8 +79,8 @@ def _vendor_habits(postings: DataFrame) -> DataFrame:
         .withColumn("rarity", F.greatest(F.log2(all_postings / vendors / F.col("own")), F.lit(0.0)))
         .groupBy("vendor")
         .agg(
-            # Bands are logarithmic and carriers come from the lookup, which bounds the map.
-            F.map_from_entries(F.collect_list(F.struct("value", "bits"))).alias("bits"),
+            # Bands are logarithmic and carriers come from the lookup, which bounds the list.
+            F.collect_list(F.struct("value", "bits")).alias("bits"),
             F.min("rarity").alias("rarity"),
         )
     )
@@ -104,6 +104,7 @@ def score_invoices(invoices: DataFrame, references: DataFrame) -> DataFrame:
     score = F.round(sum(F.col("surprises")[at] for at in range(len(traits) + 1)), 2)
     scored = materialize(
         look_up(postings, materialize(_vendor_habits(postings)), "vendor")
+        .withColumn("bits", F.map_from_entries("bits"))
         .withColumn("surprises", surprises)
         .select(
             *invoices.columns,

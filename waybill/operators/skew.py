@@ -54,7 +54,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     `rows` should be a scan without joins, so that its size is known and only the key is read.
     There cannot be more such keys than twice the number of partitions.
     """
-    if fits_one_task(rows):
+    if rows.isStreaming or fits_one_task(rows):
         return {}
     size, partitions = max(estimated_bytes(rows), 1), shuffle_partitions(rows)
     fraction = min(1.0, max(_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION) / size)

@@ -1,6 +1,6 @@
 SELECT shipment_id, sales_order_id, ship_date, freight_cost_jpy, shipment_status,
        [test FOR test IN [
-           if(shipment_status IN (SELECT shipment_status FROM dq_accepted_values),
+           if(shipment_status NOT IN ('Delivered', 'In Transit', 'Delayed', 'delayed - customs'),
               'accepted_values', NULL),
            if(order_date > ship_date OR ship_date > actual_delivery_date
               OR pick_start_at > pick_confirm_at OR pick_confirm_at > pack_start_at
