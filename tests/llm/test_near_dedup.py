@@ -3,12 +3,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, sample_rows, words
-from waybill.llm import queries
+from waybill.llm import near_dedup, queries
 from waybill.llm.minhash import BBitMinHash
 from waybill.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
@@ -36,7 +37,8 @@ def counting(name, first, count):
     return " ".join(f"{name}{number}" for number in range(first, first + count + 4))
 
 
-def test_chains_families_and_pairs_at_the_threshold(spark):
+def test_chains_families_and_pairs_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 1 << 14)
     pick = random.Random(0)
 
     def edited(text, edits):
@@ -69,6 +71,8 @@ def test_the_estimate_corrects_for_chance_agreement(spark, bits):
         {name: minhash.sketch(name)["signature"] for name in "ab"}
     )
     estimate = minhash.estimate(F.col("a"), F.col("b"))
+    a, b, in_spark = map(np.array, zip(*signatures.select("a", "b", estimate).collect()))
+    assert minhash.estimate(a.T, b.T) == pytest.approx(in_spark)
     summary = signatures.groupBy("similarity").agg(F.avg(estimate), F.min(estimate))
     for similarity, mean, least in summary.collect():
         assert mean == pytest.approx(similarity, abs=0.025)
@@ -80,10 +84,9 @@ def test_odd_rows(spark):
     clashing = ["node", "document", "_document", "n_shingles", "kept", "first"]
     docs = documents(spark, [*ODD_ROWS, *copies], clashing)
     alone = [9001, 9002, 9003, None, 9004, 9004, 9005, 9005, 9006, 9007, -9008, 9101]
-    assert_same_rows(
-        near_duplicate_groups(docs).drop("n_shingles"),
-        [(n, n, True) for n in alone] + [(9100, 9006, False), (None, 9004, False), (None, 9101, False)],
-    )
+    dropped = [(9100, 9006, False), (None, 9004, False), (None, 9101, False)]
+    expected = [(doc_id, doc_id, True) for doc_id in alone] + dropped
+    assert_same_rows(near_duplicate_groups(docs).drop("n_shingles"), expected)
     kept = drop_near_duplicates(docs)
     alone.remove(9004)
     assert kept.columns == docs.columns
@@ -95,4 +98,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_query_finds_every_link(spark, medium_dir):
-    assert_same_rows(queries.near_duplicates(spark, medium_dir), groups(sample_rows(medium_dir), 85))
+    expected = groups(sample_rows(medium_dir), 85)
+    assert_same_rows(queries.near_duplicates(spark, medium_dir), expected)

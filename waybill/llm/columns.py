@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share.
+"""Column expressions and small DataFrame steps that the corpus operators share.
 
 An operator that returns its input rows keeps all their columns, except that a result replaces an
 input column of the same name.
@@ -61,3 +61,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     rows = computed_once(rows, name, struct)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join, which grows with the corpus and has few rows per key.
+
+    It is hashed partition by partition, so the wide side is not sorted, and it is never broadcast
+    on the strength of its compressed size.
+    """
+    return rows.hint("shuffle_hash")

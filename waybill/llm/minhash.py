@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from waybill.llm.batches import LOWER_CASE, Words, map_texts, run_hashes, scrambled, word_hashes
 
+Values = Column | np.ndarray
+
 _SHINGLES_AT_ONCE = 512
 _SKETCH = pa.struct(
     [
@@ -61,16 +63,23 @@ class BBitMinHash:
         """A struct of `n_shingles`, the set's `fingerprint`, its band `buckets` and `signature`."""
         return map_texts(text, self._sketches, _SKETCH)
 
-    def estimate(self, signature: Column, other: Column) -> Column:
-        """Jaccard similarity from the share of agreeing minima, less what agrees by chance."""
-        lowest_bits = sum(1 << place for place in range(0, 64, self.bits))
+    def estimate(self, signature: Values, other: Values) -> Values:
+        """Jaccard similarity from the share of agreeing minima, less what agrees by chance.
 
-        def disagreeing(word: int) -> Column:
+        Signatures are array columns, or NumPy arrays whose first index is the word.
+        """
+        lowest_bits = int((np.int64(1) << np.arange(0, 64, self.bits)).sum())
+        folds = [1 << power for power in range(self.bits.bit_length() - 1)]
+
+        def disagreeing(word: int) -> Values:
+            if isinstance(signature, np.ndarray):
+                differing = signature[word] ^ other[word]
+                for fold in folds:
+                    differing = differing | differing >> fold
+                return np.bitwise_count((differing & lowest_bits).view(np.uint64)).astype(int)
             differing = signature[word].bitwiseXOR(other[word])
-            if self.bits == 1:
-                return F.bit_count(differing)
-            for power in range(self.bits.bit_length() - 1):
-                differing = differing.bitwiseOR(F.shiftrightunsigned(differing, 1 << power))
+            for fold in folds:
+                differing = differing.bitwiseOR(F.shiftright(differing, fold))
             return F.bit_count(differing.bitwiseAND(lowest_bits))
 
         share = sum(map(disagreeing, range(self._signature_words))) / self.minima
@@ -111,7 +120,8 @@ class BBitMinHash:
 
     def _minima(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row per set: its least member under each permutation, an odd multiple in 32 bits."""
-        multipliers = scrambled(np.arange(1, self.minima + 1, dtype=np.uint64)).astype(np.uint32) | 1
+        seeds = np.arange(1, self.minima + 1, dtype=np.uint64)
+        multipliers = scrambled(seeds).astype(np.uint32) | 1
         minima = np.full((len(sets), self.minima), np.iinfo(np.uint32).max, np.uint32)
         for least, shingles in zip(minima, sets):
             members = shingles.astype(np.uint32)[:, None] | 1

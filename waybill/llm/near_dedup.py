@@ -6,95 +6,201 @@ simply paired up:
 1. Documents with equal sets become one node.
 2. Each node is tried against the most central node that shares a bucket with it. That alone joins
    a family of copies, however large, and a bucket whose members all lie in one group is done.
-3. A node that shares too few shingles with other groups to link with any of them leaves its buckets.
-4. In the buckets that remain, a few pivots at a time are tried against the members of other groups
-   and then leave, until every bucket is done. No candidate is skipped for lack of room.
+3. A node that shares too few shingles with other groups to link with any leaves its buckets.
+4. Buckets that remain are pooled by their main group, and its outsiders are tried against the pool
+   in tiles of bounded size. A tile gives only the links that join groups. No candidate is skipped.
 
-Both sides of a join on a key that may be hot are stored first, which lets Spark split that key.
+Keys that may be hot are aggregated before the shuffle, and joined in a way that Spark can split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.columns import document_key, spare_name, with_fields
-from waybill.llm.minhash import BBitMinHash
+from waybill.llm.batches import offsets_of, ranges
+from waybill.llm.columns import as_lookup, document_key, spare_name, with_fields
+from waybill.llm.minhash import BBitMinHash, Values
 from waybill.operators.components import connected_components
 from waybill.storage import materialize
 
-# Pivots per bucket in the first pass, and in any. Up to 1,000, Spark picks them before the shuffle.
-_FIRST_PIVOTS, _MOST_PIVOTS = 16, 1_000
+# The shingles on either side of a tile, and what each node weighs there besides its own.
+TILE_SHINGLES = 1 << 20
+_NODE_WEIGHT = 256
 
 
 def _as_other(rows: DataFrame, shared: str | None = None) -> DataFrame:
     return rows.toDF(*[name if name == shared else f"other_{name}" for name in rows.columns])
 
 
+def _per_key(rows: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
+    """A lookup of aggregates by `key`.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle. Giving out
+    the key as an aggregate hides how the rows are partitioned, so they get one.
+    """
+    named = [value.alias(name) for name, value in {key: F.max(key), **aggregates}.items()]
+    return as_lookup(rows.groupBy(F.col(key).alias("_key")).agg(*named).drop("_key"))
+
+
+def _in_several_groups() -> Column:
+    return F.min("group") != F.max("group")
+
+
 @dataclass(frozen=True)
-class _Linker:
-    """Decides links between the nodes of `sets`: `node`, `size`, `signature` and `shingles`."""
+class _Similarity:
+    """When two sets link. The tests take Spark columns and NumPy arrays alike."""
 
-    sets: DataFrame
     minhash: BBitMinHash
     threshold: Fraction
 
-    def suffices(self, common: Column, size: Column, other_size: Column) -> Column:
+    @cached_property
+    def _least_estimate(self) -> float:
+        return self.minhash.least_estimate(float(self.threshold))
+
+    def is_likely(self, signature: Values, other: Values) -> Values:
+        """Whether the b-bit estimate leaves room for a link."""
+        return self.minhash.estimate(signature, other) > self._least_estimate
+
+    def suffices(self, common: Values, size: Values, other_size: Values) -> Values:
         """Whether sets of these sizes link if they have so many shingles in common."""
         union = size + other_size - common
         return common * self.threshold.denominator >= union * self.threshold.numerator
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of `node` and `other_node` that pass the estimate and then the exact test."""
-        signatures = self.sets.select("node", "signature")
-        shingles = self.sets.select("node", "size", "shingles")
-        estimate = self.minhash.estimate(F.col("signature"), F.col("other_signature"))
-        common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-        likely = materialize(
-            pairs.join(signatures, "node")
-            .join(_as_other(signatures), "other_node")
-            .where(estimate > self.minhash.least_estimate(float(self.threshold)))
-            .select("node", "other_node")
+    def joining_links(self, tile: pa.Table) -> pa.Table:
+        """Pairs of groups, just enough to connect all that the links within a tile connect."""
+        nodes, asks = tile.combine_chunks(), tile["asks"].to_numpy()
+        given, size, shared = (nodes[name].to_numpy() for name in ("group", "size", "shared"))
+        words = nodes["signature"].chunk(0).flatten().to_numpy().reshape(len(nodes), -1).T
+        encoded = nodes["shingles"].chunk(0).flatten().dictionary_encode()
+        shingles, starts = encoded.indices.to_numpy(), offsets_of(size)
+        in_outsider = np.zeros(len(encoded.dictionary), bool)
+        group = given.copy()
+        for one in np.flatnonzero(asks):
+            others = np.flatnonzero(~asks & (group != group[one]))
+            most_common = np.minimum(shared[one], shared[others])
+            others = others[self.suffices(most_common, size[one], size[others])]
+            others = others[self.is_likely(words[:, one], words[:, others])]
+            own = shingles[starts[one] : starts[one + 1]]
+            in_outsider[own] = True
+            hits = in_outsider[shingles[ranges(starts[others], size[others])]]
+            in_outsider[own] = False
+            common = np.add.reduceat(hits, offsets_of(size[others])[:-1], dtype=np.int64)
+            linked = others[self.suffices(common, size[one], size[others])]
+            group[np.isin(group, group[linked])] = group[one]
+        links = np.unique(np.stack([given, group])[:, given != group], axis=1)
+        return pa.table(list(links), ["node", "other_node"])
+
+
+@dataclass(frozen=True)
+class _Linker:
+    """Finds the links between the nodes of `sets`, as `_candidates` gives them."""
+
+    sets: DataFrame
+    similarity: _Similarity
+
+    def components(self) -> DataFrame:
+        """The connected components of all links between members of one bucket."""
+        members = self.sets.withColumn("bucket", F.explode("buckets")).drop("buckets", "shingles")
+        components = connected_components(self._confirmed(self._with_most_central(members)))
+        # Until they are counted, all shingles of a node may be shared with other groups.
+        members = members.drop("signature").withColumn("shared", F.col("size"))
+        waiting = materialize(self._unsettled(_grouped(members, components)))
+        if waiting.isEmpty():
+            return components
+        waiting = self._unsettled(self._with_shared_counted(waiting))
+        return connected_components(components.union(self._links_of_outsiders(waiting)))
+
+    def _with_most_central(self, members: DataFrame) -> DataFrame:
+        """Each `node` with the likely `other_node` of highest centrality in any of its buckets."""
+        leader = F.max(F.struct("centrality", "node", "signature"))
+        return (
+            members.join(_per_key(members, "bucket", leader=leader), "bucket")
+            .where("node != leader.node")
+            .where(self.similarity.is_likely(F.col("signature"), F.col("leader.signature")))
+            .groupBy("node")
+            .agg(F.max("leader")["node"].alias("other_node"))
         )
-        return materialize(
-            likely.join(_as_other(shingles), "other_node")
-            .join(shingles, "node")
+
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of `node` and `other_node` whose full sets are similar enough."""
+        sets = self.sets.select("node", "size", "shingles").hint("merge")
+        common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+        return (
+            pairs.join(sets.toDF("other_node", "other_size", "other_shingles"), "other_node")
+            .join(sets, "node")
             .withColumn("common", F.explode(F.array(common)))
-            .where(self.suffices(F.col("common"), F.col("size"), F.col("other_size")))
+            .where(self.similarity.suffices(F.col("common"), F.col("size"), F.col("other_size")))
             .select("node", "other_node")
         )
 
-    def within_reach(self, members: DataFrame) -> DataFrame:
-        """The members that might link, with `shared`: how many of their shingles other groups have."""
-        groups = members.select("node", "group").distinct()
-        shingles = materialize(self.sets.select("node", "shingles").join(groups, "node")).select(
-            "node", "group", F.explode("shingles").alias("shingle")
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members of buckets with several groups, if they could link with its smallest set.
+
+        `main` is the group of the bucket's most central member.
+        """
+        buckets = _per_key(
+            members,
+            "bucket",
+            mixed=_in_several_groups(),
+            smallest=F.min("size"),
+            main=F.max(F.struct("centrality", "group"))["group"],
         )
-        shared = (
-            shingles.join(_in_several_groups(shingles, "shingle"), "shingle", "semi")
-            .groupBy("node")
-            .agg(F.count("*").alias("shared"))
+        return (
+            members.join(buckets.where("mixed"), "bucket")
+            .where(self.similarity.suffices(F.col("shared"), F.col("size"), F.col("smallest")))
+            .drop("mixed", "smallest")
         )
-        common, size = F.col("shared"), F.col("size")
-        able = materialize(members.join(shared, "node").where(self.suffices(common, size, common)))
-        smallest = materialize(able.groupBy("bucket").agg(F.min("size").alias("smallest")))
-        reaches_smallest = self.suffices(common, size, F.col("smallest"))
-        return able.join(smallest, "bucket").where(reaches_smallest).drop("smallest")
-
-
-def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    mixed = rows.groupBy(key).agg((F.min("group") != F.max("group")).alias("mixed"))
-    return materialize(mixed.where("mixed").select(key))
 
-
-def _unsettled(members: DataFrame) -> DataFrame | None:
-    """The members of the buckets that span several groups, if there are any."""
-    members = materialize(members)
-    buckets = _in_several_groups(members, "bucket")
-    return None if buckets.isEmpty() else materialize(members.join(buckets, "bucket", "semi"))
+    def _with_shared_counted(self, members: DataFrame) -> DataFrame:
+        """The members with `shared`: how many of their shingles occur in other groups too."""
+        groups = as_lookup(members.select("node", "group").distinct())
+        shingles = self.sets.join(groups, "node").select(
+            "node", "group", F.explode("shingles").alias("shingle")
+        )
+        mixed = _per_key(shingles, "shingle", mixed=_in_several_groups()).where("mixed")
+        shared = shingles.join(mixed, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
+        can_link = self.similarity.suffices(F.col("shared"), F.col("size"), F.col("shared"))
+        return materialize(members.drop("shared", "main").join(shared, "node").where(can_link))
+
+    def _links_of_outsiders(self, members: DataFrame) -> DataFrame:
+        """Try each block of a pool's outsiders against each block of the whole pool."""
+        pools = materialize(members.select("main", "node", "group", "size", "shared").distinct())
+        is_outsider = F.col("group") != F.col("main")
+        share = (F.col("size") + _NODE_WEIGHT) / TILE_SHINGLES
+        blocks = _per_key(
+            pools,
+            "main",
+            rows=F.greatest(F.ceil(F.sum(F.when(is_outsider, share))), F.lit(1)),
+            columns=F.ceil(F.sum(share)),
+        )
+        sets = self.sets.select("node", "signature", "shingles").hint("merge")
+        row, column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
+
+        def tile(row: Column, column: Column, asks: bool) -> Column:
+            return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
+
+        def each(count: str, place: Callable[[Column], Column]) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.col(count) - 1), place)
+
+        down = each("rows", lambda any_row: tile(any_row, column, False))
+        across = each("columns", lambda any_column: tile(row, any_column, True))
+        tiles = F.when(is_outsider, F.concat(down, across)).otherwise(down)
+        joining_links = self.similarity.joining_links
+        return (
+            pools.join(blocks, "main")
+            .join(sets, "node")
+            .select("main", F.inline(tiles), "group", "size", "shared", "signature", "shingles")
+            .groupBy("main", "row", "column")
+            .applyInArrow(lambda nodes: joining_links(nodes), "node long, other_node long")
+        )
 
 
 def _grouped(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -103,71 +209,20 @@ def _grouped(rows: DataFrame, components: DataFrame) -> DataFrame:
     return known.withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def _with_most_central(members: DataFrame) -> DataFrame:
-    """Each `node` with the `other_node` of highest centrality in any of its buckets."""
-    leaders = materialize(
-        members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader"))
-    )
-    return (
-        members.join(leaders, "bucket")
-        .groupBy("node")
-        .agg(F.max("leader")["node"].alias("other_node"))
-        .where("node != other_node")
-    )
-
-
-def _pivots(members: DataFrame, count: int) -> DataFrame:
-    """Per bucket, the members of its smallest groups: once they have left, the largest is alone."""
-    peers = materialize(members.groupBy("bucket", "group").agg(F.count("*").alias("peers")))
-    order = Window.partitionBy("bucket").orderBy("peers", F.desc("centrality"), "node")
-    return materialize(
-        members.join(peers, ["bucket", "group"])
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= count)
-        .select("bucket", "node", "group", "size", "shared")
-    )
-
-
-def _components(members: DataFrame, linker: _Linker) -> DataFrame:
-    """The connected components of all links between members of one bucket."""
-    components = connected_components(linker.links(_with_most_central(members)))
-    waiting = _unsettled(_grouped(members, components))
-    if waiting is not None:
-        waiting = _unsettled(linker.within_reach(waiting))
-    count = _FIRST_PIVOTS
-    while waiting is not None:
-        pivots, ends = _pivots(waiting, count), ("node", "other_node")
-        most_common = F.least("shared", "other_shared")
-        pairs = (
-            waiting.join(_as_other(pivots, "bucket"), "bucket")
-            .where("group != other_group")
-            .where(linker.suffices(most_common, F.col("size"), F.col("other_size")))
-            .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other_node"))
-            .distinct()
-        )
-        links = linker.links(pairs)
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-        waiting = _unsettled(_grouped(waiting.join(pivots, ["bucket", "node"], "anti"), components))
-        count = min(8 * count, _MOST_PIVOTS)
-    return components
-
-
 def _candidates(texts: DataFrame, nodes: DataFrame, minhash: BBitMinHash) -> DataFrame:
-    """The nodes that share a bucket, with those `buckets`, their `shingles` and `centrality`.
+    """The nodes that share a bucket: `buckets`, `size`, `signature`, `shingles` and `centrality`.
 
     Centrality is the summed size of those buckets: highest for the original of a family of copies.
     """
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = materialize(banded.groupBy("bucket").count().where("count > 1"))
-    wanted = materialize(
-        banded.join(crowded, "bucket")
+    wanted = (
+        banded.join(_per_key(banded, "bucket", count=F.count("*")).where("count > 1"), "bucket")
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
         .join(nodes.select("node", "document", "size", "signature"), "node")
     )
     return materialize(
-        texts.join(wanted, "document")
+        texts.join(as_lookup(wanted), "document")
         .dropDuplicates(["node"])
         .withColumn("shingles", minhash.shingles("text"))
         .drop("document", "text")
@@ -191,12 +246,9 @@ def _with_first_of_group(docs: DataFrame, threshold: float, minhash: BBitMinHash
         .withColumns({"document": F.col("first.document"), "node": F.monotonically_increasing_id()})
     )
     sets = _candidates(texts.drop("doc_id"), nodes, minhash)
-    members = sets.select("node", "size", "centrality", F.explode("buckets").alias("bucket"))
-    linker = _Linker(sets, minhash, Fraction(threshold).limit_denominator(10_000))
-    grouped = materialize(
-        _grouped(nodes.select("node", "fingerprint", "first"), _components(members, linker))
-    )
-    firsts = materialize(grouped.groupBy("group").agg(F.min("first").alias("first")))
+    linker = _Linker(sets, _Similarity(minhash, Fraction(threshold).limit_denominator(10_000)))
+    grouped = _grouped(nodes.select("node", "fingerprint", "first"), linker.components())
+    firsts = _per_key(grouped, "group", first=F.min("first"))
     first = F.coalesce("first", F.struct("document", "doc_id")).alias("first")
     return sketches.join(grouped.drop("first").join(firsts, "group"), "fingerprint", "left").select(
         "doc_id", "document", "n_shingles", first
@@ -232,4 +284,5 @@ def drop_near_duplicates(
     key = spare_name(docs, "document")
     groups = _with_first_of_group(docs, threshold, minhash)
     kept = materialize(groups.where("document = first.document").select("document")).toDF(key)
-    return docs.withColumn(key, document_key()).join(kept, key, "semi").dropDuplicates([key]).drop(key)
+    rows = docs.withColumn(key, document_key()).join(as_lookup(kept), key, "semi")
+    return rows.dropDuplicates([key]).drop(key)
