@@ -35,9 +35,8 @@ def map_texts(
     def by_slices(batch: pa.Array) -> pa.Array:
         slice_no = offsets_of(pc.binary_length(batch).to_numpy())[:-1] // _SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(batch)]
-        return pa.concat_arrays(
-            [pa.array(function(batch[start:end].to_pylist()), kind) for start, end in pairwise(cuts)]
-        )
+        slices = (batch[start:end].to_pylist() for start, end in pairwise(cuts))
+        return pa.concat_arrays([pa.array(function(texts), kind) for texts in slices])
 
     return by_slices(F.coalesce(text, F.lit("")).cast("binary"))
 

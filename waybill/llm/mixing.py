@@ -17,7 +17,7 @@ from waybill.llm.columns import let, spare_name, words_of
 from waybill.llm.ordering import numbered, with_total_before
 from waybill.operators.reshape import computed_once
 from waybill.operators.skew import broadcast_if_small
-from waybill.storage import materialize
+from waybill.storage import keeping_last_scratch, materialize
 
 _LEAST_QUALITY = 1e-9
 
@@ -28,7 +28,7 @@ def _source() -> Column:
 
 
 def lexical_diversity(words: Column) -> Column:
-    """Herdan's ratio of the logarithms of distinct and all words: near 1 for prose of any length."""
+    """Herdan's ratio of the logarithms of distinct and all words: near 1 for any prose."""
     return F.try_divide(F.log1p(F.size(F.array_distinct(words))), F.log1p(F.size(words)))
 
 
@@ -113,9 +113,10 @@ def plan_mix(
         .groupBy("source", "key")
         .agg(F.sum("size").alias("size"))
     )
-    in_order = numbered(units, ["source.source", "key"], "position")
-    draws = materialize(with_total_before(in_order, "position", "size", "before"))
-    plans = _plan(draws, weights, share, max_epochs)
+    with keeping_last_scratch():
+        in_order = numbered(units, ["source.source", "key"], "position")
+        draws = materialize(with_total_before(in_order, "position", "size", "before"))
+        plans = _plan(draws, weights, share, max_epochs)
 
     drawn, planned = spare_name(docs, "draw"), spare_name(docs, "plan")
     own, plan = F.col(drawn), F.col(planned)
