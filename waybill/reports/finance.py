@@ -161,9 +161,8 @@ def costs_by_order(shipments: DataFrame, invoice_totals: DataFrame) -> DataFrame
     known = F.when(F.isnotnull("freight"), F.greatest("freight", F.lit(1))).cast("decimal(19,0)")
     links = links.withColumn("weight", known)
     neutral = F.expr("ifnull(sum(weight) div nullif(count(weight), 0), 1)")
-    total_weight = F.zeroifnull(F.sum("weight")) + F.count_if(F.isnull("weight")) * neutral.cast(
-        "decimal(19,0)"
-    )
+    assumed = F.count_if(F.isnull("weight")) * neutral.cast("decimal(19,0)")
+    total_weight = F.zeroifnull(F.sum("weight")) + assumed
     bills = (
         links.groupBy(SHIPMENT_REF)
         .agg(neutral.alias("neutral"), total_weight.alias("total_weight"))
