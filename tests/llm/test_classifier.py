@@ -8,7 +8,13 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 from waybill.llm import queries
-from waybill.llm.classifier import Training, classify, train_classifier, training_sample
+from waybill.llm.classifier import (
+    Training,
+    classify,
+    examples_of,
+    train_classifier,
+    training_sample,
+)
 
 SMALL = Training(buckets=1 << 14, min_steps=2_000)
 CLEAN = [(n, prose(n, 80)) for n in range(30)]
@@ -21,6 +27,11 @@ def labels(spark, *others):
     return spark.createDataFrame(rows, "doc_id long, label int")
 
 
+def examples(spark, **bounds):
+    docs, training = documents(spark, CLEAN + JUNK), replace(SMALL, **bounds)
+    return examples_of(training_sample(docs, labels(spark), training).toArrow().to_batches())
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_classifier(documents(spark, CLEAN + JUNK), labels(spark), SMALL)
@@ -30,7 +41,7 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
     docs = documents(spark, CLEAN + JUNK)
     logits = [
         example.shares @ model.embeddings[example.buckets] @ model.output
-        for example in training_sample(docs, labels(spark), SMALL)
+        for example in examples(spark)
     ]
     expected = sorted(np.exp(one[1]) / np.exp(one).sum() for one in logits)
     scores = sorted(row.score for row in classify(docs, model).collect())
@@ -45,9 +56,8 @@ def test_repeats_order_and_unusable_labels_do_not_change_the_model(spark, model)
 
 
 def test_the_sample_keeps_both_of_its_bounds(spark):
-    docs = documents(spark, CLEAN + JUNK)
-    assert len(training_sample(docs, labels(spark), replace(SMALL, max_examples=7))) == 7
-    *within, _ = training_sample(docs, labels(spark), replace(SMALL, max_features=3_000))
+    assert len(examples(spark, max_examples=7)) == 7
+    *within, _ = examples(spark, max_features=3_000)
     assert 0 < sum(len(example.buckets) for example in within) < 3_000
 
 

@@ -3,13 +3,13 @@
 Words, word pairs and the character n-grams of words are hashed into a table of learned vectors. A
 document is the mean of its vectors, and a softmax layer turns that into class probabilities (Joulin
 et al., "Bag of Tricks for Efficient Text Classification", 2016). Tasks extract the features of a
-bounded sample, stochastic gradient descent fits the model to them, and scoring is one pass over
-the documents without a shuffle.
+bounded sample, one of them fits the model to those by stochastic gradient descent, and scoring is
+one pass over the documents without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -139,8 +139,8 @@ class SubwordClassifier(NamedTuple):
         return cls(embeddings, output)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[Example]:
-    """The features of as many labelled documents as the bounds of `training` allow."""
+def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The stored features of as many labelled documents as the bounds of `training` allow."""
     draw = F.xxhash64(F.lit(training.seed), "doc_id").alias("draw")
     chosen = (
         labels.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
@@ -158,10 +158,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> l
         features += size
         if features >= training.max_features:
             break
-    rows = bags.where(F.col("draw") <= F.lit(last_draw)).select("draw", "label", "bag.*").collect()
+    return bags.where(F.col("draw") <= F.lit(last_draw)).select("draw", "label", "bag.*")
+
+
+def examples_of(sample: Iterable[pa.RecordBatch]) -> list[Example]:
+    """The rows of a `training_sample`, in an order that they alone decide."""
+    rows = sorted(tuple(row.values()) for batch in sample for row in batch.to_pylist())
     return [
         Example(label, np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32))
-        for _, label, buckets, shares in sorted(rows)
+        for _, label, buckets, shares in rows
     ]
 
 
@@ -174,7 +179,17 @@ def train_classifier(
     once, and a document with both labels once for each. Without examples, every score is 0.5. The
     model depends on the rows alone, not on their order or partitions.
     """
-    return SubwordClassifier.fit(training_sample(docs, labels, training), training)
+
+    def fit(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SubwordClassifier.fit(examples_of(sample), training)
+        yield pa.record_batch([[weights.tobytes()] for weights in model], list(model._fields))
+
+    sample = training_sample(docs, labels, training).repartition(1)
+    fitted = sample.mapInArrow(fit, "embeddings binary, output binary").collect()
+    if not fitted:
+        return SubwordClassifier.fit([], training)
+    embeddings, output = (np.frombuffer(weights, np.float32) for weights in fitted[0])
+    return SubwordClassifier(embeddings.reshape(training.buckets, -1), output.reshape(-1, _CLASSES))
 
 
 def classify(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.5) -> DataFrame:
