@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that points to the licence `label`. A `mention` only names it; a `notice` grants it."""
+    """A text that points to the licence `label`. A `mention` names it, a `notice` grants it."""
 
     label: str
     kind: str
