@@ -20,8 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.columns import WORD, document_key, let, spare_name, words_of
-from waybill.storage import materialize
+from waybill.llm.columns import WORD, as_lookup, document_key, let, spare_name, words_of
+from waybill.storage import keeping_last_scratch, materialize
 
 
 def _place() -> Column:
@@ -32,7 +32,8 @@ def _place() -> Column:
 def _by_document(places: DataFrame) -> DataFrame:
     """`document` and the `line_nos` that `places` has of it."""
     document = F.struct("place.id", "place.digest").alias("document")
-    return places.groupBy(document).agg(F.collect_set("place.line_no").alias("line_nos"))
+    line_nos = F.collect_set("place.line_no").alias("line_nos")
+    return as_lookup(materialize(places.groupBy(document).agg(line_nos)))
 
 
 def _fingerprint(words: Column, parts: int) -> Column:
@@ -59,7 +60,7 @@ def _fingerprint(words: Column, parts: int) -> Column:
 def _with_shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs more than once."""
     shared = materialize(rows.groupBy(key).count().where("count > 1").select(key))
-    return rows.join(shared, key, "semi")
+    return rows.join(as_lookup(shared), key, "semi")
 
 
 def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     return (
         docs.select(document_key().alias("document"), "text")
-        .join(materialize(_by_document(places)), "document")
+        .join(_by_document(places), "document")
         .select("document", F.inline(let(F.split("text", "\n"), wanted)))
         .select(_place(), "line")
         .distinct()
@@ -108,7 +109,7 @@ def _deletion_effects(words: Column, already_deleted: int) -> Column:
 
 
 def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
-    """`place`, the `deleted` word numbers and a hashed `variant`, for up to `max_edits` deletions."""
+    """`place`, `deleted` word numbers and a hashed `variant`, for up to `max_edits` deletions."""
     words, deleted, word_no = F.col("words"), F.col("deleted"), F.col("word_no")
     unchanged = F.aggregate(
         F.transform(words, lambda word, at: F.xxhash64(at, word)),
@@ -160,7 +161,7 @@ def _earlier_candidates(variants: DataFrame, max_edits: int) -> DataFrame:
     earliest = keyed.groupBy("key", "own_edits").agg(F.min("place").alias("earlier"))
     return (
         keyed.drop("own_edits")
-        .join(earliest, "key")
+        .join(as_lookup(earliest), "key")
         .where(F.col("edits") + F.col("own_edits") <= max_edits)
         .where(F.col("earlier") < F.col("place"))
         .select("place", "earlier")
@@ -172,10 +173,9 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     """Whether so many insertions, deletions and substitutions turn one array into the other."""
 
     def rest_within(at_left: Column, at_right: Column, edits: int) -> Column:
-        steps = F.sequence(F.lit(0), F.greatest(F.size(left) - at_left, F.lit(0)))
         agree = F.transform(
-            steps,
-            lambda n: F.coalesce(F.get(left, at_left + n) == F.get(right, at_right + n), F.lit(False)),
+            F.sequence(F.lit(0), F.greatest(F.size(left) - at_left, F.lit(0))),
+            lambda n: (F.get(left, at_left + n) == F.get(right, at_right + n)).eqNullSafe(True),
         )
 
         def after(common: Column) -> Column:
@@ -213,7 +213,8 @@ def _repeated_places(docs: DataFrame, max_edits: int, min_words: int) -> DataFra
     firsts = materialize(
         lines.groupBy(*content).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     )
-    exact = lines.join(firsts.where("copies > 1"), content).where("place != first").select("place")
+    repeated = as_lookup(firsts.where("copies > 1"))
+    exact = lines.join(repeated, content).where("place != first").select("place")
     if not max_edits:
         return exact
     by_part = firsts.where(F.col("n_words") >= min_words).select(
@@ -237,7 +238,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> Data
     empty one.
     """
     name = spare_name(docs, "removed")
-    removed = materialize(_by_document(_repeated_places(docs, max_edits, min_words)))
+    with keeping_last_scratch():
+        removed = _by_document(_repeated_places(docs, max_edits, min_words))
     line_nos, lines = F.col(name)["line_nos"], F.split("text", "\n")
 
     def remaining(lines: Column) -> Column:
