@@ -33,7 +33,8 @@ def test_the_curve_visits_every_cell_in_steps_of_one(spark, axes, bits):
 
 
 def test_numbers_and_prefix_sums_split_a_run_of_equal_keys(spark):
-    rows = spark.range(0, 3_000, 1, 6).selectExpr("if(id % 2 = 0, 7, id) AS key", "id % 5 AS amount")
+    numbers = spark.range(0, 3_000, 1, 6)
+    rows = numbers.selectExpr("if(id % 2 = 0, 7, id) AS key", "id % 5 AS amount")
     summed = with_total_before(numbered(rows, ["key"], "at"), "at", "amount", "before")
     result = summed.orderBy("at").collect()
     assert [row.at for row in result] == list(range(3_000)) and result[0].before == 0
