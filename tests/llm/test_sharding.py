@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -51,6 +52,14 @@ def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
         assert sum(one.min <= value <= one.max for one in bounds) == len(files) / 4
 
 
+def test_shards_are_never_written_over_other_files(spark, tmp_path):
+    nothing = assign_shards(spark.range(0), ["id"], 2)
+    assert write_shards(nothing, str(tmp_path / "shards")).isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(nothing, str(tmp_path))
+    assert (tmp_path / "shards/_SUCCESS").exists()
+
+
 def test_shards_of_even_size(spark):
     docs = documents(spark, [(n, prose(n, n % 97) or None, "en", f"s{n % 5}") for n in range(800)])
     rows = assign_shards(docs, ["source", "doc_id"], 7, size=F.octet_length("text")).collect()

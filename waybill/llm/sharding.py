@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from waybill.llm.columns import let, long_array
 from waybill.llm.ordering import numbered, with_total_before
-from waybill.storage import overwrite
 
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
@@ -135,5 +134,8 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     """Store the result of `assign_shards` as one folder per shard, without another shuffle.
 
     Files keep the order of the curve, so Parquet's minima and maxima are tight in each dimension.
+    A `path` that exists already is refused and left as it is. No rows give a folder without shards.
     """
-    return overwrite(sharded.sortWithinPartitions("shard", "slot"), path, ["shard"])
+    in_order = sharded.sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(path, mode="errorifexists", partitionBy="shard")
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
