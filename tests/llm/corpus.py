@@ -66,3 +66,10 @@ ODD_ROWS = [
     (9007, "Ünï\u00a0côdé 漢字\u3000🙂 İ\x1c\x00 #*$ <|endoftext|>  end \r\n", "en", "Z"),
     (-9008, "word", "en", "a"),
 ]
+
+
+def sample_with_odd_texts(data_dir, folder):
+    """A data folder with the sample's documents, and the odd texts under ids of their own."""
+    odd = [(-1 - number, row[1]) for number, row in enumerate(ODD_ROWS)]
+    pq.write_table(table([*sample_rows(data_dir), *odd]), folder / "documents.parquet")
+    return str(folder)

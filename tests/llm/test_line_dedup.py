@@ -4,10 +4,11 @@ import random
 
 import pytest
 
-from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, sample_with_odd_texts, words
 from waybill.llm import queries
 from waybill.llm.line_dedup import dedup_lines
+from waybill.llm.statements import DEDUPLICATED_LINES_SQL
 
 RESULT = ["doc_id", "text", "n_lines", "n_removed_lines"]
 
@@ -76,3 +77,8 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_removes_what_all_comparisons_would(spark, small_dir):
     result = queries.deduplicated_lines(spark, small_dir)
     assert_same_rows(result, deduplicated(sample_rows(small_dir)))
+
+
+def test_the_query_matches_its_sql(spark, large_dir, tmp_path):
+    folder = sample_with_odd_texts(large_dir, tmp_path)
+    assert_matches_sql(queries.deduplicated_lines(spark, folder), DEDUPLICATED_LINES_SQL, folder)

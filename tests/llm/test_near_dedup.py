@@ -7,11 +7,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, sample_rows, words
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    lower_ascii,
+    prose,
+    sample_rows,
+    sample_with_odd_texts,
+    words,
+)
 from waybill.llm import near_dedup, queries
 from waybill.llm.minhash import BBitMinHash
 from waybill.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from waybill.llm.statements import NEAR_DUPLICATES_SQL
 
 
 def shingles(text):
@@ -100,3 +109,8 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_query_finds_every_link(spark, medium_dir):
     expected = groups(sample_rows(medium_dir), 85)
     assert_same_rows(queries.near_duplicates(spark, medium_dir), expected)
+
+
+def test_the_query_matches_its_sql(spark, medium_dir, tmp_path):
+    folder = sample_with_odd_texts(medium_dir, tmp_path)
+    assert_matches_sql(queries.near_duplicates(spark, folder), NEAR_DUPLICATES_SQL, folder)
