@@ -73,6 +73,33 @@ def test_every_copy_is_packed(stored):
     assert sum(len(p["token_ids"]) for p in pieces) == 4 * sum(p["doc_tokens"] for p in firsts)
 
 
+def test_a_stopped_run_resumes_and_takes_nothing_from_an_older_one(spark, tmp_path, monkeypatch):
+    names, ran, failing = [name for name, _ in corpus_pipeline.STAGES], [], set()
+
+    def counted(name):
+        def stage(spark, docs, data_dir):
+            if name in failing:
+                raise InterruptedError
+            ran.append(name)
+            return docs.withColumn("doc_id", docs.doc_id + 1)
+
+        return name, stage
+
+    def run(doc_id, **options):
+        ran.clear()
+        data_dir = write_inputs(tmp_path, [(doc_id, "word")])
+        return corpus_pipeline.run(spark, data_dir, f"{data_dir}/out", **options).first().doc_id
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(counted, names)])
+    assert run(0, resume=True) == 5 and ran == names
+    failing.add(names[2])
+    with pytest.raises(InterruptedError):
+        run(100)
+    failing.clear()
+    assert run(100, resume=True) == 105 and ran == names[2:]
+    assert run(100, resume=True) == 105 and not ran
+
+
 def test_every_stage_takes_an_empty_table_with_clashing_columns(spark, tmp_path):
     data_dir = write_inputs(tmp_path, [])
     docs = documents(spark, [], clashing=["score", "n_removed_lines", "copies", "epoch", "shard"])
