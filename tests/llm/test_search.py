@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from waybill.llm import queries
 from waybill.llm.cover_tree import DualTreeSearch, cover_tree
-from waybill.llm.search import fixed_point, top_k_inner_product
+from waybill.llm.search import VectorIndex, fixed_point, top_k_inner_product
 from waybill.llm.statements import NEAREST_VECTORS_SQL
 
 RANDOM = np.random.default_rng(0)
@@ -24,8 +26,18 @@ POINTS = {
 
 def best(points, query_id, k):
     scores = (points @ points[query_id]).tolist()
-    ranked = sorted((-score, vec_id) for vec_id, score in enumerate(scores) if vec_id != query_id)
-    return [(vec_id, -negated) for negated, vec_id in ranked[:k]]
+    in_order = sorted((-score, vec_id) for vec_id, score in enumerate(scores) if vec_id != query_id)
+    return [(vec_id, -negated) for negated, vec_id in in_order[:k]]
+
+
+def ranked(points, query_ids, k):
+    return [(q, n + 1, *hit) for q in query_ids for n, hit in enumerate(best(points, q, k))]
+
+
+def vectors(spark, points):
+    """The points as a table, with junk under names that the search uses itself."""
+    data = spark.createDataFrame(pa.table({"vec_id": range(len(points)), "vector": list(points)}))
+    return data.withColumns(dict.fromkeys(["score", "cell", "floor", "query_id"], F.lit("junk")))
 
 
 @pytest.mark.parametrize("kind", POINTS)
@@ -51,17 +63,45 @@ def test_children_share_out_their_parent_and_lie_within_its_radius():
         nodes += node.children
 
 
-def test_many_blocks_give_what_one_would(spark):
-    points = POINTS["full of ties"][:400]
-    rows = [(vec_id, vector, "junk") for vec_id, vector in enumerate(points.tolist())]
-    data = spark.createDataFrame(rows, "vec_id long, vector array<int>, score string")
-    assert_same_rows(
-        top_k_inner_product(data.where("vec_id % 3 = 0"), data, 4, block_rows=50),
-        [(q, n + 1, *hit) for q in range(0, 400, 3) for n, hit in enumerate(best(points, q, 4))],
-    )
+def test_a_floor_saves_work_and_keeps_the_rows_that_tie_with_it():
+    points = POINTS["clustered"]
+    ids, asked = np.arange(len(points)), np.arange(100)
+    expected = [best(points, query_id, 10) for query_id in asked]
+    floors = np.array([hits[2][1] for hits in expected])
+    search = DualTreeSearch(asked, points[asked], ids, points, 10, floors)
+    for hits, floor, found, marks in zip(expected, floors, search.ids, search.found):
+        assert found[marks].tolist() == [vec_id for vec_id, score in hits if score >= floor]
+    assert search.pairs_scored < DualTreeSearch(asked, points[asked], ids, points, 10).pairs_scored
+
+
+@pytest.mark.parametrize("kind", POINTS)
+def test_many_cells_and_blocks_give_what_one_would(spark, kind):
+    points = POINTS[kind][:400]
+    data = vectors(spark, points)
+    found = top_k_inner_product(data.where("vec_id % 3 = 0"), data, 4, block_rows=50, max_cells=5)
+    assert_same_rows(found, ranked(points, range(0, 400, 3), 4))
 
 
-def test_odd_vectors_and_empty_tables(spark):
+def test_queries_stay_away_from_distant_cells(spark):
+    points = POINTS["clustered"]
+    data = vectors(spark, points)
+    index, asked = VectorIndex.build(data, 200, max_cells=12), data.where("vec_id % 50 = 0")
+    assert index.cells.rows.sum() == len(points)
+    reached = [index.cells.rows[row.cells].sum() for row in index.first_pass(asked, 5).collect()]
+    assert np.mean(reached) < len(points) / 6
+    assert_same_rows(index.search(asked, 5), ranked(points, range(0, len(points), 50), 5))
+
+
+def test_a_vector_that_a_third_of_the_rows_share_is_split_into_blocks(spark):
+    points = POINTS["scattered"].copy()
+    points[::3] = points[0]
+    index = VectorIndex.build(vectors(spark, points), 100, max_cells=15)
+    blocks = index.vectors.groupBy("cell", "data_block").count().collect()
+    assert index.cells.rows.max() >= 500 and max(row["count"] for row in blocks) < 150
+
+
+@pytest.mark.parametrize("block_rows", [1, 100])
+def test_odd_vectors(spark, block_rows):
     unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0], [1e10, 1.0]]
     rows = [
         *[(0, [1.0, -0.75])] * 2,
@@ -73,8 +113,12 @@ def test_odd_vectors_and_empty_tables(spark):
     ]
     data = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     data = data.withColumn("vector", fixed_point("embedding", 2))
-    found = top_k_inner_product(data.where("vec_id = 0 OR vec_id >= 100"), data, 10)
+    found = top_k_inner_product(data.where("vec_id = 0 OR vec_id >= 100"), data, 10, block_rows)
     assert_same_rows(found, [(0, 1, 2, 12), (0, 2, 1, 4), (0, 3, 1, 4), (0, 4, 3, 0)])
+
+
+def test_empty_tables(spark):
+    data = vectors(spark, POINTS["scattered"][:20])
     assert top_k_inner_product(data, data.limit(0), 10).isEmpty()
     assert top_k_inner_product(data.limit(0), data, 10).isEmpty()
 

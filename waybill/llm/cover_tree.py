@@ -15,9 +15,10 @@ _BASE = 1.3
 _LEAF_POINTS = 128
 # Fewer points than this are cheaper to score than to bound, so they share a leaf with others.
 _SMALLEST_SUBTREE = 8
+_CENTRES_AT_ONCE = 64
 # Bounds are computed in floating point and widened by this share, so rounding never prunes.
-_ROUNDING = 1e-9
-_NO_SCORE = np.iinfo(np.int64).min
+ROUNDING = 1e-9
+NO_SCORE = np.iinfo(np.int64).min
 
 
 class Node(NamedTuple):
@@ -34,14 +35,18 @@ def _net(points: np.ndarray, radius: float) -> list[np.ndarray]:
     """Groups that lie within `radius` of their first point; those are over `radius` apart."""
     points = points - points[0]
     squares = np.einsum("ij,ij->i", points, points)
-    uncovered = np.ones(len(points), bool)
-    groups = []
-    for first in range(len(points)):
-        if uncovered[first]:
-            apart = squares[first:] + squares[first] - 2 * (points[first:] @ points[first])
-            apart[0] = 0
-            groups.append(first + np.flatnonzero(uncovered[first:] & (apart <= radius**2)))
-            uncovered[groups[-1]] = False
+    left, groups = np.arange(len(points)), []
+    while len(left):
+        tried = left[:_CENTRES_AT_ONCE]
+        nearness = 2 * points[tried] @ points[left].T - squares[left]
+        covers = nearness >= squares[tried, None] - radius**2
+        np.fill_diagonal(covers, True)
+        uncovered = np.ones(len(left), bool)
+        for first, covered in enumerate(covers):
+            if uncovered[first]:
+                groups.append(left[covered & uncovered])
+                uncovered &= ~covered
+        left = left[uncovered]
     return groups
 
 
@@ -57,7 +62,7 @@ def cover_tree(points: np.ndarray, members: np.ndarray) -> Node:
     if len(members) > _LEAF_POINTS:
         loose = np.ones(len(members), bool)
         if radius:
-            level = math.ceil(math.log(radius, _BASE) - _ROUNDING) - 1
+            level = math.ceil(math.log(radius, _BASE) - ROUNDING) - 1
             groups = [group for group in _net(own, _BASE**level) if len(group) >= _SMALLEST_SUBTREE]
         for group in groups:
             loose[group] = False
@@ -71,18 +76,25 @@ def _highest_possible(queries: Node, data: Node) -> float:
     query_norm, data_norm = (math.sqrt(node.centre @ node.centre) for node in (queries, data))
     widest = (query_norm + queries.radius) * (data_norm + data.radius)
     by_radii = queries.centre @ data.centre + widest - query_norm * data_norm
-    return min(by_radii, queries.reach * data.reach) + _ROUNDING * widest
+    return min(by_radii, queries.reach * data.reach) + ROUNDING * widest
 
 
 class DualTreeSearch:
     """The k highest inner products of each query with the data rows that have another id.
 
     Vectors are integer matrices. After the search, row q of `scores` and `ids` holds the answers
-    of query q, best first and ties by id, in the places that `found` marks.
+    of query q, best first and ties by id, in the places that `found` marks. A query that has k
+    answers from elsewhere gives the worst of them in `floors`, and gets none that score less.
     """
 
     def __init__(
-        self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        ids: np.ndarray,
+        data: np.ndarray,
+        k: int,
+        floors: np.ndarray | int = NO_SCORE,
     ):
         query_tree = cover_tree(queries, np.arange(len(queries)))
         data_tree = cover_tree(data, np.arange(len(data)))
@@ -90,14 +102,15 @@ class DualTreeSearch:
         kind = np.float64 if query_tree.reach * data_tree.reach < 2**52 else np.int64
         self._queries, self._data = queries.astype(kind), data.astype(kind)
         self._query_ids, self._data_ids = query_ids, ids
-        self.scores = np.full((len(queries), k), _NO_SCORE)
+        self.scores = np.full((len(queries), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
+        self._needed = np.full(len(queries), floors)
         self.pairs_scored = 0
         self._visit(query_tree, data_tree, math.inf)
-        self.found = self.scores != _NO_SCORE
+        self.found = (self.scores != NO_SCORE) & (self.scores >= self._needed[:, None])
 
     def _visit(self, queries: Node, data: Node, highest_possible: float) -> None:
-        if highest_possible < self.scores[queries.members, -1].min():
+        if highest_possible < self._needed[queries.members].min():
             return
         # Queries are split first unless they are much closer together, so that each group of them
         # meets its most promising data early and can prune the rest.
@@ -114,19 +127,20 @@ class DualTreeSearch:
     def _able_to_gain(self, queries: Node, data: Node) -> np.ndarray:
         """The members of a leaf that the bound lets through when each is a node of radius 0."""
         points = self._queries[queries.members].astype(np.float64)
-        margin = data.radius + _ROUNDING * data.reach
+        margin = data.radius + ROUNDING * data.reach
         bounds = points @ data.centre + np.linalg.norm(points, axis=1) * margin
-        return queries.members[bounds >= self.scores[queries.members, -1]]
+        return queries.members[bounds >= self._needed[queries.members]]
 
     def _score(self, queries: np.ndarray, data: np.ndarray) -> None:
         scores = (self._queries[queries] @ self._data[data].T).astype(np.int64)
         self.pairs_scored += scores.size
         ids = np.broadcast_to(self._data_ids[data], scores.shape)
-        scores[ids == self._query_ids[queries, None]] = _NO_SCORE
-        improved = scores.max(axis=1) >= self.scores[queries, -1]
+        scores[ids == self._query_ids[queries, None]] = NO_SCORE
+        improved = scores.max(axis=1) >= self._needed[queries]
         queries = queries[improved]
         scores = np.hstack([self.scores[queries], scores[improved]])
         ids = np.hstack([self.ids[queries], ids[improved]])
         best = np.lexsort((ids, ~scores))[:, : self.scores.shape[1]]
         self.scores[queries] = np.take_along_axis(scores, best, axis=1)
         self.ids[queries] = np.take_along_axis(ids, best, axis=1)
+        self._needed[queries] = np.maximum(self._needed[queries], self.scores[queries, -1])

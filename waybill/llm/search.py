@@ -1,23 +1,40 @@
 """Exact top-k search by inner product.
 
-Queries and data are dealt by hash into blocks of bounded size, which no cluster of equal vectors
-can unbalance. Each pair of blocks is searched with two cover trees in one task, and only its k best
-rows per query are shuffled on to the final ranking.
+Covering radii prune twice: between tasks, which saves the shuffle, and within each task.
+
+1. The data is covered with cells. Each cell is dealt by hash into blocks of bounded size, which no
+   cluster of equal vectors can unbalance.
+2. A query searches one block of its most promising cell. Its kth score there is a floor under its
+   final kth score.
+3. It then travels only to the cells whose radius leaves room for a score at that floor.
+
+In both passes, a task walks the cover trees of a block of queries and a block of data together, and
+gives only the k best rows per query on to the final ranking.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from waybill.llm.cover_tree import DualTreeSearch
+from waybill.llm.batches import offsets_of
+from waybill.llm.cells import Cells, as_matrices, place_among, spread_centres
+from waybill.llm.columns import long_array, with_fields
+from waybill.llm.cover_tree import NO_SCORE, DualTreeSearch
+from waybill.storage import materialize
 
 # Two vectors whose squared lengths are below this have an inner product that fits a long.
 _MAX_SQUARED_LENGTH = 9.2e18
+_SAMPLE_PER_CELL = 16
+_HITS = pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.int64())]))
+_TILE = ("cell", "query_block", "data_block")
 
 
 def _squared_length(vector: Column) -> Column:
@@ -34,70 +51,138 @@ def fixed_point(vector: Column | str, scale: int) -> Column:
     return F.transform(vector, whole)
 
 
-def _in_blocks(vectors: DataFrame, blocks: dict[str, int], own: str, other: str) -> DataFrame:
-    """The usable vectors, each in one block of their own side and with every block of the other."""
-    usable = F.isnotnull("vec_id") & (_squared_length(F.col("vector")) < _MAX_SQUARED_LENGTH)
+def _usable(vectors: DataFrame) -> DataFrame:
     # As a generator, a computed vector is not computed once more for the filter.
     vector = F.explode(F.array(F.col("vector").cast("array<long>"))).alias("vector")
-    return (
-        vectors.select(F.col("vec_id").cast("long"), vector)
-        .where(usable)
-        .withColumn(own, F.pmod(F.hash("vec_id", F.spark_partition_id()), F.lit(blocks[own])))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+    return vectors.select(F.col("vec_id").cast("long"), vector).where(
+        F.isnotnull("vec_id") & (_squared_length(F.col("vector")) < _MAX_SQUARED_LENGTH)
     )
 
 
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The vectors of each table as rows, padded with zeros to the longest of all."""
-    columns = [table["vector"].combine_chunks() for table in tables]
-    lengths = [column.value_lengths().to_numpy() for column in columns]
-    places = np.arange(max(length.max() for length in lengths))
-    matrices = [np.zeros((len(column), len(places)), np.int64) for column in columns]
-    for matrix, column, length in zip(matrices, columns, lengths):
-        matrix[places < length[:, None]] = column.flatten().to_numpy()
-    return matrices
+def _centres(data: DataFrame, block_rows: int, max_cells: int) -> np.ndarray:
+    """A centre for each block's worth of rows, from a sample that a hash of the ids draws."""
+    rows = max(data.count(), 1)
+    cells = min(math.ceil(rows / block_rows), max_cells)
+    wanted, draw = _SAMPLE_PER_CELL * cells, F.pmod(F.xxhash64("vec_id"), F.lit(rows))
+    sample = _usable(data.where(draw < 2 * wanted)).orderBy(draw, "vector").limit(wanted).toArrow()
+    return spread_centres(*as_matrices(sample["vector"].combine_chunks()), cells)
+
+
+def _hits(asked: pa.Table, offered: pa.Table, k: int) -> pa.Array:
+    """For each query of a tile, its k best rows among those that reach its floor, best first."""
+    if not len(asked) or not len(offered):
+        return pa.array([[]] * len(asked), _HITS)
+    queries, data = as_matrices(*[side["vector"].combine_chunks() for side in (asked, offered)])
+    query_ids, ids = asked["query_id"].to_numpy(), offered["vec_id"].to_numpy()
+    best = DualTreeSearch(query_ids, queries, ids, data, k, asked["floor"].to_numpy())
+    found = [best.ids[best.found], best.scores[best.found]]
+    hits = pa.StructArray.from_arrays(found, _HITS.value_type.names)
+    return pa.ListArray.from_arrays(offsets_of(best.found.sum(axis=1)), hits)
+
+
+def _blocks_per_cell(rows: np.ndarray, block_rows: int) -> Column:
+    """How many blocks a row's `cell` needs, given the number of rows of each cell."""
+    return long_array(math.ceil(count / block_rows) for count in rows)[F.col("cell")]
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """Stored `vectors`, each with its `cell` and `data_block`. It serves any number of searches."""
+
+    vectors: DataFrame
+    cells: Cells
+    block_rows: int
+
+    @classmethod
+    def build(cls, data: DataFrame, block_rows: int, max_cells: int) -> VectorIndex:
+        """Index every usable row of `data`."""
+        centres = _centres(data, block_rows, max_cells)
+        # The input partition is part of the draw, so that even wholly repeated rows are parted.
+        drawn = _usable(data).withColumn("draw", F.hash("vec_id", F.spark_partition_id()))
+        placed = materialize(with_fields(drawn, place_among(centres)))
+        cells = Cells.measure(centres, placed)
+        block = F.pmod("draw", _blocks_per_cell(cells.rows, block_rows)).alias("data_block")
+        return cls(placed.select("vec_id", "vector", "cell", block), cells, block_rows)
+
+    def first_pass(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each distinct query's `hits` in block 0 of its `home` cell, its `floor` and its `cells`.
+
+        Those are the cells that its floor does not rule out. Without `k` hits it has no floor.
+        """
+        asked = _usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
+        visits = materialize(asked.withColumn("cell", self.cells.most_promising(k))).withColumns(
+            {"floor": F.lit(NO_SCORE), "data_blocks": long_array([0])}
+        )
+        return materialize(
+            self._visited(visits, self.vectors.where("data_block = 0"), k)
+            .withColumn("floor", F.coalesce(F.get("hits", k - 1)["score"], "floor"))
+            .withColumn("cells", self.cells.within_reach("floor"))
+            .select("query_id", "vector", "hits", "floor", "cells", F.col("cell").alias("home"))
+        )
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """The result of `top_k_inner_product`."""
+        first = self.first_pass(queries, k)
+        first_block = (F.col("cell") == F.col("home")).cast("long")
+        blocks = _blocks_per_cell(self.cells.rows, self.block_rows)
+        visits = (
+            first.withColumn("cell", F.explode("cells"))
+            .where(first_block < blocks)
+            .withColumn("data_blocks", F.sequence(first_block, blocks - 1))
+            .drop("hits", "cells", "home")
+        )
+        found = ["query_id", F.xxhash64("vector").alias("query"), "hits"]
+        ranking = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
+        return (
+            first.select(found)
+            .union(self._visited(visits, self.vectors, k).select(found))
+            .select("query_id", "query", F.inline("hits"))
+            .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+        )
+
+    def _visited(self, visits: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+        """Each visit of a query to a `cell`, with its `hits` in each of the named `data_blocks`.
+
+        A cell's vectors are shuffled once for each block of its visitors: without any, not at all.
+        """
+        visitors = np.zeros_like(self.cells.rows)
+        for cell, count in visits.groupBy("cell").count().collect():
+            visitors[cell] = count
+        blocks = _blocks_per_cell(visitors, self.block_rows)
+        asked = (
+            visits.withColumn("query_block", F.pmod(F.xxhash64("query_id", "vector"), blocks))
+            .withColumn("data_block", F.explode("data_blocks"))
+            .drop("data_blocks")
+        )
+        every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+        offered = vectors.where(blocks > 0).withColumn("query_block", every_block)
+
+        def with_hits(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            return asked.append_column("hits", _hits(asked, offered, k))
+
+        tiles = asked.groupBy(*_TILE).cogroup(offered.groupBy(*_TILE))
+        schema = StructType([*asked.schema]).add("hits", from_arrow_type(_HITS))
+        return tiles.applyInArrow(with_hits, schema)
 
 
 def top_k_inner_product(
-    queries: DataFrame, data: DataFrame, k: int, block_rows: int = 16_384
+    queries: DataFrame, data: DataFrame, k: int, block_rows: int = 16_384, max_cells: int = 1_024
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best rows of `data`.
 
     Both tables have a `vec_id` and a `vector` of whole numbers; other columns are ignored. Ties go
     to the smaller `vec_id`, and rows with the query's own id are left out. A query with fewer than
-    `k` candidates gets them all, and none if `data` is empty. A task holds about `block_rows`
-    vectors of either side.
+    `k` candidates gets them all, and none if `data` is empty.
+
+    A task holds about `block_rows` vectors of either side. The centres of at most `max_cells` cells
+    are fitted to a sample of 16 rows a cell. Neither number has any effect on the result.
 
     A row takes no part if its id, its vector or a component is null, or if the vector is so long
     (3e9) that a score might not fit a long. Shorter vectors count as padded with zeros. Repeated
     data rows take a rank each. A repeated query is answered once, and different vectors under one
     id are ranked apart.
     """
-    answers = pa.schema([(name, pa.int64()) for name in ("query_id", "query", "vec_id", "score")])
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(asked) or not len(offered):
-            return answers.empty_table()
-        query_vectors, vectors = _matrices(asked, offered)
-        query_ids, ids = asked["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-        best = DualTreeSearch(query_ids, query_vectors, ids, vectors, k)
-        owner = best.found.nonzero()[0]
-        found = [query_ids[owner], asked["query"].take(owner), best.ids[best.found]]
-        return pa.table([*found, best.scores[best.found]], schema=answers)
-
-    blocks = {
-        name: max(1, math.ceil(side.count() / block_rows))
-        for name, side in (("query_block", queries), ("data_block", data))
-    }
-    distinct = queries.select("vec_id", "vector").distinct()
-    asked = _in_blocks(distinct, blocks, "query_block", "data_block")
-    offered = _in_blocks(data, blocks, "data_block", "query_block")
-    ranking = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
-    return (
-        asked.withColumn("query", F.xxhash64("vector"))
-        .groupBy(*blocks)
-        .cogroup(offered.groupBy(*blocks))
-        .applyInArrow(search, ", ".join(f"{name} long" for name in answers.names))
-        .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    if min(k, block_rows, max_cells) < 1:
+        raise ValueError("k, block_rows and max_cells must be at least 1")
+    return VectorIndex.build(data, block_rows, max_cells).search(queries, k)
