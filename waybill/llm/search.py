@@ -15,6 +15,7 @@ gives only the k best rows per query on to the final ranking.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,9 +81,9 @@ def _hits(asked: pa.Table, offered: pa.Table, k: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(best.found.sum(axis=1)), hits)
 
 
-def _blocks_per_cell(rows: np.ndarray, block_rows: int) -> Column:
-    """How many blocks a row's `cell` needs, given the number of rows of each cell."""
-    return long_array(math.ceil(count / block_rows) for count in rows)[F.col("cell")]
+def _blocks_for(counts: Iterable[float], block_rows: int) -> Column:
+    """An array of how many blocks each of these numbers of rows needs."""
+    return long_array(math.ceil(count / block_rows) for count in counts)
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,8 @@ class VectorIndex:
         drawn = _usable(data).withColumn("draw", F.hash("vec_id", F.spark_partition_id()))
         placed = materialize(with_fields(drawn, place_among(centres)))
         cells = Cells.measure(centres, placed)
-        block = F.pmod("draw", _blocks_per_cell(cells.rows, block_rows)).alias("data_block")
+        blocks = _blocks_for(cells.rows, block_rows)[F.col("cell")]
+        block = F.pmod("draw", blocks).alias("data_block")
         return cls(placed.select("vec_id", "vector", "cell", block), cells, block_rows)
 
     def first_pass(self, queries: DataFrame, k: int) -> DataFrame:
@@ -111,10 +113,10 @@ class VectorIndex:
         """
         asked = _usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
         visits = materialize(asked.withColumn("cell", self.cells.most_promising(k))).withColumns(
-            {"floor": F.lit(NO_SCORE), "data_blocks": long_array([0])}
+            {"floor": F.lit(NO_SCORE), "data_block": F.lit(0).cast("long")}
         )
         return materialize(
-            self._visited(visits, self.vectors.where("data_block = 0"), k)
+            self._visited(visits, k)
             .withColumn("floor", F.coalesce(F.get("hits", k - 1)["score"], "floor"))
             .withColumn("cells", self.cells.within_reach("floor"))
             .select("query_id", "vector", "hits", "floor", "cells", F.col("cell").alias("home"))
@@ -124,39 +126,36 @@ class VectorIndex:
         """The result of `top_k_inner_product`."""
         first = self.first_pass(queries, k)
         first_block = (F.col("cell") == F.col("home")).cast("long")
-        blocks = _blocks_per_cell(self.cells.rows, self.block_rows)
+        blocks = _blocks_for(self.cells.rows, self.block_rows)[F.col("cell")]
         visits = (
             first.withColumn("cell", F.explode("cells"))
             .where(first_block < blocks)
-            .withColumn("data_blocks", F.sequence(first_block, blocks - 1))
+            .withColumn("data_block", F.explode(F.sequence(first_block, blocks - 1)))
             .drop("hits", "cells", "home")
         )
         found = ["query_id", F.xxhash64("vector").alias("query"), "hits"]
         ranking = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
         return (
             first.select(found)
-            .union(self._visited(visits, self.vectors, k).select(found))
+            .union(self._visited(visits, k).select(found))
             .select("query_id", "query", F.inline("hits"))
             .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
 
-    def _visited(self, visits: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-        """Each visit of a query to a `cell`, with its `hits` in each of the named `data_blocks`.
+    def _visited(self, visits: DataFrame, k: int) -> DataFrame:
+        """Each visit of a query to a `data_block` of a `cell`, with its `hits` there.
 
-        A cell's vectors are shuffled once for each block of its visitors: without any, not at all.
+        Vectors are shuffled once for each block of their visitors: without any, not at all.
         """
-        visitors = np.zeros_like(self.cells.rows)
-        for cell, count in visits.groupBy("cell").count().collect():
-            visitors[cell] = count
-        blocks = _blocks_per_cell(visitors, self.block_rows)
-        asked = (
-            visits.withColumn("query_block", F.pmod(F.xxhash64("query_id", "vector"), blocks))
-            .withColumn("data_block", F.explode("data_blocks"))
-            .drop("data_blocks")
-        )
+        # All blocks of a cell but its first have the same visitors, so two counts a cell suffice.
+        tier = 2 * F.col("cell") + F.least("data_block", F.lit(1))
+        visitors = dict(visits.where("data_block <= 1").groupBy(tier).count().collect())
+        counts = (visitors.get(number, 0) for number in range(2 * len(self.cells.rows)))
+        blocks = _blocks_for(counts, self.block_rows)[tier]
+        asked = visits.withColumn("query_block", F.pmod(F.xxhash64("query_id", "vector"), blocks))
         every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-        offered = vectors.where(blocks > 0).withColumn("query_block", every_block)
+        offered = self.vectors.where(blocks > 0).withColumn("query_block", every_block)
 
         def with_hits(asked: pa.Table, offered: pa.Table) -> pa.Table:
             return asked.append_column("hits", _hits(asked, offered, k))
