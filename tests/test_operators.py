@@ -136,7 +136,7 @@ def test_components_of_chains_hubs_and_cycles(spark):
 
 
 @pytest.mark.parametrize("ends", [3, 1000])
-def test_clipping_is_exact_however_few_extremes_a_sweep_sees(spark, ends):
+def test_clipping_is_exact_however_few_extremes_a_sweep_sees(spark, ends, tmp_path, monkeypatch):
     rng = random.Random(0)
     groups = {
         "exactly on the limit": [5] * 9 + [10**6],
@@ -153,5 +153,7 @@ def test_clipping_is_exact_however_few_extremes_a_sweep_sees(spark, ends):
         passes, mean = clip(values)
         expected += [(name, value, mean, passes[value]) for value in values if value in passes]
     table = frame(spark, rows, "name string, cost bigint")
+    monkeypatch.setattr("waybill.storage._shared_folder", lambda _: str(tmp_path))
     limits = clipping_limits(table, ["name"], "cost", ends=ends)
     assert_same_rows(clipped_rows(table, limits, ["name"], "cost"), expected)
+    assert len(list(tmp_path.iterdir())) == 1, "only the result stays in scratch space"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.reshape import stack
 from waybill.operators.skew import broadcast_if_small
-from waybill.storage import materialize
+from waybill.storage import keeping_last_scratch, materialize
 
 # The functions travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,6 +74,7 @@ def _summarise(histogram: DataFrame, keys: Sequence[str], ends: int) -> DataFram
     )
 
 
+@keeping_last_scratch()
 def clipping_limits(
     rows: DataFrame, keys: Sequence[str], value: str, deviations: int = 3, ends: int = 1_000
 ) -> DataFrame:
@@ -100,7 +101,7 @@ def clipping_limits(
         settled.append(progress.where(F.isnotnull("mean")))
         unsettled = progress.where(F.isnull("mean")).drop("mean")
         if unsettled.isEmpty():
-            return stack(settled)
+            return materialize(stack(settled))
         last = F.element_at("limits", -1)
         remaining = (
             histogram.join(broadcast_if_small(unsettled), keys)
