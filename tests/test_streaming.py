@@ -96,6 +96,21 @@ def test_a_stream_without_any_file_gives_no_rows(spark, query, tmp_path):
     assert query(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_batch_of_scans_opens_only_the_stored_scans_of_its_own_days(spark, tmp_path, store):
+    def scans_per_day(part, *times):
+        rows = [{"vbeln": "A", "vorga": "PICK_CONFIRM", "confirm_ts": time} for time in times]
+        data_dir = write_tables(tmp_path / "data", {EVENTS.name: rows}, part)
+        counts = queries.stream_hourly_throughput(spark, data_dir, store.root)
+        return counts.selectExpr("day(hour_start)", "scans")
+
+    scans_per_day(0, "1.3.2024 8:00:00")
+    # The first day's file is damaged for the test, so that a batch that opens it fails.
+    (first_day,) = Path(store.path("live", "hourly_throughput/seen_scans")).rglob("*.parquet")
+    first_day.write_bytes(b"damaged")
+    scans_per_day(1, "2.3.2024 8:00:00")
+    assert_same_rows(scans_per_day(2, "2.3.2024 8:00:00", "2.3.2024 8:30:00"), [(1, 1), (2, 2)])
+
+
 def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_scans(spark, tmp_path, store):
     def alerts_after(part, *scans):
         rows = [{"vbeln": order, "vorga": step, "confirm_ts": time} for order, step, time in scans]

@@ -27,7 +27,7 @@ HOT_KEY_ROWS = Setting("spark.waybill.hotKeys.minRows", 50_000)
 PARSE_BYTES = Setting("spark.waybill.files.maxParseBytes", 8 << 20)
 # A CSV file in an inbox is read whole up to this size. A larger one is read in parts.
 WHOLE_FILE_BYTES = Setting("spark.waybill.files.maxWholeBytes", 128 << 20)
-# How many ranges of ids, or weeks, make a block of a new merged table. Others keep their own.
+# How many ranges of ids, or days, make a block of a new merged table. Others keep their own.
 BLOCK_RANGES = Setting("spark.waybill.merge.rangesPerBlock", 1)
 # How much input one micro-batch may take.
 BATCH_BYTES = Setting("spark.waybill.stream.maxBytesPerTrigger", 64 << 30)

@@ -55,15 +55,15 @@ class HourlyThroughput(StreamJob):
     """Scans per warehouse and hour of scan time. A repeated scan counts once, however late it is.
 
     A repeat has the time of its original, so a batch is compared only with the stored scans of the
-    weeks that it touches.
+    days that it touches.
     """
 
     name = "hourly_throughput"
 
     def __init__(self, raw_events: DataFrame, store: Store):
         super().__init__(stage_warehouse_events(raw_events), store)
-        week = F.floor(F.unix_date(F.col("confirmed_at").cast("date")) / 7)
-        self.seen = AppendTable(self.spark, self.path("seen_scans"), self.rows.schema, week)
+        day = F.unix_date(F.col("confirmed_at").cast("date"))
+        self.seen = AppendTable(self.spark, self.path("seen_scans"), self.rows.schema, day)
         schema = _count_by_hour(self.rows).schema
         self.counts = MergeTable(self.spark, self.path("current"), schema, "hour_start", F.year)
 
