@@ -8,12 +8,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOAD = "load_id"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,6 +46,13 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def files_version(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of all files at or under `paths`. None is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.select(F.hex(F.zeroifnull(digest))).first()[0]
+
+
 def checked_load_id(load_id: object) -> str:
     """The id as a file name. A load without an id gets one that no other load has."""
     if load_id is None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import cached_property
-from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from waybill.models.staging import (
     type_order_exports,
 )
 from waybill.operators.skew import join_many_to_one
-from waybill.storage import LOAD, Store, modified_at, overwrite
+from waybill.storage import LOAD, Store, files_version, overwrite
 from waybill.streaming.job import StreamJob
 
 
@@ -70,11 +69,10 @@ class LateDeliveries(StreamJob):
     def _orders_in_blocks(self) -> MergeTable:
         """The orders, laid out so that a batch reads only its blocks.
 
-        They stay in the store, and a later start stages them again only if their files are others.
+        They stay in the store, and a later start stages them again only if a file has changed.
         """
-        files = sorted(self.orders.inputFiles())
-        stamp = files and (files, modified_at(self.spark, unquote(files[0])))
-        version = sha256(repr(stamp).encode()).hexdigest() if stamp else None
+        files = self.orders.inputFiles()
+        version = files_version(self.spark, map(unquote, files)) if files else None
         table = MergeTable(self.spark, self.path("orders"), self.orders.schema, ORDER_ID)
         if not table.has_merged(version):
             table.create(self.orders, version)
