@@ -90,6 +90,24 @@ def test_a_copy_of_the_seed_is_no_neighbour(spark):
     assert [piece.doc_id for piece in first.pieces] == [1, 2]
 
 
+def test_copies_of_a_neighbour_go_to_different_windows(spark):
+    rows = [(1, " cat dog"), (2, " cat bird"), (3, " red green")] * 3
+    sequences = pack_documents(documents(spark, rows), FILE, window=9).collect()
+    assert [[piece.doc_id for piece in row.pieces] for row in sequences] == [[1, 2, 3]] * 3
+
+
+def test_a_topic_stays_together_and_a_hot_one_fills_even_shards(spark):
+    sources = [None] * 400 + [f"s{n % 40}" for n in range(800)]
+    rows = [(n, f"word {n:04}", "en", source) for n, source in enumerate(sources)]
+    docs = documents(spark, rows, clashing=["bucket"]).repartition(3)
+    shards = defaultdict(list)
+    for row in pack_documents(docs, FILE, shard_bytes=27_000, topic=["source"]).collect():
+        shards[row.sequence_id >> 32] += [sources[p.doc_id] for p in row.pieces if not p.start]
+    assert len(shards) == 12 and all(90 <= len(shard) <= 110 for shard in shards.values())
+    spread = Counter(source for shard in shards.values() for source in set(shard))
+    assert spread.pop(None) in (4, 5) and max(spread.values()) <= 2
+
+
 def test_odd_rows_and_many_copies_survive_the_round_trip_in_even_shards(spark):
     rows = [*ODD_ROWS, *[(n, prose(n, n)) for n in range(200)], *[(-1, "one row")] * 400]
     docs = documents(spark, rows, clashing=["shard", "digest", "pieces"])

@@ -17,6 +17,11 @@ _ROW_BITS = 33
 _PIECES_PER_PARTITION = 8
 
 
+def row_in_partition() -> Column:
+    """The number of each row within its partition, from 0."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS)
+
+
 def _total_of_earlier_pieces(rows: DataFrame, piece: Column, amount: Column) -> Column:
     totals = dict(rows.groupBy(piece).agg(F.sum(amount)).collect())
     in_order = [totals.get(number, 0) for number in range(max(totals, default=0))]

@@ -1,28 +1,36 @@
 """Packing related documents into training sequences of a fixed number of tokens.
 
-Documents are dealt into shards of bounded size, each with a BM25 index of its own. A seed document
-opens a window, and its best unused neighbours fill it. The neighbour that overflows is cut, and its
-rest opens the next window, of which it is the seed. Only a shard's last window is ever short. This
-follows Zhao et al., "Analysing the Impact of Sequence Composition on Language Model Pre-Training"
-(2024). The texts are shuffled once, and tokenized where they are packed.
+Documents are dealt by topic into shards of bounded size, each with a BM25 index of its own. A seed
+document opens a window, and its best unused neighbours fill it. The neighbour that overflows is
+cut, and its rest opens the next window, of which it is the seed. Only a shard's last window is ever
+short. This follows Zhao et al., "Analysing the Impact of Sequence Composition on Language Model
+Pre-Training" (2024). The texts are shuffled once, and tokenized where they are packed.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import offsets_of
 from waybill.llm.bm25 import Bm25Index
+from waybill.llm.columns import long_array
+from waybill.llm.ordering import row_in_partition
 from waybill.llm.token_ids import BatchTokenizer
 
 _ID_BYTES = 4
 # What a document weighs in a shard besides its text, so that tiny ones cannot overcrowd it.
 _DOCUMENT_BYTES = 256
+# Topics are hashed into this many buckets, which bounds the table of their sizes.
+_TOPIC_BUCKETS = 4_096
+# Modulo 1, any run of multiples of this number is spread evenly.
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _SEQUENCES = (
     "sequence_id long, token_ids binary, "
     "pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
@@ -36,14 +44,13 @@ def packing_order(
     barred = np.zeros(len(lengths))
     order, filled = [], 0
     while len(order) < len(lengths):
-        scores = barred.copy()
-        if filled:
-            # A copy of the seed would only teach the model to repeat, so it ranks as unrelated.
-            seed = order[-1]
-            scores += index.scores(seed) * (digests != digests[seed])
         # An empty window takes the first unused document, which then is its seed.
+        scores = barred + (index.scores(order[-1]) if filled else 0)
         wanted = window if filled else 1
         while filled < wanted and len(order) < len(lengths):
+            if filled:
+                # Copies of what the window holds would teach a model to repeat, so they rank last.
+                np.minimum(scores, -1, out=scores, where=digests == digests[order[-1]])
             best = int(scores.argmax())
             scores[best] = barred[best] = -np.inf
             order.append(best)
@@ -76,19 +83,26 @@ def _sequences(shard: int, doc_ids: pa.Array, tokens: list[np.ndarray], window:
     )
 
 
-def _in_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """Deal the rows out in turn, which parts even wholly repeated ones.
+def _in_shards(docs: DataFrame, topic: Sequence[Column | str], shard_bytes: int) -> DataFrame:
+    """Lay the topics end to end by their bytes, and cut that line into equal shards.
 
+    The rows of a topic are spread over its stretch in turn, which parts even wholly repeated ones.
     Each partition is sorted first, so a task that is run again deals its rows in the same way.
     """
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary")
-    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    total = texts.select(F.sum(F.length("text") + _DOCUMENT_BYTES)).first()[0] or 1
-    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    bucket = F.pmod(F.hash(F.lit(0), *topic), F.lit(_TOPIC_BUCKETS))
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), bucket.alias("bucket"))
+    found = dict(texts.groupBy("bucket").agg(F.sum(F.length("text") + _DOCUMENT_BYTES)).collect())
+    sizes = [found.get(number, 0) for number in range(_TOPIC_BUCKETS)]
+    start = long_array(accumulate(sizes, initial=0))[F.col("bucket")]
+    turn = row_in_partition() * _GOLDEN_RATIO + F.hash(F.spark_partition_id()) / 2**32
+    place = start + F.pmod(turn, F.lit(1)) * long_array(sizes)[F.col("bucket")]
+    total = sum(sizes) or 1
     return (
         texts.withColumn("digest", F.xxhash64("text"))
-        .sortWithinPartitions("digest", "doc_id")
-        .withColumn("shard", F.pmod(turn, F.lit(math.ceil(total / shard_bytes))))
+        .sortWithinPartitions("bucket", "digest", "doc_id")
+        .withColumn("shard", F.floor(place / total * math.ceil(total / shard_bytes)))
+        .drop("bucket")
     )
 
 
@@ -98,6 +112,7 @@ def pack_documents(
     window: int = 1024,
     end_id: int = 0,
     shard_bytes: int = 8 << 20,
+    topic: Sequence[Column | str] = (),
 ) -> DataFrame:
     """One row per sequence of up to `window` tokens: `sequence_id`, `token_ids` and `pieces`.
 
@@ -106,6 +121,10 @@ def pack_documents(
     its `length`, the document's `doc_tokens` and its `offset` in the sequence. A shard holds about
     `shard_bytes` of text. Its number is the upper half of `sequence_id`.
 
+    Neighbours are sought within a shard, so documents that agree in the `topic` columns, such as
+    language and source, are kept together: a large topic fills many shards, and small ones share
+    one. Null is a topic like any other. A window repeats a text only if nothing else is left.
+
     Every token lies in exactly one piece, and a long document runs over consecutive sequences. A
     null or empty text is `end_id` alone. Null ids are carried along, repeated rows are each packed,
     ties between neighbours go to the smaller `doc_id`, other columns are ignored, and an empty
@@ -123,7 +142,7 @@ def pack_documents(
         doc_ids = shard["doc_id"].combine_chunks().take(order)
         return _sequences(shard["shard"][0].as_py(), doc_ids, [tokens[n] for n in order], window)
 
-    return _in_shards(docs, shard_bytes).groupBy("shard").applyInArrow(pack, _SEQUENCES)
+    return _in_shards(docs, topic, shard_bytes).groupBy("shard").applyInArrow(pack, _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

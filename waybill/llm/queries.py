@@ -43,12 +43,17 @@ WILDCARD_RULES = [
 ]
 SOURCE_WEIGHTS = (1, 2, 3)
 MIN_QUALITY_SCORE = 0.3
+PACKING_TOPIC = ("lang", "source")
 TOKENIZER = "byte_bpe_50k.json"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -152,7 +157,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    sequences = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+    docs = read_table(spark, data_dir, "documents")
+    sequences = pack_documents(docs, tokenizer_file(), topic=PACKING_TOPIC)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces_of(sequences).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
