@@ -32,7 +32,7 @@ def stored(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("pipeline")
     data_dir = write_inputs(folder, [*CLEAN, *JUNK, EXACT_COPY, NEAR_COPY, *ODD_ROWS])
     corpus_pipeline.run(spark, data_dir, f"{data_dir}/out")
-    return [pq.read_table(folder / "out/corpus" / name) for name, _ in corpus_pipeline.STAGES]
+    return [pq.read_table(folder / "out/run-1" / name) for name, _ in corpus_pipeline.STAGES]
 
 
 def ids(stage):
@@ -85,19 +85,22 @@ def test_a_stopped_run_resumes_and_takes_nothing_from_an_older_one(spark, tmp_pa
 
         return name, stage
 
-    def run(doc_id, **options):
+    def run(**options):
         ran.clear()
-        data_dir = write_inputs(tmp_path, [(doc_id, "word")])
         return corpus_pipeline.run(spark, data_dir, f"{data_dir}/out", **options).first().doc_id
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(counted, names)])
-    assert run(0, resume=True) == 5 and ran == names
+    data_dir = write_inputs(tmp_path, [(0, "word")])
+    assert run(resume=True) == 5 and ran == names
+    write_inputs(tmp_path, [(100, "word")])
     failing.add(names[2])
     with pytest.raises(InterruptedError):
-        run(100)
+        run()
     failing.clear()
-    assert run(100, resume=True) == 105 and ran == names[2:]
-    assert run(100, resume=True) == 105 and not ran
+    assert run(resume=True) == 105 and ran == names[2:]
+    assert run(resume=True) == 105 and not ran
+    write_inputs(tmp_path, [(200, "word")])
+    assert run(resume=True) == 205 and ran == names
 
 
 def test_every_stage_takes_an_empty_table_with_clashing_columns(spark, tmp_path):
