@@ -71,6 +71,28 @@ def test_hosts_paths_and_verdicts(spark):
     assert {row.verdict for row in filter_urls(pages, [], default=BLOCK).collect()} == {BLOCK}
 
 
+def test_resolving_sees_through_disguises(spark):
+    # All of these addresses and credentials are made up.
+    blocked = [
+        "http://name:secret@EXAMPLE.org.:8080/es/",
+        "http://%45xample.org/%65s/page",
+        "http://example.org//en/%2e%2E/./es/",
+        "http://example.org/../es/page/..",
+        "http://spam.example:80",
+    ]
+    allowed = [
+        None,
+        "http://example.org/es",
+        "http://example.org/es%2F",
+        "http://example.org/es/../en/",
+        "http://spam.example@example.net/",
+    ]
+    cases = [(url, BLOCK) for url in blocked] + [(url, ALLOW) for url in allowed]
+    pages = spark.createDataFrame(cases, "url string, expected string")
+    rules = [site_rule(BLOCK, "example.org", "/es/"), site_rule(BLOCK, "spam.example")]
+    assert_same_rows(filter_urls(pages, rules, resolve=True).select("url", "verdict"), cases)
+
+
 def test_of_equally_long_rules_the_block_wins():
     rules = longest_first([site_rule(ALLOW, "a.example"), site_rule(BLOCK, "example", "/ab")])
     assert rules[WildcardAutomaton(rules).first_matches(["a.example/abc"])[0]].verdict == BLOCK

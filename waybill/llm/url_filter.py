@@ -24,6 +24,9 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _GLOB_TOKEN = re.compile(r"\\.|\*\*|.", re.DOTALL)
+_ESCAPE = re.compile("%([0-9A-Fa-f]{2})")
+# The characters that mean the same with and without a percent escape (RFC 3986).
+_UNRESERVED = string.ascii_letters + string.digits + "-._~"
 _STATE_WORDS_AT_ONCE = 1 << 16
 _VERDICT = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
 
@@ -55,6 +58,26 @@ def longest_first(rules: Iterable[Rule]) -> list[Rule]:
     return sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
 
 
+def _unescaped(escape: re.Match) -> str:
+    character = chr(int(escape[1], 16))
+    return character if character in _UNRESERVED else escape[0].upper()
+
+
+def _resolved(host_and_path: str) -> str:
+    """The one spelling that all disguises of an address share."""
+    authority, _, path = _ESCAPE.sub(_unescaped, host_and_path).partition("/")
+    host = re.sub(r":[0-9]*\Z", "", authority.rpartition("@")[2]).rstrip(".").lower()
+    segments, kept = path.split("/"), []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment not in ("", "."):
+            kept.append(segment)
+    if segments[-1] in ("", ".", ".."):
+        kept.append("")
+    return "/".join([host, *kept])
+
+
 class WildcardAutomaton:
     """The bit masks of a list of rules."""
 
@@ -112,7 +135,11 @@ class WildcardAutomaton:
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, url: Column | str = "url"
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    default: str = ALLOW,
+    url: Column | str = "url",
+    resolve: bool = False,
 ) -> DataFrame:
     """`pages` with `host`, `path`, the name of the first `rule` that matches, and a `verdict`.
 
@@ -120,12 +147,16 @@ def filter_urls(
     fragment. Both are empty if the URL is null or has no `://`. Where no rule matches, `rule` is
     null and the verdict is `default`. URLs of any length are matched whole, each row on its own, so
     repeated rows stay and an empty table gives an empty one.
+
+    With `resolve`, the rules see through credentials, ports, a final dot of the host, needless
+    percent escapes, dot segments and doubled or missing slashes. `host` and `path` stay as written.
     """
     automaton = WildcardAutomaton(rules)
     verdicts = [*((rule.name, rule.verdict) for rule in rules), (None, default)]
 
     def judge(urls: list[bytes]) -> list[tuple[str | None, str]]:
-        found = automaton.first_matches([url.decode(errors="replace") for url in urls])
+        written = [url.decode(errors="replace") for url in urls]
+        found = automaton.first_matches([*map(_resolved, written)] if resolve else written)
         return [verdicts[number] for number in found]
 
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
