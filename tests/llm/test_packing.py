@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
-from waybill.llm import queries
+from waybill.llm import packing, queries
 from waybill.llm.bm25 import K1, B, Bm25Index
+from waybill.llm.corpus_index import CorpusIndex, Query
 from waybill.llm.packing import pack_documents
 from waybill.llm.token_ids import BatchTokenizer
 
@@ -84,6 +85,51 @@ def test_a_window_is_filled_with_the_seed_s_topic(spark):
     assert ids == [[0, 3, 6, 9], [1, 4, 7, 10], [2, 5, 8, 11]]
 
 
+def test_a_seed_finds_its_partner_in_another_shard(spark):
+    words = [" cat", " dog", " red", " one", " two", " sun"]
+    texts = [f"{word}." for word in words] + [f"{word}!" for word in reversed(words)]
+    rows = [(n, text, "en", f"s{n // 6}") for n, text in enumerate(texts)]
+    packed = pack_documents(documents(spark, rows), FILE, 6, shard_bytes=1_600, topic=["source"])
+    pairs = [sorted(piece.doc_id for piece in row.pieces) for row in packed.collect()]
+    assert sorted(pairs) == [[n, 11 - n] for n in range(6)]
+
+
+def test_an_index_of_many_blocks_ranks_as_one_of_the_whole_corpus(spark):
+    texts = [prose(n, 3 * n).encode() for n in range(120)]
+    rows = [(n, text, n % 50, len(text.split())) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "number long, text binary, digest long, n_words long")
+    unused, whole = np.arange(120) % 7 > 0, Bm25Index(texts)
+    asked = [Query(seed, home=119 - seed, barred=[seed % 50]) for seed in range(120)]
+    found = CorpusIndex(docs.repartitionByRange(12, "number")).search(asked, unused, 10)
+    for (seed, home, barred), best in zip(asked, found, strict=True):
+        scores = whole.scores(seed)
+        allowed = [n for n in range(120) if unused[n] and n % 50 not in barred]
+        assert best == sorted(allowed, key=lambda n: (-scores[n], (n - home) % 120))[:10]
+
+
+def test_a_seed_whose_neighbours_run_out_asks_for_the_next_best(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_SEARCH_SEEDS", 1)
+    monkeypatch.setattr(packing, "_SEARCH_DEPTH", 2)
+    texts = [prose(n, 30 + n) for n in range(18)]
+    packed = pack_documents(documents(spark, enumerate(texts)), FILE, 500, shard_bytes=5_000)
+    whole, unused = Bm25Index([text.encode() for text in texts]), set(range(18))
+    sequences = sorted(packed.collect())
+    for row in sequences:
+        seed, *neighbours = [piece.doc_id for piece in row.pieces]
+        scores = whole.scores(seed)
+        unused.discard(seed)
+        for doc_id in neighbours:
+            assert scores[doc_id] == pytest.approx(scores[list(unused)].max())
+            unused.remove(doc_id)
+    assert not unused and max(len(row.pieces) for row in sequences) > 3
+
+
+def test_several_shards_without_any_word(spark):
+    rows = [(n, [None, "", "?!"][n % 3]) for n in range(12)]
+    sequences = pack_documents(documents(spark, rows), FILE, shard_bytes=1_000).collect()
+    assert_same_rows(unpacked(sequences, 1024), [(n, [*ids_of(text), 0]) for n, text in rows])
+
+
 def test_a_copy_of_the_seed_is_no_neighbour(spark):
     docs = documents(spark, [(1, " cat dog"), (1, " cat dog"), (2, " cat bird")])
     first = min(pack_documents(docs, FILE, window=6).collect())

@@ -1,4 +1,4 @@
-"""The BM25 inverted index of one shard, whose own documents are its queries."""
+"""BM25 weights, and the index of a corpus that fits one task, whose documents are its queries."""
 
 from __future__ import annotations
 
@@ -11,6 +11,16 @@ K1, B = 1.2, 0.75
 _DENSE_SHARE = 1 / 16
 
 
+def inverse_frequency(holders: np.ndarray, size: int) -> np.ndarray:
+    """The weight of a term that so many of `size` documents have."""
+    return np.log1p((size - holders + 0.5) / (holders + 0.5))
+
+
+def saturation(frequency: np.ndarray, lengths: np.ndarray, mean_length: float) -> np.ndarray:
+    """The factor for a term that occurs so often in a document of so many words."""
+    return frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths / (mean_length or 1)))
+
+
 class Bm25Index:
     """For each term, the documents that have it and its BM25 weight in each."""
 
@@ -25,9 +35,8 @@ class Bm25Index:
         self._posting_starts = offsets_of(self._holders)
 
         lengths = np.diff(words.offsets)
-        idf = np.log1p((size - self._holders + 0.5) / (self._holders + 0.5))
-        damping = K1 * (1 - B + B * lengths / (lengths.mean() or 1))
-        self._weights = idf[term] * frequency * (K1 + 1) / (frequency + damping[self._posted])
+        idf = inverse_frequency(self._holders, size)
+        self._weights = idf[term] * saturation(frequency, lengths[self._posted], lengths.mean())
 
         is_dense = self._holders > _DENSE_SHARE * size
         self._dense_row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)

@@ -1,28 +1,33 @@
 """Packing related documents into training sequences of a fixed number of tokens.
 
-Documents are dealt by topic into shards of bounded size, each with a BM25 index of its own. A seed
-document opens a window, and its best unused neighbours fill it. The neighbour that overflows is
-cut, and its rest opens the next window, of which it is the seed. Only a shard's last window is ever
-short. This follows Zhao et al., "Analysing the Impact of Sequence Composition on Language Model
-Pre-Training" (2024). The texts are shuffled once, and tokenized where they are packed.
+A seed document opens a window, and its best unused BM25 neighbours in the whole corpus fill it. The
+neighbour that overflows is cut, and its rest opens the next window, of which it is the seed. Only
+the last window of such a chain is ever short. This follows Zhao et al., "Analysing the Impact of
+Sequence Composition on Language Model Pre-Training" (2024).
+
+A corpus that fits one shard is one chain, made by one task. A larger one is many chains that grow
+side by side, so that one pass over the index answers the seeds of all of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Generator, Sequence
+from contextlib import suppress
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import offsets_of
+from waybill.llm.batches import LOWER_CASE_ALPHANUMERIC, Words, map_texts, offsets_of
 from waybill.llm.bm25 import Bm25Index
-from waybill.llm.columns import long_array
+from waybill.llm.columns import as_lookup, long_array
+from waybill.llm.corpus_index import CorpusIndex, Query
 from waybill.llm.ordering import row_in_partition
 from waybill.llm.token_ids import BatchTokenizer
+from waybill.storage import keeping_last_scratch, materialize
 
 _ID_BYTES = 4
 # What a document weighs in a shard besides its text, so that tiny ones cannot overcrowd it.
@@ -31,6 +36,10 @@ _DOCUMENT_BYTES = 256
 _TOPIC_BUCKETS = 4_096
 # Modulo 1, any run of multiples of this number is spread evenly.
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
+# There is a chain for so much text. Longer ones leave fewer short windows but need more searches.
+_CHAIN_BYTES = 256 << 10
+# The seeds of one search, and the neighbours it brings of each. A seed that needs more asks again.
+_SEARCH_SEEDS, _SEARCH_DEPTH = 1_024, 512
 _SEQUENCES = (
     "sequence_id long, token_ids binary, "
     "pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
@@ -40,7 +49,7 @@ _SEQUENCES = (
 def packing_order(
     index: Bm25Index, lengths: np.ndarray, digests: np.ndarray, window: int
 ) -> list[int]:
-    """The order in which a shard's documents, laid end to end, fill the windows."""
+    """The order in which the documents, laid end to end as one chain, fill the windows."""
     barred = np.zeros(len(lengths))
     order, filled = [], 0
     while len(order) < len(lengths):
@@ -59,6 +68,58 @@ def packing_order(
     return order
 
 
+class _Chains:
+    """Chains of windows that draw on the same unused documents, by the rule of `packing_order`."""
+
+    def __init__(self, lengths: np.ndarray, digests: np.ndarray, window: int):
+        self._lengths, self._window = lengths, window
+        self._digests, self._text_no, self._copies_left = np.unique(
+            digests, return_inverse=True, return_counts=True
+        )
+        self._unused, self._left = np.ones(len(lengths), bool), len(lengths)
+        self._order = np.empty(len(lengths), np.int64)
+
+    def _first_unused(self, home: int) -> int:
+        ahead = home + self._unused[home:].argmax()
+        return int(ahead if self._unused[ahead] else self._unused.argmax())
+
+    def _chain(self, home: int, end: int) -> Generator[Query, list[int], None]:
+        """Fill the order from `home` to `end`, and ask whenever the known neighbours run out."""
+        filled, seed, held, known = 0, None, set(), iter(())
+        for place in range(home, end):
+            best = None if filled else self._first_unused(home)
+            while best is None:
+                free = (n for n in known if self._unused[n] and self._text_no[n] not in held)
+                if (best := next(free, None)) is not None:
+                    break
+                copied = [text_no for text_no in held if self._copies_left[text_no]]
+                if self._copies_left[copied].sum() == self._left:
+                    best = self._first_unused(home)
+                else:
+                    known = iter((yield Query(seed, home, self._digests[copied])))
+            self._order[place], self._unused[best] = best, False
+            self._copies_left[self._text_no[best]] -= 1
+            self._left -= 1
+            if not filled or filled + self._lengths[best] >= self._window:
+                seed, held, known = best, set(), iter(())
+            held.add(self._text_no[best])
+            filled = (filled + self._lengths[best]) % self._window
+
+    def fill(self, index: CorpusIndex, bounds: np.ndarray) -> np.ndarray:
+        """The document numbers in packing order. A chain runs from one of `bounds` to the next."""
+        waiting = ((self._chain(home, end), None) for home, end in pairwise(bounds.tolist()))
+        answered = iter(())
+        while True:
+            asking = {}
+            while len(asking) < _SEARCH_SEEDS and (turn := next(answered, ()) or next(waiting, ())):
+                chain, neighbours = turn
+                with suppress(StopIteration):
+                    asking[chain] = chain.send(neighbours)
+            if not asking:
+                return self._order
+            answered = zip(asking, index.search([*asking.values()], self._unused, _SEARCH_DEPTH))
+
+
 def _sequences(shard: int, doc_ids: pa.Array, tokens: list[np.ndarray], window: int) -> pa.Table:
     """Lay the documents' tokens end to end and cut them after every `window`."""
     doc_starts = offsets_of([len(own) for own in tokens])
@@ -83,8 +144,10 @@ def _sequences(shard: int, doc_ids: pa.Array, tokens: list[np.ndarray], window:
     )
 
 
-def _in_shards(docs: DataFrame, topic: Sequence[Column | str], shard_bytes: int) -> DataFrame:
-    """Lay the topics end to end by their bytes, and cut that line into equal shards.
+def _in_shards(
+    docs: DataFrame, topic: Sequence[Column | str], shard_bytes: int
+) -> tuple[DataFrame, int]:
+    """Lay the topics end to end by their bytes, cut that line into equal shards, and count them.
 
     The rows of a topic are spread over its stretch in turn, which parts even wholly repeated ones.
     Each partition is sorted first, so a task that is run again deals its rows in the same way.
@@ -98,12 +161,84 @@ def _in_shards(docs: DataFrame, topic: Sequence[Column | str], shard_bytes: int)
     turn = row_in_partition() * _GOLDEN_RATIO + F.hash(F.spark_partition_id()) / 2**32
     place = start + F.pmod(turn, F.lit(1)) * long_array(sizes)[F.col("bucket")]
     total = sum(sizes) or 1
-    return (
+    shards = math.ceil(total / shard_bytes)
+    dealt = (
         texts.withColumn("digest", F.xxhash64("text"))
         .sortWithinPartitions("bucket", "digest", "doc_id")
-        .withColumn("shard", F.floor(place / total * math.ceil(total / shard_bytes)))
+        .withColumn("shard", F.floor(place / total * shards))
         .drop("bucket")
     )
+    return dealt, shards
+
+
+def _measured(dealt: DataFrame, tokenizer: BatchTokenizer, chains_per_shard: int) -> DataFrame:
+    """The stored documents with a `number` from 0, `n_words`, `doc_tokens` and a home `chain`."""
+
+    def measure(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+        texts, row = shard["text"].to_pylist(), np.arange(len(shard))
+        measures = {
+            "row": row,
+            "chain": (shard["shard"].to_numpy() * len(row) + row) * chains_per_shard // len(row),
+            "n_words": np.diff(Words.of(texts, LOWER_CASE_ALPHANUMERIC).offsets),
+            "doc_tokens": np.diff(tokenizer.encode(texts)[1]).astype(np.int64) + 1,
+        }
+        return pa.table({**dict(zip(shard.column_names, shard.columns)), **measures})
+
+    schema = (
+        "doc_id long, text binary, digest long, shard long, "
+        "row long, chain long, n_words long, doc_tokens long"
+    )
+    stored = materialize(dealt.groupBy("shard").applyInArrow(measure, schema))
+    sizes = dict(stored.groupBy("shard").count().collect())
+    first = long_array(accumulate((sizes.get(shard, 0) for shard in range(max(sizes))), initial=0))
+    return stored.withColumn("number", first[F.col("shard").cast("int")] + F.col("row"))
+
+
+@keeping_last_scratch()
+def _places(docs: DataFrame, window: int) -> DataFrame:
+    """For each `number`, the `chain` that takes it and the tokens `before` it in that chain."""
+    known = docs.select("number", "chain", "doc_tokens", "digest").toArrow().sort_by("number")
+    _, chain, lengths, digests = (column.to_numpy() for column in known.columns)
+    bounds = offsets_of(np.unique(chain, return_counts=True)[1])
+    order = _Chains(lengths, digests, window).fill(CorpusIndex(docs), bounds)
+    starts = offsets_of(lengths[order])[:-1]
+    before = starts - np.repeat(starts[bounds[:-1]], np.diff(bounds))
+    places = pa.table({"number": order, "chain": chain, "before": before})
+    return materialize(docs.sparkSession.createDataFrame(places))
+
+
+def _pack_across_shards(
+    docs: DataFrame, tokenizer: BatchTokenizer, window: int, end_id: int
+) -> DataFrame:
+    """Cut each document where its chain's windows end, and gather the pieces of each window."""
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        ids, offsets = tokenizer.encode(texts)
+        end = end_id.to_bytes(_ID_BYTES, "little")
+        return [own.tobytes() + end for own in np.split(ids, offsets[1:-1])]
+
+    before, doc_tokens, window_no = F.col("before"), F.col("doc_tokens"), F.col("window_no")
+    windows = F.sequence(F.floor(before / window), F.floor((before + doc_tokens - 1) / window))
+    start = F.greatest(window_no * window - before, F.lit(0))
+    length = F.least((window_no + 1) * window - before, doc_tokens) - start
+    offset = ((before + start) % window).alias("offset")
+    piece = F.struct("doc_id", start.alias("start"), length.alias("length"), doc_tokens, offset)
+    ids = F.substring("ids", _ID_BYTES * start + 1, _ID_BYTES * length)
+    part = F.struct(offset, piece.alias("piece"), ids.alias("ids"))
+    token_ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, own: F.concat(joined, own))
+    return (
+        docs.drop("chain")
+        .join(as_lookup(_places(docs, window)), "number")
+        .withColumn("ids", map_texts("text", encode, pa.binary()))
+        .withColumn("window_no", F.explode(windows))
+        # Cut before grouping, or each piece would carry all tokens of its document into a sort.
+        .select((F.shiftleft("chain", 32) + window_no).alias("sequence_id"), part.alias("part"))
+        .repartition("sequence_id")
+        .groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        .select("sequence_id", token_ids.alias("token_ids"), F.col("parts.piece").alias("pieces"))
+    )
 
 
 def pack_documents(
@@ -118,17 +253,19 @@ def pack_documents(
 
     A document is the ids of its `text`, then `end_id`. `token_ids` holds little-endian unsigned
     32-bit numbers, without padding. Each piece names its `doc_id`, its `start` in that document,
-    its `length`, the document's `doc_tokens` and its `offset` in the sequence. A shard holds about
-    `shard_bytes` of text. Its number is the upper half of `sequence_id`.
+    its `length`, the document's `doc_tokens` and its `offset` in the sequence. The number of the
+    sequence's chain is the upper half of `sequence_id`.
 
-    Neighbours are sought within a shard, so documents that agree in the `topic` columns, such as
-    language and source, are kept together: a large topic fills many shards, and small ones share
-    one. Null is a topic like any other. A window repeats a text only if nothing else is left.
+    Every seed is scored against all unused documents, so the work grows with the square of the
+    corpus. A shard, of about `shard_bytes` of text, keeps documents together that agree in the
+    `topic` columns, such as language and source. That decides only where chains start and how ties
+    fall. Null is a topic like any other. A window repeats a text only if nothing else is left.
 
     Every token lies in exactly one piece, and a long document runs over consecutive sequences. A
     null or empty text is `end_id` alone. Null ids are carried along, repeated rows are each packed,
-    ties between neighbours go to the smaller `doc_id`, other columns are ignored, and an empty
-    table gives an empty one. Reruns over the same input partitions agree.
+    ties between neighbours go to the next by shard and `doc_id` from the chain's start, other
+    columns are ignored, and an empty table gives an empty one. Reruns over the same input
+    partitions agree.
     """
     tokenizer = BatchTokenizer.load(tokenizer_file)
 
@@ -142,7 +279,11 @@ def pack_documents(
         doc_ids = shard["doc_id"].combine_chunks().take(order)
         return _sequences(shard["shard"][0].as_py(), doc_ids, [tokens[n] for n in order], window)
 
-    return _in_shards(docs, topic, shard_bytes).groupBy("shard").applyInArrow(pack, _SEQUENCES)
+    dealt, shards = _in_shards(docs, topic, shard_bytes)
+    if shards == 1:
+        return dealt.groupBy("shard").applyInArrow(pack, _SEQUENCES)
+    measured = _measured(dealt, tokenizer, math.ceil(shard_bytes / _CHAIN_BYTES))
+    return _pack_across_shards(measured, tokenizer, window, end_id)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
