@@ -19,6 +19,7 @@ from waybill.settings import BROADCAST_BYTES, HOT_KEY_BYTES, HOT_KEY_ROWS
 
 _SAMPLE_BYTES = 2 << 20
 _SAMPLE_BYTES_PER_PARTITION = 16 << 10
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 # Each hot key with its share of the rows, the largest first.
 HotKeys = Mapping[object, float]
@@ -33,6 +34,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(frame: DataFrame) -> int | None:
+    """The size of the whole tables that `frame` reads, or None if one of them does not tell it."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(leaves.apply(at).computeStats().sizeInBytes())) for at in range(leaves.size())]
+    return None if _UNKNOWN_BYTES in sizes else sum(sizes)
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether the table may be broadcast."""
     return estimated_bytes(frame) <= BROADCAST_BYTES.of(frame.sparkSession)
@@ -48,6 +56,17 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def join_by_size(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """A sort-merge join, unless `right` comes from small tables or is marked for broadcast.
+
+    Left to itself, Spark takes a few columns of a large, well compressed table for a small one. It
+    then builds a hash table of a hundred times its estimate on the driver and on every executor.
+    """
+    size = source_bytes(right)
+    is_large = size is not None and size > BROADCAST_BYTES.of(right.sparkSession)
+    return (left.hint("merge") if is_large else left).join(right, key, how)
+
+
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The keys, null included, that alone would fill half a shuffle partition, from a sample.
 
@@ -86,11 +105,11 @@ def join_many_to_one(
     """
     hot = hot_keys(many, key) if hot is None else hot
     if not hot:
-        return many.join(one, key, how)
+        return join_by_size(many, one, key, how)
     # Null keys match nothing, so they need no shuffle either.
     crowded = is_hot(key, hot) | F.isnull(key)
     in_place = many.where(crowded).join(F.broadcast(one.where(is_hot(key, hot))), key, how)
-    return many.where(~crowded).join(one, key, how).unionByName(in_place)
+    return join_by_size(many.where(~crowded), one, key, how).unionByName(in_place)
 
 
 def join_one_to_many(
@@ -103,11 +122,12 @@ def join_one_to_many(
     hot = hot_keys(many, key) if hot is None else hot
     # Spark drops the null keys of this side before the shuffle.
     if not hot.keys() - {None}:
-        return one.join(many, key, "left")
+        return join_by_size(one, many, key, "left")
     crowded = is_hot(key, hot)
     # Every hot key has partners, so an inner join loses none of them.
     in_place = F.broadcast(one.where(crowded)).join(many.where(crowded), key)
-    return one.where(~crowded).join(many.where(~crowded), key, "left").unionByName(in_place)
+    ordinary = join_by_size(one.where(~crowded), many.where(~crowded), key, "left")
+    return ordinary.unionByName(in_place)
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
