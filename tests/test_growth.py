@@ -1,5 +1,6 @@
 """Large tables are never broadcast, however small Spark takes a few of their columns to be."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -18,6 +19,10 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def broadcast_keys(rows):
+    return set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan_of(rows)))
+
+
 @pytest.fixture
 def underestimated(spark):
     """Every table is too large to broadcast, and yet small by Spark's estimate."""
@@ -39,3 +44,7 @@ def test_accruals_broadcast_no_large_table(spark, awkward_dir, underestimated, m
     finance.accruals(models.deliveries, models.stg_carrier_invoices, hot)
     # Only the postings of hot references are broadcast.
     assert [plan.count("BroadcastHashJoin") for plan in plans] == [len(hot)]
+
+
+def test_the_status_check_broadcasts_no_large_table(spark, awkward_dir, underestimated):
+    assert not broadcast_keys(quality.dq_accepted_values(spark, awkward_dir))
