@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -9,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.reshape import keep_first, stack
-from waybill.operators.skew import HotKeys, hot_keys, is_hot, join_many_to_one, shuffle_partitions
+from waybill.operators.skew import (
+    HotKeys,
+    hot_keys,
+    is_hot,
+    join_many_to_one,
+    shuffle_partitions,
+    source_bytes,
+)
+from waybill.settings import SEQUENCE_BYTES
 from waybill.storage import materialize
 
 
@@ -24,7 +33,8 @@ def in_sequence(
 
     `next` is a struct of the `carried` columns, null on a key's last row. Rows without a key are
     left out. Ordinary keys need one shuffle for both deduplication and window; the rows of hot
-    keys are cut into ranges, so that none of them is sorted by a single task.
+    keys are cut into ranges, so that none of them is sorted by a single task. The number of tasks
+    grows with the input, so their memory does not.
     """
     return stack(sequence_parts(rows, key, order, carried, hot))
 
@@ -40,10 +50,15 @@ def sequence_parts(
     rows = rows.where(F.isnotnull(key))
     hot = hot_keys(rows, key) if hot is None else hot
     crowded = is_hot(key, hot)
-    ordinary = _numbered(rows.where(~crowded).repartition(key).distinct(), [key], order, carried)
+    tasks = math.ceil((source_bytes(rows) or 0) / SEQUENCE_BYTES.of(rows.sparkSession))
+    # An input too small to give each core a task is left to adaptive execution.
+    layout = (tasks, key) if tasks > rows.sparkSession.sparkContext.defaultParallelism else (key,)
+    dealt = rows.where(~crowded).repartition(*layout)
+    ordinary = _numbered(dealt.distinct(), [key], order, carried)
     if not hot.keys() - {None}:
         return [ordinary]
-    return [ordinary, _numbered_by_range(rows.where(crowded), key, order, carried)]
+    pieces = max(shuffle_partitions(rows), math.ceil(tasks * sum(hot.values())))
+    return [ordinary, _numbered_by_range(rows.where(crowded), key, order, carried, pieces)]
 
 
 def _numbered(
@@ -59,14 +74,14 @@ def _numbered(
 
 
 def _numbered_by_range(
-    rows: DataFrame, key: str, order: Sequence[Column], carried: Sequence[str]
+    rows: DataFrame, key: str, order: Sequence[Column], carried: Sequence[str], pieces: int
 ) -> DataFrame:
     """Number within even ranges of the sort order, then link each range to its neighbours."""
     piece = [key, "_range"]
     # Range bounds come from a sample, so the ranges are stored before they are used several times.
     ranged = materialize(
         rows.distinct()
-        .repartitionByRange(shuffle_partitions(rows), key, *order)
+        .repartitionByRange(pieces, key, *order)
         .withColumn("_range", F.spark_partition_id())
     )
     # At most one row per range plus one per hot key, whatever the size of the input.

@@ -23,6 +23,8 @@ BROADCAST_BYTES = Setting("spark.waybill.broadcast.maxBytes", 16 << 20)
 HOT_KEY_BYTES = Setting("spark.waybill.hotKeys.minBytes", 8 << 20)
 # A key with fewer rows than this is never hot.
 HOT_KEY_ROWS = Setting("spark.waybill.hotKeys.minRows", 50_000)
+# So much input on disk goes to one task that puts rows in sequence. In memory it is far larger.
+SEQUENCE_BYTES = Setting("spark.waybill.sequence.bytesPerTask", 4 << 20)
 # A CSV file up to this size is parsed by one task. The records of a larger one are spread.
 PARSE_BYTES = Setting("spark.waybill.files.maxParseBytes", 8 << 20)
 # A CSV file in an inbox is read whole up to this size. A larger one is read in parts.
