@@ -48,3 +48,7 @@ def test_accruals_broadcast_no_large_table(spark, awkward_dir, underestimated, m
 
 def test_the_status_check_broadcasts_no_large_table(spark, awkward_dir, underestimated):
     assert not broadcast_keys(quality.dq_accepted_values(spark, awkward_dir))
+
+
+def test_one_column_of_the_fact_broadcasts_no_large_table(spark, awkward_dir, underestimated):
+    assert not broadcast_keys(Models.open(spark, awkward_dir).fact.select("goods_issue_at"))

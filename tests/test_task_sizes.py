@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.tables import settings
 from waybill.operators.ordered import in_sequence
+from waybill.quality import schema_tests
 from waybill.storage import materialize
 
 
@@ -20,3 +21,15 @@ def test_a_task_puts_no_more_rows_in_sequence_when_the_table_grows(spark):
 
     size = 2_000 * spark.sparkContext.defaultParallelism
     assert most_in_a_task(4 * size) < 1.5 * most_in_a_task(size)
+
+
+def test_declared_tests_count_values_in_small_tasks_and_leave_the_session_as_it_was(spark):
+    ids = materialize(spark.range(600_000).selectExpr("string(xxhash64(id % 300000)) AS id"))
+    tests = [schema_tests.SchemaTest("ids", "id", "unique")]
+    with settings(spark, {"spark.waybill.tests.bytesPerTask": str(128 << 10)}):
+        before = spark.conf.getAll
+        failing = schema_tests.stored_failing_values({"ids": ids}, tests)
+        assert spark.conf.getAll == before
+    counts = failing.where("rows = 2").groupBy(F.input_file_name()).count().collect()
+    per_task = [count for _, count in counts]
+    assert sum(per_task) == 300_000 and max(per_task) < 15_000

@@ -23,7 +23,7 @@ from waybill.quality.reconciliation import row_count_trace
 from waybill.quality.suite import run_suite
 from waybill.session import build_session
 from waybill.sources.folders import read_deliveries, read_sheet_lines
-from waybill.storage import Store, materialize
+from waybill.storage import Store
 from waybill.streaming.deliveries import InboxIngest
 
 QUERY_PACKAGES = ("sources", "models", "quality", "reports", "plans", "streaming", "learning")
@@ -85,7 +85,7 @@ def _test(spark: SparkSession, args: Arguments) -> Result:
     if not args.tests:
         return record_tests(models, store).tests
     tests = schema_tests.read_tests(spark, models, args.tests)
-    failing = materialize(schema_tests.failing_values(models, tests))
+    failing = schema_tests.stored_failing_values(models, tests)
     store.write("audit", "failing_values", schema_tests.list_failures(failing, tests))
     return schema_tests.outcome_of(failing, tests)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF
 from waybill.operators.reshape import greatest_per_type
-from waybill.operators.skew import HotKeys, join_many_to_one, join_one_to_many
+from waybill.operators.skew import HotKeys, join_by_size, join_many_to_one, join_one_to_many
 
 # The warehouse steps in their normal order, each with its milestone column.
 STEPS = {
@@ -76,7 +76,7 @@ def join_orders_with_shipments(
 
     Scans and shipments of unknown orders fall away; the relationship check lists them.
     """
-    picked = orders.select(*ORDER_COLUMNS).join(milestones, ORDER_ID, "left")
+    picked = join_by_size(orders.select(*ORDER_COLUMNS), milestones, ORDER_ID, "left")
     return join_one_to_many(picked, shipments.drop(*UNPUBLISHED_COLUMNS), ORDER_ID, hot)
 
 

@@ -12,10 +12,10 @@ from waybill.quality import mart_checks, repairs, source_checks, volumes
 from waybill.quality.quarantine import split_fact
 from waybill.quality.reconciliation import invoice_fates, row_count_trace
 from waybill.quality.schema_tests import (
-    failing_values,
     list_failures,
     read_tests,
     run_tests,
+    stored_failing_values,
     tested_columns,
 )
 from waybill.quality.suite import run_suite
@@ -44,7 +44,7 @@ def run_declared_tests(
     """Run the tests declared in a file, on any model or lookup, and list the values that fail."""
     models = Models.open(spark, data_dir)
     tests = read_tests(spark, models, tests_file)
-    return list_failures(failing_values(models, tests), tests)
+    return list_failures(stored_failing_values(models, tests), tests)
 
 
 def quarantine_fact_rows(

@@ -14,8 +14,12 @@ from waybill.functions.measures import total
 from waybill.models.catalog import LAYER_OF
 from waybill.models.marts import FACT
 from waybill.operators.reshape import constant_rows, labelled, stack
+from waybill.operators.skew import shuffle_partitions, source_bytes
 from waybill.quality.outcome import Outcome
+from waybill.session import with_settings
+from waybill.settings import TEST_BYTES
 from waybill.sources.specs import LOOKUPS
+from waybill.storage import materialize
 
 # The statuses that the tracking sheet is meant to use.
 ACCEPTED_STATUSES = ("Delivered", "In Transit", "Delayed", "delayed - customs")
@@ -156,6 +160,27 @@ def failing_values(models: Mapping[str, DataFrame], tests: Sequence[SchemaTest])
     return values.withColumn("failures", F.coalesce(*failures)).where("failures > 0")
 
 
+def stored_failing_values(
+    models: Mapping[str, DataFrame], tests: Sequence[SchemaTest]
+) -> DataFrame:
+    """`failing_values`, computed once, by tasks whose size does not grow with the models.
+
+    Tests read little but key columns. These compress so well that a task of Spark's usual size
+    would have to sort and count many millions of them.
+    """
+    failing = failing_values(models, tests)
+    spark, usual = failing.sparkSession, shuffle_partitions(failing)
+    names = {name for test in tests for name in (test.model, test.parent) if name}
+    largest, share = max(source_bytes(models[name]) or 0 for name in names), TEST_BYTES.of(spark)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": share,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": share,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(usual, largest // share),
+    }
+    with with_settings(spark, small_tasks):
+        return materialize(failing)
+
+
 def _names(spark: SparkSession, tests: Sequence[SchemaTest]) -> DataFrame:
     names = [
         {"test_no": number, "model": test.model, "column_name": test.column, "test": test.kind}
