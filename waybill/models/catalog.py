@@ -85,12 +85,13 @@ class Models:
     def keep(self, name: str, store: Store) -> DataFrame:
         """Write a model to its layer of the store, and use the stored table from now on."""
         rows, layer = self[name], LAYER_OF[name]
+        codec = store.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
         if name != FACT or "shipment_costs" not in self._given:
-            return self.use(name, store.write(layer, name, rows))
-        # Made from the stored costs, the fact needs no other shuffle, so one is spent on a folder
-        # per month. A filter on the order date then skips the files of all other months.
-        months = rows.withColumn("month", F.trunc("order_date", "month")).hint("rebalance", "month")
-        return self.use(name, store.write(layer, name, months, ["month"]).drop("month"))
+            return self.use(name, store.write(layer, name, rows, (), codec))
+        # Each task deals its part of the stored costs into a folder per month, without a shuffle.
+        # A filter on the order date then skips the files of all other months.
+        months = rows.withColumn("month", F.trunc("order_date", "month"))
+        return self.use(name, store.write(layer, name, months, ["month"], codec).drop("month"))
 
     @cached_property
     def carrier_mapping(self) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
@@ -112,11 +112,20 @@ def ingest_and_build(files: DataFrame, store: Store, strict: bool = False) -> Bu
     return built
 
 
+def _row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of all columns. A hash skips nulls, so their places go in as well."""
+    cells = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    return [F.xxhash64(*cells).alias("forwards"), F.xxhash64(*cells[::-1]).alias("backwards")]
+
+
 def compare_copies(clean: DataFrame, rerun: DataFrame) -> DataFrame:
-    """Both row counts, and the rows without a partner in the other copy, from one shuffle."""
+    """Both row counts, and the rows without a partner in the other copy, from one shuffle.
+
+    Each row seeks its partner by a 128-bit digest, so the width of a table adds nothing to that.
+    """
     copies = (
         stack([labelled(clean, is_clean=True), labelled(rerun, is_clean=False)])
-        .groupBy(*clean.columns)
+        .groupBy(*_row_digest(clean.columns))
         .agg(F.count_if("is_clean").alias("clean"), F.count_if(~F.col("is_clean")).alias("rerun"))
     )
     return copies.agg(

@@ -126,11 +126,13 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
-def overwrite(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def overwrite(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
     """Create or replace the Parquet table at `path` and return it as stored."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     with _freeing_shuffles(frame.sparkSession):
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        writer.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
     if partition_by and not matching_names(frame.sparkSession, f"{path}/*=*"):
         # Without rows there is no partition, and so no file that tells later readers the columns.
         nulls = "/".join(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
@@ -174,10 +176,15 @@ class Store:
         )
 
     def write(
-        self, layer: str, name: str, frame: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        layer: str,
+        name: str,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        codec: str | None = None,
     ) -> DataFrame:
         """Create or replace the table and return it as stored."""
-        return overwrite(frame, self.path(layer, name), partition_by)
+        return overwrite(frame, self.path(layer, name), partition_by, codec)
 
 
 def load_of(name: str, load_id: object) -> str:
