@@ -105,10 +105,14 @@ class MergeTable(_BlockTable):
         """Whether this load has been completed."""
         return exists(self.spark, f"{self._loads}/merged/{checked_load_id(load_id)}")
 
-    def create(self, rows: DataFrame, load_id: object = None) -> DataFrame:
-        """Store a first load as it is, over whatever was there, and return the table."""
+    def create(self, rows: DataFrame, load_id: object = None, gathered: bool = False) -> DataFrame:
+        """Store a first load as it is, over whatever was there, and return the table.
+
+        Rows that are read from a table with the same blocks are `gathered` and need no shuffle.
+        """
         merged_marker = f"{self._loads}/merged/{checked_load_id(load_id)}"
-        overwrite(self._in_blocks(rows), self.path, [BLOCK])
+        placed = rows.withColumn(BLOCK, self._block) if gathered else self._in_blocks(rows)
+        overwrite(placed, self.path, [BLOCK])
         touch(self.spark, merged_marker)
         return self.read()
 

@@ -92,7 +92,7 @@ class _History:
         return materialize(stack(rows.select(ORDER_ID) for rows in mentions).distinct())
 
     def models(self, lookups: Mapping[str, DataFrame], orders: DataFrame | None) -> Models:
-        """Models over all that is known of the given orders, or of all, with their joins done."""
+        """Models over all that is known of the given orders, or of all."""
 
         def rows(table: MergeTable | AppendTable) -> DataFrame:
             if orders is None:
@@ -102,15 +102,13 @@ class _History:
         found = side_by_side(self.spark, rows, [self.orders, self.milestones, self.shipments])
         shipments = found[self.shipments] if orders is None else materialize(found[self.shipments])
         totals = self.invoices.read() if orders is None else self.invoices.read_near(shipments)
-        models = Models(
+        return Models(
             lookups.get,
             stg_sales_orders=found[self.orders],
             shipment_milestones=found[self.milestones],
             stg_shipments=shipments,
             invoice_totals=totals,
         )
-        models.use("shipment_costs", materialize(models.shipment_costs))
-        return models
 
 
 class Ledger:
@@ -150,13 +148,21 @@ def _restate(history: _History, store: Store, orders: DataFrame | None, load_id:
     """Write the models of these orders, or of all, and what is derived from the whole fact."""
     models = history.models({name: store.read(BUILT_WITH, name) for name in LOOKUPS}, orders)
 
+    def table_of(name: str) -> MergeTable:
+        path = store.path(LAYER_OF[name], name)
+        return MergeTable(store.spark, path, models[name].schema, _BY_ORDER[name])
+
+    # The joins are done once. If they cover all orders, their result is the first of the tables,
+    # and the others follow from it block by block.
+    keep = table_of("shipment_costs").create if orders is None else materialize
+    models.use("shipment_costs", keep(models.shipment_costs))
+
     def write(name: str) -> DataFrame:
-        rows, key = models[name], _BY_ORDER[name]
-        table = MergeTable(store.spark, store.path(LAYER_OF[name], name), rows.schema, key)
-        if orders is None:
-            table.create(rows)
-        else:
-            table.replace(orders.toDF(key), rows, load_id)
+        table = table_of(name)
+        if orders is not None:
+            table.replace(orders.toDF(table.key), models[name], load_id)
+        elif name != "shipment_costs":
+            table.create(models[name], gathered=True)
         return table.read()
 
     stored = side_by_side(store.spark, write, _BY_ORDER)
