@@ -145,6 +145,9 @@ def as_sql(spark: SparkSession, source: Source, raw_table: str) -> str:
     typed = f"SELECT {values} FROM {raw_table}"
     if source is not ORDERS:
         return typed
-    order = ", ".join(f"{field.name} NULLS LAST" for field in FIELDS[ORDERS])
-    nth = f"row_number() OVER (PARTITION BY {ORDER_ID} ORDER BY {order}) AS nth"
-    return f"SELECT * EXCEPT (nth) FROM (SELECT *, {nth} FROM ({typed})) WHERE nth = 1"
+    # As in `keep_least`, a reader that only counts or lists orders then parses and sorts nothing.
+    compared = [field.name for field in FIELDS[ORDERS] if field.name != ORDER_ID]
+    order = ", ".join(f"isnull({name}) AS no_{name}, {name}" for name in compared)
+    least = f"SELECT {ORDER_ID}, min(struct({order})) AS kept FROM ({typed}) GROUP BY {ORDER_ID}"
+    kept = ", ".join(f"kept.{name} AS {name}" for name in compared)
+    return f"SELECT {ORDER_ID}, {kept} FROM ({least})"
