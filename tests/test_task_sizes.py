@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.tables import settings
+from tests.tables import AS_IF_LARGE, settings, write_tables
+from waybill.models.catalog import Models
 from waybill.operators.ordered import in_sequence
 from waybill.quality import schema_tests
 from waybill.storage import materialize
@@ -33,3 +34,32 @@ def test_declared_tests_count_values_in_small_tasks_and_leave_the_session_as_it_
     counts = failing.where("rows = 2").groupBy(F.input_file_name()).count().collect()
     per_task = [count for _, count in counts]
     assert sum(per_task) == 300_000 and max(per_task) < 15_000
+
+
+def test_a_task_puts_no_more_orders_beside_their_shipments_when_the_tables_grow(spark, tmp_path):
+    def most_in_a_task(size):
+        tables = {
+            "sap_sales_orders": [{"vbeln": f"{n:010}"} for n in range(size)],
+            "transportation_tracking": [{"order_ref": f"{n:010}"} for n in range(size)],
+            "carrier_mapping": [],
+            "warehouse_mapping": [],
+        }
+        layout = {
+            "spark.waybill.join.bytesPerTask": "8192",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        }
+        with settings(spark, layout):
+            rows = Models.open(spark, write_tables(tmp_path / str(size), tables)).deliveries
+            counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(counts) == size
+        return max(counts)
+
+    size = 1_000 * spark.sparkContext.defaultParallelism
+    assert most_in_a_task(4 * size) < 1.5 * most_in_a_task(size)
+
+
+def test_small_tasks_change_no_trip_even_of_hot_or_null_orders(spark, awkward_dir):
+    expected = Models.open(spark, awkward_dir).trips.collect()
+    layout = {"spark.waybill.join.bytesPerTask": "1024", "spark.sql.shuffle.partitions": "64"}
+    with settings(spark, {**AS_IF_LARGE, **layout}):
+        assert_same_rows(Models.open(spark, awkward_dir).trips, expected)

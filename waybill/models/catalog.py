@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from waybill.models import intermediate, marts, staging
 from waybill.models.marts import FACT
 from waybill.models.staging import ORDER_ID, SHIPMENT_REF
-from waybill.operators.skew import HotKeys, hot_keys, join_one_to_many
+from waybill.operators.skew import HotKeys, hot_keys, is_hot, join_one_to_many, source_bytes
+from waybill.settings import JOIN_BYTES
 from waybill.sources.specs import EVENTS, INVOICES, LOOKUPS, ORDERS, TRACKING
 from waybill.sources.tables import read_table
 from waybill.storage import Store, exists
@@ -231,10 +232,31 @@ class Models:
             rows = self.orders.join(self.step_times, ORDER_ID, "left")
         return marts.describe_warehouse_work(rows)
 
+    def _orders_in_small_tasks(self) -> DataFrame:
+        """The orders, dealt over as many tasks as they and their shipments need.
+
+        Order ids compress so well that adaptive execution would give millions of them to one task,
+        which then holds them all to deduplicate and sort them.
+        """
+        if "stg_sales_orders" in self._given:
+            return self._staged_orders
+        exports, spark = self.order_exports, self.order_exports.sparkSession
+        size = sum(source_bytes(rows) or 0 for rows in (exports, self.stg_shipments))
+        if (tasks := size // JOIN_BYTES.of(spark)) < 2:
+            return self._staged_orders
+        if hot := hot_keys(exports, ORDER_ID):
+            # The many exports of a hot order are reduced to one before they would meet in a task.
+            crowded = is_hot(ORDER_ID, hot) | F.isnull(ORDER_ID)
+            reduced = staging.deduplicate_orders(exports.where(crowded))
+            exports = exports.where(~crowded).unionByName(reduced)
+        dealt = exports.repartition(max(tasks, spark.sparkContext.defaultParallelism), ORDER_ID)
+        return marts.describe_orders(staging.deduplicate_orders(dealt), self.warehouse_mapping)
+
     @cached_property
     def trips(self) -> DataFrame:
         """`deliveries` with every staged tracking column, such as the service level."""
-        rows = join_one_to_many(self._staged_orders, self.stg_shipments, ORDER_ID, self.hot_orders)
+        orders = self._orders_in_small_tasks()
+        rows = join_one_to_many(orders, self.stg_shipments, ORDER_ID, self.hot_orders)
         return marts.describe_deliveries(rows, self.carrier_mapping)
 
     @cached_property

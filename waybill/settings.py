@@ -25,6 +25,8 @@ HOT_KEY_BYTES = Setting("spark.waybill.hotKeys.minBytes", 8 << 20)
 HOT_KEY_ROWS = Setting("spark.waybill.hotKeys.minRows", 50_000)
 # So much input on disk goes to one task that puts rows in sequence. In memory it is far larger.
 SEQUENCE_BYTES = Setting("spark.waybill.sequence.bytesPerTask", 4 << 20)
+# So much input on disk goes to one task that puts orders beside their shipments.
+JOIN_BYTES = Setting("spark.waybill.join.bytesPerTask", 8 << 20)
 # So much compressed input or shuffle goes to one task of the tests that a file declares.
 TEST_BYTES = Setting("spark.waybill.tests.bytesPerTask", 8 << 20)
 # A CSV file up to this size is parsed by one task. The records of a larger one are spread.
