@@ -1,9 +1,40 @@
-"""Merging the rankings that the blocks of an index give."""
+"""Merging the rankings that the blocks of an index give, and what a search reads and holds."""
 
 import numpy as np
 import pyarrow as pa
 
-from waybill.llm.corpus_index import _merged
+from tests.llm.corpus import documents, prose
+from waybill.llm import packing, queries
+from waybill.llm.corpus_index import CorpusIndex, Query, _merged
+from waybill.operators.skew import source_bytes
+
+
+def index_of(spark, texts, partitions):
+    rows = [(n, text.encode(), n, len(text.split())) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "number long, text binary, digest long, n_words long")
+    return CorpusIndex(docs.repartitionByRange(partitions, "number"))
+
+
+class NextUnused:
+    """An index in which all documents tie. It notes the seeds of each search."""
+
+    def __init__(self):
+        self.seeds = []
+
+    def search(self, asked, unused, depth):
+        self.seeds.append([query.seed for query in asked])
+        left = np.flatnonzero(unused)
+        return [np.roll(left, -left.searchsorted(query.home))[:depth].tolist() for query in asked]
+
+    def shrink(self, unused, seeds):
+        pass
+
+
+def seeds_by_search(chains, tokens):
+    index, numbers = NextUnused(), np.arange(2 * chains)
+    filling = packing._Chains(np.full(len(numbers), tokens), numbers, 2 * tokens)
+    assert filling.fill(index, 2 * np.arange(chains + 1)).tolist() == numbers.tolist()
+    return [len(seeds) for seeds in index.seeds]
 
 
 def test_rankings_are_merged_as_they_arrive_and_kept_to_their_depth():
@@ -16,3 +47,36 @@ def test_rankings_are_merged_as_they_arrive_and_kept_to_their_depth():
     keys = [np.frombuffer(own, np.int64).tolist() for own in merged["keys"].to_pylist()]
     assert dict(zip(merged["query"].to_pylist(), keys)) == {0: [-9, -8, -7], 1: [], 2: [-4]}
     assert not list(_merged(iter(()), depth=3))
+
+
+def test_one_search_answers_thousands_of_short_seeds():
+    assert seeds_by_search(chains=3_000, tokens=500) == [3_000]
+
+
+def test_a_shrunk_index_gives_the_same_neighbours(spark):
+    index = index_of(spark, [prose(n, 20 + n) for n in range(90)], 3)
+    unused, seeds = np.arange(90) % 3 == 0, np.arange(90) % 3 < 2
+    asked = [Query(seed, home=seed) for seed in range(1, 90, 3)]
+    before = index.search(asked, unused, 8)
+    index.shrink(unused, seeds)
+    assert index.search(asked, unused, 8) == before
+
+
+def test_copies_in_different_blocks_tie(spark):
+    index = index_of(spark, [prose(n if n % 4 else 0, 150) for n in range(80)], 5)
+    (found,) = index.search([Query(0, home=42)], np.arange(80) > 0, 19)
+    assert found == [*range(44, 80, 4), *range(4, 44, 4)]
+
+
+def test_later_searches_do_not_read_what_has_been_packed(spark, monkeypatch):
+    read = []
+
+    class Measured(CorpusIndex):
+        def search(self, *question):
+            read.append(source_bytes(self._blocks) + source_bytes(self._docs))
+            return super().search(*question)
+
+    monkeypatch.setattr(packing, "CorpusIndex", Measured)
+    docs = documents(spark, [(n, prose(n, 2_000)) for n in range(320)])
+    packing.pack_documents(docs, queries.tokenizer_file(), shard_bytes=60_000)
+    assert read[-1] < 0.7 * read[0]
